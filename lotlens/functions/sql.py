@@ -1,0 +1,65 @@
+"""Small helpers for composing SQL expressions.
+
+Formulas are SQL text rather than ``Column`` trees because every ``Column`` operation is a call into the
+JVM, which adds seconds to a projection of more than a hundred features.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(text: str) -> str:
+    """A string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def double(number: float) -> str:
+    """A double literal. Without the suffix Spark reads a numeral with a point as a decimal."""
+    return f"{float(number)!r}D"
+
+
+def one_of(value: str, texts: Iterable[str]) -> str:
+    """Whether ``value`` is among ``texts``, which may be empty."""
+    options = ", ".join(map(quoted, texts))
+    return f"{value} IN ({options})" if options else "false"
+
+
+def case(branches: Iterable[tuple[str, object]], otherwise: object = "NULL") -> str:
+    """The result of the first (condition, result) branch that holds."""
+    whens = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)
+    return f"CASE {whens} ELSE {otherwise} END"
+
+
+def over(keys: Sequence[str] = (), order: str | None = None) -> str:
+    """A window over each group of ``keys``: all of it, or with ``order`` the rows up to the current one."""
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    running = f" ORDER BY {order} ROWS UNBOUNDED PRECEDING" if order else ""
+    return f"OVER ({partition}{running})"
+
+
+def stack(names: Sequence[str], rows: Iterable[Sequence[object]]) -> str:
+    """A generator that turns each input row into one row per entry of ``rows``, with columns ``names``."""
+    entries = [", ".join(map(str, row)) for row in rows]
+    return f"stack({len(entries)}, {', '.join(entries)}) AS ({', '.join(names)})"
+
+
+def aliased(expressions: Mapping[str, object]) -> list[str]:
+    """Named expressions as arguments of ``selectExpr``."""
+    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+
+
+def computed_once(expressions: Mapping[str, object]) -> str:
+    """Named expressions as one ``selectExpr`` argument that later filters are not pushed through.
+
+    The optimizer copies a plain alias into every condition that mentions it, which for a costly expression
+    means evaluating it many times per row.
+    """
+    return f"inline(array(struct({', '.join(aliased(expressions))})))"
+
+
+def columns(**expressions: str) -> list[Column]:
+    """Named expressions as arguments of ``agg`` or ``groupBy``."""
+    return [F.expr(expression) for expression in aliased(expressions)]

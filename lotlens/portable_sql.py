@@ -1,0 +1,37 @@
+"""Fragments shared by the ``sql`` modules.
+
+Those modules state in plain DuckDB SQL what each query returns, with no regard for scale and without using
+the Spark code. The tests compare the two.
+"""
+
+from collections.abc import Iterable
+
+YEARS = range(2020, 2026)
+SERIES = ("finacttot", "finactland", "finmkttot")
+KNOWN_LOTS = "(SELECT * FROM labeled_lots WHERE target_2026 <> 'unknown')"
+
+
+def each(template: str, items: Iterable, separator: str = ", ") -> str:
+    """``template`` once per item, which stands for ``{0}``."""
+    return separator.join(template.format(item) for item in items)
+
+
+def strip(text: str) -> str:
+    """Trim spaces, tabs and line breaks."""
+    return f"trim({text}, ' ' || chr(9) || chr(10) || chr(13))"
+
+
+def bounded(value: str, low: object, high: object) -> str:
+    """Clip a value, keeping null."""
+    return f"CASE WHEN ({value}) IS NOT NULL THEN least(greatest({value}, {low}), {high}) END"
+
+
+def sorted_values(value: str) -> str:
+    """The aggregate that lists a group's non-null values in order."""
+    return f"list({value} ORDER BY {value}) FILTER (WHERE {value} IS NOT NULL)"
+
+
+def middle(value: str) -> str:
+    """The aggregate median, as the mean of the middle two values."""
+    values, count = sorted_values(value), f"count({value})"
+    return f"((({values})[({count} + 1) // 2] + ({values})[{count} // 2 + 1]) / 2)"
