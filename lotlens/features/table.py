@@ -30,6 +30,17 @@ class FeatureTable:
         """The rows that meet a condition."""
         return replace(self, rows=self.rows.where(condition))
 
+    def materialized(self) -> "FeatureTable":
+        """The same rows, computed once, for uses that read them several times."""
+        return replace(self, rows=materialize(self.rows, "features"))
+
+    def aligned(self, names: Sequence[str], *keep: str) -> "FeatureTable":
+        """The ``keep`` columns and the features that a model expects; those that are lacking become 0."""
+        if lacking := [name for name in names if name not in self.names]:
+            logger.warning("the input lacks %d features, which are filled with 0: %s", len(lacking), lacking)
+        values = (f"0D AS {name}" if name in lacking else name for name in names)
+        return FeatureTable(self.rows.selectExpr(*keep, *values), list(names))
+
     def packed(self, *keep: str) -> DataFrame:
         """The ``keep`` columns and the array ``features``, which has the values in the order of ``names``."""
         return self.rows.selectExpr(*keep, f"array({', '.join(self.names)}) AS features")

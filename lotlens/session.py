@@ -1,7 +1,9 @@
 """The Spark session of the command line, and running independent Spark actions side by side."""
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,3 +42,14 @@ def map_concurrently(
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of independent actions, in order, run at the same time."""
     return map_concurrently(spark, lambda action: action(), actions)
+
+
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """Defer ``action`` until its result is first needed, and run it only once even if several threads ask."""
+    lock, remembered = threading.Lock(), cache(action)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

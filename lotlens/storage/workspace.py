@@ -22,11 +22,11 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _lock:
         root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if not root:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="lotlens-"))
-            root = context.getCheckpointDir()
+        if not root and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root or tempfile.mkdtemp(prefix="lotlens-"))
+            root = root or context.getCheckpointDir()
     return f"{root.rstrip('/')}/lotlens"
 
 
@@ -60,3 +60,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     threshold is broadcast without shuffling the other side of a join, and a larger one is not.
     """
     return write_table(rows, scratch_path(rows.sparkSession, purpose))
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``rows``, for Spark ML, whose many small jobs each ship their whole lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

@@ -145,6 +145,13 @@ class Search:
         map_concurrently(self.log.spark, evaluate, state.remaining[:max_trials], self.parallelism)
         return state
 
+    def finish(self) -> SearchState:
+        """Try all remaining candidates and put the best, unless all failed, into the store."""
+        state = self.advance()
+        if state.best:
+            self._keep(state.best)
+        return state
+
     def tune(self, mode: Retune = Retune.CACHED) -> Tuning:
         """Decide on parameters, searching as ``mode`` demands, and leave them in the store."""
         key = self.log.model_key
@@ -167,9 +174,12 @@ class Search:
             return Tuning(saved, n_searched, found, old_score)
         if found is None:
             raise RuntimeError(f"all {n_searched} candidates of {key} failed")
-        self.store.put(key, found.params, found.score, self.log.save_ids()[-1])
+        self._keep(found)
         return Tuning(found.params, n_searched, found, old_score)
 
+    def _keep(self, trial: Trial) -> None:
+        self.store.put(self.log.model_key, trial.params, trial.score, self.log.save_ids()[-1])
+
     def _known_or_new_score(self, params: Params, state: SearchState) -> float:
         known = [trial.score for trial in state.evaluated if trial.params == params]
         return known[0] if known else self._score_or_failed(params)
