@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.features.sales import SaleRules
 from lotlens.features.table import LOT_COLUMNS, FeatureTable, fit_feature_builder
@@ -38,3 +38,8 @@ def write_features(
     if sales is not None:
         log_report(logger, "sales", written.selectExpr("100 * avg(has_recent_sale) AS match_pct"))
     return FeatureTable(written, features.names)
+
+
+def read_features(spark: SparkSession, folder: str) -> FeatureTable:
+    """Read what :func:`write_features` wrote."""
+    return FeatureTable(spark.read.parquet(f"{folder}/table"), files.read_json(spark, f"{folder}/features.json"))

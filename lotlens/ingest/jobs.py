@@ -1,15 +1,18 @@
 """The jobs that load rolls and sales."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
 from lotlens.functions.sql import columns, one_of, quoted
 from lotlens.ingest import rolls, sales
 from lotlens.ingest.roll_store import RollStore
+from lotlens.operators.joins import attach
 from lotlens.reporting import log_report
+from lotlens.schema import ASSESSED
 from lotlens.sources.workbooks import open_workbooks
+from lotlens.storage.reports import small_table
 from lotlens.storage.workspace import materialize, write_table
 
 logger = logging.getLogger(__name__)
@@ -48,6 +51,15 @@ def load_rolls(lines: DataFrame, output: str, only_years: Collection[str] | None
     return outcomes
 
 
+def summarize_load(store: RollStore, outcomes: Mapping[str, str]) -> DataFrame:
+    """Beside each year's outcome, the records, lots and total assessed value that the store now has of it."""
+    totals = store.read().groupBy("fiscal_year").agg(
+        *columns(n_rows="count(*)", n_lots="count(DISTINCT bbl)", total_assessed=f"sum({ASSESSED})")
+    )
+    years = small_table(store.spark, outcomes.items(), {"fiscal_year": "string", "outcome": "string"})
+    return attach(years, totals, ["fiscal_year"]).fillna(0)
+
+
 def audit_rolls(lines: DataFrame, quarantine: str) -> DataFrame:
     """Write the rejected lines, with their reasons, to ``quarantine`` and return the line counts per file."""
     judged = rolls.judge_lines(lines, materialize(rolls.describe_files(lines), "roll-files"))

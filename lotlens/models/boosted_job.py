@@ -10,14 +10,14 @@ from lotlens.features.table import FeatureBuilder, fixed_sale_summary
 from lotlens.functions.labels import HAS_AREA, HAS_LABEL
 from lotlens.models.boosted import DEFAULT_PARAMS, FAMILY, BoostedModel, TreeExamples
 from lotlens.models.importance import importance_shares, screen_importance, write_importance
-from lotlens.models.metrics import Confusion
+from lotlens.models.metrics import Confusion, fold_scores
 from lotlens.models.shelf import ModelShelf
 from lotlens.models.training import IS_TEST_ROW, IS_TRAINING_ROW, SEARCH_FOLDS, Training, folded_subsample
 from lotlens.reporting import log_report
 from lotlens.schema import TARGET
 from lotlens.session import concurrently, once
 from lotlens.storage.workspace import materialize
-from lotlens.tuning.grid import MAX_CANDIDATES
+from lotlens.tuning.grid import draw_candidates
 
 logger = logging.getLogger(__name__)
 
@@ -41,9 +41,13 @@ def train_boosted_model(training: Training, model_dir: str, family: str = FAMILY
             rows = folded_subsample(training_rows, SUBSAMPLE_SIZE, SEARCH_FOLDS, training.seed)
             return TreeExamples(rows, min(SUBSAMPLE_SIZE, n_rows), SEARCH_FOLDS, training.seed)
 
-        params = training.choose_params(
-            shelf, family, DEFAULT_PARAMS, MAX_CANDIDATES, lambda params: searching().cross_validate(params), 2
+        search = shelf.search(
+            family,
+            lambda: draw_candidates(training.search_space, family, DEFAULT_PARAMS, seed=training.seed),
+            lambda params: fold_scores(searching().cross_validate(params)).mean(),
+            parallelism=2,
         )
+        params = training.choose_params(search)
         model = TreeExamples(training_rows, n_rows, seed=training.seed).fit(params)
         scores, *_ = concurrently(
             spark,

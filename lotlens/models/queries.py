@@ -1,57 +1,34 @@
 """Modelling queries over the lots of a data folder that have one of the three classes."""
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.features.table import FeatureTable, fit_feature_builder
+from lotlens.features.table import FeatureTable
 from lotlens.functions.sql import double
 from lotlens.models import saved
 from lotlens.models.boosted_job import train_boosted_model
 from lotlens.models.huber import Examples, Penalty
 from lotlens.models.importance import importance_shares, screen_importance
-from lotlens.models.linear import ELASTIC_NET, LinearFamily, LinearModel, coefficient_table
-from lotlens.models.linear_job import train_linear_models
-from lotlens.models.metrics import fold_scores
+from lotlens.models.linear import ELASTIC_NET, LinearModel, coefficient_table
+from lotlens.models.linear_job import family_search, standardized_examples, train_linear_models
 from lotlens.models.scaling import measure
 from lotlens.models.shelf import ModelShelf, model_dir_of
 from lotlens.models.training import Training
 from lotlens.reporting import log_report
-from lotlens.sampling.draws import Draw
 from lotlens.schema import TARGET
-from lotlens.session import concurrently
-from lotlens.sources.tables import read_known_lots, read_table
+from lotlens.sources.tables import read_table
 from lotlens.storage.reports import small_table, write_csv
 from lotlens.storage.workspace import scratch_path
-from lotlens.tuning.grid import Params, draw_candidates
+from lotlens.tuning.grid import MAX_CANDIDATES
 
 logger = logging.getLogger(__name__)
 
 EXPLAINING_PENALTY = Penalty(alpha=0.01)
 
 
-def _features(spark: SparkSession, data_dir: str, n_folds: int = 0) -> FeatureTable:
-    """The features of all lots with a class; with ``n_folds``, also each lot's stratified ``fold``."""
-    lots, sales = read_known_lots(spark, data_dir), read_table(spark, data_dir, "property_sales")
-    builder, rows = concurrently(
-        spark,
-        lambda: fit_feature_builder(lots, sales, scratch_path(spark, "encoders")),
-        lambda: Draw().folds(lots, [n_folds]).withColumnRenamed(f"fold_{n_folds}", "fold") if n_folds else lots,
-    )
-    return builder.build(rows, ["row_id", TARGET, "fold"] if n_folds else ["row_id", TARGET])
-
-
-@contextmanager
-def linear_score(
-    spark: SparkSession, data_dir: str, family: LinearFamily, n_folds: int
-) -> Iterator[Callable[[Params], float]]:
-    """A candidate's mean macro F1 over fixed stratified folds of all lots, on the standardised features."""
-    features = _features(spark, data_dir, n_folds).materialized()
-    moments = measure(features)
-    with Examples(features, moments.scaler.inputs, moments.n_rows, n_folds) as examples:
-        yield lambda params: fold_scores(examples.cross_validate(family.penalty(params))).mean()
+def _features(spark: SparkSession, data_dir: str) -> FeatureTable:
+    return Training.of_folder(spark, data_dir).all_features()
 
 
 def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +76,9 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkpointed_search(spark: SparkSession, data_dir: str, first_run_trials: int = 2) -> DataFrame:
     """The trials of an elastic-net search that is run in two sittings, the second resuming from the saves."""
-    space, folder, family = read_table(spark, data_dir, "search_space"), scratch_path(spark, "search"), ELASTIC_NET
-    with linear_score(spark, data_dir, family, n_folds=3) as score:
-        search = ModelShelf(spark, folder, "linear").search(
-            family.name, lambda: draw_candidates(space, family.name, family.tunable), score
-        )
+    training, shelf = Training.of_folder(spark, data_dir), ModelShelf(spark, scratch_path(spark, "search"), "linear")
+    with standardized_examples(training, n_folds=3) as examples:
+        search = family_search(training, shelf, ELASTIC_NET, examples, MAX_CANDIDATES)
         search.advance(first_run_trials)
         search.finish()
     state = search.log.load()

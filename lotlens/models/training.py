@@ -1,21 +1,19 @@
 """What the training jobs have in common: their input, their options and the split feature table."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.features.table import FeatureTable, fit_feature_builder
 from lotlens.functions.labels import HAS_LABEL
-from lotlens.models.metrics import Confusion, fold_scores
-from lotlens.models.shelf import ModelShelf
 from lotlens.sampling.draws import SEED, Draw
 from lotlens.schema import TARGET
 from lotlens.session import concurrently
 from lotlens.sources.tables import read_table
-from lotlens.storage.workspace import materialize
-from lotlens.tuning.grid import Params, draw_candidates
-from lotlens.tuning.search import Retune
+from lotlens.storage.workspace import materialize, scratch_path
+from lotlens.tuning.grid import Params
+from lotlens.tuning.search import Retune, Search
 
 IS_TRAINING_ROW, IS_TEST_ROW = "split = 'train'", "split = 'test'"
 SEARCH_FOLDS = 5
@@ -43,34 +41,32 @@ class Training:
         """The session of the input tables."""
         return self.labelled.sparkSession
 
-    def split_features(self, folder: str) -> FeatureTable:
-        """The written features of all lots that have a class, with their ``split``. Saves the encoders."""
+    def all_features(self) -> FeatureTable:
+        """The features of all lots that have a class."""
+        return self._features(scratch_path(self.spark, "encoders"), lambda lots: lots)
+
+    def folded_features(self, n_folds: int) -> FeatureTable:
+        """The written features, with each lot's stratified ``fold``."""
+
+        def deal(lots: DataFrame) -> DataFrame:
+            return Draw(self.seed).folds(lots, [n_folds]).withColumnRenamed(f"fold_{n_folds}", "fold")
+
+        return self._features(scratch_path(self.spark, "encoders"), deal, "fold").materialized()
+
+    def split_features(self, model_folder: str) -> FeatureTable:
+        """The written features, with each lot's ``split``. The encoders are saved with the model."""
+        return self._features(f"{model_folder}/encoders", Draw(self.seed).split, "split").materialized()
+
+    def _features(self, encoder_folder: str, assign: Callable[[DataFrame], DataFrame], *assigned: str) -> FeatureTable:
         lots = self.labelled.where(HAS_LABEL)
-        builder, split = concurrently(
-            self.spark,
-            lambda: fit_feature_builder(lots, self.sales, f"{folder}/encoders"),
-            lambda: Draw(self.seed).split(lots),
+        builder, rows = concurrently(
+            self.spark, lambda: fit_feature_builder(lots, self.sales, encoder_folder), lambda: assign(lots)
         )
-        return builder.build(split, keep=("row_id", TARGET, "split")).materialized()
-
-    def choose_params(
-        self,
-        shelf: ModelShelf,
-        family: str,
-        tunable: Collection[str],
-        max_candidates: int | None,
-        cross_validate: Callable[[Params], list[Confusion]],
-        parallelism: int,
-    ) -> Params:
-        """The parameters to fit: saved ones, or the candidate with the best mean macro F1 over the folds."""
-
-        def candidates() -> list[Params]:
-            return draw_candidates(self.search_space, family, tunable, max_candidates, self.seed)
-
-        if not self.search:
-            return candidates()[0]
-        search = shelf.search(family, candidates, lambda params: fold_scores(cross_validate(params)).mean(), parallelism)
-        return search.tune(self.retune).kept
+        return builder.build(rows, keep=("row_id", TARGET, *assigned))
+
+    def choose_params(self, search: Search) -> Params:
+        """The parameters to fit, as the options demand."""
+        return search.tune(self.retune).kept if self.search else search.draw_candidates()[0]
 
 
 def folded_subsample(features: FeatureTable, size: int, n_folds: int, seed: int) -> FeatureTable:

@@ -53,9 +53,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def read_layout(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet data at any path, with the declared layout of the table ``name``."""
+    return spark.read.schema(ddl(LAYOUTS[name])).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table with its declared layout."""
-    return spark.read.schema(ddl(LAYOUTS[name])).parquet(table_path(data_dir, name))
+    """One table of a data folder."""
+    return read_layout(spark, table_path(data_dir, name), name)
 
 
 def read_known_lots(spark: SparkSession, data_dir: str) -> DataFrame:
