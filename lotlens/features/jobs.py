@@ -32,14 +32,15 @@ def write_features(
     lots = labelled.where(HAS_LABEL)
     features = fit_feature_builder(lots, sales, f"{output}/encoders", rules).build(lots, keep)
     files.write_json(labelled.sparkSession, f"{output}/features.json", features.names)
-    written = write_table(features.rows, f"{output}/table")
+    written = write_table(features.to_columns(), f"{output}/table")
 
     log_report(logger, "labels", written.groupBy(TARGET).count().orderBy(TARGET))
     if sales is not None:
         log_report(logger, "sales", written.selectExpr("100 * avg(has_recent_sale) AS match_pct"))
-    return FeatureTable(written, features.names)
+    return FeatureTable.from_columns(written, features.names)
 
 
 def read_features(spark: SparkSession, folder: str) -> FeatureTable:
     """Read what :func:`write_features` wrote."""
-    return FeatureTable(spark.read.parquet(f"{folder}/table"), files.read_json(spark, f"{folder}/features.json"))
+    names = files.read_json(spark, f"{folder}/features.json")
+    return FeatureTable.from_columns(spark.read.parquet(f"{folder}/table"), names)

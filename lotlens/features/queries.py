@@ -7,7 +7,6 @@ from lotlens.features.backtest import backtest_projection
 from lotlens.features.encoders import CODE_FEATURES, VALUE_GROUPS, Encoders
 from lotlens.features.jobs import write_features
 from lotlens.features.sales import SaleRules, summarize_sales, with_sale_summary
-from lotlens.features.table import LOT_COLUMNS
 from lotlens.functions.labels import HAS_AREA
 from lotlens.functions.sql import aliased
 from lotlens.sources.tables import read_known_lots, read_table
@@ -21,7 +20,7 @@ def _per_lot(lots: DataFrame, features: formulas.Formulas) -> DataFrame:
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model input: every lot's 138 features as one array, in code point order of their names."""
     labelled, sales = (read_table(spark, data_dir, name) for name in ("labeled_lots", "property_sales"))
-    return write_features(labelled, sales, scratch_path(spark, "features")).packed(*LOT_COLUMNS)
+    return write_features(labelled, sales, scratch_path(spark, "features")).rows
 
 
 def structure_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,11 +21,25 @@ LOT_COLUMNS = ("row_id", "bbl", TARGET)
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """Rows with one non-null double column for each of ``names``, beside whatever identifies them."""
+    """Rows whose array column ``features`` has one non-null double for each of ``names``.
+
+    One array instead of a column per feature keeps the plans, shuffles and generated code of later steps small.
+    """
 
     rows: DataFrame
     names: list[str]
 
+    @staticmethod
+    def from_columns(rows: DataFrame, names: Sequence[str]) -> "FeatureTable":
+        """Pack a table that has one column per feature."""
+        others = [name for name in rows.columns if name not in names]
+        return FeatureTable(rows.selectExpr(*others, _packed(names)), list(names))
+
+    def to_columns(self) -> DataFrame:
+        """The same rows with one named column per feature."""
+        values = {name: f"features[{index}]" for index, name in enumerate(self.names)}
+        return self.rows.selectExpr(*(name for name in self.rows.columns if name != "features"), *aliased(values))
+
     def where(self, condition: str) -> "FeatureTable":
         """The rows that meet a condition."""
         return replace(self, rows=self.rows.where(condition))
@@ -34,16 +48,23 @@ class FeatureTable:
         """The same rows, computed once, for uses that read them several times."""
         return replace(self, rows=materialize(self.rows, "features"))
 
-    def aligned(self, names: Sequence[str], *keep: str) -> "FeatureTable":
-        """The ``keep`` columns and the features that a model expects; those that are lacking become 0."""
+    def aligned(self, names: Sequence[str], *keep: str) -> DataFrame:
+        """The ``keep`` columns and the ``features`` that a model expects; those that are lacking become 0."""
+        if list(names) == self.names:
+            return self.rows.selectExpr(*keep, "features")
         if lacking := [name for name in names if name not in self.names]:
             logger.warning("the input lacks %d features, which are filled with 0: %s", len(lacking), lacking)
-        values = (f"0D AS {name}" if name in lacking else name for name in names)
-        return FeatureTable(self.rows.selectExpr(*keep, *values), list(names))
+        values = ["NULL" if name in lacking else f"features[{self.names.index(name)}]" for name in names]
+        return self.rows.selectExpr(*keep, _packed(values))
+
+
+def _packed(values: Sequence[str]) -> str:
+    """The column ``features``, with nulls as 0.
 
-    def packed(self, *keep: str) -> DataFrame:
-        """The ``keep`` columns and the array ``features``, which has the values in the order of ``names``."""
-        return self.rows.selectExpr(*keep, f"array({', '.join(self.names)}) AS features")
+    Filling through a lambda also keeps the step out of whole-stage code generation, which would put all formulas
+    into one method, far too long for the JVM to compile.
+    """
+    return f"transform(array({', '.join(f'double({value})' for value in values)}), x -> coalesce(x, 0D)) AS features"
 
 
 @dataclass(frozen=True)
@@ -74,10 +95,7 @@ class FeatureBuilder:
         if self.sale_summary is not None:
             enriched = with_sale_summary(enriched, self.sale_summary)
             features |= formulas.sales()
-        names = sorted(features)
-        filled = {name: f"coalesce(double({name}), 0D)" for name in names}
-        rows = enriched.selectExpr(*keep, *aliased(features)).selectExpr(*keep, *aliased(filled))
-        return FeatureTable(rows, names)
+        return FeatureTable.from_columns(enriched.selectExpr(*keep, *aliased(features)), sorted(features))
 
 
 def fixed_sale_summary(sales: DataFrame | None, rules: SaleRules = SaleRules()) -> DataFrame | None:

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from lotlens.labeling.labels import PeerRules, bin_lots, label_all_years, label_years, yearly_peer_groups
+from lotlens.labeling.labels import PeerRules, bin_lots, label_all_years, yearly_peer_groups
 from lotlens.labeling.reports import label_shares, level_progress
 from lotlens.reporting import log_report
 from lotlens.storage.workspace import write_table
@@ -16,7 +16,7 @@ def label_panel(panel: DataFrame, output: str, rules: PeerRules = PeerRules()) -
     """Label every lot with a floor area for all years, write the labelled table and return it."""
     lots = bin_lots(panel, rules)
     groups = yearly_peer_groups(lots)
-    log_report(logger, "peer levels", level_progress(lots, groups).orderBy("label_year", "peer_level"))
+    log_report(logger, "peer levels", level_progress(groups).orderBy("label_year", "peer_level"))
     labelled = write_table(label_all_years(lots, groups), output)
-    log_report(logger, "labels", label_shares(labelled, label_years(lots)).orderBy("label_year", "label"))
+    log_report(logger, "labels", label_shares(labelled, list(groups.comparisons)).orderBy("label_year", "label"))
     return labelled

@@ -1,24 +1,16 @@
 """Labels from comparing a lot's assessed value per square foot with the median of its peers."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from lotlens.functions.labels import FAIR_BAND_PCT, HAS_AREA, against_median, value_per_sqft
-from lotlens.functions.sql import aliased, columns, quoted, stack
+from lotlens.functions.sql import aliased, quoted
 from lotlens.labeling.bins import PEER_BANDS, with_peer_bins
 from lotlens.operators.binning import QuantileBands
-from lotlens.operators.joins import attach
-from lotlens.operators.peers import (
-    Levels,
-    MedianMethod,
-    PeerGroups,
-    cell_keys,
-    exact_medians,
-    form_peer_groups,
-)
+from lotlens.operators.peers import Comparison, Levels, PeerGroups, cell_keys
 from lotlens.schema import (
     ASSESSED,
     BASE_YEAR,
@@ -30,7 +22,6 @@ from lotlens.schema import (
     flag_column,
     years_present,
 )
-from lotlens.storage.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -72,15 +63,17 @@ class BinnedLots:
     rules: PeerRules
     scope: Sequence[str]
 
-    @property
-    def levels(self) -> list[tuple[str, ...]]:
-        """The part of the hierarchy that these lots have columns for."""
-        return self.rules.levels_within(self.rows.columns)
+    def peer_groups(self, comparisons: Mapping[int, Comparison], estimate: bool = False) -> PeerGroups:
+        """The groups under the part of the hierarchy that these lots have columns for."""
+        return PeerGroups(self.rows, self.rules.levels_within(self.rows.columns), comparisons, self.scope, estimate)
+
+    def comparison(self, year: int) -> Comparison:
+        """The comparison of one year's assessed value per square foot."""
+        return Comparison(value_per_sqft(assessed_column(year)), self.rules.min_group_size)
 
-    @property
-    def keys(self) -> list[str]:
-        """The columns that decide a lot's peers."""
-        return [*self.scope, *cell_keys(self.levels)]
+    def label(self, year: int) -> str:
+        """The label of a row that has been compared in a run numbered by its year."""
+        return against_median(self.comparison(year).ratio, f"peer_median_{year}", self.rules.threshold_pct)
 
 
 def bin_lots(panel: DataFrame, rules: PeerRules = PeerRules(), scope: Sequence[str] = ()) -> BinnedLots:
@@ -90,59 +83,40 @@ def bin_lots(panel: DataFrame, rules: PeerRules = PeerRules(), scope: Sequence[s
     return BinnedLots(with_peer_bins(lots, rules.bands, scope, n_rows), n_rows, panel.columns, rules, scope)
 
 
-def explain_labels(lots: BinnedLots, medians: MedianMethod | None = None) -> DataFrame:
+def explain_labels(lots: BinnedLots, estimate: bool = False) -> DataFrame:
     """Label the current assessed value and keep the evidence.
 
-    Adds ``value_per_sqft``, ``peer_level``, ``peer_count``, ``peer_median`` and ``label``. Medians are exact
-    unless another method is given.
+    Adds ``value_per_sqft``, ``peer_level``, ``peer_count``, ``peer_median`` and ``label``. With ``estimate``, the
+    medians of large groups come from sketches, which saves their extra passes.
     """
-    rated = lots.rows.selectExpr("*", f"{value_per_sqft()} AS ratio")
-    groups = form_peer_groups(rated, lots.levels, lots.rules.min_group_size, lots.scope)
-    compared = attach(rated, groups.medians(medians or exact_medians(lots.n_rows)), groups.keys)
+    comparison = lots.comparison(BASE_YEAR)
     # A lot without a ratio has no peers, even if others in its cell do.
-    evidence = {name: f"IF(ratio IS NULL, NULL, {name})" for name in ("peer_level", "peer_count", "peer_median")}
-    label = against_median("ratio", "peer_median", lots.rules.threshold_pct)
-    own = [f"`{name}`" for name in lots.input_columns]
-    return compared.selectExpr(*own, "ratio AS value_per_sqft", *aliased(evidence), f"{label} AS label")
-
-
-def label_years(lots: BinnedLots) -> list[int]:
-    """The years whose assessed value the panel has."""
-    return [*years_present(lots.input_columns, ASSESSED), BASE_YEAR]
+    evidence = {
+        name: f"IF({comparison.ratio} IS NULL, NULL, {name}_{BASE_YEAR})"
+        for name in ("peer_level", "peer_count", "peer_median")
+    }
+    added = {"value_per_sqft": comparison.ratio, **evidence, "label": lots.label(BASE_YEAR)}
+    compared = lots.peer_groups({BASE_YEAR: comparison}, estimate).compared_rows()
+    return compared.selectExpr(*(f"`{name}`" for name in lots.input_columns), *aliased(added))
 
 
 def yearly_peer_groups(lots: BinnedLots) -> PeerGroups:
-    """The peer groups of all years at once, told apart by ``label_year``."""
-    years = label_years(lots)
+    """The peer groups of every year whose assessed value the panel has, in runs numbered by year."""
+    years = [*years_present(lots.input_columns, ASSESSED), BASE_YEAR]
     for year in sorted(set(HISTORY_YEARS) - set(years)):
         logger.warning("%s is not labelled: the panel has no column %s", year, assessed_column(year))
-    ratios = stack(["label_year", "ratio"], [(year, value_per_sqft(assessed_column(year))) for year in years])
-    rated = lots.rows.selectExpr(*lots.keys, ratios)
-    return form_peer_groups(rated, lots.levels, lots.rules.min_group_size, [*lots.scope, "label_year"])
+    return lots.peer_groups({year: lots.comparison(year) for year in years})
 
 
 def label_all_years(lots: BinnedLots, groups: PeerGroups) -> DataFrame:
-    """The panel's own columns, three status flags per history year, and the base year's label.
-
-    The medians of all years are put side by side per cell, so the wide rows are joined only once.
-    """
-    years = label_years(lots)
-    by_year = {f"median_{year}": f"max(IF(label_year = {year}, peer_median, NULL))" for year in years}
-    medians = groups.medians(exact_medians(lots.n_rows)).groupBy(*lots.keys).agg(*columns(**by_year))
-    labels = {
-        f"label_{year}": against_median(
-            value_per_sqft(assessed_column(year)), f"median_{year}", lots.rules.threshold_pct
-        )
-        for year in years
-    }
+    """The panel's own columns, three status flags per history year, and the base year's label."""
+    labels = {f"label_{year}": lots.label(year) for year in groups.comparisons}
     flags = {
         flag_column(label, year): f"int(label_{year} = {quoted(label)})"
-        for year in years[:-1]
+        for year in groups.comparisons
         for label in FLAG_ORDER
+        if year != BASE_YEAR
     }
     kept = [f"`{name}`" for name in lots.input_columns if name not in (*FLAG_COLUMNS, TARGET)]
-    return (
-        attach(lots.rows, materialize(medians, "peer-medians"), lots.keys)
-        .selectExpr(*kept, *aliased(labels))
-        .selectExpr(*kept, *aliased(flags), f"label_{BASE_YEAR} AS {TARGET}")
-    )
+    labelled = groups.compared_rows().selectExpr(*kept, *aliased(labels))
+    return labelled.selectExpr(*kept, *aliased(flags), f"label_{BASE_YEAR} AS {TARGET}")

@@ -7,7 +7,6 @@ from lotlens.labeling import reports
 from lotlens.labeling.bins import bin_distribution, estimate_edges
 from lotlens.labeling.jobs import label_panel
 from lotlens.labeling.labels import BinnedLots, bin_lots, explain_labels, yearly_peer_groups
-from lotlens.operators.peers import estimated_medians
 from lotlens.schema import FLAG_COLUMNS, TARGET
 from lotlens.sources.tables import read_table
 from lotlens.storage.workspace import scratch_path
@@ -47,7 +46,7 @@ def peer_label_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_peer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current labels with sketched medians in large groups, which saves their extra passes."""
-    return explain_labels(_binned_panel(spark, data_dir), estimated_medians()).select(*_DETAIL_COLUMNS)
+    return explain_labels(_binned_panel(spark, data_dir), estimate=True).select(*_DETAIL_COLUMNS)
 
 
 def peer_level_audit(spark: SparkSession, data_dir: str) -> DataFrame:

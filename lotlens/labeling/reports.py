@@ -9,28 +9,29 @@ from pyspark.sql import DataFrame
 from lotlens.functions.labels import against_median, stored_label, value_per_sqft
 from lotlens.functions.sql import aliased, columns, over, quoted, stack
 from lotlens.labeling.bins import SIZE_BANDS, market_bands
-from lotlens.labeling.labels import BinnedLots, PeerRules, bin_lots, label_years
+from lotlens.labeling.labels import PEER_LEVELS, BinnedLots, PeerRules, bin_lots
 from lotlens.operators.joins import attach
-from lotlens.operators.peers import PeerGroups, exact_medians, form_peer_groups
-from lotlens.schema import FLAG_ORDER, LABEL_YEARS, UNKNOWN
+from lotlens.operators.peers import Comparison, PeerGroups, cell_keys
+from lotlens.schema import BASE_YEAR, FLAG_ORDER, LABEL_YEARS, UNKNOWN
+from lotlens.session import map_concurrently
 from lotlens.storage.reports import small_table
-from lotlens.storage.workspace import materialize
 
-_CLASS_COUNTS = {f"n_{label}": f"count_if(label = {quoted(label)})" for label in FLAG_ORDER}
 
+def _label_counts(labels: Sequence[str]) -> dict[str, str]:
+    return {f"n_{label}": f"count_if(label = {quoted(label)})" for label in labels}
 
-def level_progress(lots: BinnedLots, groups: PeerGroups) -> DataFrame:
+
+def level_progress(groups: PeerGroups) -> DataFrame:
     """Per year and level: the groups formed, the rows they took and the rows left. Reads only the cells."""
-    n_levels = len(lots.levels)
-    # Cells that no level takes are counted one step past the last level, where they remain for all others.
+    n_levels = len(groups.levels)
+    # Rows that no level takes are counted one step past the last level, where they remain for all others.
     per_level = (
-        groups.cells.groupBy(*groups.group_keys)
-        .agg(*columns(n_rows="sum(n_rows)"))
-        .groupBy("label_year", *columns(peer_level=f"coalesce(peer_level, {n_levels})"))
+        groups.sizes()
+        .groupBy(*columns(label_year="run", peer_level=f"coalesce(peer_level, {n_levels})"))
         .agg(*columns(n_groups="count(*)", n_resolved="sum(n_rows)"))
     )
     layout = {"label_year": "int", "peer_level": "int"}
-    steps = small_table(lots.rows.sparkSession, product(label_years(lots), range(n_levels + 1)), layout)
+    steps = small_table(groups.rows.sparkSession, product(groups.comparisons, range(n_levels + 1)), layout)
     later = f"sum(n_resolved) {over(['label_year'], 'peer_level DESC')} - n_resolved"
     return (
         attach(steps, per_level, list(layout))
@@ -42,50 +43,42 @@ def level_progress(lots: BinnedLots, groups: PeerGroups) -> DataFrame:
 
 def level_audit(lots: BinnedLots, groups: PeerGroups) -> DataFrame:
     """:func:`level_progress` with the rows of each level split by the label they got."""
-    label = against_median("ratio", "peer_median", lots.rules.threshold_pct)
-    outcomes = (
-        attach(groups.observations, groups.medians(exact_medians(lots.n_rows)), groups.keys, "inner")
-        .selectExpr("label_year", "peer_level", f"{label} AS label")
-        .groupBy("label_year", "peer_level")
-        .agg(*columns(**_CLASS_COUNTS))
-    )
-    audit = attach(level_progress(lots, groups), outcomes, ["label_year", "peer_level"]).fillna(0)
-    return audit.select("label_year", "peer_level", "n_groups", "n_resolved", *_CLASS_COUNTS, "n_remaining")
+    keys, counts = ["label_year", "peer_level"], _label_counts(FLAG_ORDER)
+    labels = stack([*keys, "label"], [(year, f"peer_level_{year}", lots.label(year)) for year in groups.comparisons])
+    outcomes = groups.compared_rows().selectExpr(labels).groupBy(*keys).agg(*columns(**counts))
+    audit = attach(level_progress(groups), outcomes, keys).fillna(0)
+    return audit.select(*keys, "n_groups", "n_resolved", *counts, "n_remaining")
 
 
 def setting_sweep(lots: BinnedLots, thresholds_pct: Sequence[int], group_sizes: Sequence[int]) -> DataFrame:
     """The base year's label counts for every pair of settings. Thresholds share the groups and medians."""
-    sizes = stack(["min_group_size"], [(size,) for size in group_sizes])
-    rated = lots.rows.selectExpr(*lots.keys, f"{value_per_sqft()} AS ratio", sizes)
-    groups = form_peer_groups(rated, lots.levels, "min_group_size", [*lots.scope, "min_group_size"])
-    labels = [(pct, against_median("ratio", "peer_median", pct)) for pct in thresholds_pct]
+    ratio, settings = value_per_sqft(), list(product(thresholds_pct, group_sizes))
     layout = {"threshold_pct": "int", "min_group_size": "int"}
+    labels = [(pct, size, against_median(ratio, f"peer_median_{size}", pct)) for pct, size in settings]
     counts = (
-        attach(groups.observations, groups.medians(exact_medians(lots.n_rows)), groups.keys, "inner")
-        .selectExpr("min_group_size", stack(["threshold_pct", "label"], labels))
+        lots.peer_groups({size: Comparison(ratio, size) for size in group_sizes})
+        .compared_rows()
+        .selectExpr(stack([*layout, "label"], labels))
         .groupBy(*layout)
-        .agg(*columns(**_CLASS_COUNTS))
+        .agg(*columns(**_label_counts([*FLAG_ORDER, UNKNOWN])))
     )
-    settings = small_table(lots.rows.sparkSession, product(thresholds_pct, group_sizes), layout)
-    unlabelled = f"{lots.n_rows} - {' - '.join(_CLASS_COUNTS)} AS n_unknown"
-    return attach(settings, counts, list(layout)).fillna(0).selectExpr("*", unlabelled)
+    return attach(small_table(lots.rows.sparkSession, settings, layout), counts, list(layout)).fillna(0)
 
 
 def compare_market_bands(panel: DataFrame, band_counts: Sequence[int]) -> DataFrame:
     """Cross-tabulate the base year's labels under different numbers of market value bands."""
     variants = {count: replace(market_bands(count), name=f"market_bin_{count}") for count in band_counts}
     lots = bin_lots(panel, PeerRules(bands=(SIZE_BANDS, *variants.values())))
-    compared = lots.rows.selectExpr("*", f"{value_per_sqft()} AS ratio")
+    comparison = lots.comparison(BASE_YEAR)
 
-    bins = stack(["n_bands", "market_bin"], [(count, bands.name) for count, bands in variants.items()])
-    runs = compared.selectExpr("*", bins)
-    groups = form_peer_groups(runs, lots.rules.levels_within(runs.columns), lots.rules.min_group_size, ["n_bands"])
-    medians = materialize(groups.medians(exact_medians(lots.n_rows)), "peer-medians")
-    for count, bands in variants.items():
-        cell = {key: key for key in groups.keys} | {"n_bands": str(count), "market_bin": bands.name}
-        compared = attach(compared, medians.selectExpr(*groups.keys, f"peer_median AS median_{count}"), cell)
+    def outcomes_with(count: int) -> tuple[DataFrame, list[str]]:
+        levels = [[key.replace("market_bin", variants[count].name) for key in level] for level in PEER_LEVELS]
+        return PeerGroups(lots.rows, levels, {count: comparison}).cell_outcomes(), cell_keys(levels)
 
-    labels = {f"label_{count}": against_median("ratio", f"median_{count}") for count in band_counts}
+    compared = lots.rows
+    for outcomes, keys in map_concurrently(panel.sparkSession, outcomes_with, band_counts):
+        compared = attach(compared, outcomes, keys)
+    labels = {f"label_{count}": against_median(comparison.ratio, f"peer_median_{count}") for count in band_counts}
     counts = compared.selectExpr(*aliased(labels)).groupBy(*labels).agg(*columns(n_lots="count(*)"))
     return counts.selectExpr("*", f"try_divide(n_lots, {lots.n_rows}) AS share")
 

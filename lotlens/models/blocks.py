@@ -1,7 +1,7 @@
 """Feature rows as dense matrices inside Spark tasks, for the steps that are matrix algebra."""
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,22 +11,31 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 
 
-def as_matrix(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
-    """The named double columns of an Arrow batch, side by side."""
-    return np.stack([batch.column(name).to_numpy(zero_copy_only=False) for name in names]).T
+def as_matrix(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    """The column ``features`` of an Arrow batch, with one matrix row per row."""
+    return batch.column("features").flatten().to_numpy().reshape(-1, width)
+
+
+def as_arrays(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow column of arrays."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
 @dataclass(frozen=True)
 class InputMap:
     """Turns an Arrow batch into model inputs: centred, scaled and, with ``components``, projected."""
 
-    names: Sequence[str]
     means: np.ndarray
     factors: np.ndarray
     components: np.ndarray | None = None
 
+    @property
+    def width(self) -> int:
+        """The number of inputs."""
+        return len(self.means if self.components is None else self.components)
+
     def __call__(self, batch: pa.RecordBatch) -> np.ndarray:
-        scaled = (as_matrix(batch, self.names) - self.means) * self.factors
+        scaled = (as_matrix(batch, len(self.means)) - self.means) * self.factors
         return scaled if self.components is None else scaled @ self.components.T
 
 

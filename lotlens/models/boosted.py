@@ -1,4 +1,9 @@
-"""Gradient-boosted trees from Spark ML. Its classifier is binary, so each class gets one against the rest."""
+"""Gradient-boosted trees from Spark ML.
+
+Its classifier is binary. The three classes are ordered, so two ensembles suffice (Frank and Hall, "A Simple
+Approach to Ordinal Classification", 2001): one for lying below the fair band and one for lying above it. The
+fair class gets the probability that is left.
+"""
 
 import math
 import re
@@ -14,13 +19,14 @@ from lotlens.functions.labels import BORDERLINE_CONFIDENCE, CONFIDENCE, PREDICTE
 from lotlens.functions.sql import aliased, case, double, quoted
 from lotlens.models.metrics import Confusion
 from lotlens.sampling.draws import SEED
-from lotlens.schema import CLASSES, TARGET, probability_column
+from lotlens.schema import CLASSES, FAIR, OVER, TARGET, UNDER, probability_column
 from lotlens.session import map_concurrently
 from lotlens.storage import files
 from lotlens.storage.workspace import checkpointed
 from lotlens.tuning.grid import Params
 
 FAMILY = "boosted"
+OUTER_CLASSES = (UNDER, OVER)
 DEFAULT_PARAMS = {
     "n_estimators": 100,
     "learning_rate": 0.1,
@@ -48,13 +54,13 @@ def _classifier(params: Params, seed: int) -> GBTClassifier:
     )
 
 
-def _with_vector(features: FeatureTable, *keep: str) -> DataFrame:
-    return features.packed(*keep).withColumn("features", array_to_vector("features"))
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector("features"))
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """One ensemble per class that occurred in training, over the features ``names``."""
+    """One ensemble for each outer class, over the features ``names``."""
 
     names: list[str]
     params: Params
@@ -62,18 +68,18 @@ class BoostedModel:
 
     def score(self, features: FeatureTable, *keep: str) -> DataFrame:
         """The ``keep`` columns, the class probabilities, ``predicted``, ``confidence`` and ``borderline``."""
-        return self.score_vectors(_with_vector(features.aligned(self.names, *keep), *keep), *keep)
+        return self.score_vectors(_with_vector(features.aligned(self.names, *keep)), *keep)
 
     def score_vectors(self, rows: DataFrame, *keep: str) -> DataFrame:
         """:meth:`score` for rows that already have their features in the vector column ``features``."""
         for label, ensemble in self.ensembles.items():
             outputs = {ensemble.probabilityCol: "odds", ensemble.rawPredictionCol: "", ensemble.predictionCol: ""}
-            rows = ensemble.transform(rows, outputs).withColumn(f"vote_{label}", vector_to_array("odds")[1]).drop("odds")
-        total = " + ".join(f"vote_{label}" for label in self.ensembles)
-        shares = {
-            probability_column(label): f"vote_{label} / ({total})" if label in self.ensembles else "0D"
-            for label in CLASSES
-        }
+            voted = ensemble.transform(rows, outputs)
+            rows = voted.withColumn(f"vote_{label}", vector_to_array("odds")[1]).drop("odds")
+        votes = {label: f"vote_{label}" for label in OUTER_CLASSES}
+        outside = " + ".join(votes.values())
+        votes[FAIR] = f"greatest(1 - ({outside}), 0)"
+        shares = {probability_column(label): f"{votes[label]} / greatest({outside}, 1)" for label in CLASSES}
         return rows.selectExpr(*keep, *aliased(shares)).selectExpr(
             "*",
             f"{PREDICTED} AS predicted",
@@ -91,16 +97,15 @@ class BoostedModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the ensembles, the ordered feature list and the parameters into ``folder``."""
         map_concurrently(spark, lambda label: self.ensembles[label].save(f"{folder}/trees/{label}"), self.ensembles)
-        description = {"features": self.names, "params": self.params, "classes": list(self.ensembles)}
-        files.write_json(spark, f"{folder}/model.json", description)
+        files.write_json(spark, f"{folder}/model.json", {"features": self.names, "params": self.params})
 
     @staticmethod
     def load(spark: SparkSession, folder: str) -> "BoostedModel":
         """Read the model in ``folder``."""
         description = files.read_json(spark, f"{folder}/model.json")
-        labels = description["classes"]
-        loaded = map_concurrently(spark, lambda label: GBTClassificationModel.load(f"{folder}/trees/{label}"), labels)
-        return BoostedModel(description["features"], description["params"], dict(zip(labels, loaded)))
+        paths = [f"{folder}/trees/{label}" for label in OUTER_CLASSES]
+        ensembles = dict(zip(OUTER_CLASSES, map_concurrently(spark, GBTClassificationModel.load, paths)))
+        return BoostedModel(description["features"], description["params"], ensembles)
 
 
 class TreeExamples:
@@ -112,7 +117,7 @@ class TreeExamples:
 
     def __init__(self, features: FeatureTable, at_most: int, n_folds: int = 0, seed: int = SEED):
         self._spark, self._names, self._n_folds, self._seed = features.rows.sparkSession, features.names, n_folds, seed
-        vectors = _with_vector(features, TARGET, "fold" if n_folds else "0 AS fold")
+        vectors = _with_vector(features.rows.selectExpr("features", TARGET, "fold" if n_folds else "0 AS fold"))
         self._rows = checkpointed(vectors.coalesce(at_most // _ROWS_PER_TASK + 1))
         self._counts = self._rows.groupBy("fold", TARGET).count().collect()
 
@@ -133,9 +138,8 @@ class TreeExamples:
             binary = rows.selectExpr("features", f"double({TARGET} = {quoted(label)}) AS label", f"{weight} AS weight")
             return _classifier(params, self._seed).fit(binary)
 
-        labels = sorted(counts)
-        ensembles = map_concurrently(self._spark, fit_class, labels)
-        return BoostedModel(self._names, DEFAULT_PARAMS | params, dict(zip(labels, ensembles)))
+        ensembles = dict(zip(OUTER_CLASSES, map_concurrently(self._spark, fit_class, OUTER_CLASSES)))
+        return BoostedModel(self._names, DEFAULT_PARAMS | params, ensembles)
 
     def cross_validate(self, params: Params) -> list[Confusion]:
         """For each fold, how a fit on the other folds does on it."""

@@ -29,6 +29,9 @@ TOLERANCE = 1e-5
 _NO_FOLD = -1
 _ROWS_PER_TASK = 20_000
 
+# Inputs with a last column of ones for the intercept, positions in CLASSES, and folds.
+_Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Penalty:
@@ -65,21 +68,21 @@ class Examples:
     """
 
     def __init__(self, features: FeatureTable, to_inputs: InputMap, at_most: int, n_folds: int = 0):
-        def to_block(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            inputs = np.ascontiguousarray(np.column_stack([to_inputs(batch), np.ones(batch.num_rows)]))
+        def to_block(batch: pa.RecordBatch) -> _Block:
+            inputs = np.column_stack([to_inputs(batch), np.ones(batch.num_rows)])
             return inputs, batch.column("class_no").to_numpy(), batch.column("fold").to_numpy()
 
-        def census(block: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, int]:
-            inputs, classes, folds = block
-            cells = np.bincount(folds * len(CLASSES) + classes, minlength=(n_folds + 1) * len(CLASSES))
-            return cells.reshape(-1, len(CLASSES)), inputs.shape[1]
+        def census(block: _Block) -> np.ndarray:
+            _, classes, folds = block
+            return np.bincount(folds * len(CLASSES) + classes, minlength=empty.size).reshape(empty.shape)
 
         class_no = case((f"{TARGET} = {quoted(label)}", number) for number, label in enumerate(CLASSES))
-        rows = features.rows.selectExpr(*features.names, f"{class_no} AS class_no", "fold" if n_folds else "0 AS fold")
+        rows = features.rows.selectExpr("features", f"{class_no} AS class_no", "fold" if n_folds else "0 AS fold")
+        empty = np.zeros((n_folds + 1, len(CLASSES)), dtype=np.int64)
+        self._width = to_inputs.width + 1
         self._blocks = map_batches(rows.coalesce(at_most // _ROWS_PER_TASK + 1), to_block)
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        nothing = (np.zeros((n_folds + 1, len(CLASSES)), dtype=np.int64), 0)
-        self._counts, self._width = self._blocks.map(census).treeAggregate(nothing, _add_census, _add_census)
+        self._counts = self._blocks.map(census).treeAggregate(empty, add, add)
 
     def __enter__(self) -> "Examples":
         return self
@@ -106,7 +109,7 @@ class Examples:
         folds = range(1, len(self._counts))
         fits = dict(zip(folds, self._fit_without(folds, penalty, MAX_ITERATIONS)))
 
-        def outcomes(block: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+        def outcomes(block: _Block) -> np.ndarray:
             inputs, classes, fold_of = block
             held_out = ((fold_of == fold, fit) for fold, fit in fits.items())
             return np.stack([count_outcomes(classes[own], fit.predict(inputs[own, :-1])) for own, fit in held_out])
@@ -135,10 +138,6 @@ class Examples:
         return [LinearFit(labels, *parts) for parts in zip(*(np.split(part, len(held_out)) for part in results))]
 
 
-def _add_census(left: tuple[np.ndarray, int], right: tuple[np.ndarray, int]) -> tuple[np.ndarray, int]:
-    return left[0] + right[0], max(left[1], right[1])
-
-
 def _loss_terms(
     inputs: np.ndarray,
     classes: np.ndarray,

@@ -58,7 +58,7 @@ class LinearModel:
                 labels = pa.array(CLASSES).take(fit.predict(to_inputs(batch)))
                 yield batch.select(keep).append_column("predicted", labels)
 
-        inputs = features.aligned(self.projection.scaler.names, *keep).rows
+        inputs = features.aligned(self.projection.scaler.names, *keep)
         return inputs.mapInArrow(predict_all, inputs.selectExpr(*keep, "string(NULL) AS predicted").schema)
 
     def coefficient_matrix(self, spark: SparkSession) -> DataFrame:

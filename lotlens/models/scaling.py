@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.features.table import FeatureTable
-from lotlens.functions.sql import aliased, double
-from lotlens.models.blocks import InputMap, as_matrix, map_batches
+from lotlens.functions.sql import double
+from lotlens.models.blocks import InputMap, as_arrays, as_matrix, map_batches
 from lotlens.schema import ddl
 from lotlens.storage import files
 from lotlens.storage.reports import small_table
@@ -38,15 +38,13 @@ class Scaler:
     @property
     def inputs(self) -> InputMap:
         """The same standardisation for use inside tasks."""
-        return InputMap(self.names, self.means, self.factors)
+        return InputMap(self.means, self.factors)
 
-    def scale(self, features: FeatureTable, *keep: str) -> FeatureTable:
-        """The ``keep`` columns and the standardised features."""
-        scaled = {
-            name: f"({name} - {double(mean)}) * {double(factor)}" if factor else "0D"
-            for name, mean, factor in zip(self.names, self.means, self.factors)
-        }
-        return FeatureTable(features.rows.selectExpr(*keep, *aliased(scaled)), self.names)
+    def scale(self, features: FeatureTable, *keep: str) -> DataFrame:
+        """The ``keep`` columns and the standardised ``features``."""
+        means, factors = (f"array({', '.join(map(double, values))})" for values in (self.means, self.factors))
+        scaled = f"transform(features, (x, at) -> (x - {means}[at]) * {factors}[at]) AS features"
+        return features.aligned(self.names, *keep).selectExpr(*keep, scaled)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the scaler into ``folder``."""
@@ -81,17 +79,13 @@ class Projection:
             for batch in batches:
                 scaled = standardize(batch)
                 scores, full_norm = scaled @ components.T, np.linalg.norm(scaled, axis=1)
-                starts = np.arange(len(scores) + 1, dtype=np.int32) * len(components)
-                added = {
-                    "scores": pa.ListArray.from_arrays(starts, scores.ravel()),
-                    "kept_norm": np.minimum(np.linalg.norm(scores, axis=1), full_norm),
-                    "full_norm": full_norm,
-                }
+                kept_norm = np.minimum(np.linalg.norm(scores, axis=1), full_norm)
+                added = {"scores": as_arrays(scores), "kept_norm": kept_norm, "full_norm": full_norm}
                 yield pa.record_batch({name: batch.column(name) for name in keep} | added)
 
         kinds = dict(features.rows.dtypes)
         layout = {name: kinds[name] for name in keep} | _PROJECTED
-        return features.aligned(self.scaler.names, *keep).rows.mapInArrow(project_all, ddl(layout))
+        return features.aligned(self.scaler.names, *keep).mapInArrow(project_all, ddl(layout))
 
     def explained_variance(self, spark: SparkSession) -> DataFrame:
         """Each component's share of the total variance, and the running sum of those shares."""
@@ -135,7 +129,7 @@ def measure(features: FeatureTable, names: Sequence[str] | None = None) -> Momen
     """The moments of all features, or of ``names``."""
     names = list(names or features.names)
     nothing = (0, np.zeros(len(names)), np.zeros((len(names), len(names))))
-    partials = map_batches(features.rows.selectExpr(*names), lambda batch: _partial(as_matrix(batch, names)))
+    partials = map_batches(features.aligned(names), lambda batch: _partial(as_matrix(batch, len(names))))
     n_rows, means, products = partials.treeAggregate(nothing, _merge, _merge)
     covariances = products / max(n_rows, 1)
     scaler = Scaler(names, means, np.sqrt(covariances.diagonal()))

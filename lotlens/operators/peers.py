@@ -2,99 +2,132 @@
 
 Rows that agree in every key, a *cell*, always end up in the same group, and which group that is depends only
 on how many rows each cell has. So the hierarchy is walked over the counted cells, in one small shuffle,
-instead of once per level over the rows.
+instead of once per level over the rows. Several comparisons, such as one per year, are carried side by side.
 """
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lotlens.functions.sql import aliased, columns, over
+from lotlens.functions.sql import aliased, case, columns, over, stack
 from lotlens.operators.joins import attach
 from lotlens.operators.quantiles import MEDIAN, exact_quantiles
-from lotlens.storage.workspace import materialize
+from lotlens.storage.workspace import materialize, materialize_with_max
 
 Levels = Sequence[Sequence[str]]
 
-# Turns group members (``ratio``, ``peer_count`` and the given keys) into one ``peer_median`` per key.
-MedianMethod = Callable[[DataFrame, Sequence[str]], DataFrame]
+# Estimated medians are exact in groups up to this size, and beyond it off by at most its inverse in rank.
+SKETCH_SIZE = 1000
 
 
-def cell_keys(levels: Levels) -> list[str]:
-    """All keys of a hierarchy, those that the most levels use first, so that one sort serves all levels."""
-    return [key for key, _ in Counter(key for level in levels for key in level).most_common()]
-
+@dataclass(frozen=True)
+class Comparison:
+    """Rows take part where the expression ``ratio`` is not null, in groups of at least ``min_size``."""
 
-def exact_medians(at_most: int | None = None) -> MedianMethod:
-    """Exact medians; ``at_most`` is an upper bound on the size of a group, if the caller has one."""
-    return lambda members, keys: exact_quantiles(members, keys, "ratio", {"peer_median": MEDIAN}, at_most=at_most)
+    ratio: str
+    min_size: int
 
 
-def estimated_medians(exact_up_to: int = 1000, accuracy: int = 1000) -> MedianMethod:
-    """Medians in a single pass: exact in small groups, else off by at most 1/accuracy of the group in rank."""
-    exact = f"median(IF(peer_count <= {exact_up_to}, ratio, NULL))"
-    sketched = f"approx_percentile(IF(peer_count > {exact_up_to}, ratio, NULL), 0.5, {accuracy})"
-    return lambda members, keys: members.groupBy(*keys).agg(*columns(peer_median=f"coalesce({exact}, {sketched})"))
+def cell_keys(levels: Levels) -> list[str]:
+    """All keys of a hierarchy, those that the most levels use first, so that one sort serves all levels."""
+    return [key for key, _ in Counter(key for level in levels for key in level).most_common()]
 
 
-@dataclass(frozen=True)
 class PeerGroups:
-    """The outcome of walking a hierarchy.
+    """The peer groups of ``rows`` for each numbered run of ``comparisons``, within each value of ``scope``.
 
-    ``cells`` has a row per combination of ``keys``, with its ``n_rows`` and the ``peer_level`` and
-    ``peer_count`` of its group, which are null if no level takes it. ``group_keys`` identify that group.
+    Each level groups the rows that no earlier level took and whose keys at this level are all non-null, and takes
+    the groups that are large enough. With ``estimate``, large groups get sketched instead of exact medians.
     """
 
-    observations: DataFrame
-    cells: DataFrame
-    keys: list[str]
-    group_keys: list[str]
-
-    def medians(self, method: MedianMethod) -> DataFrame:
-        """For every cell that has a group: ``keys``, ``peer_level``, ``peer_count`` and ``peer_median``."""
-        grouped = self.cells.where("peer_level IS NOT NULL")
-        members = attach(self.observations, grouped, self.keys, "inner")
-        with_median = attach(grouped, method(members, self.group_keys), self.group_keys)
-        return with_median.select(*self.keys, "peer_level", "peer_count", "peer_median")
-
-
-def form_peer_groups(
-    rows: DataFrame, levels: Levels, min_size: int | str, scope: Sequence[str] = ()
-) -> PeerGroups:
-    """Group the rows that have a ``ratio``, separately for each combination of ``scope``.
-
-    Each level groups the rows that no earlier level took and whose keys at this level are all non-null.
-    It takes the groups with at least ``min_size`` rows, which is a number or a column of the scope.
-    """
-    keys = cell_keys(levels)
-    shared = [*scope, *(key for key in keys if all(key in level for level in levels))]
-    observations = rows.where("ratio IS NOT NULL").select(*scope, *keys, "ratio")
-
-    cells = observations.groupBy(*scope, *keys).agg(
-        *columns(n_rows="count(*)", peer_level="int(NULL)", peer_count="bigint(NULL)")
-    )
-    if shared:
-        cells = cells.repartition(*shared)
-    for number, level in enumerate(levels):
-        waiting = " AND ".join(["peer_level IS NULL", *(f"{key} IS NOT NULL" for key in level)])
-        group = over([*scope, *(key for key in keys if key in level)])
-        taken = f"{waiting} AND n_waiting >= {min_size}"
-        cells = cells.selectExpr("*", f"sum(IF({waiting}, n_rows, 0)) {group} AS n_waiting").selectExpr(
-            *scope,
-            *keys,
-            "n_rows",
-            f"IF({taken}, {number}, peer_level) AS peer_level",
-            f"IF({taken}, n_waiting, peer_count) AS peer_count",
-        )
-
-    masked = {f"group_{key}": _key_of_group(key, levels) for key in keys if key not in shared}
-    cells = materialize(cells.selectExpr("*", *aliased(masked)), "peer-cells")
-    return PeerGroups(observations, cells, [*scope, *keys], [*shared, "peer_level", *masked])
-
-
-def _key_of_group(key: str, levels: Levels) -> str:
-    """``key`` where the cell's level groups by it, else null."""
-    using = ", ".join(str(number) for number, level in enumerate(levels) if key in level)
-    return f"IF(peer_level IN ({using}), {key}, NULL)"
+    def __init__(
+        self,
+        rows: DataFrame,
+        levels: Levels,
+        comparisons: Mapping[int, Comparison],
+        scope: Sequence[str] = (),
+        estimate: bool = False,
+    ):
+        self.rows, self.levels, self.comparisons = rows, levels, comparisons
+        self._scope, self._estimate = scope, estimate
+        self._keys = [*scope, *cell_keys(levels)]
+        self._shared = [key for key in self._keys if key in scope or all(key in level for level in levels)]
+        self._masked = {f"group_{key}": self._key_of_group(key) for key in self._keys if key not in self._shared}
+        self._group_keys = ["run", *self._shared, "peer_level", *self._masked]
+        largest = f"greatest(0, {', '.join(f'peer_count_{run}' for run in comparisons)})"
+        self._cells, self._largest = materialize_with_max(self._walk_levels(), "peer-cells", largest)
+
+    def sizes(self) -> DataFrame:
+        """``run``, ``peer_level`` and ``n_rows`` of every group. Rows that no level takes have a null level."""
+        groups = self._cells_by_run().groupBy(*self._group_keys).agg(*columns(n_rows="sum(n_rows)"))
+        return groups.select("run", "peer_level", "n_rows")
+
+    def compared_rows(self) -> DataFrame:
+        """The rows with ``peer_level_<run>``, ``peer_count_<run>`` and ``peer_median_<run>`` of their cell."""
+        return attach(self.rows, self.cell_outcomes(), self._keys)
+
+    def cell_outcomes(self) -> DataFrame:
+        """Per cell that has a group: its keys, and the group's level, count and median in each run."""
+        grouped = attach(self._cells_by_run(), self._medians(), self._group_keys, "inner")
+        side_by_side = {
+            f"{figure}_{run}": f"max(IF(run = {run}, {figure}, NULL))"
+            for run in self.comparisons
+            for figure in ("peer_level", "peer_count", "peer_median")
+        }
+        return materialize(grouped.groupBy(*self._keys).agg(*columns(**side_by_side)), "peer-medians")
+
+    def _walk_levels(self) -> DataFrame:
+        """Per cell and run: its rows, and the level and size of the group that takes them."""
+        counts = {f"n_rows_{run}": f"count({comparison.ratio})" for run, comparison in self.comparisons.items()}
+        cells = self.rows.groupBy(*self._keys).agg(*columns(**counts))
+        cells = cells.repartition(*self._shared) if self._shared else cells
+
+        # A cell's rows stop waiting at the first level whose group is large enough.
+        waiting = {run: f"n_rows_{run}" for run in self.comparisons}
+        for number, level in enumerate(self.levels):
+            has_keys = " AND ".join(f"{key} IS NOT NULL" for key in level)
+            group = [key for key in self._keys if key in self._scope or key in level]
+            own = {run: f"IF({has_keys}, {rows}, 0)" for run, rows in waiting.items()}
+            sizes = {
+                f"size_{number}_{run}": rows if group == self._keys else f"sum({rows}) {over(group)}"
+                for run, rows in own.items()
+            }
+            cells = cells.selectExpr("*", *aliased(sizes))
+            waiting = {run: f"IF({self._is_taken(number, run)}, 0, {rows})" for run, rows in waiting.items()}
+
+        outcome = {}
+        for run in self.comparisons:
+            taking = {number: self._is_taken(number, run) for number in range(len(self.levels))}
+            outcome[f"peer_level_{run}"] = case((taken, number) for number, taken in taking.items())
+            outcome[f"peer_count_{run}"] = case((taken, f"size_{number}_{run}") for number, taken in taking.items())
+        return cells.selectExpr(*self._keys, *counts, *aliased(outcome))
+
+    def _is_taken(self, number: int, run: int) -> str:
+        return f"size_{number}_{run} >= {max(self.comparisons[run].min_size, 1)}"
+
+    def _key_of_group(self, key: str) -> str:
+        """``key`` where the level that took the cell groups by it, else null."""
+        using = ", ".join(str(number) for number, level in enumerate(self.levels) if key in level)
+        return f"IF(peer_level IN ({using}), {key}, NULL)"
+
+    def _by_run(self, cells: DataFrame, name: str, values: Mapping[int, str]) -> DataFrame:
+        """One row per input row and run, with the keys of its cell and group, and one further value."""
+        runs = [(run, f"peer_level_{run}", f"peer_count_{run}", value) for run, value in values.items()]
+        stacked = cells.selectExpr(*self._keys, stack(["run", "peer_level", "peer_count", name], runs))
+        return stacked.selectExpr("*", *aliased(self._masked))
+
+    def _cells_by_run(self) -> DataFrame:
+        counts = {run: f"n_rows_{run}" for run in self.comparisons}
+        return self._by_run(self._cells, "n_rows", counts).where("n_rows > 0")
+
+    def _medians(self) -> DataFrame:
+        ratios = {run: comparison.ratio for run, comparison in self.comparisons.items()}
+        members = self._by_run(attach(self.rows, self._cells, self._keys), "ratio", ratios)
+        members = members.where("ratio IS NOT NULL AND peer_level IS NOT NULL")
+        if not self._estimate:
+            return exact_quantiles(members, self._group_keys, "ratio", {"peer_median": MEDIAN}, at_most=self._largest)
+        exact = f"median(IF(peer_count <= {SKETCH_SIZE}, ratio, NULL))"
+        sketched = f"approx_percentile(IF(peer_count > {SKETCH_SIZE}, ratio, NULL), 0.5, {SKETCH_SIZE})"
+        return members.groupBy(*self._group_keys).agg(*columns(peer_median=f"coalesce({exact}, {sketched})"))

@@ -7,13 +7,14 @@ positions, and only the distinct values of those bands are ordered, spread over
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from math import lcm
 
 from pyspark.sql import DataFrame
 
 from lotlens.functions.sql import aliased, columns
 from lotlens.operators.joins import attach
 from lotlens.operators.ranking import group_limit, slice_offsets, with_position
-from lotlens.storage.workspace import materialize
+from lotlens.storage.workspace import materialize_with_max
 
 MEDIAN = Fraction(1, 2)
 
@@ -57,55 +58,67 @@ def _large_groups(valued: DataFrame, keys: Sequence[str], at_most: int | None) -
     if at_most is not None and at_most <= limit:
         return None
     sizes = valued.groupBy(*keys).agg(*columns(group_size="count(_value)"))
-    large_keys = materialize(sizes.where(f"group_size > {limit}").select(*keys), "large-groups")
-    return None if large_keys.isEmpty() else large_keys
+    large, largest = materialize_with_max(sizes.where(f"group_size > {limit}"), "large-groups", "group_size")
+    return large.select(*keys) if largest else None
 
 
-def _neighbours(fraction: Fraction) -> tuple[str, str]:
-    """The whole positions at or just below, and at or just above, ``(group_size - 1) * fraction``."""
-    scaled, whole = f"(group_size - 1) * {fraction.numerator}", fraction.denominator
-    return f"({scaled} DIV {whole})", f"(({scaled} + {whole - 1}) DIV {whole})"
+def _places(fractions: Mapping[str, Fraction]) -> str:
+    """For each fraction, the whole positions around ``(group_size - 1) * fraction`` and the upper one's weight.
 
+    The arithmetic is on integers, so a quantile that falls exactly on a value never drifts off it.
+    """
+    whole = lcm(*(fraction.denominator for fraction in fractions.values()))
+    parts = ", ".join(str(fraction * whole) for fraction in fractions.values())
+    scaled = "(group_size - 1) * part"
+    place = {
+        "below": f"{scaled} DIV {whole}",
+        "above": f"({scaled} + {whole - 1}) DIV {whole}",
+        "weight": f"{scaled} % {whole} / {whole}",
+    }
+    return f"transform(array({parts}), part -> struct({', '.join(aliased(place))}))"
 
-def _interpolate(below: str, above: str, fraction: Fraction) -> str:
-    """The quantile between its neighbours. Positions are exact fractions, so a whole one never drifts."""
-    weight = f"((group_size - 1) * {fraction.numerator} % {fraction.denominator} / {fraction.denominator})"
-    return f"IF({below} = {above}, {below}, {below} * (1 - {weight}) + {above} * {weight})"
+
+def _interpolate(
+    groups: DataFrame, fractions: Mapping[str, Fraction], value_at: str, keep: Sequence[str]
+) -> DataFrame:
+    """The ``keep`` columns and the quantiles, where ``value_at`` formats a position into its value."""
+    below, above = value_at.format("place.below"), value_at.format("place.above")
+    between = f"IF({below} = {above}, {below}, {below} * (1 - place.weight) + {above} * place.weight)"
+    listed = groups.selectExpr(*keep, f"transform({_places(fractions)}, place -> {between}) AS _quantiles")
+    return listed.selectExpr(*keep, *(f"_quantiles[{index}] AS {name}" for index, name in enumerate(fractions)))
 
 
 def _by_sorting(
     valued: DataFrame, keys: Sequence[str], fractions: Mapping[str, Fraction], extras: Mapping[str, str]
 ) -> DataFrame:
     """Quantiles of groups that are known to have at most ``group_limit`` values."""
-    groups = valued.groupBy(*keys).agg(
+    # Spark collects lists by sorting on the grouping columns; a leading hash makes those comparisons cheap.
+    groups = valued.groupBy(*columns(_hash=f"xxhash64({', '.join(keys)})"), *keys).agg(
         *columns(_sorted="sort_array(collect_list(_value))", group_size="count(_value)", **extras)
     )
-    quantiles = {
-        name: _interpolate(*(f"get(_sorted, int({position}))" for position in _neighbours(fraction)), fraction)
-        for name, fraction in fractions.items()
-    }
-    return groups.selectExpr(*keys, *aliased(quantiles), *extras)
+    return _interpolate(groups, fractions, "get(_sorted, int({}))", [*keys, *extras])
 
 
 def _by_bands(valued: DataFrame, keys: Sequence[str], fractions: Mapping[str, Fraction]) -> DataFrame:
     """Quantiles of groups of any size, without shuffling their rows."""
-    positions = {
-        f"_{side}_{name}": position
-        for name, fraction in fractions.items()
-        for side, position in zip(("below", "above"), _neighbours(fraction))
-    }
+
+    def wanted_within(start: str, length: str) -> str:
+        positions = f"flatten(transform({_places(fractions)}, place -> array(place.below, place.above)))"
+        return f"array_distinct(filter({positions}, at -> at >= {start} AND at < {start} + {length}))"
+
     banded = valued.where("_value IS NOT NULL").selectExpr(*keys, "_value", f"{_BAND} AS slice_no")
-    in_band = "wanted -> wanted >= slice_offset AND wanted < slice_offset + slice_size"
-    bands = slice_offsets(banded, keys).where(f"exists(array({', '.join(positions.values())}), {in_band})")
+    holding = slice_offsets(banded, keys).where(f"size({wanted_within('slice_offset', 'slice_size')}) > 0")
+    bands, fullest = materialize_with_max(holding, "bands", "slice_size")
 
     values = (
-        attach(banded, materialize(bands, "bands"), [*keys, "slice_no"], "inner")
+        attach(banded, bands, [*keys, "slice_no"], "inner")
         .groupBy(*keys, "group_size", *columns(_band_offset="slice_offset"), "_value")
         .agg(*columns(_copies="count(*)"))
     )
-    placed = with_position(values, [*keys, "_band_offset"], "_value", weight="_copies")
-    found = {name: f"max(IF(_band_offset + position <= {at}, _value, NULL))" for name, at in positions.items()}
-    quantiles = {
-        name: _interpolate(f"_below_{name}", f"_above_{name}", fraction) for name, fraction in fractions.items()
-    }
-    return placed.groupBy(*keys, "group_size").agg(*columns(**found)).selectExpr(*keys, *aliased(quantiles))
+    groups = (
+        with_position(values, [*keys, "_band_offset"], "_value", weight="_copies", at_most=fullest)
+        .selectExpr("*", f"explode({wanted_within('_band_offset + position', '_copies')}) AS _wanted")
+        .groupBy(*keys, "group_size")
+        .agg(*columns(_found="map_from_entries(collect_list(struct(_wanted, _value)))"))
+    )
+    return _interpolate(groups, fractions, "_found[{}]", keys)

@@ -54,4 +54,4 @@ def with_position(
     # Range boundaries are sampled, so the slices are written before they are both counted and numbered.
     ranged = rows.repartitionByRange(*keys, order).selectExpr("*", "spark_partition_id() AS slice_no")
     sliced = materialize(ranged, "slices")
-    return place_in_slices(sliced, slice_offsets(sliced, keys, weight), keys, order, weight).drop("group_size")
+    return place_in_slices(sliced, slice_offsets(sliced, keys, weight).drop("group_size"), keys, order, weight)

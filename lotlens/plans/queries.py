@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.plans.rebuild import ROW_COLUMNS, Rebuild
+from lotlens.plans.rebuild import Rebuild
 from lotlens.sources.raw import RollSource, SalesSource
 from lotlens.sources.tables import table_path
 from lotlens.storage.workspace import scratch_path
@@ -11,4 +11,4 @@ from lotlens.storage.workspace import scratch_path
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features of all lots that get a class, built from nothing but raw roll lines and sales sheets."""
     rolls, sales = RollSource(table_path(data_dir, "roll_lines")), SalesSource(table_path(data_dir, "sale_sheets"))
-    return Rebuild(spark, rolls, sales, scratch_path(spark, "rebuild")).run().packed(*ROW_COLUMNS)
+    return Rebuild(spark, rolls, sales, scratch_path(spark, "rebuild")).run().rows

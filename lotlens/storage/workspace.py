@@ -4,7 +4,8 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lotlens.storage import files
 
@@ -62,6 +63,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, purpose))
 
 
+def materialize_with_max(rows: DataFrame, purpose: str, count: str) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the highest value of ``count`` seen while writing; 0 if there are no rows."""
+    seen = Observation()
+    written = materialize(rows.observe(seen, F.expr(f"max({count}) AS highest")), purpose)
+    return written, seen.get["highest"] or 0
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint of ``rows``, for Spark ML, whose many small jobs each ship their whole lineage."""
     shared_folder(rows.sparkSession)
