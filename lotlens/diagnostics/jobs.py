@@ -59,7 +59,13 @@ class HealthChecks:
 
     def __init__(self, spark: SparkSession, labelled: DataFrame | None, sales: DataFrame | None, model_dir: str):
         self.spark, self._labelled, self._sales = spark, labelled, sales
-        self._versions = {kind: ModelShelf(spark, model_dir, kind).latest() for kind in (boosted_job.KIND, linear_job.KIND)}
+        kinds = (boosted_job.KIND, linear_job.KIND)
+        self._versions = {kind: ModelShelf(spark, model_dir, kind).latest() for kind in kinds}
+
+    @property
+    def all(self) -> list[Callable[[], Finding]]:
+        """The six checks."""
+        return [self.importance, self.model_gap, self.collinearity, self.confidence, self.label_sanity, self.sales]
 
     def importance(self) -> Finding:
         """The top features' percentage of the boosted model's splits; warns of features it never uses."""
@@ -130,7 +136,6 @@ def run_diagnostics(checks: HealthChecks, output: str) -> DataFrame:
         logger.info("check %s: %s. %s", check.__name__, "WARNING" if finding.warning else "no warning", details)
         return check.__name__, finding.data_value, finding.model_value, finding.warning, details
 
-    every = (checks.importance, checks.model_gap, checks.collinearity, checks.confidence, checks.label_sanity, checks.sales)
-    report = small_table(checks.spark, map_concurrently(checks.spark, run, every), _REPORT)
+    report = small_table(checks.spark, map_concurrently(checks.spark, run, checks.all), _REPORT)
     write_csv(report, output)
     return report

@@ -95,7 +95,8 @@ def compare_models(scores: DataFrame, max_gap: float = MAX_F1_GAP) -> DataFrame:
     """The models' test scores, ranked by macro F1, with those far behind the best marked."""
     return (
         _overall_scores(scores.where(IS_TEST_CASE), ["model_name"])
-        .selectExpr("*", "rank() OVER (ORDER BY f1_macro DESC) AS model_rank", f"max(f1_macro) {over()} - f1_macro AS gap")
+        .selectExpr("*", "rank() OVER (ORDER BY f1_macro DESC) AS model_rank")
+        .selectExpr("*", f"max(f1_macro) {over()} - f1_macro AS gap")
         .selectExpr("*", f"gap > {max_gap} AS consider_dropping")
     )
 

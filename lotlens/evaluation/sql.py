@@ -49,4 +49,5 @@ SELECT model_name, coalesce(predicted, 'all') AS predicted, count(*) AS n_cases,
 FROM {_PREDICTIONS} GROUP BY model_name, ROLLUP (predicted)"""
 
 BORDERLINE_CASES = f"""
-SELECT model_name, case_id, actual, predicted, runner_up, confidence, margin FROM {_PREDICTIONS} WHERE confidence < 0.5"""
+SELECT model_name, case_id, actual, predicted, runner_up, confidence, margin
+FROM {_PREDICTIONS} WHERE confidence < 0.5"""

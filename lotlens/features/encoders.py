@@ -13,6 +13,7 @@ from lotlens.operators.joins import attach
 from lotlens.operators.quantiles import MEDIAN, exact_quantiles
 from lotlens.operators.ranking import with_position
 from lotlens.session import concurrently
+from lotlens.storage import files
 
 CODED_COLUMNS = ("boro", "bldg_class", "zip_code", "zoning")
 CODE_FEATURES = tuple(f"{name}_code" for name in CODED_COLUMNS)
@@ -45,7 +46,7 @@ class Encoders:
         categories = stack(["source", "category"], [(quoted(name), _category(name)) for name in CODED_COLUMNS])
         ranked = with_position(lots.selectExpr(categories).distinct(), ["source"], "category", at_most=at_most)
         codes = ranked.selectExpr("source", "category", "int(position) AS code")
-        codes.write.mode("overwrite").partitionBy("source").parquet(f"{self.folder}/codes")
+        files.replacing(codes, self._codes_path).partitionBy("source").parquet(self._codes_path)
         return self
 
     def fit_group_stats(self, lots: DataFrame, at_most: int | None = None) -> "Encoders":
@@ -54,12 +55,12 @@ class Encoders:
         members = lots.selectExpr(groups, f"{LAST_ASSESSED} AS amount").where("category IS NOT NULL")
         moments = {"mean": "avg(amount)", "std": "IF(min(amount) < max(amount), stddev_samp(amount), 0)"}
         stats = exact_quantiles(members, ["source", "category"], "amount", {"median": MEDIAN}, moments, at_most)
-        stats.write.mode("overwrite").parquet(f"{self.folder}/group_stats")
+        files.replacing(stats, self._stats_path).parquet(self._stats_path)
         return self
 
     def with_codes(self, lots: DataFrame) -> DataFrame:
         """Add ``CODE_FEATURES``; a value that was not seen in fitting gets null."""
-        codes = self.spark.read.schema(_CODES).parquet(f"{self.folder}/codes")
+        codes = self.spark.read.schema(_CODES).parquet(self._codes_path)
         for name, feature in zip(CODED_COLUMNS, CODE_FEATURES):
             table = codes.where(f"source = {quoted(name)}").selectExpr("category", f"code AS {feature}")
             lots = attach(lots, table, {"category": _category(name)})
@@ -67,9 +68,17 @@ class Encoders:
 
     def with_group_stats(self, lots: DataFrame) -> DataFrame:
         """Add the struct ``<group>_stats`` for each of ``VALUE_GROUPS``; null for a null or unseen group."""
-        stats = self.spark.read.schema(_GROUP_STATS).parquet(f"{self.folder}/group_stats")
+        stats = self.spark.read.schema(_GROUP_STATS).parquet(self._stats_path)
         for group, name in VALUE_GROUPS.items():
             table = stats.where(f"source = {quoted(name)}")
             table = table.selectExpr("category", f"struct(mean, median, std) AS {group}_stats")
             lots = attach(lots, table, {"category": name})
         return lots
+
+    @property
+    def _codes_path(self) -> str:
+        return f"{self.folder}/codes"
+
+    @property
+    def _stats_path(self) -> str:
+        return f"{self.folder}/group_stats"

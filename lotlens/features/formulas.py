@@ -1,10 +1,10 @@
 """The formula of every model feature, in groups.
 
-Each group maps feature names to SQL expressions; a formula may use the features above it in its group. No
-formula reads a value of the base year, since the label is computed from those.
+Each group maps feature names to SQL expressions. No formula reads a value of the base year, since the label is
+computed from those.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from math import lcm
 
@@ -72,10 +72,11 @@ def structure() -> Formulas:
 def snapshot() -> Formulas:
     """Last year's assessment against floor area, market value and age."""
     intensity = filled_per(LAST_ASSESSED, "gross_sqft")
+    market_ratio = clip_nullable(per(or_zero(LAST_MARKET), LAST_ASSESSED), 0, MAX_MARKET_RATIO)
     return {
         "log_assess_per_sqft": f"log1p({intensity})",
-        "mkt_to_assess": clip_nullable(per(or_zero(LAST_MARKET), LAST_ASSESSED), 0, MAX_MARKET_RATIO),
-        "log_mkt_to_assess": "log1p(mkt_to_assess)",
+        "mkt_to_assess": market_ratio,
+        "log_mkt_to_assess": f"log1p({market_ratio})",
         "age_x_assess_per_sqft": clip_nullable(f"{intensity} * {_AGE}", high=MAX_AGE_INTERACTION),
     }
 
@@ -99,30 +100,26 @@ def yearly_levels(years: Sequence[int] = HISTORY_YEARS) -> Formulas:
     values = [history_column(series, year) for series in VALUE_SERIES for year in years]
     return {
         **{f"log_{value}": f"log1p({or_zero(value)})" for value in values},
-        **{f"assess_per_sqft_fy{year}": filled_per(total, "gross_sqft") for year, total in totals.items()},
-        **{
-            f"land_ratio_fy{year}": clip(filled_per(history_column(LAND, year), total), 0, 1)
-            for year, total in totals.items()
-        },
+        **_per_year(
+            assess_per_sqft={year: filled_per(totals[year], "gross_sqft") for year in years},
+            land_ratio={year: clip(filled_per(history_column(LAND, year), totals[year]), 0, 1) for year in years},
+        ),
     }
 
 
 def yearly_changes(years: Sequence[int] = HISTORY_YEARS) -> Formulas:
     """Changes between adjacent years, how they speed up and vary, and whether the last one hit the cap."""
     steps = [year for year in years if year - 1 in years]
-    formulas = {
-        f"{name}_yoy_fy{year}": growth(
-            history_column(series, year), history_column(series, year - 1), MAX_YEARLY_GROWTH
-        )
-        for name, series in (("assess", ASSESSED), ("land", LAND), ("mkt", MARKET))
-        for year in steps
+    changes, land, market = (
+        {year: _growth(series, year, year - 1, MAX_YEARLY_GROWTH) for year in steps} for series in VALUE_SERIES
+    )
+    gaps = {year: difference(market[year], changes[year], MAX_GROWTH_CHANGE) for year in steps}
+    speedups = {
+        year: difference(changes[year], changes[year - 1], MAX_GROWTH_CHANGE) for year in steps if year - 1 in steps
     }
-    changes = {year: f"assess_yoy_fy{year}" for year in steps}
-    for year in steps:
-        formulas[f"mkt_assess_gap_yoy_fy{year}"] = difference(f"mkt_yoy_fy{year}", changes[year], MAX_GROWTH_CHANGE)
-    for year in steps:
-        if year - 1 in steps:
-            formulas[f"assess_accel_fy{year}"] = difference(changes[year], changes[year - 1], MAX_GROWTH_CHANGE)
+    formulas = _per_year(
+        assess_yoy=changes, land_yoy=land, mkt_yoy=market, mkt_assess_gap_yoy=gaps, assess_accel=speedups
+    )
     if len(steps) > 1:
         formulas["assess_volatility"] = _sample_deviation(list(changes.values()))
     if steps:
@@ -131,6 +128,14 @@ def yearly_changes(years: Sequence[int] = HISTORY_YEARS) -> Formulas:
     return formulas
 
 
+def _growth(series: str, year: int, since: int, cap: float) -> str:
+    return growth(history_column(series, year), history_column(series, since), cap)
+
+
+def _per_year(**families: Mapping[int, str]) -> Formulas:
+    return {f"{name}_fy{year}": formula for name, by_year in families.items() for year, formula in by_year.items()}
+
+
 def _sample_deviation(values: Sequence[str]) -> str:
     mean = f"({' + '.join(values)}) / {len(values)}"
     squares = " + ".join(f"pow({value} - {mean}, 2)" for value in values)
@@ -141,16 +146,14 @@ def trends(years: Sequence[int] = HISTORY_YEARS) -> Formulas:
     """Growth of assessed and market value since the first history year."""
     if len(years) < 2:
         return {}
-    first, *later = years
+    assessed, market = (
+        {year: _growth(series, year, years[0], MAX_TOTAL_GROWTH) for year in years[1:]} for series in (ASSESSED, MARKET)
+    )
     return {
-        **{
-            f"{name}_fy{year}": growth(history_column(series, year), history_column(series, first), MAX_TOTAL_GROWTH)
-            for name, series in (("cumul_growth", ASSESSED), ("cumul_mkt_growth", MARKET))
-            for year in later
-        },
-        "assess_trend": f"cumul_growth_fy{later[-1]}",
-        "mkt_trend": f"cumul_mkt_growth_fy{later[-1]}",
-        "mkt_vs_assess_trend_spread": difference("mkt_trend", "assess_trend", MAX_TOTAL_GROWTH),
+        **_per_year(cumul_growth=assessed, cumul_mkt_growth=market),
+        "assess_trend": assessed[years[-1]],
+        "mkt_trend": market[years[-1]],
+        "mkt_vs_assess_trend_spread": difference(market[years[-1]], assessed[years[-1]], MAX_TOTAL_GROWTH),
     }
 
 
@@ -172,43 +175,43 @@ def projections(years: Sequence[int] = HISTORY_YEARS) -> Formulas:
     """Each series extrapolated to the base year, and set against its latest value."""
     formulas = {}
     for series in VALUE_SERIES if len(years) > 1 else ():
-        name, latest = f"{series}_fy{BASE_YEAR}", or_zero(history_column(series, years[-1]))
-        ratio = clip(f"proj_{name} / {latest}", 0, MAX_PROJECTION_RATIO)
-        formulas[f"proj_{name}"] = projected(series, years)
-        formulas[f"proj_ratio_{name}"] = f"IF({latest} > 0, {ratio}, 1)"
-        formulas[f"proj_resid_{name}"] = difference(f"proj_{name}", latest, MAX_PROJECTION_GAP)
+        name = f"{series}_fy{BASE_YEAR}"
+        line, latest = projected(series, years), or_zero(history_column(series, years[-1]))
+        formulas[f"proj_{name}"] = line
+        formulas[f"proj_ratio_{name}"] = f"IF({latest} > 0, {clip(f'{line} / {latest}', 0, MAX_PROJECTION_RATIO)}, 1)"
+        formulas[f"proj_resid_{name}"] = difference(line, latest, MAX_PROJECTION_GAP)
     return formulas
 
 
 def statuses(years: Sequence[int] = HISTORY_YEARS) -> Formulas:
     """The yearly status flags, how often each status occurred, and the most frequent one (first on ties)."""
-    tallies = {
-        name: " + ".join(flag_column(label, year) for year in years)
-        for name, label in (("consistent_overvalued", OVER), ("consistent_undervalued", UNDER), ("consistent_fair", FAIR))
-    }
-    most = f"greatest({', '.join(tallies)})"
+    names = {OVER: "consistent_overvalued", UNDER: "consistent_undervalued", FAIR: "consistent_fair"}
+    tallies = {names[label]: " + ".join(flag_column(label, year) for year in years) for label in FLAG_ORDER}
+    most = f"greatest({', '.join(tallies.values())})"
     return {
         **{flag_column(label, year): flag_column(label, year) for year in years for label in FLAG_ORDER},
         **tallies,
-        "dominant_class": case((f"{name} = {most}", code) for code, name in enumerate(tallies)),
+        "dominant_class": case((f"{tally} = {most}", code) for code, tally in enumerate(tallies.values())),
     }
 
 
 def sales() -> Formulas:
     """The lot's sales, whose summary must be attached as ``sold``, with defaults if it never sold."""
+    price, year = or_zero("sold.last_sale_price"), or_zero("sold.last_sale_year")
+    sale_ratio = clip(filled_per(price, LAST_ASSESSED), 0, MAX_SALE_RATIO)
     return {
         "has_recent_sale": "int(sold IS NOT NULL)",
         "n_sales": or_zero("sold.n_sales"),
-        "last_sale_price": or_zero("sold.last_sale_price"),
-        "log_last_sale_price": "log1p(last_sale_price)",
-        "last_sale_year": or_zero("sold.last_sale_year"),
-        "years_since_sale": f"IF(last_sale_year > 0, {BASE_YEAR} - last_sale_year, {YEARS_IF_NEVER_SOLD})",
+        "last_sale_price": price,
+        "log_last_sale_price": f"log1p({price})",
+        "last_sale_year": year,
+        "years_since_sale": f"IF({year} > 0, {BASE_YEAR} - {year}, {YEARS_IF_NEVER_SOLD})",
         "max_sale_price": or_zero("sold.max_sale_price"),
         "median_sale_price": or_zero("sold.median_sale_price"),
         "sale_price_trend": or_zero("sold.sale_price_trend"),
-        "sale_price_per_sqft": f"least({filled_per('last_sale_price', 'gross_sqft')}, {MAX_PRICE_PER_SQFT})",
-        "sale_to_assess_ratio": clip(filled_per("last_sale_price", LAST_ASSESSED), 0, MAX_SALE_RATIO),
-        "log_sale_to_assess": "log1p(sale_to_assess_ratio)",
+        "sale_price_per_sqft": f"least({filled_per(price, 'gross_sqft')}, {MAX_PRICE_PER_SQFT})",
+        "sale_to_assess_ratio": sale_ratio,
+        "log_sale_to_assess": f"log1p({sale_ratio})",
     }
 
 

@@ -30,14 +30,15 @@ def write_features(
     if sales is None:
         logger.warning("there are no sales, so the sale features are left out")
     lots = labelled.where(HAS_LABEL)
-    features = fit_feature_builder(lots, sales, f"{output}/encoders", rules).build(lots, keep)
-    files.write_json(labelled.sparkSession, f"{output}/features.json", features.names)
-    written = write_table(features.to_columns(), f"{output}/table")
+    builder = fit_feature_builder(lots, sales, f"{output}/encoders", rules)
+    written = write_table(builder.build_columns(lots, keep), f"{output}/table")
+    names = written.columns[len(keep) :]
+    files.write_json(labelled.sparkSession, f"{output}/features.json", names)
 
     log_report(logger, "labels", written.groupBy(TARGET).count().orderBy(TARGET))
     if sales is not None:
         log_report(logger, "sales", written.selectExpr("100 * avg(has_recent_sale) AS match_pct"))
-    return FeatureTable.from_columns(written, features.names)
+    return FeatureTable.from_columns(written, names)
 
 
 def read_features(spark: SparkSession, folder: str) -> FeatureTable:

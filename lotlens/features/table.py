@@ -10,6 +10,7 @@ from lotlens.features import formulas
 from lotlens.features.encoders import CODE_FEATURES, Encoders
 from lotlens.features.sales import SaleRules, summarize_sales, with_sale_summary
 from lotlens.functions.sql import aliased
+from lotlens.operators.steps import as_separate_step
 from lotlens.schema import HISTORY_YEARS, TARGET, VALUE_SERIES, years_present
 from lotlens.session import concurrently
 from lotlens.storage.workspace import materialize
@@ -33,12 +34,7 @@ class FeatureTable:
     def from_columns(rows: DataFrame, names: Sequence[str]) -> "FeatureTable":
         """Pack a table that has one column per feature."""
         others = [name for name in rows.columns if name not in names]
-        return FeatureTable(rows.selectExpr(*others, _packed(names)), list(names))
-
-    def to_columns(self) -> DataFrame:
-        """The same rows with one named column per feature."""
-        values = {name: f"features[{index}]" for index, name in enumerate(self.names)}
-        return self.rows.selectExpr(*(name for name in self.rows.columns if name != "features"), *aliased(values))
+        return FeatureTable(as_separate_step(rows).selectExpr(*others, _packed(names)), list(names))
 
     def where(self, condition: str) -> "FeatureTable":
         """The rows that meet a condition."""
@@ -54,17 +50,13 @@ class FeatureTable:
             return self.rows.selectExpr(*keep, "features")
         if lacking := [name for name in names if name not in self.names]:
             logger.warning("the input lacks %d features, which are filled with 0: %s", len(lacking), lacking)
-        values = ["NULL" if name in lacking else f"features[{self.names.index(name)}]" for name in names]
-        return self.rows.selectExpr(*keep, _packed(values))
+        places = ", ".join(str(-1 if name in lacking else self.names.index(name)) for name in names)
+        picked = f"transform(array({places}), at -> coalesce(get(features, at), 0D)) AS features"
+        return as_separate_step(self.rows).selectExpr(*keep, picked)
 
 
 def _packed(values: Sequence[str]) -> str:
-    """The column ``features``, with nulls as 0.
-
-    Filling through a lambda also keeps the step out of whole-stage code generation, which would put all formulas
-    into one method, far too long for the JVM to compile.
-    """
-    return f"transform(array({', '.join(f'double({value})' for value in values)}), x -> coalesce(x, 0D)) AS features"
+    return f"array({', '.join(values)}) AS features"
 
 
 @dataclass(frozen=True)
@@ -75,7 +67,12 @@ class FeatureBuilder:
     sale_summary: DataFrame | None
 
     def build(self, lots: DataFrame, keep: Sequence[str] = LOT_COLUMNS) -> FeatureTable:
-        """The ``keep`` columns and all features in code point order of their names, with nulls as 0.
+        """The ``keep`` columns and all features, packed for a model."""
+        rows = self.build_columns(lots, keep)
+        return FeatureTable.from_columns(rows, rows.columns[len(keep) :])
+
+    def build_columns(self, lots: DataFrame, keep: Sequence[str] = LOT_COLUMNS) -> DataFrame:
+        """The ``keep`` columns, then one column per feature in code point order of the names, with nulls as 0.
 
         Features of history years that the lots lack are left out, as are sale features without sales.
         """
@@ -95,7 +92,8 @@ class FeatureBuilder:
         if self.sale_summary is not None:
             enriched = with_sale_summary(enriched, self.sale_summary)
             features |= formulas.sales()
-        return FeatureTable.from_columns(enriched.selectExpr(*keep, *aliased(features)), sorted(features))
+        filled = {name: f"coalesce(double({formula}), 0D)" for name, formula in sorted(features.items())}
+        return enriched.selectExpr(*keep, *aliased(filled))
 
 
 def fixed_sale_summary(sales: DataFrame | None, rules: SaleRules = SaleRules()) -> DataFrame | None:

@@ -51,15 +51,6 @@ def aliased(expressions: Mapping[str, object]) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in expressions.items()]
 
 
-def computed_once(expressions: Mapping[str, object]) -> str:
-    """Named expressions as one ``selectExpr`` argument that later filters are not pushed through.
-
-    The optimizer copies a plain alias into every condition that mentions it, which for a costly expression
-    means evaluating it many times per row.
-    """
-    return f"inline(array(struct({', '.join(aliased(expressions))})))"
-
-
 def columns(**expressions: str) -> list[Column]:
     """Named expressions as arguments of ``agg`` or ``groupBy``."""
     return [F.expr(expression) for expression in aliased(expressions)]

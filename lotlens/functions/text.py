@@ -38,8 +38,7 @@ def as_text(text: str) -> str:
 def as_number(text: str) -> str:
     """The double that ``text`` spells in plain or exponent notation; null for anything else or if infinite."""
     parsed = f"try_cast(IF({text} RLIKE {quoted(_NUMBER)}, {text}, NULL) AS double)"
-    # Infinity times 0 is NaN. Naming the parse twice also makes Spark compile it as a method of its own, without
-    # which a projection of many numbers grows too long for the JVM's just-in-time compiler.
+    # Infinity times 0 is NaN, and any finite number passes unchanged.
     return f"nanvl({parsed} * 0 + {parsed}, NULL)"
 
 

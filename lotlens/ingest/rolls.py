@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from lotlens.functions.sql import aliased, case, columns, computed_once, quoted, stack
+from lotlens.functions.sql import case, columns, quoted, stack
 from lotlens.functions.text import as_number, as_type, as_whole_number, is_missing, lot_key, trimmed
 from lotlens.operators.joins import attach
+from lotlens.operators.ranking import with_position
+from lotlens.operators.steps import with_costly_columns
 from lotlens.schema import RECORD_COLUMNS
+from lotlens.storage.workspace import materialize_measured
 
 # The record layout: its length, and the positions, from 1, of the fields that are used.
 LAYOUT_WIDTH = 140
@@ -38,7 +41,6 @@ FILE_KINDS = frozenset({"tc1", "tc234"})
 
 # Where a record was first seen. Records are in load order when sorted by these columns.
 ORIGIN_COLUMNS = {"file_kind": "string", "source_file": "string", "line_no": "bigint"}
-LOAD_ORDER = f"struct({', '.join(ORIGIN_COLUMNS)})"
 
 FILE_LAYOUT = {
     "source_file": "string",
@@ -87,12 +89,10 @@ def judge_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         ],
         "'kept'",
     )
-    return (
-        attach(lines, file_widths(files), ["source_file"])
-        .selectExpr("*", computed_once({"fields": "split(line_text, '\t')"}))
-        .selectExpr("*", computed_once({name: as_whole_number(_field(at)) for name, at in KEY_FIELDS.items()}))
-        .selectExpr("*", f"{verdict} AS verdict")
-    )
+    sized = attach(lines, file_widths(files), ["source_file"])
+    split = with_costly_columns(sized, {"fields": "split(line_text, '\t')"})
+    keyed = with_costly_columns(split, {name: as_whole_number(_field(at)) for name, at in KEY_FIELDS.items()})
+    return keyed.selectExpr("*", f"{verdict} AS verdict")
 
 
 def distinct_records(judged: DataFrame) -> DataFrame:
@@ -101,10 +101,19 @@ def distinct_records(judged: DataFrame) -> DataFrame:
         name: as_type(_field(position), RECORD_COLUMNS[name])
         for name, position in (MEASURE_FIELDS | TEXT_FIELDS).items()
     }
-    typed = judged.where("verdict = 'kept'").selectExpr(
-        f"{lot_key(*KEY_FIELDS)} AS bbl", *KEY_FIELDS, *aliased(values), "fiscal_year", "tax_year", *ORIGIN_COLUMNS
-    )
-    return typed.groupBy(*RECORD_COLUMNS).agg(*columns(origin=f"min({LOAD_ORDER})")).select(*RECORD_COLUMNS, "origin.*")
+    typed = with_costly_columns(judged.where("verdict = 'kept'"), {**values, "bbl": lot_key(*KEY_FIELDS)}, per_step=8)
+    records = typed.groupBy(*RECORD_COLUMNS).agg(*columns(origin=f"min(struct({', '.join(ORIGIN_COLUMNS)}))"))
+    return records.select(*RECORD_COLUMNS, "origin.*")
+
+
+def with_record_id(records: DataFrame) -> DataFrame:
+    """Add ``record_id``: the number of a record's earliest line if all files were joined in load order."""
+    file_keys = ["file_kind", "source_file"]
+    lengths = records.groupBy(*file_keys).agg(*columns(n_lines="max(line_no)"))
+    files, n_files = materialize_measured(lengths, "file-lengths", "count(*)")
+    ordered = files.selectExpr("*", f"struct({', '.join(file_keys)}) AS file")
+    starts = with_position(ordered, [], "file", weight="n_lines", at_most=n_files)
+    return attach(records, starts, file_keys).selectExpr("position + line_no AS record_id", *records.columns)
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from lotlens.functions.sql import aliased, columns, computed_once, quoted, stack
+from lotlens.functions.sql import aliased, columns, quoted, stack
 from lotlens.functions.text import as_number, as_type, column_name, day_count_as_timestamp, lot_key, trimmed
 from lotlens.operators.joins import attach
+from lotlens.operators.steps import with_costly_columns
 from lotlens.schema import SALE_COLUMNS
 
 # The sheet columns that are kept. In lower case and with underscores they name the clean columns.
@@ -90,7 +91,8 @@ def clean_sales(sheets: DataFrame, headers: DataFrame, token_price: float = TOKE
         values["sale_date"] = f"IF(get(is_number, {place['sale_date']}), {from_days}, {values['sale_date']})"
 
     return (
-        rows.selectExpr("source_file", computed_once(values))
+        with_costly_columns(rows, values)
+        .select("source_file", *values)
         .where(f"sale_price > {token_price}")
         .dropna(subset=_KEY_PARTS)
         .distinct()

@@ -13,8 +13,11 @@ logger = logging.getLogger(__name__)
 
 
 def label_panel(panel: DataFrame, output: str, rules: PeerRules = PeerRules()) -> DataFrame:
-    """Label every lot with a floor area for all years, write the labelled table and return it."""
-    lots = bin_lots(panel, rules)
+    """Label every lot with a floor area for all years, write the labelled table and return it.
+
+    Later jobs identify lots by ``row_id``. In a panel straight from the merge job, ``record_id`` takes that name.
+    """
+    lots = bin_lots(panel if "row_id" in panel.columns else panel.withColumnRenamed("record_id", "row_id"), rules)
     groups = yearly_peer_groups(lots)
     log_report(logger, "peer levels", level_progress(groups).orderBy("label_year", "peer_level"))
     labelled = write_table(label_all_years(lots, groups), output)

@@ -11,6 +11,7 @@ from lotlens.functions.sql import aliased, quoted
 from lotlens.labeling.bins import PEER_BANDS, with_peer_bins
 from lotlens.operators.binning import QuantileBands
 from lotlens.operators.peers import Comparison, Levels, PeerGroups, cell_keys
+from lotlens.operators.steps import with_costly_columns
 from lotlens.schema import (
     ASSESSED,
     BASE_YEAR,
@@ -118,5 +119,5 @@ def label_all_years(lots: BinnedLots, groups: PeerGroups) -> DataFrame:
         if year != BASE_YEAR
     }
     kept = [f"`{name}`" for name in lots.input_columns if name not in (*FLAG_COLUMNS, TARGET)]
-    labelled = groups.compared_rows().selectExpr(*kept, *aliased(labels))
+    labelled = with_costly_columns(groups.compared_rows(), labels)
     return labelled.selectExpr(*kept, *aliased(flags), f"label_{BASE_YEAR} AS {TARGET}")

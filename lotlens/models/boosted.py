@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.features.table import FeatureTable
 from lotlens.functions.labels import BORDERLINE_CONFIDENCE, CONFIDENCE, PREDICTED
-from lotlens.functions.sql import aliased, case, double, quoted
+from lotlens.functions.sql import case, double, quoted
 from lotlens.models.metrics import Confusion
+from lotlens.operators.steps import with_costly_columns
 from lotlens.sampling.draws import SEED
 from lotlens.schema import CLASSES, FAIR, OVER, TARGET, UNDER, probability_column
 from lotlens.session import map_concurrently
@@ -80,8 +81,9 @@ class BoostedModel:
         outside = " + ".join(votes.values())
         votes[FAIR] = f"greatest(1 - ({outside}), 0)"
         shares = {probability_column(label): f"{votes[label]} / greatest({outside}, 1)" for label in CLASSES}
-        return rows.selectExpr(*keep, *aliased(shares)).selectExpr(
-            "*",
+        return with_costly_columns(rows, shares).selectExpr(
+            *keep,
+            *shares,
             f"{PREDICTED} AS predicted",
             f"{CONFIDENCE} AS confidence",
             f"{CONFIDENCE} < {BORDERLINE_CONFIDENCE} AS borderline",

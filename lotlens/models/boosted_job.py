@@ -70,7 +70,9 @@ class Scorer:
     @staticmethod
     def load(spark: SparkSession, folder: str, sales: DataFrame | None) -> "Scorer":
         """Load the version in ``folder``, and summarise the ``sales`` that lots will be matched with."""
-        model, summary = concurrently(spark, lambda: BoostedModel.load(spark, folder), lambda: fixed_sale_summary(sales))
+        model, summary = concurrently(
+            spark, lambda: BoostedModel.load(spark, folder), lambda: fixed_sale_summary(sales)
+        )
         return Scorer(model, FeatureBuilder(Encoders(spark, f"{folder}/encoders"), summary))
 
     def score(self, lots: DataFrame) -> DataFrame:

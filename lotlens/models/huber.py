@@ -5,8 +5,7 @@ ten passes over the data; in each, the tasks sum loss, gradient and curvature ov
 all cross-validation folds share these passes.
 """
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from operator import add
 
@@ -18,14 +17,9 @@ from lotlens.features.table import FeatureTable
 from lotlens.functions.sql import case, quoted
 from lotlens.models.blocks import InputMap, map_batches
 from lotlens.models.metrics import Confusion, count_outcomes
+from lotlens.models.newton import MAX_ITERATIONS, Penalty, minimize
 from lotlens.schema import CLASSES, TARGET
 
-logger = logging.getLogger(__name__)
-
-MAX_ITERATIONS = 1000
-# A fit has converged once a further step promises less than this share of the objective.
-TOLERANCE = 1e-5
-
 _NO_FOLD = -1
 _ROWS_PER_TASK = 20_000
 
@@ -33,18 +27,6 @@ _ROWS_PER_TASK = 20_000
 _Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-@dataclass(frozen=True)
-class Penalty:
-    """``alpha`` times a mix of the L1 norm and half the squared L2 norm of the weights."""
-
-    alpha: float
-    l1_ratio: float = 0.0
-
-    def __post_init__(self):
-        if self.alpha < 0 or not 0 <= self.l1_ratio <= 1:
-            raise ValueError(f"{self} is not a penalty")
-
-
 @dataclass(frozen=True)
 class LinearFit:
     """One row of ``weights`` per class in ``labels``; the last entry of a row is its intercept."""
@@ -133,7 +115,7 @@ class Examples:
             sums = self._blocks.map(lambda block: _loss_terms(*block, asked, weights)).treeReduce(add)
             return sums / np.array(sizes)[which, None]
 
-        results = _minimize(mean_terms, len(problems), self._width, penalty, max_iterations)
+        results = minimize(mean_terms, len(problems), self._width, penalty, max_iterations)
         labels = [CLASSES[class_no] for class_no in present]
         return [LinearFit(labels, *parts) for parts in zip(*(np.split(part, len(held_out)) for part in results))]
 
@@ -158,62 +140,3 @@ def _loss_terms(
         rooted = inputs[curved] * np.sqrt(2 * importance[curved])[:, None]
         terms.append(np.concatenate([[loss], gradient, (rooted.T @ rooted).ravel()]))
     return np.stack(terms)
-
-
-def _minimize(
-    mean_terms: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    n_problems: int,
-    width: int,
-    penalty: Penalty,
-    max_iterations: int,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Proximal Newton steps for many problems at once. Returns their weights, objectives and iterations."""
-    is_penalised = np.arange(width) < width - 1
-    l1, l2 = penalty.alpha * penalty.l1_ratio * is_penalised, penalty.alpha * (1 - penalty.l1_ratio) * is_penalised
-    weights, trials = np.zeros((n_problems, width)), np.zeros((n_problems, width))
-    objectives, promised = np.full(n_problems, np.inf), np.full(n_problems, np.inf)
-    n_iterations = np.zeros(n_problems, dtype=int)
-
-    unsettled = np.arange(n_problems)
-    for _ in range(max_iterations):
-        for index, terms in zip(unsettled, mean_terms(unsettled, trials[unsettled])):
-            trial = trials[index]
-            objective = terms[0] + l1 @ np.abs(trial) + l2 @ trial**2 / 2
-            if objective < objectives[index]:
-                weights[index], objectives[index] = trial, objective
-                gradient = terms[1 : width + 1] + l2 * trial
-                hessian = terms[width + 1 :].reshape(width, width) + np.diag(l2 + 1e-6)
-                target = _solve_quadratic(trial, gradient, hessian, l1)
-                promised[index] = gradient @ (trial - target) + l1 @ (np.abs(trial) - np.abs(target))
-                trials[index] = target
-            else:
-                # The step overshot, so go back most of the way.
-                trials[index] = weights[index] + (trial - weights[index]) / 4
-                promised[index] /= 4
-        n_iterations[unsettled] += 1
-        unsettled = np.flatnonzero(promised > TOLERANCE * objectives + 1e-12)
-        if not len(unsettled):
-            return weights, objectives, n_iterations
-    logger.warning("%d fits with %s hit the limit of %d iterations", len(unsettled), penalty, max_iterations)
-    return weights, objectives, n_iterations
-
-
-def _solve_quadratic(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l1: np.ndarray) -> np.ndarray:
-    """The minimum of the quadratic model around ``start`` plus the L1 penalty, by accelerated shrinkage."""
-    if not l1.any():
-        return start - np.linalg.solve(hessian, gradient)
-    scale = np.sqrt(hessian.diagonal())
-    rates = 1 / (scale**2 * np.linalg.eigvalsh(hessian / np.outer(scale, scale))[-1])
-    descend, offset = np.eye(len(start)) - rates[:, None] * hessian, rates * (hessian @ start - gradient)
-    threshold = rates * l1
-    point, ahead, streak = start, start, 0
-    for _ in range(2000):
-        moved = descend @ ahead + offset
-        following = moved - np.minimum(np.maximum(moved, -threshold), threshold)
-        change = following - point
-        if change @ change < 1e-13:
-            break
-        # Momentum starts over whenever it points uphill.
-        streak = 0 if (ahead - following) @ change > 0 else streak + 1
-        point, ahead = following, following + change * (streak / (streak + 3))
-    return point

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.features.formulas import SALE_FEATURES
 from lotlens.functions.numeric import share
-from lotlens.functions.sql import case, one_of, over
+from lotlens.functions.sql import case, columns, one_of, over
 from lotlens.storage.reports import read_csv, small_table, write_csv
 
 # Features with fewer splits than this are candidates for dropping.
@@ -39,6 +39,5 @@ def screen_importance(spark: SparkSession, folder: str, low: int = LOW_IMPORTANC
 def importance_shares(screened: DataFrame) -> DataFrame:
     """The percentage of all splits that go to the top features and to the sale features; null without splits."""
     parts = {"top_pct": f"importance_rank <= {TOP_FEATURES}", "sale_pct": "is_sale_feature"}
-    return screened.selectExpr(
-        *(f"try_divide(100 * sum(IF({part}, importance, 0)), sum(importance)) AS {name}" for name, part in parts.items())
-    )
+    shares = {name: f"try_divide(100 * sum(importance * int({part})), sum(importance))" for name, part in parts.items()}
+    return screened.agg(*columns(**shares))

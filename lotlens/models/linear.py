@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.features.table import FeatureTable
 from lotlens.functions.sql import over
-from lotlens.models.huber import LinearFit, Penalty
+from lotlens.models.huber import LinearFit
+from lotlens.models.newton import Penalty
 from lotlens.models.scaling import Projection
 from lotlens.schema import CLASSES
 from lotlens.storage import files

@@ -4,20 +4,21 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.features.table import FeatureTable
+from lotlens.features.table import FeatureTable, fit_feature_builder
 from lotlens.functions.sql import double
 from lotlens.models import saved
 from lotlens.models.boosted_job import train_boosted_model
-from lotlens.models.huber import Examples, Penalty
+from lotlens.models.huber import Examples
 from lotlens.models.importance import importance_shares, screen_importance
 from lotlens.models.linear import ELASTIC_NET, LinearModel, coefficient_table
 from lotlens.models.linear_job import family_search, standardized_examples, train_linear_models
+from lotlens.models.newton import Penalty
 from lotlens.models.scaling import measure
 from lotlens.models.shelf import ModelShelf, model_dir_of
 from lotlens.models.training import Training
 from lotlens.reporting import log_report
 from lotlens.schema import TARGET
-from lotlens.sources.tables import read_table
+from lotlens.sources.tables import read_known_lots, read_table
 from lotlens.storage.reports import small_table, write_csv
 from lotlens.storage.workspace import scratch_path
 from lotlens.tuning.grid import MAX_CANDIDATES
@@ -28,7 +29,8 @@ EXPLAINING_PENALTY = Penalty(alpha=0.01)
 
 
 def _features(spark: SparkSession, data_dir: str) -> FeatureTable:
-    return Training.of_folder(spark, data_dir).all_features()
+    lots, sales = read_known_lots(spark, data_dir), read_table(spark, data_dir, "property_sales")
+    return fit_feature_builder(lots, sales, scratch_path(spark, "encoders")).build(lots, keep=("row_id", TARGET))
 
 
 def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,11 +85,11 @@ def checkpointed_search(spark: SparkSession, data_dir: str, first_run_trials: in
         search.finish()
     state = search.log.load()
     rows = [
-        (trial.params.get("alpha"), trial.params.get("l1_ratio"), number, trial.run_no, trial.score, trial == state.best)
+        (*map(trial.params.get, ELASTIC_NET.tunable), number, trial.run_no, trial.score, trial == state.best)
         for number, trial in enumerate(state.evaluated, 1)
     ]
     kinds = {"candidate_no": "int", "run_no": "int", "score": "double", "is_best": "boolean"}
-    return small_table(spark, rows, {"alpha": "double", "l1_ratio": "double", **kinds})
+    return small_table(spark, rows, dict.fromkeys(ELASTIC_NET.tunable, "double") | kinds)
 
 
 def linear_models_train(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,12 +41,8 @@ class Training:
         """The session of the input tables."""
         return self.labelled.sparkSession
 
-    def all_features(self) -> FeatureTable:
-        """The features of all lots that have a class."""
-        return self._features(scratch_path(self.spark, "encoders"), lambda lots: lots)
-
     def folded_features(self, n_folds: int) -> FeatureTable:
-        """The written features, with each lot's stratified ``fold``."""
+        """The written features of the lots that have a class, with each lot's stratified ``fold``."""
 
         def deal(lots: DataFrame) -> DataFrame:
             return Draw(self.seed).folds(lots, [n_folds]).withColumnRenamed(f"fold_{n_folds}", "fold")

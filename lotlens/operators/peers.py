@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from lotlens.functions.sql import aliased, case, columns, over, stack
 from lotlens.operators.joins import attach
 from lotlens.operators.quantiles import MEDIAN, exact_quantiles
-from lotlens.storage.workspace import materialize, materialize_with_max
+from lotlens.storage.workspace import materialize, materialize_measured
 
 Levels = Sequence[Sequence[str]]
 
@@ -56,8 +56,8 @@ class PeerGroups:
         self._shared = [key for key in self._keys if key in scope or all(key in level for level in levels)]
         self._masked = {f"group_{key}": self._key_of_group(key) for key in self._keys if key not in self._shared}
         self._group_keys = ["run", *self._shared, "peer_level", *self._masked]
-        largest = f"greatest(0, {', '.join(f'peer_count_{run}' for run in comparisons)})"
-        self._cells, self._largest = materialize_with_max(self._walk_levels(), "peer-cells", largest)
+        largest = f"max(greatest(0, {', '.join(f'peer_count_{run}' for run in comparisons)}))"
+        self._cells, self._largest = materialize_measured(self._walk_levels(), "peer-cells", largest)
 
     def sizes(self) -> DataFrame:
         """``run``, ``peer_level`` and ``n_rows`` of every group. Rows that no level takes have a null level."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from lotlens.functions.sql import aliased, columns
 from lotlens.operators.joins import attach
 from lotlens.operators.ranking import group_limit, slice_offsets, with_position
-from lotlens.storage.workspace import materialize_with_max
+from lotlens.storage.workspace import materialize_measured
 
 MEDIAN = Fraction(1, 2)
 
@@ -32,7 +32,7 @@ def exact_quantiles(
     extras: Mapping[str, str] | None = None,
     at_most: int | None = None,
 ) -> DataFrame:
-    """One row per group: its ``keys``, a column per named fraction, and one per aggregate in ``extras``.
+    """One row per group: its ``keys``, a column per aggregate in ``extras``, and one per named fraction.
 
     Quantiles are over the non-null values of the expression ``value`` and null if there are none. Null keys
     form groups like any others. ``at_most`` is an upper bound on the size of a group, if the caller has one;
@@ -58,8 +58,8 @@ def _large_groups(valued: DataFrame, keys: Sequence[str], at_most: int | None) -
     if at_most is not None and at_most <= limit:
         return None
     sizes = valued.groupBy(*keys).agg(*columns(group_size="count(_value)"))
-    large, largest = materialize_with_max(sizes.where(f"group_size > {limit}"), "large-groups", "group_size")
-    return large.select(*keys) if largest else None
+    large, n_large = materialize_measured(sizes.where(f"group_size > {limit}"), "large-groups", "count(*)")
+    return large.select(*keys) if n_large else None
 
 
 def _places(fractions: Mapping[str, Fraction]) -> str:
@@ -108,7 +108,7 @@ def _by_bands(valued: DataFrame, keys: Sequence[str], fractions: Mapping[str, Fr
 
     banded = valued.where("_value IS NOT NULL").selectExpr(*keys, "_value", f"{_BAND} AS slice_no")
     holding = slice_offsets(banded, keys).where(f"size({wanted_within('slice_offset', 'slice_size')}) > 0")
-    bands, fullest = materialize_with_max(holding, "bands", "slice_size")
+    bands, fullest = materialize_measured(holding, "bands", "max(slice_size)")
 
     values = (
         attach(banded, bands, [*keys, "slice_no"], "inner")

@@ -20,14 +20,13 @@ IS_BASE_RECORD = _in_year(BASE_YEAR)
 IS_PANEL_RECORD = one_of("fiscal_year", map(fiscal_year, LABEL_YEARS))
 
 
-def wide_panel(records: DataFrame, load_order: str = "record_id") -> DataFrame:
+def wide_panel(records: DataFrame) -> DataFrame:
     """Every base-year record with the values of its lot's first record in each history year.
 
-    ``load_order`` is an expression that tells which of a year's records came first. One aggregation picks and
-    pivots the records of all years, so the history is shuffled once and joined once.
+    One aggregation picks and pivots the records of all years, so there is one join rather than one per year.
     """
     firsts = {
-        history_column(series, year): f"min_by({series}, {load_order}) FILTER (WHERE {_in_year(year)})"
+        history_column(series, year): f"min_by({series}, record_id) FILTER (WHERE {_in_year(year)})"
         for year in HISTORY_YEARS
         for series in VALUE_SERIES
     }

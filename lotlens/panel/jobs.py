@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from lotlens.ingest.rolls import LOAD_ORDER
+from lotlens.ingest.rolls import with_record_id
 from lotlens.panel.history import IS_PANEL_RECORD, wide_panel, year_coverage
 from lotlens.reporting import log_report
 from lotlens.schema import LABEL_YEARS, fiscal_year
@@ -16,12 +16,12 @@ logger = logging.getLogger(__name__)
 def merge_panel(records: DataFrame, output: str) -> DataFrame:
     """Write the wide panel of the yearly ``records`` and return it.
 
-    Records are ordered by their ``record_id`` or, as the roll job stores them, by the line they came from.
+    Records without a ``record_id``, as the roll job stores them, get one from the line they came from.
     """
     present = {row.fiscal_year for row in records.where(IS_PANEL_RECORD).select("fiscal_year").distinct().collect()}
     for year in map(fiscal_year, LABEL_YEARS):
         if year not in present:
             logger.warning("there are no %s records; the panel is built without them", year)
-    panel = write_table(wide_panel(records, "record_id" if "record_id" in records.columns else LOAD_ORDER), output)
+    panel = write_table(wide_panel(records if "record_id" in records.columns else with_record_id(records)), output)
     log_report(logger, "merged", year_coverage(records))
     return panel

@@ -21,8 +21,8 @@ from lotlens.storage import files
 
 logger = logging.getLogger(__name__)
 
-# Records from raw lines have no id, so the earliest line that yields a record stands for it.
-ROW_COLUMNS = ("source_file", "line_no", "bbl", TARGET)
+# Each row of features can be traced to the earliest raw line that yields its record.
+ROW_COLUMNS = ("row_id", "source_file", "line_no", "bbl", TARGET)
 
 
 @dataclass(frozen=True)
@@ -65,8 +65,9 @@ class Rebuild:
 
     def update_labels(self) -> object:
         """Bring everything up to the labelled table up to date."""
-        inputs = (self.update_panel(), self.peer_rules)
-        return self._update("labelled", inputs, lambda folder: label_panel(self._stored("panel"), folder, self.peer_rules))
+        rules = self.peer_rules
+        inputs = (self.update_panel(), rules)
+        return self._update("labelled", inputs, lambda folder: label_panel(self._stored("panel"), folder, rules))
 
     def update_sales(self) -> object:
         """Bring the clean sales up to date."""

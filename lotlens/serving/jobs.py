@@ -29,8 +29,11 @@ def _summary_document(figures: Iterable[Row]) -> dict:
         sections[section][group][item] = amount if item.startswith("pct_") else int(amount)
 
     def label_counts(section: str, group_field: str) -> list[dict]:
-        groups = sections[section].items()
-        return [{group_field: group, TARGET: label, "count": n} for group, items in groups for label, n in items.items()]
+        return [
+            {group_field: group, TARGET: label, "count": count}
+            for group, counts in sections[section].items()
+            for label, count in counts.items()
+        ]
 
     edges = [bin_no * HISTOGRAM_END / HISTOGRAM_BINS for bin_no in range(HISTOGRAM_BINS + 1)]
     return {

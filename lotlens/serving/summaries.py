@@ -94,7 +94,7 @@ def dashboard_figures(lots: DataFrame, boroughs: DataFrame) -> DataFrame:
     histograms = borough_histograms(lots, boroughs).groupBy("boro_name", "bin_no").agg(*columns(n="sum(n_lots)"))
 
     total = "coalesce(sum(n), 0)"
-    counts = {label: f"coalesce(sum(n) FILTER (WHERE {TARGET} = {quoted(label)}), 0)" for label in _PERCENTAGES.values()}
+    counts = {label: f"coalesce(sum(IF({TARGET} = {quoted(label)}, n, 0)), 0)" for label in _PERCENTAGES.values()}
     summary = {
         "Total": total,
         **{label.title(): count for label, count in counts.items()},

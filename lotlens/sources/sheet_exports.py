@@ -11,7 +11,6 @@ SHEET_COLUMNS = 256
 
 _EXPORT_FILES = "*.{csv,tsv,txt}"
 _EXPORT_SUFFIX = r"\.(csv|tsv|txt)\z"
-_WORKBOOK_SUFFIX = r"\.xlsx?\z"
 
 
 def read_sheet_exports(
@@ -44,7 +43,7 @@ def read_sheet_exports(
     stem = f"regexp_replace(_metadata.file_name, {quoted(_EXPORT_SUFFIX)}, '')"
     listed = spark.read.format("binaryFile").options(**listing).load(folder).selectExpr(
         "_metadata.file_path AS file_path",
-        f"IF({stem} RLIKE {quoted(_WORKBOOK_SUFFIX)}, {stem}, {stem} || '.xlsx') AS source_file",
+        f"IF(contains({stem}, '.'), {stem}, {stem} || '.xlsx') AS source_file",
     )
     files = materialize(attach(listed, starts, ["file_path"]), "sheet-files")
     unreadable = files.where("first_read IS NULL").selectExpr("source_file", "0L AS row_no", "NULL AS cells")

@@ -8,13 +8,11 @@ import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotlens.operators.dedupe import last_per_key
 from lotlens.schema import ddl
 from lotlens.storage import files
 from lotlens.storage.reports import small_table
-from lotlens.storage.workspace import write_table
 
 
 def numbered_folder(parent: str, prefix: str, number: int) -> str:
@@ -42,7 +40,7 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store one batch and return it as stored."""
         target = numbered_folder(self.folder, "batch", batch_no)
-        rows.select(*self.layout).write.mode("overwrite").parquet(target)
+        files.replacing(rows.select(*self.layout), target).parquet(target)
         return _read_folders(self.spark, [target], self.layout)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -77,11 +75,12 @@ class KeyedTable:
         """Apply one batch with at most one row per key. Without a number it follows the last batch."""
         if batch_no is None:
             batch_no = max(self._live_folders(), default=-1) + 1
-        rows, kind = changes.select(*self.layout).withColumn("_batch_no", F.lit(batch_no).cast("bigint")), "changes"
+        rows, kind = changes.selectExpr(*self.layout, f"{batch_no}L AS _batch_no"), "changes"
         if (batch_no + 1) % self.snapshot_every == 0:
             earlier = self._read(self._live_folders(before=batch_no))
-            rows, kind = last_per_key(earlier.unionByName(rows), self.keys, "_batch_no"), "snapshot"
-        write_table(rows, numbered_folder(self.folder, kind, batch_no))
+            rows, kind = last_per_key(rows.unionByName(earlier), self.keys, "_batch_no"), "snapshot"
+        target = numbered_folder(self.folder, kind, batch_no)
+        files.replacing(rows, target).parquet(target)
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written yet."""

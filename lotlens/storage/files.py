@@ -1,12 +1,15 @@
 """Small documents and folder listings on any file system that Spark can reach."""
 
 import json
+import re
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for ``path``."""
@@ -77,6 +80,14 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     write_text(spark, f"{folder}/{SUCCESS_MARKER}", "")
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``. A path that holds anything else is refused."""
+    foreign = [name for name in list_names(rows.sparkSession, path) if not _WRITTEN_BY_SPARK.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{path} is not an earlier output, since it holds {foreign[0]}")
+    return rows.write.mode("overwrite")
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a new folder that is removed when the application ends. An existing one is refused."""
     file_system, location = _locate(spark, folder)

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotlens.schema import ddl
+from lotlens.storage import files
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], layout: Mapping[str, str]) -> DataFrame:
@@ -19,7 +20,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], layout: Mapping[s
 
 def write_csv(report: DataFrame, path: str) -> None:
     """Write a report, in its order, as a folder that holds one CSV file with a header."""
-    report.coalesce(1).write.mode("overwrite").csv(
+    files.replacing(report.coalesce(1), path).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 

@@ -49,8 +49,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path`` and return that table."""
-    rows.write.mode("overwrite").parquet(path)
+    """Write ``rows`` as the Parquet table at ``path``, in place of an earlier one, and return that table."""
+    files.replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -63,11 +63,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, purpose))
 
 
-def materialize_with_max(rows: DataFrame, purpose: str, count: str) -> tuple[DataFrame, int]:
-    """:func:`materialize`, and the highest value of ``count`` seen while writing; 0 if there are no rows."""
+def materialize_measured(rows: DataFrame, purpose: str, aggregate: str) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and a whole-number ``aggregate`` that is computed while writing; 0 without rows."""
     seen = Observation()
-    written = materialize(rows.observe(seen, F.expr(f"max({count}) AS highest")), purpose)
-    return written, seen.get["highest"] or 0
+    written = materialize(rows.observe(seen, F.expr(f"{aggregate} AS measure")), purpose)
+    return written, seen.get["measure"] or 0
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

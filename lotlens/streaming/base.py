@@ -32,7 +32,7 @@ class StreamJob(ABC):
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop or, with an ``interval`` such as '5 minutes', keep running."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self.writer(arrivals).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        return self.writer(arrivals).trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Process what has arrived and return the output."""

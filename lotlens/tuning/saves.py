@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from lotlens.functions.sql import computed_once, quoted
+from lotlens.functions.sql import quoted
 from lotlens.operators.dedupe import last_per_key
+from lotlens.operators.steps import with_costly_columns
 
 FAILED_SCORE = -1.0
 
@@ -30,18 +31,15 @@ def usable_saves(saves: DataFrame) -> DataFrame:
     is_readable = f"""parsed.closed
         AND forall(parsed.state.candidates, candidate -> {_is_complete('candidate')})
         AND forall(parsed.state.evaluated, trial -> trial.score IS NOT NULL AND {_is_complete('trial.params')})"""
-    return (
-        saves.selectExpr("model_key", "save_id", "body IS NULL AS is_cleared", computed_once({"parsed": parsed}))
-        .where(f"is_cleared OR ({is_readable})")
-        .selectExpr("model_key", "save_id", "parsed.state")
-    )
+    usable = with_costly_columns(saves, {"parsed": parsed}).where(f"body IS NULL OR ({is_readable})")
+    return usable.select("model_key", "save_id", "parsed.state")
 
 
 def _with_outcome(states: DataFrame) -> DataFrame:
     """Add ``is_open``, one flag per candidate, and the ``best_score`` with its ``best_trial_no``."""
     tried = f"transform(state.evaluated, trial -> {_canonical('trial.params')})"
     best = f"array_max(filter(state.evaluated.score, score -> score > {FAILED_SCORE}))"
-    return states.selectExpr("*", computed_once({"tried": tried, "best_score": best})).selectExpr(
+    return with_costly_columns(states, {"tried": tried, "best_score": best}).selectExpr(
         "*",
         f"transform(state.candidates, params -> NOT array_contains(tried, {_canonical('params')})) AS is_open",
         "int(array_position(state.evaluated.score, best_score)) AS best_trial_no",

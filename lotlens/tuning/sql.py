@@ -1,6 +1,7 @@
 """What the queries over saved searches return, in DuckDB SQL."""
 
-_SHAPE = '{"candidates": ["MAP(VARCHAR, DOUBLE)"], "evaluated": [{"params": "MAP(VARCHAR, DOUBLE)", "score": "DOUBLE"}]}'
+_SHAPE = """{"candidates": ["MAP(VARCHAR, DOUBLE)"],
+             "evaluated": [{"params": "MAP(VARCHAR, DOUBLE)", "score": "DOUBLE"}]}"""
 
 _SAVES = f"""
 WITH parsed AS MATERIALIZED (

@@ -4,9 +4,11 @@ import os
 
 import pytest
 
+from lotlens.models.shelf import MODEL_HOME_SETTING
 from lotlens.operators.ranking import GROUP_LIMIT_SETTING
 from lotlens.session import session_builder
-from tests.support import settings
+from tests.odd_tables import odd_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "8g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.lotlens.modelHome", str(tmp_path_factory.mktemp("models")))
+        .config(MODEL_HOME_SETTING, str(tmp_path_factory.mktemp("models")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -37,6 +39,12 @@ def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """Small made-up tables that are full of nulls, ties, repeats and broken text."""
+    return write_tables(spark, tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
 @pytest.fixture
 def tiny_group_limit(spark):
     """Treat every group of more than 12 rows as too large for one task."""

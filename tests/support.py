@@ -1,10 +1,14 @@
 """Building small tables and comparing results."""
 
+import csv
 import math
 import os
+import statistics
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 
 from lotlens.sources.tables import LAYOUTS, table_path
 from lotlens.storage.reports import small_table
@@ -32,7 +36,10 @@ def settings(spark, values):
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def table_of(spark, name, rows):
@@ -43,9 +50,10 @@ def table_of(spark, name, rows):
 
 
 def write_tables(spark, folder, **tables):
-    """Make a data folder from lists of dicts."""
+    """Make a data folder from lists of dicts, with one file per table."""
+    os.makedirs(folder, exist_ok=True)
     for name, rows in tables.items():
-        table_of(spark, name, rows).coalesce(1).write.parquet(table_path(str(folder), name))
+        pq.write_table(table_of(spark, name, rows).toArrow(), table_path(folder, name))
     return str(folder)
 
 
@@ -90,12 +98,6 @@ def assert_matches_sql(result, data_dir, statement, tolerance=1e-7):
     assert_same_rows(result.collect(), rows, tolerance)
 
 
-def stated_queries(queries, statements):
-    """Pair every statement of an ``sql`` module with the query of the same name."""
-    names = [name for name in vars(statements) if name.isupper() and hasattr(queries, name.lower())]
-    return [(getattr(queries, name.lower()), getattr(statements, name)) for name in names if name[0] != "_"]
-
-
 def by_key(result, *keys):
     """The rows of a DataFrame by their key, which must be unique."""
     rows = result.collect()
@@ -108,3 +110,31 @@ def final_plan(result):
     """The physical plan that Spark settled on while running ``result``."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def file_stamps(folder):
+    """The time of the last change of every file under a folder."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def read_csv_folder(folder):
+    """The rows of the one CSV file in a folder."""
+    (path,) = Path(folder).glob("part-*.csv")
+    return list(csv.DictReader(path.read_text().splitlines()))
+
+
+def macro_f1(actual, predicted):
+    """Macro F1 of two equally long sequences of labels, worked out the plain way."""
+    actual, predicted = list(actual), list(predicted)
+    return statistics.mean(
+        2 * sum(a == p == label for a, p in zip(actual, predicted)) / (actual.count(label) + predicted.count(label))
+        for label in {*actual, *predicted}
+    )
+
+
+def assert_near_rank(estimate, values, fraction, error):
+    """An estimated quantile is off by at most ``error`` of the values in rank."""
+    ordered = sorted(values)
+    position, slack = (len(ordered) - 1) * fraction, error * len(ordered) + 1
+    assert ordered[max(math.floor(position - slack), 0)] <= estimate
+    assert estimate <= ordered[min(math.ceil(position + slack), len(ordered) - 1)]
