@@ -10,6 +10,7 @@ from lotlens.operators.joins import attach
 from lotlens.operators.quantiles import MEDIAN, exact_quantiles
 from lotlens.sampling.draws import SEED, Draw
 from lotlens.schema import ASSESSED, MARKET, OVER, TARGET, UNDER
+from lotlens.storage.workspace import materialize
 
 # Below this percentage of lots with a sale, the sale features have too little to work with.
 LOW_COVERAGE_PCT = 30
@@ -58,9 +59,10 @@ def estimate_sales_coverage(
     lots: DataFrame, sales: DataFrame, size: int = COVERAGE_SAMPLE, seed: int = SEED, rules: SaleRules = SaleRules()
 ) -> DataFrame:
     """The percentage of lots with a qualifying sale, from a random sample of ``size`` lots."""
-    sample = Draw(seed).sample(lots.select("row_id", "bbl"), size)
+    sample = materialize(Draw(seed).sample(lots.selectExpr("row_id", f"{trimmed('bbl')} AS bbl"), size), "sample")
+    sales_of_sample = attach(sales, sample, {"bbl": trimmed("bbl")}, "left_semi")
     match_pct = "try_divide(100 * count(sold), count(*))"
-    return _with_match(sample, sales, rules).selectExpr(
+    return _with_match(sample, sales_of_sample, rules).selectExpr(
         f"{lots.count()}L AS n_lots",
         "count(*) AS n_sampled",
         f"{match_pct} AS match_pct",

@@ -35,9 +35,9 @@ def write_features(
     names = written.columns[len(keep) :]
     files.write_json(labelled.sparkSession, f"{output}/features.json", names)
 
-    log_report(logger, "labels", written.groupBy(TARGET).count().orderBy(TARGET))
+    log_report(logger, "labels", lambda: written.groupBy(TARGET).count().orderBy(TARGET))
     if sales is not None:
-        log_report(logger, "sales", written.selectExpr("100 * avg(has_recent_sale) AS match_pct"))
+        log_report(logger, "sales", lambda: written.selectExpr("100 * avg(has_recent_sale) AS match_pct"))
     return FeatureTable.from_columns(written, names)
 
 

@@ -31,7 +31,7 @@ def load_rolls(lines: DataFrame, output: str, only_years: Collection[str] | None
     store = RollStore(lines.sparkSession, output)
     if only_years is not None:
         lines = lines.where(one_of("fiscal_year", only_years))
-    files = materialize(rolls.describe_files(lines), "roll-files")
+    files = rolls.written_file_table(lines)
     finished = store.finished_years()
 
     outcomes = {}
@@ -45,8 +45,8 @@ def load_rolls(lines: DataFrame, output: str, only_years: Collection[str] | None
         judged = rolls.judge_lines(lines.where(one_of("fiscal_year", pending)), files)
         store.write_years(rolls.distinct_records(judged), pending)
         loaded = store.read(pending)
-        log_report(logger, "rows kept", loaded.groupBy("source_file").count().orderBy("source_file"))
-        log_report(logger, "rows kept", loaded.groupBy("fiscal_year").count().orderBy("fiscal_year"))
+        log_report(logger, "rows kept", lambda: loaded.groupBy("source_file").count().orderBy("source_file"))
+        log_report(logger, "rows kept", lambda: loaded.groupBy("fiscal_year").count().orderBy("fiscal_year"))
     logger.info("roll years: %s", outcomes)
     return outcomes
 
@@ -62,9 +62,9 @@ def summarize_load(store: RollStore, outcomes: Mapping[str, str]) -> DataFrame:
 
 def audit_rolls(lines: DataFrame, quarantine: str) -> DataFrame:
     """Write the rejected lines, with their reasons, to ``quarantine`` and return the line counts per file."""
-    judged = rolls.judge_lines(lines, materialize(rolls.describe_files(lines), "roll-files"))
-    write_table(rolls.rejected_lines(judged), quarantine)
-    return rolls.audit_lines(judged)
+    verdicts = materialize(rolls.line_verdicts(rolls.judge_lines(lines, rolls.written_file_table(lines))), "verdicts")
+    write_table(rolls.rejected_lines(verdicts), quarantine)
+    return rolls.audit_lines(verdicts)
 
 
 def load_sales(sheets: DataFrame, output: str, token_price: float = sales.TOKEN_PRICE) -> DataFrame:
@@ -72,7 +72,7 @@ def load_sales(sheets: DataFrame, output: str, token_price: float = sales.TOKEN_
     headers = materialize(sales.find_headers(sheets.where(sales.IS_SALES_FILE)), "sheet-headers")
     _check_headers(headers)
     clean = write_table(sales.clean_sales(sheets, headers, token_price), output)
-    log_report(logger, "sales", sales.sales_quality(clean).orderBy("measure", "item"))
+    log_report(logger, "sales", lambda: sales.sales_quality(clean).orderBy("measure", "item"))
     return clean
 
 

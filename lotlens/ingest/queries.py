@@ -6,7 +6,7 @@ from lotlens.ingest import jobs, rolls, sales
 from lotlens.ingest.roll_store import RollStore
 from lotlens.schema import RECORD_COLUMNS
 from lotlens.sources.tables import read_table
-from lotlens.storage.workspace import materialize, scratch_path
+from lotlens.storage.workspace import scratch_path
 
 
 def roll_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def roll_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def roll_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each measure are lost when text is turned into numbers."""
     lines = read_table(spark, data_dir, "roll_lines")
-    return rolls.audit_numbers(rolls.judge_lines(lines, materialize(rolls.describe_files(lines), "roll-files")))
+    return rolls.audit_numbers(rolls.judge_lines(lines, rolls.written_file_table(lines)))
 
 
 def sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

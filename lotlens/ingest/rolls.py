@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from lotlens.functions.sql import case, columns, quoted, stack
 from lotlens.functions.text import as_number, as_type, as_whole_number, is_missing, lot_key, trimmed
 from lotlens.operators.joins import attach
-from lotlens.operators.ranking import with_position
+from lotlens.operators.ranking import highest, with_position
 from lotlens.operators.steps import with_costly_columns
 from lotlens.schema import RECORD_COLUMNS
-from lotlens.storage.workspace import materialize_measured
+from lotlens.storage.workspace import materialize
 
 # The record layout: its length, and the positions, from 1, of the fields that are used.
 LAYOUT_WIDTH = 140
@@ -42,13 +42,8 @@ FILE_KINDS = frozenset({"tc1", "tc234"})
 # Where a record was first seen. Records are in load order when sorted by these columns.
 ORIGIN_COLUMNS = {"file_kind": "string", "source_file": "string", "line_no": "bigint"}
 
-FILE_LAYOUT = {
-    "source_file": "string",
-    "fiscal_year": "string",
-    "file_kind": "string",
-    "first_line_no": "bigint",
-    "first_line_fields": "int",
-}
+_FILE_KEYS = ("source_file", "fiscal_year", "file_kind")
+FILE_LAYOUT = {**dict.fromkeys(_FILE_KEYS, "string"), "first_line_no": "bigint", "first_line_fields": "int"}
 _VERDICTS = ("too_long", "other_type", "bad_key", "kept")
 
 
@@ -57,11 +52,20 @@ def describe_files(lines: DataFrame) -> DataFrame:
     n_fields = "octet_length(line_text) - octet_length(replace(line_text, '\t', '')) + 1"
     return (
         lines.selectExpr("*", f"{n_fields} AS n_fields")
-        .groupBy("source_file", "fiscal_year", "file_kind")
+        .groupBy(*_FILE_KEYS)
         .agg(*columns(first_line_no="min(line_no)", first_line_fields="min_by(n_fields, line_no)"))
     )
 
 
+def written_file_table(lines: DataFrame) -> DataFrame:
+    """:func:`describe_files`, computed once and without reading the text of all lines.
+
+    The line numbers alone tell how far into the files their first lines lie, and the scan can skip the rest.
+    """
+    starts = lines.groupBy(*_FILE_KEYS).agg(*columns(first_line_no="min(line_no)"))
+    return materialize(describe_files(lines.where(f"line_no <= {highest(starts, 'first_line_no')}")), "roll-files")
+
+
 def file_widths(files: DataFrame) -> DataFrame:
     """Each file's ``width``: the field count of its first line, up to the length of the layout."""
     width = f"least(min_by(first_line_fields, first_line_no), {LAYOUT_WIDTH})"
@@ -109,24 +113,33 @@ def distinct_records(judged: DataFrame) -> DataFrame:
 def with_record_id(records: DataFrame) -> DataFrame:
     """Add ``record_id``: the number of a record's earliest line if all files were joined in load order."""
     file_keys = ["file_kind", "source_file"]
-    lengths = records.groupBy(*file_keys).agg(*columns(n_lines="max(line_no)"))
-    files, n_files = materialize_measured(lengths, "file-lengths", "count(*)")
+    files = materialize(records.groupBy(*file_keys).agg(*columns(n_lines="max(line_no)")), "file-lengths")
     ordered = files.selectExpr("*", f"struct({', '.join(file_keys)}) AS file")
-    starts = with_position(ordered, [], "file", weight="n_lines", at_most=n_files)
+    starts = with_position(ordered, [], "file", weight="n_lines", at_most=files.count())
     return attach(records, starts, file_keys).selectExpr("position + line_no AS record_id", *records.columns)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def line_verdicts(judged: DataFrame) -> DataFrame:
+    """What an audit needs of the judged lines: counts of the kept ones, and the rejected ones in full."""
+    unless_kept = {name: f"IF(verdict = 'kept', NULL, {name})" for name in ("line_no", "line_text")}
+    alike = judged.groupBy("source_file", "width", "verdict", *columns(is_short="size(fields) < width", **unless_kept))
+    return alike.agg(*columns(n_lines="count(*)"))
+
+
+def rejected_lines(verdicts: DataFrame) -> DataFrame:
     """The lines that yield no record, with the reason."""
-    rejected = judged.where("verdict <> 'kept'")
-    return rejected.selectExpr("source_file", "line_no", "verdict AS reason", "line_text")
+    return verdicts.where("verdict <> 'kept'").selectExpr("source_file", "line_no", "verdict AS reason", "line_text")
 
 
-def audit_lines(judged: DataFrame) -> DataFrame:
+def audit_lines(verdicts: DataFrame) -> DataFrame:
     """Per file: its lines by verdict, and how many of the kept ones were shorter than the file is wide."""
-    by_verdict = {f"n_{verdict}": f"count_if(verdict = {quoted(verdict)})" for verdict in _VERDICTS}
-    n_short = "count_if(verdict = 'kept' AND size(fields) < width)"
-    return judged.groupBy("source_file", "width").agg(*columns(n_lines="count(*)", **by_verdict, n_short=n_short))
+    kinds = {
+        "n_lines": "true",
+        **{f"n_{verdict}": f"verdict = {quoted(verdict)}" for verdict in _VERDICTS},
+        "n_short": "verdict = 'kept' AND is_short",
+    }
+    counts = {name: f"sum(IF({condition}, n_lines, 0))" for name, condition in kinds.items()}
+    return verdicts.groupBy("source_file", "width").agg(*columns(**counts))
 
 
 def audit_numbers(judged: DataFrame) -> DataFrame:

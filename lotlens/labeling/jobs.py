@@ -19,7 +19,8 @@ def label_panel(panel: DataFrame, output: str, rules: PeerRules = PeerRules()) -
     """
     lots = bin_lots(panel if "row_id" in panel.columns else panel.withColumnRenamed("record_id", "row_id"), rules)
     groups = yearly_peer_groups(lots)
-    log_report(logger, "peer levels", level_progress(groups).orderBy("label_year", "peer_level"))
+    log_report(logger, "peer levels", lambda: level_progress(groups).orderBy("label_year", "peer_level"))
     labelled = write_table(label_all_years(lots, groups), output)
-    log_report(logger, "labels", label_shares(labelled, list(groups.comparisons)).orderBy("label_year", "label"))
+    years = list(groups.comparisons)
+    log_report(logger, "labels", lambda: label_shares(labelled, years).orderBy("label_year", "label"))
     return labelled

@@ -1,8 +1,10 @@
 """Feature rows as dense matrices inside Spark tasks, for the steps that are matrix algebra."""
 
+import math
 import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from operator import add
 from typing import Any
 
 import numpy as np
@@ -10,6 +12,8 @@ import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame
 
+_FAN_IN = 64
+
 
 def as_matrix(batch: pa.RecordBatch, width: int) -> np.ndarray:
     """The column ``features`` of an Arrow batch, with one matrix row per row."""
@@ -52,3 +56,9 @@ def map_batches(rows: DataFrame, digest: Callable[[pa.RecordBatch], Any]) -> RDD
                 yield pa.record_batch({"digest": [pickle.dumps(digest(batch))]})
 
     return rows.mapInArrow(digest_all, "digest binary").rdd.map(lambda row: pickle.loads(row.digest))
+
+
+def combine(partials: RDD, nothing: Any, merge: Callable[[Any, Any], Any] = add) -> Any:
+    """Merge all partial results, in as many steps as it takes for no process to receive too many."""
+    depth = math.ceil(math.log(max(partials.getNumPartitions(), 2), _FAN_IN))
+    return partials.treeAggregate(nothing, merge, merge, depth)

@@ -56,7 +56,7 @@ def train_boosted_model(training: Training, model_dir: str, family: str = FAMILY
             lambda: write_importance(spark, model.split_counts(), folder),
         )
         logger.info("%s with %s on the test rows: %s", family, params, Confusion.of(scores.where(IS_TEST_ROW)))
-        log_report(logger, "importance", importance_shares(screen_importance(spark, folder)))
+        log_report(logger, "importance", lambda: importance_shares(screen_importance(spark, folder)))
     return model, scores
 
 

@@ -7,7 +7,6 @@ all cross-validation folds share these passes.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark import StorageLevel
 
 from lotlens.features.table import FeatureTable
 from lotlens.functions.sql import case, quoted
-from lotlens.models.blocks import InputMap, map_batches
+from lotlens.models.blocks import InputMap, combine, map_batches
 from lotlens.models.metrics import Confusion, count_outcomes
 from lotlens.models.newton import MAX_ITERATIONS, Penalty, minimize
 from lotlens.schema import CLASSES, TARGET
@@ -64,7 +63,7 @@ class Examples:
         self._width = to_inputs.width + 1
         self._blocks = map_batches(rows.coalesce(at_most // _ROWS_PER_TASK + 1), to_block)
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self._counts = self._blocks.map(census).treeAggregate(empty, add, add)
+        self._counts = combine(self._blocks.map(census), empty)
 
     def __enter__(self) -> "Examples":
         return self
@@ -84,7 +83,7 @@ class Examples:
     def evaluate(self, fit: LinearFit) -> Confusion:
         """How a fit does on all rows."""
         counts = self._blocks.map(lambda block: count_outcomes(block[1], fit.predict(block[0][:, :-1])))
-        return Confusion(counts.treeAggregate(np.zeros((len(CLASSES),) * 2, dtype=np.int64), add, add))
+        return Confusion(combine(counts, np.zeros((len(CLASSES), len(CLASSES)), dtype=np.int64)))
 
     def cross_validate(self, penalty: Penalty) -> list[Confusion]:
         """For each fold, how a fit on the other folds does on it."""
@@ -96,7 +95,7 @@ class Examples:
             held_out = ((fold_of == fold, fit) for fold, fit in fits.items())
             return np.stack([count_outcomes(classes[own], fit.predict(inputs[own, :-1])) for own, fit in held_out])
 
-        return [Confusion(counts) for counts in self._blocks.map(outcomes).treeReduce(add)]
+        return [Confusion(counts) for counts in combine(self._blocks.map(outcomes), 0)]
 
     def _fit_without(self, held_out: Sequence[int], penalty: Penalty, max_iterations: int) -> list[LinearFit]:
         """One fit per entry of ``held_out``, on the rows outside that fold."""
@@ -112,7 +111,7 @@ class Examples:
 
         def mean_terms(which: np.ndarray, weights: np.ndarray) -> np.ndarray:
             asked = [problems[index] for index in which]
-            sums = self._blocks.map(lambda block: _loss_terms(*block, asked, weights)).treeReduce(add)
+            sums = combine(self._blocks.map(lambda block: _loss_terms(*block, asked, weights)), 0)
             return sums / np.array(sizes)[which, None]
 
         results = minimize(mean_terms, len(problems), self._width, penalty, max_iterations)

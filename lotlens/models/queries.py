@@ -38,7 +38,7 @@ def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     features = _features(spark, data_dir).materialized()
     scaler = measure(features).scaler
     scaler.save(spark, scratch_path(spark, "scaler"))
-    return scaler.scale(features, "row_id").packed("row_id")
+    return scaler.scale(features, "row_id")
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def boosted_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_importance_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by their use in the saved boosted model."""
     screened = screen_importance(spark, saved.boosted_version(spark, data_dir))
-    log_report(logger, "importance", importance_shares(screened))
+    log_report(logger, "importance", lambda: importance_shares(screened))
     return screened
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.features.table import FeatureTable
 from lotlens.functions.sql import double
-from lotlens.models.blocks import InputMap, as_arrays, as_matrix, map_batches
+from lotlens.models.blocks import InputMap, as_arrays, as_matrix, combine, map_batches
 from lotlens.schema import ddl
 from lotlens.storage import files
 from lotlens.storage.reports import small_table
@@ -130,7 +130,7 @@ def measure(features: FeatureTable, names: Sequence[str] | None = None) -> Momen
     names = list(names or features.names)
     nothing = (0, np.zeros(len(names)), np.zeros((len(names), len(names))))
     partials = map_batches(features.aligned(names), lambda batch: _partial(as_matrix(batch, len(names))))
-    n_rows, means, products = partials.treeAggregate(nothing, _merge, _merge)
+    n_rows, means, products = combine(partials, nothing, _merge)
     covariances = products / max(n_rows, 1)
     scaler = Scaler(names, means, np.sqrt(covariances.diagonal()))
     return Moments(n_rows, scaler, covariances * np.outer(scaler.factors, scaler.factors))

@@ -58,6 +58,6 @@ def model_dir_of(spark: SparkSession, data_dir: str) -> str:
     It lies under ``spark.lotlens.modelHome``, or else in the shared checkpoint folder.
     """
     paths = [table_path(data_dir, name) for name in _TRAINING_TABLES]
-    identity = repr((__version__, [(path, files.size_and_age(spark, path)) for path in paths]))
+    identity = repr((__version__, [(path, files.fingerprint(spark, path)) for path in paths]))
     home = spark.conf.get(MODEL_HOME_SETTING, None) or f"{shared_folder(spark)}/models"
     return f"{home}/{hashlib.sha256(identity.encode()).hexdigest()[:16]}"

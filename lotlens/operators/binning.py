@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from lotlens.functions.sql import aliased, case, columns, double, quoted, stack
 from lotlens.operators.joins import attach
-from lotlens.operators.quantiles import MEDIAN, exact_quantiles
+from lotlens.operators.quantiles import MEDIAN, large_group_quantiles, small_group_quantiles
+from lotlens.operators.ranking import fits_one_task
 from lotlens.storage.workspace import materialize
 
 
@@ -52,15 +53,14 @@ def _fit_cuts(
     """One row per scope, with the stand-in for nulls and the distinct edges of every banding."""
     keys = [*scope, "source"]
     sources = dict.fromkeys(band.source for band in bands)
-    amounts = rows.selectExpr(
-        *scope, stack(["source", "amount"], [(quoted(source), f"double({source})") for source in sources])
-    )
-    medians = materialize(exact_quantiles(amounts, keys, "amount", {"fill": MEDIAN}, at_most=at_most), "fills")
+    # Adding 0 turns -0 into 0, so that the two cannot become separate edges.
+    amounts = rows.selectExpr(*scope, stack(["source", "amount"], [(quoted(name), f"{name} + 0D") for name in sources]))
+    quantiles = small_group_quantiles if fits_one_task(rows.sparkSession, at_most) else large_group_quantiles
+    medians = materialize(quantiles(amounts, keys, "amount", {"fill": MEDIAN}), "fills")
 
     edge_names = {at: f"edge_{at.numerator}_of_{at.denominator}" for band in bands for at in band.fractions}
     fractions = {name: at for at, name in edge_names.items()}
-    filled = attach(amounts, medians, keys)
-    edges = exact_quantiles(filled, [*keys, "fill"], "coalesce(amount, fill)", fractions, at_most=at_most)
+    edges = quantiles(attach(amounts, medians, keys), [*keys, "fill"], "coalesce(amount, fill)", fractions)
 
     cuts = {}
     for band in bands:

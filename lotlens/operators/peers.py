@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 
 from lotlens.functions.sql import aliased, case, columns, over, stack
 from lotlens.operators.joins import attach
-from lotlens.operators.quantiles import MEDIAN, exact_quantiles
-from lotlens.storage.workspace import materialize, materialize_measured
+from lotlens.operators.quantiles import MEDIAN, large_group_quantiles, small_group_quantiles
+from lotlens.operators.ranking import group_limit, highest
+from lotlens.storage.workspace import materialize
 
 Levels = Sequence[Sequence[str]]
 
@@ -56,8 +57,7 @@ class PeerGroups:
         self._shared = [key for key in self._keys if key in scope or all(key in level for level in levels)]
         self._masked = {f"group_{key}": self._key_of_group(key) for key in self._keys if key not in self._shared}
         self._group_keys = ["run", *self._shared, "peer_level", *self._masked]
-        largest = f"max(greatest(0, {', '.join(f'peer_count_{run}' for run in comparisons)}))"
-        self._cells, self._largest = materialize_measured(self._walk_levels(), "peer-cells", largest)
+        self._cells = materialize(self._walk_levels(), "peer-cells")
 
     def sizes(self) -> DataFrame:
         """``run``, ``peer_level`` and ``n_rows`` of every group. Rows that no level takes have a null level."""
@@ -126,8 +126,13 @@ class PeerGroups:
         ratios = {run: comparison.ratio for run, comparison in self.comparisons.items()}
         members = self._by_run(attach(self.rows, self._cells, self._keys), "ratio", ratios)
         members = members.where("ratio IS NOT NULL AND peer_level IS NOT NULL")
-        if not self._estimate:
-            return exact_quantiles(members, self._group_keys, "ratio", {"peer_median": MEDIAN}, at_most=self._largest)
-        exact = f"median(IF(peer_count <= {SKETCH_SIZE}, ratio, NULL))"
-        sketched = f"approx_percentile(IF(peer_count > {SKETCH_SIZE}, ratio, NULL), 0.5, {SKETCH_SIZE})"
-        return members.groupBy(*self._group_keys).agg(*columns(peer_median=f"coalesce({exact}, {sketched})"))
+        if self._estimate:
+            exact = f"median(IF(peer_count <= {SKETCH_SIZE}, ratio, NULL))"
+            sketched = f"approx_percentile(IF(peer_count > {SKETCH_SIZE}, ratio, NULL), 0.5, {SKETCH_SIZE})"
+            return members.groupBy(*self._group_keys).agg(*columns(peer_median=f"coalesce({exact}, {sketched})"))
+
+        limit, wanted = group_limit(members.sparkSession), (self._group_keys, "ratio", {"peer_median": MEDIAN})
+        small = small_group_quantiles(members.where(f"peer_count <= {limit}"), *wanted)
+        if highest(self._cells_by_run(), "peer_count") <= limit:
+            return small
+        return small.unionByName(large_group_quantiles(members.where(f"peer_count > {limit}"), *wanted))

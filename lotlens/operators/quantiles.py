@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from lotlens.functions.sql import aliased, columns
 from lotlens.operators.joins import attach
-from lotlens.operators.ranking import group_limit, slice_offsets, with_position
-from lotlens.storage.workspace import materialize_measured
+from lotlens.operators.ranking import fits_one_task, group_limit, highest, slice_offsets, with_position
+from lotlens.storage.workspace import materialize
 
 MEDIAN = Fraction(1, 2)
 
@@ -38,28 +38,69 @@ def exact_quantiles(
     form groups like any others. ``at_most`` is an upper bound on the size of a group, if the caller has one;
     it can spare the pass that looks for large groups.
     """
-    extras = extras or {}
-    valued = rows.selectExpr("*", f"{value} AS _value")
-    large_keys = _large_groups(valued, keys, at_most)
+    large_keys = _large_groups(rows, keys, value, at_most)
     if large_keys is None:
-        return _by_sorting(valued, keys, fractions, extras)
+        return small_group_quantiles(rows, keys, value, fractions, extras)
 
-    large_rows = attach(valued, large_keys, keys, "left_semi")
-    large = _by_bands(large_rows, keys, fractions)
+    large_rows = attach(rows, large_keys, keys, "left_semi")
+    large = large_group_quantiles(large_rows, keys, value, fractions)
     if extras:
         large = attach(large, large_rows.groupBy(*keys).agg(*columns(**extras)), keys)
-    small = _by_sorting(attach(valued, large_keys, keys, "left_anti"), keys, fractions, extras)
+    small = small_group_quantiles(attach(rows, large_keys, keys, "left_anti"), keys, value, fractions, extras)
     return small.unionByName(large)
 
 
-def _large_groups(valued: DataFrame, keys: Sequence[str], at_most: int | None) -> DataFrame | None:
+def small_group_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, Fraction],
+    extras: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """:func:`exact_quantiles` for groups that the caller has checked to have at most ``group_limit`` values."""
+    extras = extras or {}
+    # Spark collects lists by sorting on the grouping columns; a leading hash makes those comparisons cheap.
+    groups = rows.groupBy(*columns(_hash=f"xxhash64({', '.join(keys)})"), *keys).agg(
+        *columns(_sorted=f"sort_array(collect_list({value}))", group_size=f"count({value})", **extras)
+    )
+    return _interpolate(groups, fractions, "get(_sorted, int({}))", [*keys, *extras])
+
+
+def large_group_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, Fraction]
+) -> DataFrame:
+    """The quantiles of groups of any size, from two scans. Groups without a value are left out."""
+
+    def wanted_within(start: str, length: str) -> str:
+        positions = f"flatten(transform({_places(fractions)}, place -> array(place.below, place.above)))"
+        return f"array_distinct(filter({positions}, at -> at >= {start} AND at < {start} + {length}))"
+
+    present = rows.selectExpr(*keys, f"{value} AS _value").where("_value IS NOT NULL")
+    banded = present.selectExpr("*", f"{_BAND} AS slice_no")
+    holds_wanted = f"size({wanted_within('slice_offset', 'slice_size')}) > 0"
+    bands = materialize(slice_offsets(banded, keys).where(holds_wanted), "bands")
+
+    values = (
+        attach(banded, bands, [*keys, "slice_no"], "inner")
+        .groupBy(*keys, "group_size", *columns(_band_offset="slice_offset"), "_value")
+        .agg(*columns(_copies="count(*)"))
+    )
+    groups = (
+        with_position(values, [*keys, "_band_offset"], "_value", "_copies", at_most=highest(bands, "slice_size"))
+        .selectExpr("*", f"explode({wanted_within('_band_offset + position', '_copies')}) AS _wanted")
+        .groupBy(*keys, "group_size")
+        .agg(*columns(_found="map_from_entries(collect_list(struct(_wanted, _value)))"))
+    )
+    return _interpolate(groups, fractions, "_found[{}]", keys)
+
+
+def _large_groups(rows: DataFrame, keys: Sequence[str], value: str, at_most: int | None) -> DataFrame | None:
     """The keys of the groups that have too many values for one task, or None if there are none."""
-    limit = group_limit(valued.sparkSession)
-    if at_most is not None and at_most <= limit:
+    if fits_one_task(rows.sparkSession, at_most):
         return None
-    sizes = valued.groupBy(*keys).agg(*columns(group_size="count(_value)"))
-    large, n_large = materialize_measured(sizes.where(f"group_size > {limit}"), "large-groups", "count(*)")
-    return large.select(*keys) if n_large else None
+    sizes = rows.groupBy(*keys).agg(*columns(group_size=f"count({value})"))
+    large = materialize(sizes.where(f"group_size > {group_limit(rows.sparkSession)}").select(*keys), "large-groups")
+    return None if large.isEmpty() else large
 
 
 def _places(fractions: Mapping[str, Fraction]) -> str:
@@ -86,39 +127,3 @@ def _interpolate(
     between = f"IF({below} = {above}, {below}, {below} * (1 - place.weight) + {above} * place.weight)"
     listed = groups.selectExpr(*keep, f"transform({_places(fractions)}, place -> {between}) AS _quantiles")
     return listed.selectExpr(*keep, *(f"_quantiles[{index}] AS {name}" for index, name in enumerate(fractions)))
-
-
-def _by_sorting(
-    valued: DataFrame, keys: Sequence[str], fractions: Mapping[str, Fraction], extras: Mapping[str, str]
-) -> DataFrame:
-    """Quantiles of groups that are known to have at most ``group_limit`` values."""
-    # Spark collects lists by sorting on the grouping columns; a leading hash makes those comparisons cheap.
-    groups = valued.groupBy(*columns(_hash=f"xxhash64({', '.join(keys)})"), *keys).agg(
-        *columns(_sorted="sort_array(collect_list(_value))", group_size="count(_value)", **extras)
-    )
-    return _interpolate(groups, fractions, "get(_sorted, int({}))", [*keys, *extras])
-
-
-def _by_bands(valued: DataFrame, keys: Sequence[str], fractions: Mapping[str, Fraction]) -> DataFrame:
-    """Quantiles of groups of any size, without shuffling their rows."""
-
-    def wanted_within(start: str, length: str) -> str:
-        positions = f"flatten(transform({_places(fractions)}, place -> array(place.below, place.above)))"
-        return f"array_distinct(filter({positions}, at -> at >= {start} AND at < {start} + {length}))"
-
-    banded = valued.where("_value IS NOT NULL").selectExpr(*keys, "_value", f"{_BAND} AS slice_no")
-    holding = slice_offsets(banded, keys).where(f"size({wanted_within('slice_offset', 'slice_size')}) > 0")
-    bands, fullest = materialize_measured(holding, "bands", "max(slice_size)")
-
-    values = (
-        attach(banded, bands, [*keys, "slice_no"], "inner")
-        .groupBy(*keys, "group_size", *columns(_band_offset="slice_offset"), "_value")
-        .agg(*columns(_copies="count(*)"))
-    )
-    groups = (
-        with_position(values, [*keys, "_band_offset"], "_value", weight="_copies", at_most=fullest)
-        .selectExpr("*", f"explode({wanted_within('_band_offset + position', '_copies')}) AS _wanted")
-        .groupBy(*keys, "group_size")
-        .agg(*columns(_found="map_from_entries(collect_list(struct(_wanted, _value)))"))
-    )
-    return _interpolate(groups, fractions, "_found[{}]", keys)

@@ -21,6 +21,16 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def fits_one_task(spark: SparkSession, at_most: int | None) -> bool:
+    """Whether groups with this upper bound on their size, if one is known, need no splitting."""
+    return at_most is not None and at_most <= group_limit(spark)
+
+
+def highest(rows: DataFrame, count: str) -> int:
+    """The highest value of a count; 0 if there are no rows."""
+    return rows.selectExpr(f"max({count})").first()[0] or 0
+
+
 def slice_offsets(sliced: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
     """Per group and ``slice_no``: the weight in the slice, before it and in the whole group."""
     sizes = sliced.groupBy(*keys, "slice_no").agg(*columns(slice_size=f"sum({weight})"))
@@ -49,7 +59,7 @@ def with_position(
     ``at_most`` is an upper bound on the size of a group, if the caller has one. Groups known to fit one
     task need no slicing.
     """
-    if at_most is not None and at_most <= group_limit(rows.sparkSession):
+    if fits_one_task(rows.sparkSession, at_most):
         return rows.selectExpr("*", f"sum({weight}) {over(keys, order)} - {weight} AS position")
     # Range boundaries are sampled, so the slices are written before they are both counted and numbered.
     ranged = rows.repartitionByRange(*keys, order).selectExpr("*", "spark_partition_id() AS slice_no")

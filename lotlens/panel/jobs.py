@@ -23,5 +23,5 @@ def merge_panel(records: DataFrame, output: str) -> DataFrame:
         if year not in present:
             logger.warning("there are no %s records; the panel is built without them", year)
     panel = write_table(wide_panel(records if "record_id" in records.columns else with_record_id(records)), output)
-    log_report(logger, "merged", year_coverage(records))
+    log_report(logger, "merged", lambda: year_coverage(records))
     return panel

@@ -56,7 +56,7 @@ class Rebuild:
         """Load the years that are not loaded yet. Like the other stages, returns what the output stands on."""
         store = RollStore(self.spark, f"{self.output}/rolls")
         load_rolls(self.rolls.lines(self.spark, skip_years=store.finished_years()), store.folder)
-        return {year: files.size_and_age(self.spark, store.year_folder(year)) for year in store.finished_years()}
+        return {year: files.fingerprint(self.spark, store.year_folder(year)) for year in store.finished_years()}
 
     def update_panel(self) -> object:
         """Bring the rolls and the wide panel up to date."""
@@ -71,7 +71,7 @@ class Rebuild:
 
     def update_sales(self) -> object:
         """Bring the clean sales up to date."""
-        inputs = (self.sales, files.size_and_age(self.spark, self.sales.path))
+        inputs = (self.sales, files.fingerprint(self.spark, self.sales.path))
         return self._update("sales", inputs, lambda folder: load_sales(self.sales.sheets(self.spark), folder))
 
     def _stored(self, stage: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Progress reports of the jobs, written to the ``lotlens`` loggers."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 
-def log_report(logger: logging.Logger, title: str, report: DataFrame) -> None:
-    """Log an aggregated table row by row. It is computed only if INFO messages are enabled."""
+def log_report(logger: logging.Logger, title: str, report: Callable[[], DataFrame]) -> None:
+    """Log an aggregated table row by row. It is built only if INFO messages are enabled."""
     if not logger.isEnabledFor(logging.INFO):
         return
-    for row in report.toLocalIterator():
+    for row in report().toLocalIterator():
         logger.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from lotlens.sampling.draws import SEED
 from lotlens.schema import TARGET
 from lotlens.serving.lots import DEMO_SIZE, demo_lots
-from lotlens.serving.summaries import HISTOGRAM_BINS, HISTOGRAM_END, dashboard_figures
+from lotlens.serving.summaries import HISTOGRAM_BINS, HISTOGRAM_END, dashboard_figures, tally
 from lotlens.storage import files
 from lotlens.storage.workspace import materialize
 
@@ -18,7 +18,7 @@ def export_summary(lots: DataFrame, boroughs: DataFrame, output: str) -> DataFra
 
     The document has some seventy figures per listed borough, however many lots there are.
     """
-    figures = materialize(dashboard_figures(lots, boroughs).repartition(1), "figures")
+    figures = materialize(dashboard_figures(tally(lots), boroughs), "figures")
     files.write_json(lots.sparkSession, output, _summary_document(figures.collect()))
     return figures
 

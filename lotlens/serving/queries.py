@@ -31,17 +31,17 @@ def demo_sample_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borough_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label counts and percentages per borough and for the whole city."""
-    return summaries.borough_labels(_lots(spark, data_dir), _boroughs(spark, data_dir))
+    return summaries.borough_labels(summaries.tally(_lots(spark, data_dir)), _boroughs(spark, data_dir))
 
 
 def top_building_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 most common building classes, broken down by label."""
-    return summaries.top_classes(_lots(spark, data_dir))
+    return summaries.top_classes(summaries.tally(_lots(spark, data_dir)))
 
 
 def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's distribution of assessed value per square foot."""
-    return summaries.borough_histograms(_lots(spark, data_dir), _boroughs(spark, data_dir))
+    return summaries.borough_histograms(summaries.tally(_lots(spark, data_dir)), _boroughs(spark, data_dir))
 
 
 def peer_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """The label counts and value distributions of the dashboard's borough pages."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from lotlens.functions.labels import HAS_AREA
-from lotlens.functions.numeric import rounded_pct
+from lotlens.functions.numeric import or_zero, rounded_pct
 from lotlens.functions.sql import aliased, columns, over, quoted, stack
 from lotlens.operators.joins import attach
 from lotlens.schema import ASSESSED, CLASSES, FAIR, OVER, TARGET, UNDER, UNKNOWN
+from lotlens.storage.workspace import materialize
 
 TOP_CLASSES = 15
 # The histogram of assessed value per square foot; its last bin also holds all higher values.
@@ -20,8 +21,21 @@ HISTOGRAM_END = 500
 _PERCENTAGES = {"pct_over": OVER, "pct_fair": FAIR, "pct_under": UNDER}
 
 
-def _label_counts(labels: Sequence[str]) -> dict[str, str]:
-    return {f"n_{label}": f"count_if({TARGET} = {quoted(label)})" for label in labels}
+def _label_counts(labels: Iterable[str]) -> dict[str, str]:
+    return {f"n_{label}": or_zero(f"sum(n_lots) FILTER (WHERE {TARGET} = {quoted(label)})") for label in labels}
+
+
+def _histogram_bin() -> str:
+    """A lot's bin of assessed value per square foot, where no value counts as 0."""
+    # Dividing once, by the reduced fraction, puts a value that lies exactly on a bound into the upper bin.
+    width = Fraction(HISTOGRAM_END, HISTOGRAM_BINS)
+    scaled = f"{ASSESSED} * {width.denominator} / (gross_sqft * {width.numerator})"
+    return f"IF({ASSESSED} > 0 AND {HAS_AREA}, int(least({scaled}, {HISTOGRAM_BINS - 1})), 0)"
+
+
+def tally(lots: DataFrame) -> DataFrame:
+    """The input of all summaries: ``n_lots`` by borough, class, label and bin, in rows that may repeat a key."""
+    return lots.selectExpr("boro", "bldg_class", TARGET, f"{_histogram_bin()} AS bin_no", "1 AS n_lots")
 
 
 def with_borough_name(rows: DataFrame, boroughs: DataFrame) -> DataFrame:
@@ -29,7 +43,7 @@ def with_borough_name(rows: DataFrame, boroughs: DataFrame) -> DataFrame:
     return attach(rows, boroughs, ["boro"]).fillna({"boro_name": "Unknown"})
 
 
-def borough_labels(lots: DataFrame, boroughs: DataFrame) -> DataFrame:
+def borough_labels(tallies: DataFrame, boroughs: DataFrame) -> DataFrame:
     """Per borough: its lots by label, their percentages, and the same percentages for the whole city."""
     counts = _label_counts([*_PERCENTAGES.values(), UNKNOWN])
     own = {name: rounded_pct(f"n_{label}", "n_total") for name, label in _PERCENTAGES.items()}
@@ -37,75 +51,60 @@ def borough_labels(lots: DataFrame, boroughs: DataFrame) -> DataFrame:
         f"city_{name}": rounded_pct(f"sum(n_{label}) {over()}", f"sum(n_total) {over()}")
         for name, label in _PERCENTAGES.items()
     }
-    per_borough = with_borough_name(lots.groupBy("boro").agg(*columns(n_total="count(*)", **counts)), boroughs)
+    per_borough = with_borough_name(tallies.groupBy("boro").agg(*columns(n_total="sum(n_lots)", **counts)), boroughs)
     return per_borough.selectExpr("boro", "boro_name", "n_total", *counts, *aliased(own), *aliased(city))
 
 
-def top_classes(lots: DataFrame, count: int = TOP_CLASSES) -> DataFrame:
+def top_classes(tallies: DataFrame, count: int = TOP_CLASSES) -> DataFrame:
     """The most common building classes, ranked, with their lots by label. Ties go to the lower text."""
     counts = _label_counts([*CLASSES, UNKNOWN])
-    classes = lots.where("bldg_class IS NOT NULL").groupBy("bldg_class").agg(*columns(n_total="count(*)", **counts))
-    top = classes.orderBy(["n_total", "bldg_class"], ascending=[False, True]).limit(count)
+    top = (
+        tallies.where("bldg_class IS NOT NULL")
+        .groupBy("bldg_class")
+        .agg(*columns(n_total="sum(n_lots)", **counts))
+        .orderBy(["n_total", "bldg_class"], ascending=[False, True])
+        .limit(count)
+    )
     rank = f"row_number() {over(order='n_total DESC, bldg_class')} AS class_rank"
     return top.selectExpr("bldg_class", rank, "n_total", *counts)
 
 
-def histogram_edge(bin_no: str) -> str:
-    """The lower bound of a histogram bin."""
-    return f"({bin_no}) * {HISTOGRAM_END} / {HISTOGRAM_BINS}"
-
-
-def borough_histograms(lots: DataFrame, boroughs: DataFrame) -> DataFrame:
-    """Per borough, every bin of the histogram of assessed value per square foot. No value counts as 0."""
-    # Dividing once, by the reduced fraction, puts a value that lies exactly on a bound into the upper bin.
-    width = Fraction(HISTOGRAM_END, HISTOGRAM_BINS)
-    scaled = f"{ASSESSED} * {width.denominator} / (gross_sqft * {width.numerator})"
-    bin_no = f"IF({ASSESSED} > 0 AND {HAS_AREA}, int(least({scaled}, {HISTOGRAM_BINS - 1})), 0)"
+def borough_histograms(tallies: DataFrame, boroughs: DataFrame) -> DataFrame:
+    """Per borough, every bin of the histogram of assessed value per square foot, empty bins too."""
     per_borough = (
-        lots.groupBy("boro", *columns(bin_no=bin_no))
-        .count()
+        _summed(tallies, "boro", "bin_no")
         .groupBy("boro")
-        .agg(*columns(counts="map_from_entries(collect_list(struct(bin_no, count)))", n_total="sum(count)"))
+        .agg(*columns(counts="map_from_entries(collect_list(struct(bin_no, n_lots)))", n_total="sum(n_lots)"))
     )
+    n_lots = or_zero("try_element_at(counts, bin_no)")
+    places = {"lower_edge": "bin_no", "upper_edge": "(bin_no + 1)", "centre": "(bin_no + 0.5D)"}
+    figures = {name: f"{place} * {HISTOGRAM_END} / {HISTOGRAM_BINS}" for name, place in places.items()}
+    figures |= {"n_lots": n_lots, "density": f"{n_lots} / n_total"}
     return (
         with_borough_name(per_borough, boroughs)
         .selectExpr("*", f"explode(sequence(0, {HISTOGRAM_BINS - 1})) AS bin_no")
-        .selectExpr(
-            "boro",
-            "boro_name",
-            "bin_no",
-            f"{histogram_edge('bin_no')} AS lower_edge",
-            f"{histogram_edge('bin_no + 1')} AS upper_edge",
-            "(lower_edge + upper_edge) / 2 AS centre",
-            "coalesce(try_element_at(counts, bin_no), 0) AS n_lots",
-            "n_lots / n_total AS density",
-        )
+        .selectExpr("boro", "boro_name", "bin_no", *aliased(figures))
     )
 
 
-def dashboard_figures(lots: DataFrame, boroughs: DataFrame) -> DataFrame:
-    """Every figure of the borough pages as (section, group_name, item, amount). Boroughs go by name."""
-    by_label = (
-        with_borough_name(lots.groupBy("boro", TARGET).count(), boroughs)
-        .groupBy("boro_name", TARGET)
-        .agg(*columns(n="sum(count)"))
-    )
-    by_class = lots.where("bldg_class IS NOT NULL").groupBy("bldg_class", TARGET).count()
-    histograms = borough_histograms(lots, boroughs).groupBy("boro_name", "bin_no").agg(*columns(n="sum(n_lots)"))
+def dashboard_figures(tallies: DataFrame, boroughs: DataFrame) -> DataFrame:
+    """Every figure of the borough pages as (section, group_name, item, amount), from one scan of the lots."""
+    counts = materialize(_summed(tallies, "boro", "bldg_class", TARGET, "bin_no"), "tallies")
+    named = with_borough_name(counts, boroughs)
 
-    total = "coalesce(sum(n), 0)"
-    counts = {label: f"coalesce(sum(IF({TARGET} = {quoted(label)}, n, 0)), 0)" for label in _PERCENTAGES.values()}
+    total = or_zero("sum(n_lots)")
+    by_label = dict(zip(_PERCENTAGES.values(), _label_counts(_PERCENTAGES.values()).values()))
     summary = {
         "Total": total,
-        **{label.title(): count for label, count in counts.items()},
-        **{name: rounded_pct(counts[label], total) for name, label in _PERCENTAGES.items()},
+        **{label.title(): count for label, count in by_label.items()},
+        **{name: rounded_pct(by_label[label], total) for name, label in _PERCENTAGES.items()},
     }
     sections = {
-        "boro_class": by_label,
-        "bldg_class": attach(by_class, top_classes(lots), ["bldg_class"], "left_semi"),
-        "hist_data": histograms,
-        "summary": _one_row_per_figure(by_label, ["boro_name"], summary),
-        "totals": _one_row_per_figure(by_label, [], {**counts, "total": total}).selectExpr("'all'", "*"),
+        "boro_class": _summed(named, "boro_name", TARGET),
+        "bldg_class": _summed(attach(counts, top_classes(counts), ["bldg_class"], "left_semi"), "bldg_class", TARGET),
+        "hist_data": _summed(borough_histograms(counts, boroughs), "boro_name", "bin_no"),
+        "summary": _one_row_per_figure(named, ["boro_name"], summary),
+        "totals": _one_row_per_figure(counts, [], {**by_label, "total": total}).selectExpr("'all'", "*"),
     }
     figures = (
         rows.toDF("group_name", "item", "amount").selectExpr(
@@ -116,6 +115,10 @@ def dashboard_figures(lots: DataFrame, boroughs: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, figures)
 
 
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*columns(n_lots="sum(n_lots)"))
+
+
 def _one_row_per_figure(rows: DataFrame, keys: Sequence[str], figures: dict[str, str]) -> DataFrame:
     named = stack(["item", "amount"], [(quoted(name), f"double({name})") for name in figures])
     return rows.groupBy(*keys).agg(*columns(**figures)).selectExpr(*keys, named)

@@ -1,8 +1,8 @@
 """The Spark session of the command line, and running independent Spark actions side by side."""
 
 import threading
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from functools import cache
 from typing import Any, TypeVar
 
@@ -23,7 +23,6 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -34,16 +33,23 @@ def session_builder(app_name: str = "lotlens") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
-def map_concurrently(
+def as_they_finish(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], max_threads: int = 16
-) -> list[Result]:
-    """``action`` of every item, in order, with the Spark jobs of different items running at the same time."""
-    with ThreadPoolExecutor(max_threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        try:
-            return [future.result() for future in futures]
-        finally:
-            pool.shutdown(cancel_futures=True)
+) -> Iterator[tuple[int, Result]]:
+    """Each item's place and the result of ``action``, with the items' Spark jobs running at the same time."""
+    pool = ThreadPoolExecutor(max_threads)
+    try:
+        places = {pool.submit(inheritable_thread_target(spark)(action), item): at for at, item in enumerate(items)}
+        for future in as_completed(places):
+            yield places[future], future.result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """``action`` of every item, in order, run at the same time."""
+    results = dict(as_they_finish(spark, action, items))
+    return [results[at] for at in range(len(results))]
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

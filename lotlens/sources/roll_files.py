@@ -16,39 +16,34 @@ _KIND = r"(?i)(tc234|tc1)(?![0-9])"
 _YEAR_AFTER_FY = r"(?i)fy(?:20)?([0-9]{2})(?![0-9])"
 _BARE_YEAR = r"(?<![0-9])20([0-9]{2})(?![0-9])"
 
+_NAME = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
+
 
 def _from_name(pattern: str) -> str:
-    return f"nullif(regexp_extract(source_file, {quoted(pattern)}), '')"
+    return f"nullif(regexp_extract({_NAME}, {quoted(pattern)}), '')"
 
 
 def read_roll_files(spark: SparkSession, folder: str, skip_years: Collection[str] = ()) -> DataFrame:
-    """The files under ``folder`` in the layout of ``roll_lines``, without those of ``skip_years``.
+    """The files under ``folder`` in the layout of ``roll_lines``. Those of ``skip_years`` are not opened.
 
     Files are split over tasks. Lines are numbered within each split, and a first pass counts the lines of the
     splits before it.
     """
-    reader = spark.read.schema("value string").option("recursiveFileLookup", "true")
     year = f"int(coalesce({_from_name(_YEAR_AFTER_FY)}, {_from_name(_BARE_YEAR)})) + 2000"
     is_skipped = one_of(f"concat('FY', {year})", skip_years)
     lines = (
-        reader.text(folder)
-        .selectExpr(
-            "value",
-            "_metadata.file_name AS source_file",
-            "_metadata.file_path AS file_path",
-            "_metadata.file_block_start AS split_start",
-        )
+        spark.read.schema("value string")
+        .text(folder, recursiveFileLookup=True)
+        .selectExpr("value", "_metadata.file_path AS file_path", "_metadata.file_block_start AS split_start")
         .where(f"NOT coalesce({is_skipped}, false)")
         .selectExpr("*", "monotonically_increasing_id() AS read_order")
     )
     splits = materialize(
-        lines.groupBy("source_file", "file_path", "split_start")
-        .agg(*columns(first_read="min(read_order)", n_lines="count(*)"))
+        lines.groupBy("file_path", "split_start")
+        .agg(*columns(source_file=_NAME, first_read="min(read_order)", n_lines="count(*)"))
         .selectExpr(
-            "source_file",
-            "file_path",
-            "split_start",
-            f"sum(n_lines) {over(['source_file'], 'split_start')} - n_lines - first_read + 1 AS line_shift",
+            "*",
+            f"sum(n_lines) {over(['source_file'], 'split_start')} - n_lines AS lines_before",
             f"min(file_path) {over(['source_file'])} <> file_path AS name_is_taken",
             f"{year} AS year",
             f"lower({_from_name(_KIND)}) AS file_kind",
@@ -56,10 +51,9 @@ def read_roll_files(spark: SparkSession, folder: str, skip_years: Collection[str
         "roll-splits",
     )
     _check_names(splits)
-    named = splits.dropna(subset=["year", "file_kind"])
-    return attach(lines, named, ["source_file", "split_start"], "inner").selectExpr(
+    return attach(lines, splits.dropna(subset=["year", "file_kind"]), ["file_path", "split_start"], "inner").selectExpr(
         "source_file",
-        "read_order + line_shift AS line_no",
+        "lines_before + read_order - first_read + 1 AS line_no",
         "decode(CAST(value AS binary), 'ISO-8859-1') AS line_text",
         "concat('FY', year) AS fiscal_year",
         "concat(year - 1, '/', substring(year, 3)) AS tax_year",

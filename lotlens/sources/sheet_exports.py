@@ -1,53 +1,54 @@
 """Sales sheets that were exported as delimited text."""
 
+import re
+from pathlib import PurePosixPath
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.functions.sql import columns, quoted
 from lotlens.operators.joins import attach
+from lotlens.storage.reports import small_table
 from lotlens.storage.workspace import materialize
 
 # As many columns as the older spreadsheet format can hold.
 SHEET_COLUMNS = 256
 
-_EXPORT_FILES = "*.{csv,tsv,txt}"
-_EXPORT_SUFFIX = r"\.(csv|tsv|txt)\z"
+# Spark spells the start of one file's address in several ways.
+_SCHEME = r"\A\w+:/+"
 
 
 def read_sheet_exports(
     spark: SparkSession, folder: str, delimiter: str = ",", n_columns: int = SHEET_COLUMNS
 ) -> DataFrame:
-    """The exports under ``folder`` in the layout of ``sale_sheets``.
+    """The ``.csv``, ``.tsv`` and ``.txt`` files under ``folder`` in the layout of ``sale_sheets``.
 
-    An export goes by the name of its workbook: ``2019_east.xls.csv`` by ``2019_east.xls``, and
-    ``2019_east.csv`` by ``2019_east.xlsx``. Quoted cells may hold line breaks. A line without even a delimiter
-    is not a row. A file from which nothing can be read gives one row with null cells.
+    Quoted cells may hold line breaks. A line without even a delimiter is not a row. A file from which nothing can
+    be read gives one row with null cells.
     """
     names = [f"c{position}" for position in range(n_columns)]
-    listing = {"recursiveFileLookup": "true", "pathGlobFilter": _EXPORT_FILES}
-    rows = (
-        spark.read.options(**listing)
-        .schema(", ".join(f"{name} string" for name in names))
-        .option("ignoreCorruptFiles", "true")
-        .csv(folder, sep=delimiter, multiLine=True, escape='"')
-        .selectExpr(
-            "_metadata.file_path AS file_path",
-            "monotonically_increasing_id() AS read_order",
-            f"array({', '.join(names)}) AS padded",
-        )
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,tsv,txt}", ignoreCorruptFiles=True)
+    parsed = reader.csv(folder, ", ".join(f"{name} string" for name in names), delimiter, multiLine=True, escape='"')
+    padded = parsed.selectExpr(
+        f"regexp_replace(_metadata.file_path, {quoted(_SCHEME)}, '') AS file_path",
+        "monotonically_increasing_id() AS read_order",
+        f"array({', '.join(names)}) AS padded",
     )
-    n_trailing = "array_position(transform(reverse(padded), cell -> cell IS NOT NULL), true) - 1"
-    n_cells = f"IF({n_trailing} < 0, 0, {n_columns} - int({n_trailing}))"
-    rows = materialize(rows.selectExpr("file_path", "read_order", f"slice(padded, 1, {n_cells}) AS cells"), "sheets")
+    n_cells = "array_max(transform(padded, (cell, at) -> IF(cell IS NULL, 0, at + 1)))"
+    rows = materialize(padded.selectExpr("file_path", "read_order", f"slice(padded, 1, {n_cells}) AS cells"), "sheets")
 
+    # Each file is read by one task from start to end, so its rows are numbered without gaps.
     starts = rows.groupBy("file_path").agg(*columns(first_read="min(read_order)"))
-    stem = f"regexp_replace(_metadata.file_name, {quoted(_EXPORT_SUFFIX)}, '')"
-    listed = spark.read.format("binaryFile").options(**listing).load(folder).selectExpr(
-        "_metadata.file_path AS file_path",
-        f"IF(contains({stem}, '.'), {stem}, {stem} || '.xlsx') AS source_file",
-    )
-    files = materialize(attach(listed, starts, ["file_path"]), "sheet-files")
-    unreadable = files.where("first_read IS NULL").selectExpr("source_file", "0L AS row_no", "NULL AS cells")
-    numbered = attach(rows, files, ["file_path"]).selectExpr(
-        "source_file", "read_order - first_read AS row_no", "cells"
-    )
-    return numbered.unionByName(unreadable)
+    listed = [(re.sub(_SCHEME, "", path), _workbook_name(path)) for path in parsed.inputFiles()]
+    listing = small_table(spark, listed, {"file_path": "string", "source_file": "string"})
+    files = materialize(attach(listing, starts, ["file_path"]), "sheet-files")
+
+    unreadable = files.where("first_read IS NULL").selectExpr("source_file", "0", "NULL")
+    named = attach(rows, files, ["file_path"])
+    return named.selectExpr("source_file", "read_order - first_read AS row_no", "cells").union(unreadable)
+
+
+def _workbook_name(path: str) -> str:
+    """An export goes by its workbook: 2019_east.xls.csv by 2019_east.xls, and 2019_east.csv by 2019_east.xlsx."""
+    stem = PurePosixPath(unquote(path)).stem
+    return stem if "." in stem else f"{stem}.xlsx"

@@ -38,9 +38,10 @@ def open_workbooks(workbooks: DataFrame) -> DataFrame:
     A further column, ``is_number``, tells which cells were stored as numbers. A file that cannot be read to
     its end is logged and gives one row with null cells.
     """
-    # Opening a workbook costs far more than moving it, so the files are spread evenly first.
-    n_tasks = int(workbooks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = workbooks.select("source_file", "file_bytes").repartition(n_tasks)
+    files = workbooks.select("source_file", "file_bytes")
+    # Opening a workbook costs far more than moving it, so no core is left without files.
+    n_cores = files.sparkSession.sparkContext.defaultParallelism
+    spread = files.repartition(n_cores) if files.rdd.getNumPartitions() < n_cores else files
     decoded = spread.mapInArrow(_open_all, from_arrow_schema(_SHEET_ROWS))
     rows = materialize(decoded, "workbook-rows")
     for broken in rows.where("error IS NOT NULL").select("source_file", "error").toLocalIterator(True):

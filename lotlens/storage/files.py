@@ -31,13 +31,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def size_and_age(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The bytes under ``path`` and the time of its last change; zeros if it does not exist."""
+def fingerprint(spark: SparkSession, path: str) -> tuple[int, ...]:
+    """Figures that change when the data under ``path`` is rewritten or added to; none if there is no such path.
+
+    The time is that of a file, since folders have none on object stores.
+    """
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return 0, 0
-    size = file_system.getContentSummary(location).getLength()
-    return size, file_system.getFileStatus(location).getModificationTime()
+        return ()
+    summary, contents = file_system.getContentSummary(location), file_system.listFiles(location, True)
+    written_at = contents.next().getModificationTime() if contents.hasNext() else 0
+    return summary.getLength(), summary.getFileCount(), written_at
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

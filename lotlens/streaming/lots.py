@@ -29,10 +29,11 @@ class PeerScreenStream(RowByRowJob):
 
     def __init__(self, spark: SparkSession, folder: str, labelled: DataFrame):
         super().__init__(spark, folder)
-        self._stats = materialize(peer_quartiles(labelled), "peer-stats")
+        self._labelled = labelled
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return compare_with_peers(arrivals.where(IS_BASE_RECORD), self._stats)
+        stats = materialize(peer_quartiles(self._labelled), "peer-stats")
+        return compare_with_peers(arrivals.where(IS_BASE_RECORD), stats)
 
 
 class ScoringStream(RowByRowJob):
@@ -63,21 +64,20 @@ class LookupStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, labelled: DataFrame, boroughs: DataFrame):
         super().__init__(spark, folder)
-        self._directory = materialize(lot_directory(labelled, boroughs), "lot-directory")
+        self._directory = lot_directory(labelled, boroughs)
         details = dict(self._directory.drop("bbl").dtypes)
         self._requests = AppendTable(spark, f"{folder}/requests", {"request_id": "bigint", "bbl_text": "string"})
         self._answers = AppendTable(spark, self.output, {"request_id": "bigint", "found": "boolean", **details})
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return distinct_requests(arrivals).writeStream.foreachBatch(self.apply_batch)
+        directory = materialize(self._directory, "lot-directory")
 
-    def read(self) -> DataFrame:
-        return self._answers.read()
+        def answer(batch: DataFrame, batch_no: int) -> None:
+            # The requests are stored first and joined as a plain table, because a stateful query runs without
+            # adaptive execution and would send all requests for a popular lot to one task.
+            self._answers.append(answer_requests(self._requests.append(batch, batch_no), directory), batch_no)
 
-    def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
-        """Answer one batch of new requests.
+        return distinct_requests(arrivals).writeStream.foreachBatch(answer)
 
-        They are stored first and joined as a plain table, because a stateful query runs without adaptive
-        execution and would send all requests for a popular lot to one task.
-        """
-        self._answers.append(answer_requests(self._requests.append(batch, batch_no), self._directory), batch_no)
+    def read(self) -> DataFrame:
+        return self._answers.read()

@@ -3,7 +3,6 @@
 import json
 import logging
 import re
-import threading
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -12,7 +11,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.schema import ddl
-from lotlens.session import map_concurrently
+from lotlens.session import as_they_finish
 from lotlens.sources.tables import LAYOUTS
 from lotlens.storage import files
 from lotlens.tuning.grid import Params
@@ -133,16 +132,12 @@ class Search:
             state = SearchState(self.draw_candidates())
             self.log.save(state)
         run_no = max((trial.run_no for trial in state.evaluated), default=0) + 1
-        saving = threading.Lock()
-
-        def evaluate(params: Params) -> None:
-            trial = Trial(params, self._score_or_failed(params), run_no)
-            with saving:
-                state.record(trial)
-                self.log.save(state)
-            logger.info("%s: %s scores %.4f", self.log.model_key, params, trial.score)
-
-        map_concurrently(self.log.spark, evaluate, state.remaining[:max_trials], self.parallelism)
+        pending = state.remaining[:max_trials]
+        # Trials are recorded here and not in their threads, so an interruption cannot mark running ones as failed.
+        for at, score in as_they_finish(self.log.spark, self._score_or_failed, pending, self.parallelism):
+            state.record(Trial(pending[at], score, run_no))
+            self.log.save(state)
+            logger.info("%s: %s scores %.4f", self.log.model_key, pending[at], score)
         return state
 
     def finish(self) -> SearchState:

@@ -63,5 +63,6 @@ def test_a_sample_of_all_lots_gives_the_exact_coverage(spark, odd_dir):
 
 def test_a_sample_estimates_the_coverage_of_many_lots(spark):
     lots = spark.range(60_000).selectExpr("id AS row_id", "string(id) AS bbl")
-    sales = lots.where("row_id < 15000").selectExpr("bbl", "2020 AS sale_year", "NULL AS sale_date", "1e5 AS sale_price")
+    sold = lots.where("row_id < 15000")
+    sales = sold.selectExpr("bbl", "2020 AS sale_year", "NULL AS sale_date", "1e5 AS sale_price")
     assert estimate_sales_coverage(lots, sales).first() == (60_000, 10_000, pytest.approx(25, abs=2.5), True)

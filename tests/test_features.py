@@ -72,7 +72,8 @@ def test_features_are_finite_and_blind_to_current_values_and_row_order(spark, od
 
 def test_features_of_absent_inputs_are_left_out(spark, odd_dir, tmp_path, caplog):
     labelled = read_table(spark, odd_dir, "labeled_lots")
-    features = write_features(labelled.drop(*(name for name in labelled.columns if "2022" in name)), None, str(tmp_path))
+    without_a_year = labelled.drop(*(name for name in labelled.columns if "2022" in name))
+    features = write_features(without_a_year, None, str(tmp_path))
     assert "sale features are left out" in caplog.text
     assert not set(formulas.SALE_FEATURES) & set(features.names)
     assert [name[-4:] for name in features.names if name.startswith("assess_yoy")] == ["2021", "2024", "2025"]
@@ -87,5 +88,5 @@ def test_features_of_absent_inputs_are_left_out(spark, odd_dir, tmp_path, caplog
 def test_saved_codes_apply_to_new_lots(spark, tmp_path, zip_code, code):
     training = [labelled_lot(number, zip_code=value) for number, value in enumerate(["B", "A", "B", None])]
     Encoders(spark, str(tmp_path)).fit_codes(table_of(spark, "labeled_lots", training), at_most=4)
-    coded = Encoders(spark, str(tmp_path)).with_codes(table_of(spark, "labeled_lots", [labelled_lot(9, zip_code=zip_code)]))
-    assert by_key(coded, "row_id")[9].zip_code_code == code
+    new_lots = table_of(spark, "labeled_lots", [labelled_lot(9, zip_code=zip_code)])
+    assert by_key(Encoders(spark, str(tmp_path)).with_codes(new_lots), "row_id")[9].zip_code_code == code

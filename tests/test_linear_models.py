@@ -146,7 +146,8 @@ def test_a_search_in_two_sittings_tries_every_candidate_once(spark, data_dir):
 def test_training_saves_models_that_score_as_reported(spark, data_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, logger="lotlens"):
         results = by_key(queries.linear_models_train(spark, data_dir), "model_family")
-    folder, store = saved.linear_version(spark, data_dir), ModelShelf(spark, model_dir_of(spark, data_dir), "linear").params
+    folder = saved.linear_version(spark, data_dir)
+    store = ModelShelf(spark, model_dir_of(spark, data_dir), "linear").params
     space = set(map(tuple, read_table(spark, data_dir, "search_space").collect()))
     test_rows = Training.of_folder(spark, data_dir).split_features(str(tmp_path)).where(IS_TEST_ROW)
 

@@ -69,9 +69,10 @@ def test_positions_follow_the_order_within_each_group(spark, either_path):
         ([None, None], "aa"),
     ],
 )
-def test_quantile_bands(spark, values, labels):
+@pytest.mark.parametrize("at_most", [10, None])
+def test_quantile_bands(spark, values, labels, at_most):
     table = small_table(spark, enumerate(values), {"id": "int", "x": "double"})
-    banded = with_quantile_bands(table, [QuantileBands("band", "x", tuple("abcd"))])
+    banded = with_quantile_bands(table, [QuantileBands("band", "x", tuple("abcd"))], at_most=at_most)
     assert banded.columns == ["id", "x", "band"]
     assert "".join(row.band for row in sorted(banded.collect())) == labels
 

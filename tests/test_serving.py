@@ -10,7 +10,7 @@ from lotlens.schema import TARGET
 from lotlens.serving import queries
 from lotlens.serving.jobs import export_demo_lots, export_summary
 from lotlens.serving.peers import QUARTILES, estimate_peer_quartiles
-from lotlens.serving.summaries import borough_histograms
+from lotlens.serving.summaries import borough_histograms, tally
 from lotlens.sources.tables import read_table
 from tests.rows import labelled_lot
 from tests.support import assert_near_rank, by_key, read_csv_folder, table_of
@@ -19,7 +19,7 @@ from tests.support import assert_near_rank, by_key, read_csv_folder, table_of
 def test_values_on_a_bin_bound_go_up(spark):
     values = [(10_000, 1200), (9_999, 1200), (25, 1), (500, 1), (1e300, 0.5), (None, 1), (-4, 1)]
     lots = [labelled_lot(n, finacttot=value, gross_sqft=area) for n, (value, area) in enumerate(values)]
-    bins = borough_histograms(table_of(spark, "labeled_lots", lots), table_of(spark, "boroughs", []))
+    bins = borough_histograms(tally(table_of(spark, "labeled_lots", lots)), table_of(spark, "boroughs", []))
     assert {row.bin_no: row.n_lots for row in bins.collect() if row.n_lots} == {0: 3, 1: 1, 3: 1, 59: 2}
 
 

@@ -1,5 +1,6 @@
 """Every query that SQL can state returns what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -15,16 +16,25 @@ STATED = {
 }
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, data_dir, name):
-    query, statement = STATED[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, odd_dir):
+    """The selected comparisons, a few running at a time, since one small query leaves most cores idle."""
+    tables = {"sample": (data_dir, 1e-7), "odd": (odd_dir, 1e-6)}
+
+    def compare(name, kind):
+        (query, statement), (folder, tolerance) = STATED[name], tables[kind]
+        assert_matches_sql(query(spark, folder), folder, statement, tolerance)
 
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query_matches_sql]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["kind"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("kind", ["sample", "odd"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables(spark, odd_dir, name):
-    query, statement = STATED[name]
-    assert_matches_sql(query(spark, odd_dir), odd_dir, statement, tolerance=1e-6)
+def test_query_matches_sql(comparisons, name, kind):
+    comparisons[name, kind].result()
 
 
 @pytest.mark.parametrize("name", ["peer_labeling", "feature_table", "lot_vs_peers", "label_sanity"])

@@ -7,7 +7,7 @@ import pytest
 from lotlens.storage import files
 from lotlens.storage.batches import AppendTable, KeyedTable, numbered_folder
 from lotlens.storage.reports import read_csv, small_table, write_csv
-from lotlens.storage.workspace import materialize, materialize_measured, shared_folder, write_table
+from lotlens.storage.workspace import materialize, shared_folder, write_table
 from tests.support import assert_same_rows
 
 LAYOUT = {"key": "string", "n": "int"}
@@ -33,11 +33,6 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in written.inputFiles())
 
 
-def test_the_highest_value_is_seen_while_writing(spark):
-    assert materialize_measured(spark.range(5), "test", "max(id)")[1] == 4
-    assert materialize_measured(spark.range(5).where("false"), "test", "max(id)")[1] == 0
-
-
 def test_only_an_earlier_output_is_replaced(spark, tmp_path):
     write_table(spark.range(5), f"{tmp_path}/out")
     assert write_table(spark.range(2), f"{tmp_path}/out").count() == 2

@@ -15,7 +15,8 @@ def check(spark, expression, expected, kind="string"):
 
 def test_numbers(spark):
     numbers = {"12": 12.0, " 12 ": 12.0, "\t+0040\r\n": 40.0, "12.": 12.0, "-.5": -0.5, "1.5E3": 1500.0, "1e308": 1e308}
-    others = ["", " ", ".", "1,000", "1d", "1f", "$900", "0x1F", "NaN", "Infinity", "1e999", "1e", "٣", "1\xa0", "1\x85"]
+    others = ["", " ", ".", "1,000", "1d", "1f", "$900", "0x1F", "NaN", "Infinity", "1e999", "1e"]
+    others += ["٣", "1\xa0", "1\x85"]
     check(spark, text.as_number("x"), numbers | dict.fromkeys([*others, "9" * 100_000, None]))
 
 
@@ -35,7 +36,8 @@ def test_dates(spark):
         " 2020-03-01 07:08:09\n": datetime(2020, 3, 1, 7, 8, 9),
         "12/31/2019": datetime(2019, 12, 31),
     }
-    others = ["02/30/2020", "2021-02-29", "2020-1-2", "2020", "2020-01-01T00:00:00", "2020-01-01 24:00:00", "0000-01-01"]
+    impossible = ["02/30/2020", "2021-02-29", "2020-01-01 24:00:00", "0000-01-01"]
+    others = [*impossible, "2020-1-2", "2020", "2020-01-01T00:00:00"]
     check(spark, text.as_timestamp("x"), dates | dict.fromkeys(others))
 
 
