@@ -32,6 +32,7 @@ from lotlens.streaming.base import StreamJob
 from lotlens.streaming.lots import LookupStream, PeerScreenStream, ScoringStream
 from lotlens.streaming.rolls import PanelStream, RollStream
 from lotlens.streaming.sales import LotSalesStream, MonthlySalesStream
+from lotlens.tuning.default_space import default_search_space
 from lotlens.tuning.search import Retune
 
 Command = Callable[[SparkSession, Namespace], object]
@@ -49,7 +50,7 @@ _OPTIONS = {
     "sales": {"help": "the clean sales"},
     "boroughs": {"help": "the table of borough names"},
     "scores": {"help": "a table of held-out class probabilities"},
-    "search-space": {"help": "the table of parameter values to try"},
+    "search-space": {"help": "a table of parameter values to try instead of the built-in grids"},
     "models": {"help": "the folder of saved models, searches and parameters"},
     "output": {"help": "where to write"},
     "threshold-pct": {"type": float, "default": PeerRules.threshold_pct, "help": "half width of the fair band"},
@@ -69,7 +70,7 @@ _OPTIONS = {
 }
 _ROLL_SOURCE, _SALES_SOURCE = "rolls roll-format?", "sheets sheet-format? delimiter?"
 _PEER_RULES, _SALE_RULES = "threshold-pct? min-group-size? level?", "min-price? cutoff-year?"
-_TRAINING = "labelled sales? search-space models retune? seed?"
+_TRAINING = "labelled sales? search-space? models retune? seed?"
 _STREAM = "arrivals output files-per-batch? interval?"
 
 _COMMANDS: list[tuple[Command, list[str]]] = []
@@ -95,8 +96,9 @@ def _peer_rules(args: Namespace) -> PeerRules:
 
 
 def _training(spark: SparkSession, args: Namespace) -> Training:
-    tables = (_table_if_any(spark, path) for path in (args.labelled, args.sales, args.search_space))
-    return Training(*tables, retune=args.retune, seed=args.seed)
+    space = spark.read.parquet(args.search_space) if args.search_space else default_search_space(spark)
+    labelled, sales = spark.read.parquet(args.labelled), _table_if_any(spark, args.sales)
+    return Training(labelled, sales, space, retune=args.retune, seed=args.seed)
 
 
 def _scorer(spark: SparkSession, args: Namespace) -> boosted_job.Scorer:

@@ -34,7 +34,8 @@ class FeatureTable:
     def from_columns(rows: DataFrame, names: Sequence[str]) -> "FeatureTable":
         """Pack a table that has one column per feature."""
         others = [name for name in rows.columns if name not in names]
-        return FeatureTable(as_separate_step(rows).selectExpr(*others, _packed(names)), list(names))
+        packed = as_separate_step(rows).selectExpr(*others, f"array({', '.join(names)}) AS features")
+        return FeatureTable(packed, list(names))
 
     def where(self, condition: str) -> "FeatureTable":
         """The rows that meet a condition."""
@@ -55,10 +56,6 @@ class FeatureTable:
         return as_separate_step(self.rows).selectExpr(*keep, picked)
 
 
-def _packed(values: Sequence[str]) -> str:
-    return f"array({', '.join(values)}) AS features"
-
-
 @dataclass(frozen=True)
 class FeatureBuilder:
     """Everything beyond a lot's own row that its features need. It serves batches and streams alike."""

@@ -44,8 +44,8 @@ class RollStore:
         for folder in map(self.year_folder, years):
             if files.exists(self.spark, folder):
                 # The write below replaces only years that have records, so leftovers are emptied first.
-                writer = files.replacing(small_table(self.spark, [], _LAYOUT).drop("fiscal_year"), folder)
-                writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+                nothing = small_table(self.spark, [], _LAYOUT).drop("fiscal_year")
+                files.replacing(nothing, folder, completes=False).parquet(folder)
         writer = records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("fiscal_year").parquet(self.folder)
         for year in years:

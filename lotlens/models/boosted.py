@@ -37,7 +37,7 @@ DEFAULT_PARAMS = {
     "colsample_bytree": 1.0,
 }
 
-_ROWS_PER_TASK = 25_000
+_ROWS_PER_TASK = 5_000
 
 
 def _classifier(params: Params, seed: int) -> GBTClassifier:
@@ -118,12 +118,14 @@ class TreeExamples:
     """
 
     def __init__(self, features: FeatureTable, at_most: int, n_folds: int = 0, seed: int = SEED):
-        self._spark, self._names, self._n_folds, self._seed = features.rows.sparkSession, features.names, n_folds, seed
+        self._spark, self._names = features.rows.sparkSession, features.names
+        self._n_folds, self._seed = n_folds, seed
         vectors = _with_vector(features.rows.selectExpr("features", TARGET, "fold" if n_folds else "0 AS fold"))
-        self._rows = checkpointed(vectors.coalesce(at_most // _ROWS_PER_TASK + 1))
+        # Folds are fitted side by side, so each needs fewer tasks of its own.
+        self._rows = checkpointed(vectors.coalesce(at_most // (_ROWS_PER_TASK * max(n_folds, 1)) + 1))
         self._counts = self._rows.groupBy("fold", TARGET).count().collect()
 
-    def fit(self, params: Params, held_out: int = -1) -> BoostedModel:
+    def fit(self, params: Params, held_out: int | None = None) -> BoostedModel:
         """Fit with balanced class weights on all rows, or on those outside the fold ``held_out``."""
         counts = Counter()
         for fold, label, count in self._counts:
@@ -134,7 +136,7 @@ class TreeExamples:
         weight = case(
             (f"{TARGET} = {quoted(label)}", double(counts.total() / (len(counts) * n))) for label, n in counts.items()
         )
-        rows = self._rows.where(f"fold <> {held_out}")
+        rows = self._rows if held_out is None else self._rows.where(f"fold <> {held_out}")
 
         def fit_class(label: str) -> GBTClassificationModel:
             binary = rows.selectExpr("features", f"double({TARGET} = {quoted(label)}) AS label", f"{weight} AS weight")

@@ -82,6 +82,7 @@ class PeerGroups:
         """Per cell and run: its rows, and the level and size of the group that takes them."""
         counts = {f"n_rows_{run}": f"count({comparison.ratio})" for run, comparison in self.comparisons.items()}
         cells = self.rows.groupBy(*self._keys).agg(*columns(**counts))
+        # However many rows share these keys, their cells are limited by the few values of the other keys.
         cells = cells.repartition(*self._shared) if self._shared else cells
 
         # A cell's rows stop waiting at the first level whose group is large enough.

@@ -13,7 +13,7 @@ from lotlens.operators.joins import attach
 from lotlens.storage.workspace import materialize
 
 GROUP_LIMIT_SETTING = "spark.lotlens.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 100_000
+DEFAULT_GROUP_LIMIT = 250_000
 
 
 def group_limit(spark: SparkSession) -> int:

@@ -26,17 +26,22 @@ def _from_name(pattern: str) -> str:
 def read_roll_files(spark: SparkSession, folder: str, skip_years: Collection[str] = ()) -> DataFrame:
     """The files under ``folder`` in the layout of ``roll_lines``. Those of ``skip_years`` are not opened.
 
-    Files are split over tasks. Lines are numbered within each split, and a first pass counts the lines of the
-    splits before it.
+    Files are split over tasks, so lines are numbered within each split and then shifted by the lines of the splits
+    before it. They are written in between, because another scan might split the files differently.
     """
     year = f"int(coalesce({_from_name(_YEAR_AFTER_FY)}, {_from_name(_BARE_YEAR)})) + 2000"
     is_skipped = one_of(f"concat('FY', {year})", skip_years)
-    lines = (
+    lines = materialize(
         spark.read.schema("value string")
         .text(folder, recursiveFileLookup=True)
-        .selectExpr("value", "_metadata.file_path AS file_path", "_metadata.file_block_start AS split_start")
+        .selectExpr(
+            "_metadata.file_path AS file_path",
+            "_metadata.file_block_start AS split_start",
+            "decode(CAST(value AS binary), 'ISO-8859-1') AS line_text",
+        )
         .where(f"NOT coalesce({is_skipped}, false)")
-        .selectExpr("*", "monotonically_increasing_id() AS read_order")
+        .selectExpr("*", "monotonically_increasing_id() AS read_order"),
+        "roll-lines",
     )
     splits = materialize(
         lines.groupBy("file_path", "split_start")
@@ -54,7 +59,7 @@ def read_roll_files(spark: SparkSession, folder: str, skip_years: Collection[str
     return attach(lines, splits.dropna(subset=["year", "file_kind"]), ["file_path", "split_start"], "inner").selectExpr(
         "source_file",
         "lines_before + read_order - first_read + 1 AS line_no",
-        "decode(CAST(value AS binary), 'ISO-8859-1') AS line_text",
+        "line_text",
         "concat('FY', year) AS fiscal_year",
         "concat(year - 1, '/', substring(year, 3)) AS tax_year",
         "file_kind",

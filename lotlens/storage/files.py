@@ -84,12 +84,15 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     write_text(spark, f"{folder}/{SUCCESS_MARKER}", "")
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output at ``path``. A path that holds anything else is refused."""
+def replacing(rows: DataFrame, path: str, completes: bool = True) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path`` and, if it ``completes`` the folder, marks it so.
+
+    A path that holds anything but such an output is refused.
+    """
     foreign = [name for name in list_names(rows.sparkSession, path) if not _WRITTEN_BY_SPARK.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output, since it holds {foreign[0]}")
-    return rows.write.mode("overwrite")
+    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", completes)
 
 
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:

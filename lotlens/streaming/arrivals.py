@@ -1,7 +1,5 @@
 """Streams of Parquet files that arrive in a folder."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.schema import ddl
@@ -18,7 +16,7 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``n_batches`` batches, to fill a streaming job with past data.
+    """A stored table as a stream of ``n_batches`` or a few more batches, to fill a streaming job with past data.
 
     A table of enough files is streamed where it lies. Otherwise its rows are first dealt into more files.
     """
@@ -29,4 +27,4 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, n_batches: int
         dealt = rows.selectExpr("*", f"pmod(xxhash64(*), {n_batches}) AS delivery")
         dealt.write.partitionBy("delivery").parquet(folder)
         n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, table, math.ceil(n_files / n_batches))
+    return read_arrivals(spark, folder, table, max(n_files // n_batches, 1))

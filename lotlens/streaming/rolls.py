@@ -18,7 +18,8 @@ class RollStream(StreamJob):
     """Loads roll lines, in whatever order they come, into one output per fiscal year.
 
     A batch normally appends just its new records. The received lines are kept, because a year must be loaded
-    from all of them when its second file kind arrives, or when a late first line changes a file's width.
+    from all of them when its second file kind arrives, or when a late first line changes a file's width. An
+    appended record keeps the origin with which it first arrived.
     """
 
     source_table = "roll_lines"

@@ -5,10 +5,13 @@ from itertools import product
 
 import pytest
 
+from lotlens.models.boosted import DEFAULT_PARAMS
+from lotlens.models.linear import LINEAR_FAMILIES
 from lotlens.models.shelf import ModelShelf
 from lotlens.sources.tables import read_table
 from lotlens.storage import files
 from lotlens.tuning import queries, saves, sql
+from lotlens.tuning.default_space import default_search_space
 from lotlens.tuning.grid import draw_candidates
 from lotlens.tuning.search import Retune, Trial, read_saves
 from lotlens.tuning.store import ParamStore
@@ -128,3 +131,9 @@ def test_json_of_another_form_is_not_readable(spark):
     ]
     table = table_of(spark, "search_checkpoints", [search_save(n, "key", body) for n, body in enumerate(bodies)])
     assert saves.usable_saves(table).isEmpty()
+
+
+def test_the_default_space_has_a_grid_for_every_model(spark):
+    space = default_search_space(spark)
+    assert [len(draw_candidates(space, kind.name, kind.tunable, None)) for kind in LINEAR_FAMILIES] == [15, 15, 75]
+    assert set(draw_candidates(space, "boosted", DEFAULT_PARAMS)[19]) == set(DEFAULT_PARAMS)
