@@ -68,8 +68,10 @@ _OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "data": {"help": "a folder of <table>.parquet"},
 }
-_ROLL_SOURCE, _SALES_SOURCE = "rolls roll-format?", "sheets sheet-format? delimiter?"
-_PEER_RULES, _SALE_RULES = "threshold-pct? min-group-size? level?", "min-price? cutoff-year?"
+_ROLL_SOURCE = "rolls roll-format?"
+_SALES_SOURCE = "sheets sheet-format? delimiter?"
+_PEER_RULES = "threshold-pct? min-group-size? level?"
+_SALE_RULES = "min-price? cutoff-year?"
 _TRAINING = "labelled sales? search-space? models retune? seed?"
 _STREAM = "arrivals output files-per-batch? interval?"
 
@@ -97,7 +99,8 @@ def _peer_rules(args: Namespace) -> PeerRules:
 
 def _training(spark: SparkSession, args: Namespace) -> Training:
     space = spark.read.parquet(args.search_space) if args.search_space else default_search_space(spark)
-    labelled, sales = spark.read.parquet(args.labelled), _table_if_any(spark, args.sales)
+    labelled = spark.read.parquet(args.labelled)
+    sales = _table_if_any(spark, args.sales)
     return Training(labelled, sales, space, retune=args.retune, seed=args.seed)
 
 
@@ -149,14 +152,16 @@ def _label(spark: SparkSession, args: Namespace) -> None:
 @_command("labelled sales? output", _SALE_RULES)
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Write the model features, their list and the fitted encoders."""
-    labelled, sales = spark.read.parquet(args.labelled), _table_if_any(spark, args.sales)
+    labelled = spark.read.parquet(args.labelled)
+    sales = _table_if_any(spark, args.sales)
     write_features(labelled, sales, args.output, rules=SaleRules(args.min_price, args.cutoff_year))
 
 
 @_command(_ROLL_SOURCE, _SALES_SOURCE, "output", _PEER_RULES, _SALE_RULES)
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Run everything from raw rolls and sales to the features, resuming an earlier run."""
-    rolls, sales = RollSource(args.rolls, args.roll_format), SalesSource(args.sheets, args.sheet_format, args.delimiter)
+    rolls = RollSource(args.rolls, args.roll_format)
+    sales = SalesSource(args.sheets, args.sheet_format, args.delimiter)
     Rebuild(spark, rolls, sales, args.output, _peer_rules(args), SaleRules(args.min_price, args.cutoff_year)).run()
 
 

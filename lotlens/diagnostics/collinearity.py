@@ -21,7 +21,8 @@ def lot_feature_moments(lots: DataFrame, among: Sequence[str] | None = None) ->
 
 def clashes(moments: Moments, limit: float = MAX_CORRELATION) -> dict[tuple[str, str], float]:
     """The absolute correlation of every pair of features, earlier name first, for which it exceeds ``limit``."""
-    names, strength = moments.scaler.names, np.minimum(np.abs(moments.correlations), 1.0)
+    names = moments.scaler.names
+    strength = np.minimum(np.abs(moments.correlations), 1.0)
     return {(names[a], names[b]): float(strength[a, b]) for a, b in np.argwhere(np.triu(strength, 1) > limit)}
 
 
@@ -33,7 +34,9 @@ def pair_table(spark: SparkSession, moments: Moments, limit: float = MAX_CORRELA
 
 def pruning_table(spark: SparkSession, moments: Moments, limit: float = MAX_CORRELATION) -> DataFrame:
     """Keep each feature, in the order of the names, unless it clashes with one that was already kept."""
-    pairs, kept, rows = clashes(moments, limit), [], []
+    pairs = clashes(moments, limit)
+    kept = []
+    rows = []
     for name in moments.scaler.names:
         stand_in = next((earlier for earlier in kept if (earlier, name) in pairs), None)
         if stand_in is None:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from lotlens.features.sales import SaleRules, qualifying_sales
+from lotlens.functions.expressions import columns, over, quoted, stack
 from lotlens.functions.numeric import per
-from lotlens.functions.sql import columns, over, quoted, stack
 from lotlens.functions.text import trimmed
 from lotlens.operators.joins import attach
 from lotlens.operators.quantiles import MEDIAN, exact_quantiles

@@ -7,6 +7,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlens.concurrency import map_concurrently
 from lotlens.diagnostics.collinearity import clashes, lot_feature_moments
 from lotlens.diagnostics.data import LOW_COVERAGE_PCT, label_profiles, sales_coverage
 from lotlens.evaluation.confidence import profile_confidence
@@ -18,7 +19,6 @@ from lotlens.models.linear import L2
 from lotlens.models.scaling import Scaler
 from lotlens.models.shelf import ModelShelf
 from lotlens.schema import OVER, TARGET, UNDER
-from lotlens.session import map_concurrently
 from lotlens.storage.reports import small_table, write_csv
 
 logger = logging.getLogger(__name__)
@@ -58,7 +58,9 @@ class HealthChecks:
     """The checks over one labelled table, its sales and a model folder, any of which may be lacking."""
 
     def __init__(self, spark: SparkSession, labelled: DataFrame | None, sales: DataFrame | None, model_dir: str):
-        self.spark, self._labelled, self._sales = spark, labelled, sales
+        self.spark = spark
+        self._labelled = labelled
+        self._sales = sales
         kinds = (boosted_job.KIND, linear_job.KIND)
         self._versions = {kind: ModelShelf(spark, model_dir, kind).latest() for kind in kinds}
 

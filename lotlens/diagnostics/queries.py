@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlens.concurrency import concurrently
 from lotlens.diagnostics import collinearity, data
 from lotlens.diagnostics.jobs import HealthChecks, run_diagnostics
 from lotlens.models import saved
 from lotlens.models.shelf import model_dir_of
-from lotlens.session import concurrently
 from lotlens.sources.tables import read_known_lots, read_table
 from lotlens.storage.workspace import scratch_path
 

@@ -1,7 +1,7 @@
 """What the diagnostic queries return, in DuckDB SQL."""
 
 from lotlens.features.sql import LOT_FEATURE_VALUES, SALE_FEATURES
-from lotlens.portable_sql import KNOWN_LOTS, each, middle
+from lotlens.sql_fragments import KNOWN_LOTS, each, middle
 
 COLLINEAR_PAIRS = f"""
 WITH varying AS MATERIALIZED (

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lotlens.evaluation.quality import HAS_PROBABILITIES
+from lotlens.functions.expressions import case, columns, double, quoted
 from lotlens.functions.labels import BORDERLINE_CONFIDENCE, CONFIDENCE, PREDICTED
-from lotlens.functions.sql import case, columns, double, quoted
 from lotlens.schema import CLASSES, probability_column
 
 CUTOFFS_PCT = (40, 50, 60, 70, 80, 90)

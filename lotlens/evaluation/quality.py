@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lotlens.functions.expressions import aliased, columns, one_of, over, quoted, stack
 from lotlens.functions.labels import PREDICTED
 from lotlens.functions.numeric import share
-from lotlens.functions.sql import aliased, columns, one_of, over, quoted, stack
 from lotlens.schema import CLASSES, probability_column
 
 IS_TEST_CASE = "fold = 0"

@@ -1,6 +1,6 @@
 """What the evaluation queries return, in DuckDB SQL."""
 
-from lotlens.portable_sql import each
+from lotlens.sql_fragments import each
 
 _LABELS = ("undervalued", "fairly_valued", "overvalued")
 _CLASSES = "(VALUES ('undervalued', 1), ('fairly_valued', 2), ('overvalued', 3)) AS classes(label, class_no)"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from lotlens.features.formulas import LAST_ASSESSED, projected
+from lotlens.functions.expressions import columns, quoted, stack
 from lotlens.functions.numeric import or_zero
-from lotlens.functions.sql import columns, quoted, stack
 from lotlens.operators.quantiles import MEDIAN, exact_quantiles
 from lotlens.schema import ASSESSED
 

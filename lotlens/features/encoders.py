@@ -7,12 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlens.concurrency import concurrently
 from lotlens.features.formulas import LAST_ASSESSED
-from lotlens.functions.sql import quoted, stack
+from lotlens.functions.expressions import quoted, stack
 from lotlens.operators.joins import attach
 from lotlens.operators.quantiles import MEDIAN, exact_quantiles
 from lotlens.operators.ranking import with_position
-from lotlens.session import concurrently
 from lotlens.storage import files
 
 CODED_COLUMNS = ("boro", "bldg_class", "zip_code", "zoning")

@@ -8,8 +8,8 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from math import lcm
 
+from lotlens.functions.expressions import case, double
 from lotlens.functions.numeric import clip, clip_nullable, difference, filled_per, growth, or_zero, per
-from lotlens.functions.sql import case, double
 from lotlens.panel.history import MAX_GROWTH_CHANGE, MAX_YEARLY_GROWTH
 from lotlens.schema import (
     ASSESSED,
@@ -176,7 +176,8 @@ def projections(years: Sequence[int] = HISTORY_YEARS) -> Formulas:
     formulas = {}
     for series in VALUE_SERIES if len(years) > 1 else ():
         name = f"{series}_fy{BASE_YEAR}"
-        line, latest = projected(series, years), or_zero(history_column(series, years[-1]))
+        line = projected(series, years)
+        latest = or_zero(history_column(series, years[-1]))
         formulas[f"proj_{name}"] = line
         formulas[f"proj_ratio_{name}"] = f"IF({latest} > 0, {clip(f'{line} / {latest}', 0, MAX_PROJECTION_RATIO)}, 1)"
         formulas[f"proj_resid_{name}"] = difference(line, latest, MAX_PROJECTION_GAP)
@@ -197,7 +198,8 @@ def statuses(years: Sequence[int] = HISTORY_YEARS) -> Formulas:
 
 def sales() -> Formulas:
     """The lot's sales, whose summary must be attached as ``sold``, with defaults if it never sold."""
-    price, year = or_zero("sold.last_sale_price"), or_zero("sold.last_sale_year")
+    price = or_zero("sold.last_sale_price")
+    year = or_zero("sold.last_sale_year")
     sale_ratio = clip(filled_per(price, LAST_ASSESSED), 0, MAX_SALE_RATIO)
     return {
         "has_recent_sale": "int(sold IS NOT NULL)",

@@ -7,8 +7,8 @@ from lotlens.features.backtest import backtest_projection
 from lotlens.features.encoders import CODE_FEATURES, VALUE_GROUPS, Encoders
 from lotlens.features.jobs import write_features
 from lotlens.features.sales import SaleRules, summarize_sales, with_sale_summary
+from lotlens.functions.expressions import aliased
 from lotlens.functions.labels import HAS_AREA
-from lotlens.functions.sql import aliased
 from lotlens.sources.tables import read_known_lots, read_table
 from lotlens.storage.workspace import scratch_path
 

@@ -1,6 +1,6 @@
 """What the feature queries return, in DuckDB SQL."""
 
-from lotlens.portable_sql import KNOWN_LOTS, SERIES, YEARS, bounded, each, middle, strip
+from lotlens.sql_fragments import KNOWN_LOTS, SERIES, YEARS, bounded, each, middle, strip
 
 _VALUES = [f"{series}_fy{year}" for series in SERIES for year in YEARS]
 _FILLED_LOTS = f"(SELECT * REPLACE ({each('coalesce({0}, 0) AS {0}', _VALUES)}) FROM {KNOWN_LOTS})"
@@ -97,7 +97,8 @@ FROM (SELECT row_id, {_CUMULATIVE} FROM {_FILLED_LOTS})"""
 def _projection(series: str) -> str:
     mean = f"({each(series + '_fy{0}', YEARS, ' + ')}) / 6"
     slope = f"({each('({0} - 2022.5) * ' + series + '_fy{0}', YEARS, ' + ')}) / 17.5"
-    line, last = f"greatest({mean} + {slope} * 3.5, 0)", f"{series}_fy2025"
+    line = f"greatest({mean} + {slope} * 3.5, 0)"
+    last = f"{series}_fy2025"
     return f"""{line} AS proj_{series}_fy2026,
                if({last} > 0, {bounded(f'{line} / {last}', 0, 5)}, 1) AS proj_ratio_{series}_fy2026,
                {bounded(f'{line} - {last}', -10000000, 10000000)} AS proj_resid_{series}_fy2026"""

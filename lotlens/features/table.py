@@ -6,13 +6,13 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from lotlens.concurrency import concurrently
 from lotlens.features import formulas
 from lotlens.features.encoders import CODE_FEATURES, Encoders
 from lotlens.features.sales import SaleRules, summarize_sales, with_sale_summary
-from lotlens.functions.sql import aliased
+from lotlens.functions.expressions import aliased
 from lotlens.operators.steps import as_separate_step
 from lotlens.schema import HISTORY_YEARS, TARGET, VALUE_SERIES, years_present
-from lotlens.session import concurrently
 from lotlens.storage.workspace import materialize
 
 logger = logging.getLogger(__name__)

@@ -1,16 +1,7 @@
 """Deciding and decoding the three valuation classes."""
 
-from lotlens.functions.sql import case, double, quoted
-from lotlens.schema import (
-    ASSESSED,
-    BASE_YEAR,
-    CLASSES,
-    FLAG_ORDER,
-    TARGET,
-    UNKNOWN,
-    flag_column,
-    probability_column,
-)
+from lotlens.functions.expressions import case, double, quoted
+from lotlens.schema import ASSESSED, BASE_YEAR, CLASSES, FLAG_ORDER, TARGET, UNKNOWN, flag_column, probability_column
 
 FAIR_BAND_PCT = 15
 BORDERLINE_CONFIDENCE = 0.5

@@ -1,6 +1,6 @@
 """Reading numbers, dates and lot keys from dirty text."""
 
-from lotlens.functions.sql import one_of, quoted
+from lotlens.functions.expressions import one_of, quoted
 
 WHITE_SPACE = " \t\r\n"
 
@@ -16,7 +16,8 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2}
 _US_DATE = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
 # The day counts of 0001-01-01 and 10000-01-01 in a spreadsheet, whose day 0 is 1899-12-30.
-_FIRST_DAY, _END_DAY = -693_593, 2_958_466
+_FIRST_DAY = -693_593
+_END_DAY = 2_958_466
 _SECONDS_PER_DAY = 86_400
 
 

@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
-from lotlens.functions.sql import columns, one_of, quoted
+from lotlens.functions.expressions import columns, one_of, quoted
 from lotlens.ingest import rolls, sales
 from lotlens.ingest.roll_store import RollStore
 from lotlens.operators.joins import attach

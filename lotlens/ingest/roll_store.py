@@ -19,7 +19,8 @@ class RollStore:
     """A folder partitioned by fiscal year, in which a year counts only once it is marked complete."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        self.spark = spark
+        self.folder = folder
 
     def year_folder(self, year: str) -> str:
         """Where the records of one fiscal year are kept."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lotlens.functions.sql import case, columns, quoted, stack
+from lotlens.functions.expressions import case, columns, quoted, stack
 from lotlens.functions.text import as_number, as_type, as_whole_number, is_missing, lot_key, trimmed
 from lotlens.operators.joins import attach
 from lotlens.operators.ranking import highest, with_position
@@ -45,6 +45,7 @@ ORIGIN_COLUMNS = {"file_kind": "string", "source_file": "string", "line_no": "bi
 _FILE_KEYS = ("source_file", "fiscal_year", "file_kind")
 FILE_LAYOUT = {**dict.fromkeys(_FILE_KEYS, "string"), "first_line_no": "bigint", "first_line_fields": "int"}
 _VERDICTS = ("too_long", "other_type", "bad_key", "kept")
+_IS_KEPT = "verdict = 'kept'"
 
 
 def describe_files(lines: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def distinct_records(judged: DataFrame) -> DataFrame:
         name: as_type(_field(position), RECORD_COLUMNS[name])
         for name, position in (MEASURE_FIELDS | TEXT_FIELDS).items()
     }
-    typed = with_costly_columns(judged.where("verdict = 'kept'"), {**values, "bbl": lot_key(*KEY_FIELDS)}, per_step=8)
+    typed = with_costly_columns(judged.where(_IS_KEPT), {**values, "bbl": lot_key(*KEY_FIELDS)}, per_step=8)
     records = typed.groupBy(*RECORD_COLUMNS).agg(*columns(origin=f"min(struct({', '.join(ORIGIN_COLUMNS)}))"))
     return records.select(*RECORD_COLUMNS, "origin.*")
 
@@ -121,14 +122,14 @@ def with_record_id(records: DataFrame) -> DataFrame:
 
 def line_verdicts(judged: DataFrame) -> DataFrame:
     """What an audit needs of the judged lines: counts of the kept ones, and the rejected ones in full."""
-    unless_kept = {name: f"IF(verdict = 'kept', NULL, {name})" for name in ("line_no", "line_text")}
+    unless_kept = {name: f"IF({_IS_KEPT}, NULL, {name})" for name in ("line_no", "line_text")}
     alike = judged.groupBy("source_file", "width", "verdict", *columns(is_short="size(fields) < width", **unless_kept))
     return alike.agg(*columns(n_lines="count(*)"))
 
 
 def rejected_lines(verdicts: DataFrame) -> DataFrame:
     """The lines that yield no record, with the reason."""
-    return verdicts.where("verdict <> 'kept'").selectExpr("source_file", "line_no", "verdict AS reason", "line_text")
+    return verdicts.where(f"NOT {_IS_KEPT}").selectExpr("source_file", "line_no", "verdict AS reason", "line_text")
 
 
 def audit_lines(verdicts: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def audit_lines(verdicts: DataFrame) -> DataFrame:
     kinds = {
         "n_lines": "true",
         **{f"n_{verdict}": f"verdict = {quoted(verdict)}" for verdict in _VERDICTS},
-        "n_short": "verdict = 'kept' AND is_short",
+        "n_short": f"{_IS_KEPT} AND is_short",
     }
     counts = {name: f"sum(IF({condition}, n_lines, 0))" for name, condition in kinds.items()}
     return verdicts.groupBy("source_file", "width").agg(*columns(**counts))
@@ -146,7 +147,7 @@ def audit_numbers(judged: DataFrame) -> DataFrame:
     """Per year and measure of the kept lines: how many values are numbers, missing or invalid."""
     texts = stack(["field_name", "text"], [(quoted(name), _field(at)) for name, at in MEASURE_FIELDS.items()])
     return (
-        judged.where("verdict = 'kept'")
+        judged.where(_IS_KEPT)
         .selectExpr("fiscal_year", texts)
         .selectExpr("fiscal_year", "field_name", f"{as_number('text')} AS number", f"{is_missing('text')} AS absent")
         .groupBy("fiscal_year", "field_name")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lotlens.functions.sql import aliased, columns, quoted, stack
+from lotlens.functions.expressions import aliased, columns, quoted, stack
 from lotlens.functions.text import as_number, as_type, column_name, day_count_as_timestamp, lot_key, trimmed
 from lotlens.operators.joins import attach
 from lotlens.operators.steps import with_costly_columns

@@ -3,8 +3,8 @@
 from lotlens.functions.text import MISSING_MARKERS
 from lotlens.ingest.rolls import MEASURE_FIELDS, TEXT_FIELDS
 from lotlens.ingest.sales import WANTED_NAMES
-from lotlens.portable_sql import each, strip
 from lotlens.schema import RECORD_COLUMNS, SALE_COLUMNS
+from lotlens.sql_fragments import each, strip
 
 _MARKERS = each("'{0}'", MISSING_MARKERS)
 _RECORD = ", ".join(RECORD_COLUMNS)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lotlens.functions.sql import case, columns, double, quoted, stack
+from lotlens.functions.expressions import case, columns, double, quoted, stack
 from lotlens.operators.binning import QuantileBands, with_quantile_bands
 from lotlens.schema import HISTORY_YEARS, MARKET, history_column
 

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from lotlens.functions.expressions import aliased, quoted
 from lotlens.functions.labels import FAIR_BAND_PCT, HAS_AREA, against_median, value_per_sqft
-from lotlens.functions.sql import aliased, quoted
 from lotlens.labeling.bins import PEER_BANDS, with_peer_bins
 from lotlens.operators.binning import QuantileBands
 from lotlens.operators.peers import Comparison, Levels, PeerGroups, cell_keys

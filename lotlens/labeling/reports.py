@@ -6,14 +6,14 @@ from itertools import pairwise, product
 
 from pyspark.sql import DataFrame
 
+from lotlens.concurrency import map_concurrently
+from lotlens.functions.expressions import aliased, columns, over, quoted, stack
 from lotlens.functions.labels import against_median, stored_label, value_per_sqft
-from lotlens.functions.sql import aliased, columns, over, quoted, stack
 from lotlens.labeling.bins import SIZE_BANDS, market_bands
 from lotlens.labeling.labels import PEER_LEVELS, BinnedLots, PeerRules, bin_lots
 from lotlens.operators.joins import attach
 from lotlens.operators.peers import Comparison, PeerGroups, cell_keys
 from lotlens.schema import BASE_YEAR, FLAG_ORDER, LABEL_YEARS, UNKNOWN
-from lotlens.session import map_concurrently
 from lotlens.storage.reports import small_table
 
 
@@ -43,7 +43,8 @@ def level_progress(groups: PeerGroups) -> DataFrame:
 
 def level_audit(lots: BinnedLots, groups: PeerGroups) -> DataFrame:
     """:func:`level_progress` with the rows of each level split by the label they got."""
-    keys, counts = ["label_year", "peer_level"], _label_counts(FLAG_ORDER)
+    keys = ["label_year", "peer_level"]
+    counts = _label_counts(FLAG_ORDER)
     labels = stack([*keys, "label"], [(year, f"peer_level_{year}", lots.label(year)) for year in groups.comparisons])
     outcomes = groups.compared_rows().selectExpr(labels).groupBy(*keys).agg(*columns(**counts))
     audit = attach(level_progress(groups), outcomes, keys).fillna(0)
@@ -52,7 +53,8 @@ def level_audit(lots: BinnedLots, groups: PeerGroups) -> DataFrame:
 
 def setting_sweep(lots: BinnedLots, thresholds_pct: Sequence[int], group_sizes: Sequence[int]) -> DataFrame:
     """The base year's label counts for every pair of settings. Thresholds share the groups and medians."""
-    ratio, settings = value_per_sqft(), list(product(thresholds_pct, group_sizes))
+    ratio = value_per_sqft()
+    settings = list(product(thresholds_pct, group_sizes))
     layout = {"threshold_pct": "int", "min_group_size": "int"}
     labels = [(pct, size, against_median(ratio, f"peer_median_{size}", pct)) for pct, size in settings]
     counts = (

@@ -1,6 +1,6 @@
 """What the labelling queries return, in DuckDB SQL."""
 
-from lotlens.portable_sql import YEARS, each, middle, sorted_values
+from lotlens.sql_fragments import YEARS, each, middle, sorted_values
 
 _LEVELS = (
     "boro, bldg_class, fintaxclass, decade, size_bin, market_bin",

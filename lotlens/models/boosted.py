@@ -14,14 +14,14 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlens.concurrency import map_concurrently
 from lotlens.features.table import FeatureTable
+from lotlens.functions.expressions import case, double, quoted
 from lotlens.functions.labels import BORDERLINE_CONFIDENCE, CONFIDENCE, PREDICTED
-from lotlens.functions.sql import case, double, quoted
 from lotlens.models.metrics import Confusion
 from lotlens.operators.steps import with_costly_columns
 from lotlens.sampling.draws import SEED
 from lotlens.schema import CLASSES, FAIR, OVER, TARGET, UNDER, probability_column
-from lotlens.session import map_concurrently
 from lotlens.storage import files
 from lotlens.storage.workspace import checkpointed
 from lotlens.tuning.grid import Params
@@ -118,8 +118,10 @@ class TreeExamples:
     """
 
     def __init__(self, features: FeatureTable, at_most: int, n_folds: int = 0, seed: int = SEED):
-        self._spark, self._names = features.rows.sparkSession, features.names
-        self._n_folds, self._seed = n_folds, seed
+        self._spark = features.rows.sparkSession
+        self._names = features.names
+        self._n_folds = n_folds
+        self._seed = seed
         vectors = _with_vector(features.rows.selectExpr("features", TARGET, "fold" if n_folds else "0 AS fold"))
         # Folds are fitted side by side, so each needs fewer tasks of its own.
         self._rows = checkpointed(vectors.coalesce(at_most // (_ROWS_PER_TASK * max(n_folds, 1)) + 1))

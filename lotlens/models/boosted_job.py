@@ -1,12 +1,15 @@
 """The jobs that train the boosted model and score lots with it."""
 
 import logging
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlens.concurrency import concurrently, once
 from lotlens.features.encoders import Encoders
 from lotlens.features.table import FeatureBuilder, fixed_sale_summary
+from lotlens.functions.expressions import aliased, quoted
 from lotlens.functions.labels import HAS_AREA, HAS_LABEL
 from lotlens.models.boosted import DEFAULT_PARAMS, FAMILY, BoostedModel, TreeExamples
 from lotlens.models.importance import importance_shares, screen_importance, write_importance
@@ -15,8 +18,8 @@ from lotlens.models.shelf import ModelShelf
 from lotlens.models.training import IS_TEST_ROW, IS_TRAINING_ROW, SEARCH_FOLDS, Training, folded_subsample
 from lotlens.reporting import log_report
 from lotlens.schema import TARGET
-from lotlens.session import concurrently, once
-from lotlens.storage.workspace import materialize
+from lotlens.sources.tables import LAYOUTS, read_table, table_path
+from lotlens.storage.workspace import materialize, write_table
 from lotlens.tuning.grid import draw_candidates
 
 logger = logging.getLogger(__name__)
@@ -24,13 +27,16 @@ logger = logging.getLogger(__name__)
 KIND = "boosted"
 SUBSAMPLE_SIZE = 300_000
 
+_HOLDOUT = "holdout_scores"
+
 
 def train_boosted_model(training: Training, model_dir: str, family: str = FAMILY) -> tuple[BoostedModel, DataFrame]:
     """Search the grid ``family`` on a subsample, fit on all training rows and save a new version.
 
     Returns the model, and its scores of all lots beside their ``split``.
     """
-    spark, shelf = training.spark, ModelShelf(training.spark, model_dir, KIND)
+    spark = training.spark
+    shelf = ModelShelf(spark, model_dir, KIND)
     with shelf.new_version() as folder:
         features = training.split_features(folder)
         training_rows = features.where(IS_TRAINING_ROW)
@@ -55,11 +61,24 @@ def train_boosted_model(training: Training, model_dir: str, family: str = FAMILY
             lambda: model.save(spark, folder),
             lambda: write_importance(spark, model.split_counts(), folder),
         )
+        _write_holdout_scores(scores.where(IS_TEST_ROW), folder)
         logger.info("%s with %s on the test rows: %s", family, params, Confusion.of(scores.where(IS_TEST_ROW)))
         log_report(logger, "importance", lambda: importance_shares(screen_importance(spark, folder)))
     return model, scores
 
 
+def _write_holdout_scores(test_scores: DataFrame, folder: str) -> None:
+    """Keep the test scores under the version's name, so that versions can be evaluated and compared later."""
+    model_name = quoted(f"{KIND} {posixpath.basename(folder)}")
+    cases = test_scores.selectExpr("*", *aliased({"case_id": "row_id", "model_name": model_name, "fold": 0}))
+    write_table(cases.withColumnRenamed(TARGET, "actual").select(*LAYOUTS[_HOLDOUT]), table_path(folder, _HOLDOUT))
+
+
+def read_holdout_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The test scores of the version in ``folder``, in the layout that :mod:`lotlens.evaluation` reports on."""
+    return read_table(spark, folder, _HOLDOUT)
+
+
 @dataclass(frozen=True)
 class Scorer:
     """A saved boosted model with the encoders it was trained with. It serves batches and streams alike."""

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 
 from lotlens.features.table import FeatureTable
-from lotlens.functions.sql import case, quoted
+from lotlens.functions.expressions import case, quoted
 from lotlens.models.blocks import InputMap, combine, map_batches
 from lotlens.models.metrics import Confusion, count_outcomes
 from lotlens.models.newton import MAX_ITERATIONS, Penalty, minimize
@@ -102,7 +102,8 @@ class Examples:
         present = np.flatnonzero(self.class_counts)
         if not len(present):
             raise ValueError("there are no labelled rows to fit on")
-        problems, sizes = [], []
+        problems = []
+        sizes = []
         for fold in held_out:
             counts = self.class_counts - (0 if fold == _NO_FOLD else self._counts[fold])
             balance = counts.sum() / np.maximum(np.count_nonzero(counts) * counts, 1)

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.features.formulas import SALE_FEATURES
+from lotlens.functions.expressions import case, columns, one_of, over
 from lotlens.functions.numeric import share
-from lotlens.functions.sql import case, columns, one_of, over
 from lotlens.storage.reports import read_csv, small_table, write_csv
 
 # Features with fewer splits than this are candidates for dropping.
@@ -24,7 +24,8 @@ def write_importance(spark: SparkSession, split_counts: Mapping[str, int], folde
 
 def screen_importance(spark: SparkSession, folder: str, low: int = LOW_IMPORTANCE) -> DataFrame:
     """The saved importances with their rank, their share of all splits and a verdict on each feature."""
-    by_rank, total = over(order="importance DESC, feature"), f"sum(importance) {over()}"
+    by_rank = over(order="importance DESC, feature")
+    total = f"sum(importance) {over()}"
     verdict = case([("importance = 0", "'zero'"), (f"importance < {low}", "'low'")], "'keep'")
     return read_csv(spark, f"{folder}/importance.csv", _LAYOUT).selectExpr(
         "*",

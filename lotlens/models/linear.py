@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.features.table import FeatureTable
-from lotlens.functions.sql import over
+from lotlens.functions.expressions import over
 from lotlens.models.huber import LinearFit
 from lotlens.models.newton import Penalty
 from lotlens.models.scaling import Projection
@@ -52,7 +52,8 @@ class LinearModel:
 
     def predict(self, features: FeatureTable, *keep: str) -> DataFrame:
         """The ``keep`` columns and the ``predicted`` class."""
-        fit, to_inputs = self.fit, self.projection.inputs
+        fit = self.fit
+        to_inputs = self.projection.inputs
 
         def predict_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -45,9 +45,12 @@ def minimize(
     gradient and its flattened Hessian. The last of the ``width`` weights is the intercept, which is not penalised.
     """
     strength = penalty.alpha * (np.arange(width) < width - 1)
-    l1, l2 = strength * penalty.l1_ratio, strength * (1 - penalty.l1_ratio)
-    weights, steps = np.zeros((n_problems, width)), np.zeros((n_problems, width))
-    objectives, promised = np.full(n_problems, np.inf), np.zeros(n_problems)
+    l1 = strength * penalty.l1_ratio
+    l2 = strength * (1 - penalty.l1_ratio)
+    weights = np.zeros((n_problems, width))
+    steps = np.zeros((n_problems, width))
+    objectives = np.full(n_problems, np.inf)
+    promised = np.zeros(n_problems)
     n_iterations = np.zeros(n_problems, dtype=int)
 
     unsolved = np.arange(n_problems)
@@ -63,11 +66,15 @@ def minimize(
         steps[unsolved] /= 4
         promised[unsolved] /= 4
         is_better = reached < objectives[unsolved]
-        moved, start, terms = unsolved[is_better], trials[is_better], terms[is_better]
+        moved = unsolved[is_better]
+        start = trials[is_better]
+        terms = terms[is_better]
         gradients = terms[:, 1 : width + 1] + l2 * start
         hessians = terms[:, width + 1 :].reshape(-1, width, width) + np.diag(l2 + _RIDGE)
         target = _solve_quadratic(start, gradients, hessians, l1)
-        weights[moved], objectives[moved], steps[moved] = start, reached[is_better], target - start
+        weights[moved] = start
+        objectives[moved] = reached[is_better]
+        steps[moved] = target - start
         promised[moved] = (gradients * (start - target)).sum(axis=1) + (np.abs(start) - np.abs(target)) @ l1
 
         unsolved = np.flatnonzero(promised > TOLERANCE * objectives + 1e-12)

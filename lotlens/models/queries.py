@@ -4,10 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlens.evaluation.quality import class_scores, confusion_table
 from lotlens.features.table import FeatureTable, fit_feature_builder
-from lotlens.functions.sql import double
+from lotlens.functions.expressions import double
 from lotlens.models import saved
-from lotlens.models.boosted_job import train_boosted_model
+from lotlens.models.boosted_job import read_holdout_scores, train_boosted_model
 from lotlens.models.huber import Examples
 from lotlens.models.importance import importance_shares, screen_importance
 from lotlens.models.linear import ELASTIC_NET, LinearModel, coefficient_table
@@ -16,6 +17,7 @@ from lotlens.models.newton import Penalty
 from lotlens.models.scaling import measure
 from lotlens.models.shelf import ModelShelf, model_dir_of
 from lotlens.models.training import Training
+from lotlens.operators.joins import attach
 from lotlens.reporting import log_report
 from lotlens.schema import TARGET
 from lotlens.sources.tables import read_known_lots, read_table
@@ -29,7 +31,8 @@ EXPLAINING_PENALTY = Penalty(alpha=0.01)
 
 
 def _features(spark: SparkSession, data_dir: str) -> FeatureTable:
-    lots, sales = read_known_lots(spark, data_dir), read_table(spark, data_dir, "property_sales")
+    lots = read_known_lots(spark, data_dir)
+    sales = read_table(spark, data_dir, "property_sales")
     return fit_feature_builder(lots, sales, scratch_path(spark, "encoders")).build(lots, keep=("row_id", TARGET))
 
 
@@ -78,7 +81,8 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkpointed_search(spark: SparkSession, data_dir: str, first_run_trials: int = 2) -> DataFrame:
     """The trials of an elastic-net search that is run in two sittings, the second resuming from the saves."""
-    training, shelf = Training.of_folder(spark, data_dir), ModelShelf(spark, scratch_path(spark, "search"), "linear")
+    training = Training.of_folder(spark, data_dir)
+    shelf = ModelShelf(spark, scratch_path(spark, "search"), "linear")
     with standardized_examples(training, n_folds=3) as examples:
         search = family_search(training, shelf, ELASTIC_NET, examples, MAX_CANDIDATES)
         search.advance(first_run_trials)
@@ -118,6 +122,13 @@ def boosted_importance_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened
 
 
+def boosted_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class, how the saved boosted model did on its test lots and what it mistook them for."""
+    scores = read_holdout_scores(spark, saved.boosted_version(spark, data_dir))
+    mistakes = confusion_table(scores).drop("model_name", "class_no")
+    return attach(class_scores(scores).drop("model_name"), mistakes, {"actual": "label"})
+
+
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lot's class probabilities under the saved boosted model."""
     return saved.boosted_scorer(spark, data_dir).score(read_table(spark, data_dir, "labeled_lots"))

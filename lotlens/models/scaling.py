@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.features.table import FeatureTable
-from lotlens.functions.sql import double
+from lotlens.functions.expressions import double
 from lotlens.models.blocks import InputMap, as_arrays, as_matrix, combine, map_batches
 from lotlens.schema import ddl
 from lotlens.storage import files
@@ -73,12 +73,14 @@ class Projection:
 
     def project(self, features: FeatureTable, *keep: str) -> DataFrame:
         """The ``keep`` columns, the ``scores``, and each row's length after and before the projection."""
-        standardize, components = self.scaler.inputs, self.components
+        standardize = self.scaler.inputs
+        components = self.components
 
         def project_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 scaled = standardize(batch)
-                scores, full_norm = scaled @ components.T, np.linalg.norm(scaled, axis=1)
+                scores = scaled @ components.T
+                full_norm = np.linalg.norm(scaled, axis=1)
                 kept_norm = np.minimum(np.linalg.norm(scores, axis=1), full_norm)
                 added = {"scores": as_arrays(scores), "kept_norm": kept_norm, "full_norm": full_norm}
                 yield pa.record_batch({name: batch.column(name) for name in keep} | added)
@@ -119,7 +121,8 @@ class Moments:
     def principal_components(self, count: int = N_COMPONENTS) -> Projection:
         """The ``count`` directions of most variance among the standardised features."""
         variances, directions = np.linalg.eigh(self.correlations)
-        variances, components = np.maximum(variances[::-1], 0.0), directions.T[::-1][:count]
+        variances = np.maximum(variances[::-1], 0.0)
+        components = directions.T[::-1][:count]
         # An eigenvector's sign is arbitrary; making its largest entry positive keeps runs comparable.
         largest = np.take_along_axis(components, np.abs(components).argmax(axis=1, keepdims=True), axis=1)
         return Projection(self.scaler, components * np.sign(largest), variances[:count] / (variances.sum() or 1.0))
@@ -146,9 +149,11 @@ def _partial(matrix: np.ndarray) -> _Partial:
 
 def _merge(left: _Partial, right: _Partial) -> _Partial:
     """Combine two parts by the pairwise update of Chan, Golub and LeVeque, which does not lose precision."""
-    (n_left, means_left, products_left), (n_right, means_right, products_right) = left, right
+    (n_left, means_left, products_left) = left
+    (n_right, means_right, products_right) = right
     if not n_left or not n_right:
         return left if n_left else right
-    n_rows, gap = n_left + n_right, means_right - means_left
+    n_rows = n_left + n_right
+    gap = means_right - means_left
     between = np.outer(gap, gap) * (n_left * n_right / n_rows)
     return n_rows, means_left + gap * (n_right / n_rows), products_left + products_right + between

@@ -25,7 +25,8 @@ class ModelShelf:
     """The folder of one kind of model. Every training adds a version, so a model in use is never changed."""
 
     def __init__(self, spark: SparkSession, model_dir: str, kind: str):
-        self.spark, self.folder = spark, f"{model_dir}/{kind}"
+        self.spark = spark
+        self.folder = f"{model_dir}/{kind}"
         self.params = ParamStore(spark, f"{self.folder}/params")
 
     def search(

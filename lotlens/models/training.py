@@ -5,17 +5,18 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlens.concurrency import concurrently
 from lotlens.features.table import FeatureTable, fit_feature_builder
 from lotlens.functions.labels import HAS_LABEL
 from lotlens.sampling.draws import SEED, Draw
 from lotlens.schema import TARGET
-from lotlens.session import concurrently
 from lotlens.sources.tables import read_table
 from lotlens.storage.workspace import materialize, scratch_path
 from lotlens.tuning.grid import Params
 from lotlens.tuning.search import Retune, Search
 
-IS_TRAINING_ROW, IS_TEST_ROW = "split = 'train'", "split = 'test'"
+IS_TRAINING_ROW = "split = 'train'"
+IS_TEST_ROW = "split = 'test'"
 SEARCH_FOLDS = 5
 
 

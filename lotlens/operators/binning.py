@@ -6,7 +6,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from lotlens.functions.sql import aliased, case, columns, double, quoted, stack
+from lotlens.functions.expressions import aliased, case, columns, double, quoted, stack
 from lotlens.operators.joins import attach
 from lotlens.operators.quantiles import MEDIAN, large_group_quantiles, small_group_quantiles
 from lotlens.operators.ranking import fits_one_task

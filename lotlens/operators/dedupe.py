@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lotlens.functions.sql import over
+from lotlens.functions.expressions import over
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

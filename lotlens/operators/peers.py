@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lotlens.functions.sql import aliased, case, columns, over, stack
+from lotlens.functions.expressions import aliased, case, columns, over, stack
 from lotlens.operators.joins import attach
 from lotlens.operators.quantiles import MEDIAN, large_group_quantiles, small_group_quantiles
 from lotlens.operators.ranking import group_limit, highest
@@ -51,8 +51,11 @@ class PeerGroups:
         scope: Sequence[str] = (),
         estimate: bool = False,
     ):
-        self.rows, self.levels, self.comparisons = rows, levels, comparisons
-        self._scope, self._estimate = scope, estimate
+        self.rows = rows
+        self.levels = levels
+        self.comparisons = comparisons
+        self._scope = scope
+        self._estimate = estimate
         self._keys = [*scope, *cell_keys(levels)]
         self._shared = [key for key in self._keys if key in scope or all(key in level for level in levels)]
         self._masked = {f"group_{key}": self._key_of_group(key) for key in self._keys if key not in self._shared}
@@ -132,7 +135,8 @@ class PeerGroups:
             sketched = f"approx_percentile(IF(peer_count > {SKETCH_SIZE}, ratio, NULL), 0.5, {SKETCH_SIZE})"
             return members.groupBy(*self._group_keys).agg(*columns(peer_median=f"coalesce({exact}, {sketched})"))
 
-        limit, wanted = group_limit(members.sparkSession), (self._group_keys, "ratio", {"peer_median": MEDIAN})
+        limit = group_limit(members.sparkSession)
+        wanted = (self._group_keys, "ratio", {"peer_median": MEDIAN})
         small = small_group_quantiles(members.where(f"peer_count <= {limit}"), *wanted)
         if highest(self._cells_by_run(), "peer_count") <= limit:
             return small

@@ -11,7 +11,7 @@ from math import lcm
 
 from pyspark.sql import DataFrame
 
-from lotlens.functions.sql import aliased, columns
+from lotlens.functions.expressions import aliased, columns
 from lotlens.operators.joins import attach
 from lotlens.operators.ranking import fits_one_task, group_limit, highest, slice_offsets, with_position
 from lotlens.storage.workspace import materialize
@@ -123,7 +123,8 @@ def _interpolate(
     groups: DataFrame, fractions: Mapping[str, Fraction], value_at: str, keep: Sequence[str]
 ) -> DataFrame:
     """The ``keep`` columns and the quantiles, where ``value_at`` formats a position into its value."""
-    below, above = value_at.format("place.below"), value_at.format("place.above")
+    below = value_at.format("place.below")
+    above = value_at.format("place.above")
     between = f"IF({below} = {above}, {below}, {below} * (1 - place.weight) + {above} * place.weight)"
     listed = groups.selectExpr(*keep, f"transform({_places(fractions)}, place -> {between}) AS _quantiles")
     return listed.selectExpr(*keep, *(f"_quantiles[{index}] AS {name}" for index, name in enumerate(fractions)))

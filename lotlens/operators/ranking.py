@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.functions.sql import columns, over
+from lotlens.functions.expressions import columns, over
 from lotlens.operators.joins import attach
 from lotlens.storage.workspace import materialize
 

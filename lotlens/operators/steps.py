@@ -10,7 +10,7 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from lotlens.functions.sql import aliased
+from lotlens.functions.expressions import aliased
 
 _MORE_THAN_ANY_PARTITION_COUNT = 2**31 - 1
 

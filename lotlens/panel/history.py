@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from lotlens.functions.expressions import aliased, columns, one_of, quoted
 from lotlens.functions.numeric import clip_nullable, growth
-from lotlens.functions.sql import aliased, columns, one_of, quoted
 from lotlens.operators.joins import attach
 from lotlens.schema import ASSESSED, BASE_YEAR, HISTORY_YEARS, LABEL_YEARS, VALUE_SERIES, fiscal_year, history_column
 

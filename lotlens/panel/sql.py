@@ -1,6 +1,6 @@
 """What the panel queries return, in DuckDB SQL."""
 
-from lotlens.portable_sql import SERIES, YEARS, bounded, each
+from lotlens.sql_fragments import SERIES, YEARS, bounded, each
 
 _FIRST_RECORDS = """(
     SELECT * FROM assessments QUALIFY row_number() OVER (PARTITION BY bbl, fiscal_year ORDER BY record_id) = 1)"""

@@ -10,5 +10,6 @@ from lotlens.storage.workspace import scratch_path
 
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features of all lots that get a class, built from nothing but raw roll lines and sales sheets."""
-    rolls, sales = RollSource(table_path(data_dir, "roll_lines")), SalesSource(table_path(data_dir, "sale_sheets"))
+    rolls = RollSource(table_path(data_dir, "roll_lines"))
+    sales = SalesSource(table_path(data_dir, "sale_sheets"))
     return Rebuild(spark, rolls, sales, scratch_path(spark, "rebuild")).run().rows.drop("row_id")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlens.concurrency import concurrently
 from lotlens.features.jobs import read_features, write_features
 from lotlens.features.sales import SaleRules
 from lotlens.features.table import FeatureTable
@@ -15,7 +16,6 @@ from lotlens.labeling.jobs import label_panel
 from lotlens.labeling.labels import PeerRules
 from lotlens.panel.jobs import merge_panel
 from lotlens.schema import TARGET
-from lotlens.session import concurrently
 from lotlens.sources.raw import RollSource, SalesSource
 from lotlens.storage import files
 

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from lotlens.functions.sql import columns, over
+from lotlens.functions.expressions import columns, over
 from lotlens.schema import TARGET
 
 
 def balanced_weights(rows: DataFrame, label: str = TARGET) -> DataFrame:
     """Per class, the weight that makes all classes count the same, and the accuracy of guessing the largest."""
-    total, largest = f"sum(n_lots) {over()}", f"max(n_lots) {over()}"
+    total = f"sum(n_lots) {over()}"
+    largest = f"max(n_lots) {over()}"
     counts = rows.groupBy(label).agg(*columns(n_lots="count(*)"))
     return counts.selectExpr(
         "*",

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lotlens.functions.sql import double, over, quoted
+from lotlens.functions.expressions import double, over, quoted
 from lotlens.operators.ranking import place_in_slices, slice_offsets
 from lotlens.schema import TARGET
 
@@ -58,7 +58,8 @@ class Draw:
         With ``n_folds``, the rows are also dealt into stratified folds in the column ``fold``.
         """
         # Rounding the running total of the classes, rather than each class, makes the quotas add up.
-        total, running = f"sum(slice_size) {over()}", f"sum(slice_size) OVER (ORDER BY {label})"
+        total = f"sum(slice_size) {over()}"
+        running = f"sum(slice_size) OVER (ORDER BY {label})"
         quota = f"({size} * {running}) DIV {total} - ({size} * ({running} - group_size)) DIV {total}"
         drawn = self.shuffled(rows, [label], "subsample", quota)
         return (drawn.selectExpr("*", f"{_fold(n_folds)} AS fold") if n_folds else drawn).drop(*_HELPERS)

@@ -5,13 +5,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlens.concurrency import map_concurrently
 from lotlens.sampling.balance import balanced_weights
 from lotlens.sampling.draws import SEED, Draw
 from lotlens.schema import TARGET
-from lotlens.session import map_concurrently
 from lotlens.sources.tables import read_known_lots
 
-TUNING_SAMPLE, DIAGNOSTIC_SAMPLE, TRIAL_SAMPLE = 100_000, 20_000, 1_000
+TUNING_SAMPLE = 100_000
+DIAGNOSTIC_SAMPLE = 20_000
+TRIAL_SAMPLE = 1_000
 
 
 def _for_sizes(lots: DataFrame, draw: Callable[[DataFrame, int], DataFrame], sizes: Sequence[int]) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the one sampling query without a random choice returns, in DuckDB SQL."""
 
-from lotlens.portable_sql import KNOWN_LOTS
+from lotlens.sql_fragments import KNOWN_LOTS
 
 CLASS_WEIGHTS = f"""
 WITH counts AS (SELECT target_2026, count(*) AS n_lots FROM {KNOWN_LOTS} GROUP BY target_2026)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from lotlens.functions.expressions import over, quoted, stack
 from lotlens.functions.labels import HAS_LABEL, stored_label
-from lotlens.functions.sql import over, quoted, stack
 from lotlens.functions.text import trimmed
 from lotlens.operators.dedupe import last_per_key
 from lotlens.operators.joins import attach
@@ -31,7 +31,7 @@ def lot_directory(lots: DataFrame, boroughs: DataFrame) -> DataFrame:
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, however often it was retried. Works on streams too."""
+    """Each request once, however often it was retried."""
     return requests.select("request_id", "bbl_text").dropDuplicates()
 
 

@@ -4,8 +4,8 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from lotlens.functions.expressions import columns, double
 from lotlens.functions.labels import HAS_AREA, against_median
-from lotlens.functions.sql import columns, double
 from lotlens.operators.joins import attach
 from lotlens.operators.quantiles import MEDIAN, exact_quantiles
 from lotlens.schema import ASSESSED

@@ -1,6 +1,6 @@
 """What the dashboard queries return, in DuckDB SQL."""
 
-from lotlens.portable_sql import YEARS, each, middle, strip
+from lotlens.sql_fragments import YEARS, each, middle, strip
 
 _NAMED_LOTS = """(
     SELECT l.*, coalesce(boro_name, 'Unknown') AS boro_name FROM labeled_lots AS l LEFT JOIN boroughs USING (boro))"""

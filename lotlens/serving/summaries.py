@@ -6,9 +6,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from lotlens.functions.expressions import aliased, columns, over, quoted, stack
 from lotlens.functions.labels import HAS_AREA
 from lotlens.functions.numeric import or_zero, rounded_pct
-from lotlens.functions.sql import aliased, columns, over, quoted, stack
 from lotlens.operators.joins import attach
 from lotlens.schema import ASSESSED, CLASSES, FAIR, OVER, TARGET, UNDER, UNKNOWN
 from lotlens.storage.workspace import materialize

@@ -5,7 +5,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.functions.sql import columns, one_of, over, quoted
+from lotlens.functions.expressions import columns, one_of, over, quoted
 from lotlens.operators.joins import attach
 from lotlens.storage.workspace import materialize
 

@@ -6,7 +6,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.functions.sql import columns, quoted
+from lotlens.functions.expressions import columns, quoted
 from lotlens.operators.joins import attach
 from lotlens.storage.reports import small_table
 from lotlens.storage.workspace import materialize

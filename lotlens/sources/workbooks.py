@@ -72,6 +72,7 @@ def _sheet_rows(name: str, content: bytes) -> list[dict]:
     rows = []
     for row_no, row in filled.items():
         padded = [row.get(column, (None, False)) for column in range(max(row, default=-1) + 1)]
-        texts, numbers = [text for text, _ in padded], [is_number for _, is_number in padded]
+        texts = [text for text, _ in padded]
+        numbers = [is_number for _, is_number in padded]
         rows.append({"source_file": name, "row_no": row_no, "cells": texts, "is_number": numbers})
     return rows

@@ -10,16 +10,33 @@ from struct import iter_unpack, pack, unpack, unpack_from
 SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
 _LAST_SECTOR_NO = 0xFFFFFFFA
 
-_BOF, _EOF, _CONTINUE, _SHEET, _SHARED_STRINGS = 0x0809, 0x000A, 0x003C, 0x0085, 0x00FC
-_PASSWORD, _DATE_SYSTEM = 0x002F, 0x0022
-_SHARED_LABEL, _LABEL, _NUMBER, _PACKED, _PACKED_RUN = 0x00FD, 0x0204, 0x0203, 0x027E, 0x00BD
-_FORMULA, _FORMULA_TEXT = 0x0006, 0x0207
+# The kinds of record that are read.
+_BOF = 0x0809
+_EOF = 0x000A
+_CONTINUE = 0x003C
+_SHEET = 0x0085
+_SHARED_STRINGS = 0x00FC
+_PASSWORD = 0x002F
+_DATE_SYSTEM = 0x0022
+_SHARED_LABEL = 0x00FD
+_LABEL = 0x0204
+_NUMBER = 0x0203
+_PACKED = 0x027E
+_PACKED_RUN = 0x00BD
+_FORMULA = 0x0006
+_FORMULA_TEXT = 0x0207
+
+# The flags of a string.
+_HAS_WIDE_CHARACTERS = 1
+_HAS_PHONETICS = 4
+_HAS_FORMATTING = 8
 
 
 def xls_cells(content: bytes) -> Iterator[tuple[int, int, str, bool]]:
     """(row, column, text, is a number) of every text or number cell, counting from 0."""
     stream = _workbook_stream(content)
-    shared, sheet_starts = [], []
+    shared = []
+    sheet_starts = []
     for kind, parts in _records(stream, 0):
         if kind == _PASSWORD or (kind == _DATE_SYSTEM and parts[0][0]):
             raise ValueError("encrypted workbooks and those that count days from 1904 are not supported")
@@ -84,7 +101,8 @@ def _records(stream: bytes, at: int) -> Iterator[tuple[int, list[bytes]]]:
     """The kind and the body, with its continuations, of each record in one section. Charts are skipped."""
     depth = 0
     while True:
-        kind, parts = unpack_from("<H", stream, at)[0], []
+        kind = unpack_from("<H", stream, at)[0]
+        parts = []
         while not parts or stream[at : at + 2] == pack("<H", _CONTINUE):
             length = unpack_from("<H", stream, at + 2)[0]
             parts.append(stream[at + 4 : at + 4 + length])
@@ -102,22 +120,28 @@ def _strings(parts: Sequence[bytes], at: int, count: int) -> Iterator[str]:
     part = next(following)
     for _ in range(count):
         while at >= len(part):
-            at, part = at - len(part), next(following)
+            at -= len(part)
+            part = next(following)
         n_left, flags = unpack_from("<HB", part, at)
-        at, n_skipped = at + 3, 0
-        if flags & 8:
-            at, n_skipped = at + 2, 4 * unpack_from("<H", part, at)[0]
-        if flags & 4:
-            at, n_skipped = at + 4, n_skipped + unpack_from("<I", part, at)[0]
+        at += 3
+        n_skipped = 0
+        if flags & _HAS_FORMATTING:
+            n_skipped += 4 * unpack_from("<H", part, at)[0]
+            at += 2
+        if flags & _HAS_PHONETICS:
+            n_skipped += unpack_from("<I", part, at)[0]
+            at += 4
         units = b""
         while n_left:
             if at >= len(part):
                 part = next(following)
-                at, flags = 1, part[0]
-            width = 2 if flags & 1 else 1
+                flags = part[0]
+                at = 1
+            width = 2 if flags & _HAS_WIDE_CHARACTERS else 1
             piece = part[at : at + n_left * width]
             units += piece if width == 2 else piece.decode("latin-1").encode("utf-16-le")
-            at, n_left = at + len(piece), n_left - len(piece) // width
+            at += len(piece)
+            n_left -= len(piece) // width
         at += n_skipped
         yield units.decode("utf-16-le", "replace")
 

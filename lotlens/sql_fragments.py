@@ -33,5 +33,6 @@ def sorted_values(value: str) -> str:
 
 def middle(value: str) -> str:
     """The aggregate median, as the mean of the middle two values."""
-    values, count = sorted_values(value), f"count({value})"
+    values = sorted_values(value)
+    count = f"count({value})"
     return f"((({values})[({count} + 1) // 2] + ({values})[{count} // 2 + 1]) / 2)"

@@ -35,7 +35,9 @@ class AppendTable:
     """A table to which every batch adds its rows exactly once."""
 
     def __init__(self, spark: SparkSession, folder: str, layout: Mapping[str, str]):
-        self.spark, self.folder, self.layout = spark, folder, layout
+        self.spark = spark
+        self.folder = folder
+        self.layout = layout
 
     def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store one batch and return it as stored."""
@@ -68,17 +70,22 @@ class KeyedTable:
         keys: Sequence[str],
         snapshot_every: int = 16,
     ):
-        self.spark, self.folder, self.layout = spark, folder, layout
-        self.keys, self.snapshot_every = keys, snapshot_every
+        self.spark = spark
+        self.folder = folder
+        self.layout = layout
+        self.keys = keys
+        self.snapshot_every = snapshot_every
 
     def upsert(self, changes: DataFrame, batch_no: int | None = None) -> None:
         """Apply one batch with at most one row per key. Without a number it follows the last batch."""
         if batch_no is None:
             batch_no = max(self._live_folders(), default=-1) + 1
-        rows, kind = changes.selectExpr(*self.layout, f"{batch_no}L AS _batch_no"), "changes"
+        rows = changes.selectExpr(*self.layout, f"{batch_no}L AS _batch_no")
+        kind = "changes"
         if (batch_no + 1) % self.snapshot_every == 0:
             earlier = self._read(self._live_folders(before=batch_no))
-            rows, kind = last_per_key(rows.unionByName(earlier), self.keys, "_batch_no"), "snapshot"
+            rows = last_per_key(rows.unionByName(earlier), self.keys, "_batch_no")
+            kind = "snapshot"
         target = numbered_folder(self.folder, kind, batch_no)
         files.replacing(rows, target).parquet(target)
 

@@ -39,7 +39,8 @@ def fingerprint(spark: SparkSession, path: str) -> tuple[int, ...]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return ()
-    summary, contents = file_system.getContentSummary(location), file_system.listFiles(location, True)
+    summary = file_system.getContentSummary(location)
+    contents = file_system.listFiles(location, True)
     written_at = contents.next().getModificationTime() if contents.hasNext() else 0
     return summary.getLength(), summary.getFileCount(), written_at
 

@@ -20,7 +20,8 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, n_batches: int
 
     A table of enough files is streamed where it lies. Otherwise its rows are first dealt into more files.
     """
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    rows = read_table(spark, data_dir, table)
+    folder = table_path(data_dir, table)
     n_files = len(rows.inputFiles())
     if n_files < n_batches:
         folder = scratch_path(spark, "arrivals")

@@ -19,7 +19,9 @@ class StreamJob(ABC):
     source_table: ClassVar[str]
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder, self.output = spark, folder, f"{folder}/table"
+        self.spark = spark
+        self.folder = folder
+        self.output = f"{folder}/table"
 
     @abstractmethod
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:

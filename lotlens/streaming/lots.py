@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from lotlens.functions.expressions import columns
 from lotlens.models.boosted_job import Scorer
 from lotlens.panel.history import IS_BASE_RECORD
 from lotlens.schema import CLASSES, TARGET, probability_column
-from lotlens.serving.lots import answer_requests, distinct_requests, lot_directory
+from lotlens.serving.lots import answer_requests, lot_directory
 from lotlens.serving.peers import compare_with_peers, peer_quartiles
 from lotlens.storage.batches import AppendTable
 from lotlens.storage.workspace import materialize
@@ -77,7 +78,17 @@ class LookupStream(StreamJob):
             # adaptive execution and would send all requests for a popular lot to one task.
             self._answers.append(answer_requests(self._requests.append(batch, batch_no), directory), batch_no)
 
-        return distinct_requests(arrivals).writeStream.foreachBatch(answer)
+        return _first_sightings(arrivals).writeStream.outputMode("update").foreachBatch(answer)
 
     def read(self) -> DataFrame:
         return self._answers.read()
+
+
+def _first_sightings(requests: DataFrame) -> DataFrame:
+    """Each request in the batch that brings it first.
+
+    Unlike dropping duplicates, an aggregation merges a storm of retries before the shuffle. In a stream the current
+    time is that of the batch, also when the batch is replayed.
+    """
+    sightings = requests.selectExpr("*", "current_timestamp() AS batch_time").groupBy("request_id", "bbl_text")
+    return sightings.agg(*columns(is_new="min(batch_time) = max(batch_time)")).where("is_new")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.models.saved import boosted_scorer
-from lotlens.session import concurrently
 from lotlens.sources.tables import read_table
 from lotlens.storage.workspace import scratch_path
 from lotlens.streaming.arrivals import replay_table
@@ -14,12 +13,8 @@ from lotlens.streaming.sales import LotSalesStream, MonthlySalesStream
 
 
 def _replay(spark: SparkSession, data_dir: str, kind: type[StreamJob], *fixed_inputs: object) -> DataFrame:
-    job, arrivals = concurrently(
-        spark,
-        lambda: kind(spark, scratch_path(spark, "stream"), *fixed_inputs),
-        lambda: replay_table(spark, data_dir, kind.source_table),
-    )
-    return job.catch_up(arrivals)
+    job = kind(spark, scratch_path(spark, "stream"), *fixed_inputs)
+    return job.catch_up(replay_table(spark, data_dir, job.source_table))
 
 
 def roll_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from lotlens.functions.sql import columns, one_of, over
+from lotlens.functions.expressions import columns, one_of, over
 from lotlens.ingest import rolls
 from lotlens.ingest.roll_store import RollStore
 from lotlens.operators.joins import attach

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lotlens.features.sales import RUNNING_FIGURES, SaleRules, qualifying_sales
-from lotlens.functions.sql import columns
+from lotlens.functions.expressions import columns
 from lotlens.storage.batches import KeyedTable
 from lotlens.streaming.base import StreamJob
 

@@ -9,7 +9,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from lotlens.functions.sql import one_of, over, quoted
+from lotlens.functions.expressions import one_of, over, quoted
 from lotlens.operators.joins import attach
 from lotlens.sampling.draws import SEED
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lotlens.functions.sql import quoted
+from lotlens.functions.expressions import quoted
 from lotlens.operators.dedupe import last_per_key
 from lotlens.operators.steps import with_costly_columns
 

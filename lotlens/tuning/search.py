@@ -10,8 +10,8 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlens.concurrency import as_they_finish
 from lotlens.schema import ddl
-from lotlens.session import as_they_finish
 from lotlens.sources.tables import LAYOUTS
 from lotlens.storage import files
 from lotlens.tuning.grid import Params
@@ -66,7 +66,9 @@ class SearchLog:
     """The saves of one search, one small file each, so that a save cut off by a stop harms no earlier one."""
 
     def __init__(self, spark: SparkSession, folder: str, model_key: str):
-        self.spark, self.folder, self.model_key = spark, f"{folder}/{model_key}", model_key
+        self.spark = spark
+        self.folder = f"{folder}/{model_key}"
+        self.model_key = model_key
 
     def save_ids(self) -> list[int]:
         """The ids of all saves, rising."""
@@ -163,7 +165,8 @@ class Search:
             self.log.save(None)
 
         state = self.advance()
-        found, n_searched = state.best, len(state.evaluated)
+        found = state.best
+        n_searched = len(state.evaluated)
         old_score = self._known_or_new_score(saved, state) if saved else None
         if saved and (found is None or found.score <= old_score):
             return Tuning(saved, n_searched, found, old_score)

@@ -4,7 +4,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.functions.sql import quoted
+from lotlens.functions.expressions import quoted
 from lotlens.storage.batches import KeyedTable
 from lotlens.storage.reports import small_table
 from lotlens.tuning.grid import Params

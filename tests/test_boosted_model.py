@@ -1,5 +1,6 @@
 """Training, saving and using the boosted model."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -40,6 +41,13 @@ def test_held_out_lots_are_predicted_better_than_by_last_years_status(spark, dat
     assert macro_f1(actual, (row.predicted for row in held_out)) > max(0.7, macro_f1(actual, last_status))
 
 
+def test_the_class_report_counts_the_held_out_predictions(spark, data_dir, trained):
+    outcomes = Counter((row[TARGET], row.predicted) for row in trained.values() if row.split == "test")
+    report = by_key(queries.boosted_class_report(spark, data_dir), "label")
+    assert all(report[actual][f"as_{label}"] == outcomes[actual, label] for actual in CLASSES for label in CLASSES)
+    assert sum(row.f1 for row in report.values()) / 3 == pytest.approx(macro_f1(*zip(*outcomes.elements())))
+
+
 def test_the_chosen_parameters_are_stored_and_respected(spark, data_dir, trained):
     (chosen,) = {row[4:] for row in trained.values()}
     stored = ModelShelf(spark, model_dir_of(spark, data_dir), "boosted").params.get("boosted")

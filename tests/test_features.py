@@ -9,7 +9,7 @@ from lotlens.features import formulas, queries
 from lotlens.features.encoders import Encoders
 from lotlens.features.jobs import read_features, write_features
 from lotlens.features.sales import SaleRules, summarize_sales
-from lotlens.functions.sql import aliased
+from lotlens.functions.expressions import aliased
 from lotlens.schema import HISTORY_YEARS, VALUE_SERIES
 from lotlens.sources.tables import read_table
 from tests.rows import labelled_lot, sale

@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from lotlens.evaluation.jobs import write_model_comparison
 from lotlens.schema import TARGET
 from lotlens.serving import queries
 from lotlens.serving.jobs import export_demo_lots, export_summary
@@ -13,7 +12,7 @@ from lotlens.serving.peers import QUARTILES, estimate_peer_quartiles
 from lotlens.serving.summaries import borough_histograms, tally
 from lotlens.sources.tables import read_table
 from tests.rows import labelled_lot
-from tests.support import assert_near_rank, by_key, read_csv_folder, table_of
+from tests.support import assert_near_rank, by_key, table_of
 
 
 def test_values_on_a_bin_bound_go_up(spark):
@@ -78,9 +77,3 @@ def test_estimated_quartiles_stay_near_their_rank(spark, odd_dir):
         assert estimates[name].peer_size == len(values)
         for column, fraction in QUARTILES.items():
             assert_near_rank(estimates[name][column], values, fraction, error=0.005)
-
-
-def test_the_model_comparison_is_written_best_first(spark, data_dir, tmp_path):
-    write_model_comparison(read_table(spark, data_dir, "holdout_scores"), str(tmp_path))
-    scores = [float(row["f1_macro"]) for row in read_csv_folder(tmp_path)]
-    assert len(scores) == 5 and scores == sorted(scores, reverse=True)

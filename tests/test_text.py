@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from lotlens.functions import numeric, text
-from lotlens.functions.sql import quoted
+from lotlens.functions.expressions import quoted
 from lotlens.storage.reports import small_table
 
 
