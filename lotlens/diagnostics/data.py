@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from lotlens.features.sales import SaleRules, qualifying_sales
 from lotlens.functions.expressions import columns, over, quoted, stack
-from lotlens.functions.numeric import per
+from lotlens.functions.numeric import deviation, per
 from lotlens.functions.text import trimmed
 from lotlens.operators.joins import attach
 from lotlens.operators.quantiles import MEDIAN, exact_quantiles
@@ -26,7 +26,7 @@ def label_profiles(lots: DataFrame) -> DataFrame:
     amounts = lots.dropna(subset=[ASSESSED, MARKET]).selectExpr(
         TARGET, stack(["measure", "amount"], [(quoted(name), value) for name, value in measures.items()])
     )
-    moments = {"n_lots": "count(*)", "mean": "avg(amount)", "std": "stddev_samp(amount)"}
+    moments = {"n_lots": "count(*)", "mean": "avg(amount)", "std": deviation("amount")}
     stats = exact_quantiles(amounts, [TARGET, "measure"], "amount", {"median": MEDIAN}, moments, lots.count())
     side_by_side = {
         f"{name}_{figure}": f"max({figure}) FILTER (WHERE measure = {quoted(name)})"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotlens.concurrency import concurrently
 from lotlens.features.formulas import LAST_ASSESSED
 from lotlens.functions.expressions import quoted, stack
+from lotlens.functions.numeric import deviation, or_zero
 from lotlens.operators.joins import attach
 from lotlens.operators.quantiles import MEDIAN, exact_quantiles
 from lotlens.operators.ranking import with_position
@@ -53,7 +54,7 @@ class Encoders:
         """Save the mean, median and deviation of last year's assessments per ZIP code and building class."""
         groups = stack(["source", "category"], [(quoted(name), name) for name in VALUE_GROUPS.values()])
         members = lots.selectExpr(groups, f"{LAST_ASSESSED} AS amount").where("category IS NOT NULL")
-        moments = {"mean": "avg(amount)", "std": "IF(min(amount) < max(amount), stddev_samp(amount), 0)"}
+        moments = {"mean": "avg(amount)", "std": or_zero(deviation("amount"))}
         stats = exact_quantiles(members, ["source", "category"], "amount", {"median": MEDIAN}, moments, at_most)
         files.replacing(stats, self._stats_path).parquet(self._stats_path)
         return self

@@ -43,6 +43,11 @@ def share(part: str, whole: str) -> str:
     return or_zero(f"try_divide({part}, {whole})")
 
 
+def deviation(value: str) -> str:
+    """The aggregate sample standard deviation: null for one value, and exactly 0 for several equal ones."""
+    return f"stddev_samp({value}) * int(min({value}) < max({value}))"
+
+
 def rounded_pct(part: str, whole: str) -> str:
     """A ratio of counts as a percentage with one decimal. Integer arithmetic makes exact halves go up."""
     return f"((2000 * {part} + {whole}) DIV (2 * {whole})) / 10"

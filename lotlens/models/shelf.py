@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from lotlens import __version__
 from lotlens.sources.tables import table_path
 from lotlens.storage import files
-from lotlens.storage.batches import complete_numbers, numbered_folder
+from lotlens.storage.batches import finished_numbers, numbered_folder
 from lotlens.storage.workspace import shared_folder
 from lotlens.tuning.grid import Params
 from lotlens.tuning.search import Search, SearchLog
@@ -49,7 +49,7 @@ class ModelShelf:
 
     def latest(self) -> str | None:
         """The folder of the last complete version, if any."""
-        numbers = complete_numbers(self.spark, self.folder, "version")
+        numbers = finished_numbers(self.spark, self.folder, "version")
         return numbered_folder(self.folder, "version", numbers[-1]) if numbers else None
 
 

@@ -22,7 +22,7 @@ SEARCH_FOLDS = 5
 
 @dataclass(frozen=True)
 class Training:
-    """The input and options of a training job. Without ``search``, the first candidate is fitted untried."""
+    """The input and options of a training job."""
 
     labelled: DataFrame
     sales: DataFrame | None
@@ -62,8 +62,10 @@ class Training:
         return builder.build(rows, keep=("row_id", TARGET, *assigned))
 
     def choose_params(self, search: Search) -> Params:
-        """The parameters to fit, as the options demand."""
-        return search.tune(self.retune).kept if self.search else search.draw_candidates()[0]
+        """The parameters to fit. Without ``search`` they are the lowest candidate's, which gives the smallest trees."""
+        if self.search:
+            return search.tune(self.retune).kept
+        return min(search.draw_candidates(), key=lambda params: sorted(params.items()))
 
 
 def folded_subsample(features: FeatureTable, size: int, n_folds: int, seed: int) -> FeatureTable:

@@ -1,9 +1,10 @@
 """Parquet tables that grow by numbered batches.
 
-Each batch has its own folder and counts only once it is complete, so writing a batch again after a stop
-neither loses nor doubles rows.
+One writer adds the batches in order. Each has its own folder and counts only once it is complete, so writing the
+last batch again after a stop neither loses nor doubles rows.
 """
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 
@@ -20,11 +21,13 @@ def numbered_folder(parent: str, prefix: str, number: int) -> str:
     return f"{parent}/{prefix}-{number:08d}"
 
 
-def complete_numbers(spark: SparkSession, parent: str, prefix: str, after: int = -1) -> list[int]:
-    """The rising numbers above ``after`` of the series' complete folders."""
+def finished_numbers(spark: SparkSession, parent: str, prefix: str, before: float = math.inf) -> list[int]:
+    """The rising numbers of a series' folders below ``before``, up to the last complete one."""
     matches = (re.fullmatch(rf"{prefix}-(\d+)", name) for name in files.list_names(spark, parent))
-    numbers = sorted(int(match[1]) for match in matches if match and int(match[1]) > after)
-    return [number for number in numbers if files.is_complete(spark, numbered_folder(parent, prefix, number))]
+    numbers = sorted(int(match[1]) for match in matches if match and int(match[1]) < before)
+    while numbers and not files.is_complete(spark, numbered_folder(parent, prefix, numbers[-1])):
+        numbers.pop()
+    return numbers
 
 
 def _read_folders(spark: SparkSession, folders: Sequence[str], layout: Mapping[str, str]) -> DataFrame:
@@ -45,13 +48,10 @@ class AppendTable:
         files.replacing(rows.select(*self.layout), target).parquet(target)
         return _read_folders(self.spark, [target], self.layout)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those numbered below ``before``."""
-        folders = [
-            numbered_folder(self.folder, "batch", number)
-            for number in complete_numbers(self.spark, self.folder, "batch")
-            if before is None or number < before
-        ]
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        numbers = finished_numbers(self.spark, self.folder, "batch")
+        folders = [numbered_folder(self.folder, "batch", number) for number in numbers]
         return _read_folders(self.spark, folders, self.layout)
 
 
@@ -98,11 +98,9 @@ class KeyedTable:
     def _read(self, folders: Mapping[int, str]) -> DataFrame:
         return _read_folders(self.spark, list(folders.values()), {**self.layout, "_batch_no": "bigint"})
 
-    def _live_folders(self, before: float = float("inf")) -> dict[int, str]:
+    def _live_folders(self, before: float = math.inf) -> dict[int, str]:
         """The latest snapshot and the changes since, by batch number."""
-        snapshots = [number for number in complete_numbers(self.spark, self.folder, "snapshot") if number < before]
-        live = {number: numbered_folder(self.folder, "snapshot", number) for number in snapshots[-1:]}
-        for number in complete_numbers(self.spark, self.folder, "changes", after=max(live, default=-1)):
-            if number < before:
-                live[number] = numbered_folder(self.folder, "changes", number)
-        return live
+        snapshot = max(finished_numbers(self.spark, self.folder, "snapshot", before), default=-1)
+        changes = finished_numbers(self.spark, self.folder, "changes", before)
+        live = {number: numbered_folder(self.folder, "changes", number) for number in changes if number > snapshot}
+        return live if snapshot < 0 else {snapshot: numbered_folder(self.folder, "snapshot", snapshot), **live}

@@ -7,7 +7,8 @@ can therefore list the numbers of its own combinations, and no value is ever pai
 from collections import defaultdict
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from lotlens.functions.expressions import one_of, over, quoted
 from lotlens.operators.joins import attach
@@ -21,17 +22,16 @@ MAX_CANDIDATES = 20
 def combinations(space: DataFrame) -> DataFrame:
     """One row per family, combination and parameter. ``combo_no`` counts from 1 in the order of the values."""
     wheel = ["model_family", "param"]
-    size_once = "IF(digit = 0, n_values, 1)"
-    later_wheels = "OVER (PARTITION BY model_family ORDER BY param DESC)"
-    values = space.selectExpr(
+    digits = space.selectExpr(
         "*", f"row_number() {over(wheel, 'param_value')} - 1 AS digit", f"count(*) {over(wheel)} AS n_values"
-    ).selectExpr(
-        "*",
-        f"bigint(round(exp(sum(ln({size_once})) {later_wheels}))) AS period",
-        f"bigint(round(exp(sum(ln({size_once})) {over(['model_family'])}))) AS n_combos",
     )
+    # A wheel turns once per ``period`` combinations, and shows each of its values for a ``run`` of them.
+    family = Window.partitionBy("model_family")
+    wheel_sizes = F.product(F.expr("IF(digit = 0, n_values, 1)"))
+    spans = {"period": wheel_sizes.over(family.orderBy(F.desc("param"))), "n_combos": wheel_sizes.over(family)}
     return (
-        values.selectExpr("*", "period DIV n_values AS run", "explode(sequence(0, n_combos - 1, period)) AS turn")
+        digits.withColumns({name: span.cast("bigint") for name, span in spans.items()})
+        .selectExpr("*", "period DIV n_values AS run", "explode(sequence(0, n_combos - 1, period)) AS turn")
         .selectExpr("*", "explode(sequence(1, run)) AS step")
         .selectExpr("model_family", "turn + digit * run + step AS combo_no", "param", "param_value")
     )

@@ -12,7 +12,7 @@ from lotlens.streaming.lots import LookupStream, PeerScreenStream
 from lotlens.streaming.rolls import PanelStream, RollStream
 from lotlens.streaming.sales import LotSalesStream, MonthlySalesStream
 from tests.rows import record, roll_file, roll_text, sale
-from tests.support import assert_matches_sql, assert_same_rows, table_of
+from tests.support import assert_matches_sql, assert_same_rows, settings, table_of
 
 JOBS = {
     RollStream: ((), sql.ROLL_INGEST_STREAM),
@@ -100,3 +100,17 @@ def test_a_replay_has_several_batches(spark, odd_dir, tmp_path, n_files):
     query = MonthlySalesStream(spark, f"{tmp_path}/job").start(replay_table(spark, str(tmp_path), "property_sales"))
     query.awaitTermination()
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
+
+
+def test_a_running_job_merges_its_changes_into_a_snapshot(spark, odd_dir, tmp_path):
+    read_table(spark, odd_dir, "property_sales").repartition(18).write.parquet(f"{tmp_path}/inbox")
+    job = LotSalesStream(spark, f"{tmp_path}/job")
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        query = job.start(read_arrivals(spark, f"{tmp_path}/inbox", job.source_table, 1), interval="10 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert (tmp_path / "job" / "table" / "snapshot-00000015").exists()
+    assert_matches_sql(job.read(), odd_dir, sql.SALE_AGGREGATES_STREAM, tolerance=1e-6)
