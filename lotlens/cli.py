@@ -24,6 +24,7 @@ from lotlens.sampling.draws import SEED
 from lotlens.serving import jobs as serving_jobs
 from lotlens.serving.lots import DEMO_SIZE
 from lotlens.session import session_builder
+from lotlens.sources.external import read_external
 from lotlens.sources.raw import RollFormat, RollSource, SalesFormat, SalesSource
 from lotlens.storage import files
 from lotlens.storage.workspace import write_table
@@ -68,6 +69,17 @@ _OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "data": {"help": "a folder of <table>.parquet"},
 }
+# The options that name a Parquet table, and the layout that each table has.
+_TABLE_OPTIONS = {
+    "records": "assessments",
+    "panel": "lot_panel",
+    "labelled": "labeled_lots",
+    "lots": "labeled_lots",
+    "sales": "property_sales",
+    "boroughs": "boroughs",
+    "scores": "holdout_scores",
+    "search_space": "search_space",
+}
 _ROLL_SOURCE = "rolls roll-format?"
 _SALES_SOURCE = "sheets sheet-format? delimiter?"
 _PEER_RULES = "threshold-pct? min-group-size? level?"
@@ -88,8 +100,10 @@ def _command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-def _table_if_any(spark: SparkSession, path: str | None) -> DataFrame | None:
-    return spark.read.parquet(path) if path else None
+def _table(spark: SparkSession, args: Namespace, option: str) -> DataFrame | None:
+    """The table that an option names, if it was given."""
+    path = getattr(args, option)
+    return read_external(spark, path, like=_TABLE_OPTIONS[option]) if path else None
 
 
 def _peer_rules(args: Namespace) -> PeerRules:
@@ -98,9 +112,9 @@ def _peer_rules(args: Namespace) -> PeerRules:
 
 
 def _training(spark: SparkSession, args: Namespace) -> Training:
-    space = spark.read.parquet(args.search_space) if args.search_space else default_search_space(spark)
-    labelled = spark.read.parquet(args.labelled)
-    sales = _table_if_any(spark, args.sales)
+    space = _table(spark, args, "search_space") if args.search_space else default_search_space(spark)
+    labelled = _table(spark, args, "labelled")
+    sales = _table(spark, args, "sales")
     return Training(labelled, sales, space, retune=args.retune, seed=args.seed)
 
 
@@ -108,7 +122,7 @@ def _scorer(spark: SparkSession, args: Namespace) -> boosted_job.Scorer:
     version = ModelShelf(spark, args.models, boosted_job.KIND).latest()
     if version is None:
         raise SystemExit(f"{args.models} has no boosted model; run train-boosted first")
-    return boosted_job.Scorer.load(spark, version, _table_if_any(spark, args.sales))
+    return boosted_job.Scorer.load(spark, version, _table(spark, args, "sales"))
 
 
 def _stream(job: StreamJob, args: Namespace) -> None:
@@ -140,20 +154,20 @@ def _load_sales(spark: SparkSession, args: Namespace) -> None:
 def _merge_panel(spark: SparkSession, args: Namespace) -> None:
     """Put each current record beside its lot's values of the years before."""
     store = RollStore(spark, args.records)
-    merge_panel(store.read() if store.finished_years() else spark.read.parquet(args.records), args.output)
+    merge_panel(store.read() if store.finished_years() else _table(spark, args, "records"), args.output)
 
 
 @_command("panel output", _PEER_RULES)
 def _label(spark: SparkSession, args: Namespace) -> None:
     """Label every lot against its peers, for all years."""
-    label_panel(spark.read.parquet(args.panel), args.output, _peer_rules(args))
+    label_panel(_table(spark, args, "panel"), args.output, _peer_rules(args))
 
 
 @_command("labelled sales? output", _SALE_RULES)
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Write the model features, their list and the fitted encoders."""
-    labelled = spark.read.parquet(args.labelled)
-    sales = _table_if_any(spark, args.sales)
+    labelled = _table(spark, args, "labelled")
+    sales = _table(spark, args, "sales")
     write_features(labelled, sales, args.output, rules=SaleRules(args.min_price, args.cutoff_year))
 
 
@@ -180,33 +194,35 @@ def _train_boosted(spark: SparkSession, args: Namespace) -> None:
 @_command("lots sales? models output")
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Write each lot's class probabilities under the latest boosted model."""
-    write_table(_scorer(spark, args).score(spark.read.parquet(args.lots)), args.output)
+    write_table(_scorer(spark, args).score(_table(spark, args, "lots")), args.output)
 
 
 @_command("scores output")
 def _compare_models(spark: SparkSession, args: Namespace) -> None:
     """Rank the models in a table of held-out scores, as CSV."""
-    write_model_comparison(spark.read.parquet(args.scores), args.output)
+    write_model_comparison(_table(spark, args, "scores"), args.output)
 
 
 @_command("labelled? sales? models output")
 def _diagnose(spark: SparkSession, args: Namespace) -> None:
     """Run the six health checks, skipping those whose input is missing."""
-    present = (path if path and files.exists(spark, path) else None for path in (args.labelled, args.sales))
-    labelled, sales = (_table_if_any(spark, path) for path in present)
+    labelled, sales = (
+        _table(spark, args, option) if path and files.exists(spark, path) else None
+        for option, path in (("labelled", args.labelled), ("sales", args.sales))
+    )
     run_diagnostics(HealthChecks(spark, labelled, sales, args.models), args.output).drop("details").show()
 
 
 @_command("labelled boroughs output")
 def _export_summary(spark: SparkSession, args: Namespace) -> None:
     """Write the JSON document behind the dashboard's borough pages."""
-    serving_jobs.export_summary(spark.read.parquet(args.labelled), spark.read.parquet(args.boroughs), args.output)
+    serving_jobs.export_summary(_table(spark, args, "labelled"), _table(spark, args, "boroughs"), args.output)
 
 
 @_command("labelled output size? seed?")
 def _export_examples(spark: SparkSession, args: Namespace) -> None:
     """Write the JSON list of example lots behind the lookup page."""
-    serving_jobs.export_demo_lots(spark.read.parquet(args.labelled), args.output, args.size, args.seed)
+    serving_jobs.export_demo_lots(_table(spark, args, "labelled"), args.output, args.size, args.seed)
 
 
 @_command(_STREAM)
@@ -236,13 +252,13 @@ def _stream_monthly_sales(spark: SparkSession, args: Namespace) -> None:
 @_command(_STREAM, "labelled")
 def _stream_peer_screen(spark: SparkSession, args: Namespace) -> None:
     """Set arriving records against the medians of their borough and building class."""
-    _stream(PeerScreenStream(spark, args.output, spark.read.parquet(args.labelled)), args)
+    _stream(PeerScreenStream(spark, args.output, _table(spark, args, "labelled")), args)
 
 
 @_command(_STREAM, "labelled boroughs")
 def _stream_lookups(spark: SparkSession, args: Namespace) -> None:
     """Answer arriving lookup requests, once each."""
-    _stream(LookupStream(spark, args.output, *map(spark.read.parquet, (args.labelled, args.boroughs))), args)
+    _stream(LookupStream(spark, args.output, _table(spark, args, "labelled"), _table(spark, args, "boroughs")), args)
 
 
 @_command(_STREAM, "sales? models")

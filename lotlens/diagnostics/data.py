@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from lotlens.features.sales import SaleRules, qualifying_sales
 from lotlens.functions.expressions import columns, over, quoted, stack
-from lotlens.functions.numeric import deviation, per
+from lotlens.functions.numeric import deviation, or_zero, per
 from lotlens.functions.text import trimmed
 from lotlens.operators.joins import attach
 from lotlens.operators.quantiles import MEDIAN, exact_quantiles
@@ -38,16 +38,17 @@ def label_profiles(lots: DataFrame) -> DataFrame:
     return profiles.selectExpr("*", f"{high} > {low} AS direction_ok")
 
 
-def _with_match(lots: DataFrame, sales: DataFrame, rules: SaleRules) -> DataFrame:
-    """Add ``sold``, which is true for lots with a qualifying sale and null for the others."""
-    sold = qualifying_sales(sales, rules).selectExpr("bbl", "true AS sold").distinct()
-    return attach(lots, sold, {"bbl": trimmed("bbl")})
+def _match_counts(lots: DataFrame, sales: DataFrame, rules: SaleRules, *keys: str) -> DataFrame:
+    """Per ``keys``, the lots and those with a qualifying sale. Counting first leaves the join no hot bbl."""
+    per_bbl = lots.groupBy(*keys, *columns(bbl=trimmed("bbl"))).count()
+    sold = qualifying_sales(sales, rules).selectExpr("bbl", "1 AS sold").distinct()
+    counts = columns(n_lots=or_zero("sum(count)"), n_matched=or_zero("sum(count * sold)"))
+    return per_bbl.join(sold, "bbl", "left").groupBy(*keys).agg(*counts)
 
 
 def sales_coverage(lots: DataFrame, sales: DataFrame, rules: SaleRules = SaleRules()) -> DataFrame:
     """Per borough, the percentage of lots with a qualifying sale, beside that of all lots."""
-    counts = _with_match(lots, sales, rules).groupBy("boro").agg(*columns(n_lots="count(*)", n_matched="count(sold)"))
-    return counts.selectExpr(
+    return _match_counts(lots, sales, rules, "boro").selectExpr(
         "*",
         "100 * n_matched / n_lots AS match_pct",
         f"100 * n_matched / n_lots < {LOW_COVERAGE_PCT} AS low_coverage",
@@ -61,10 +62,11 @@ def estimate_sales_coverage(
     """The percentage of lots with a qualifying sale, from a random sample of ``size`` lots."""
     sample = materialize(Draw(seed).sample(lots.selectExpr("row_id", f"{trimmed('bbl')} AS bbl"), size), "sample")
     sales_of_sample = attach(sales, sample, {"bbl": trimmed("bbl")}, "left_semi")
-    match_pct = "try_divide(100 * count(sold), count(*))"
-    return _with_match(sample, sales_of_sample, rules).selectExpr(
+    match_pct = "try_divide(100 * n_matched, n_sampled)"
+    counts = _match_counts(sample, sales_of_sample, rules).withColumnRenamed("n_lots", "n_sampled")
+    return counts.selectExpr(
         f"{lots.count()}L AS n_lots",
-        "count(*) AS n_sampled",
+        "n_sampled",
         f"{match_pct} AS match_pct",
         f"{match_pct} < {LOW_COVERAGE_PCT} AS low_coverage",
     )

@@ -7,12 +7,13 @@ import pytest
 
 from lotlens.cli import build_parser, main
 from lotlens.features.jobs import read_features
+from lotlens.features.sql import FEATURE_TABLE
 from lotlens.plans.sql import FULL_REBUILD
 from lotlens.serving.sql import TOP_BUILDING_CLASSES
 from lotlens.sources.tables import read_table, table_path
 from lotlens.streaming.sales import MonthlySalesStream
 from lotlens.streaming.sql import SALES_BY_MONTH_STREAM
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -42,6 +43,20 @@ def test_single_jobs_chain_to_the_rebuilt_features(spark, run, data_dir, tmp_pat
     assert len(json.loads((tmp_path / "examples.json").read_text())) == 5
 
 
+def test_tables_from_other_tools_give_the_same_features(spark, run, small_dir, tmp_path, caplog):
+    lots = read_table(spark, small_dir, "labeled_lots").drop("row_id")
+    sales = read_table(spark, small_dir, "property_sales")
+    shouted = lots.withColumn("boro", lots.boro.cast("double")).toDF(*map(str.upper, lots.columns))
+    shouted.write.parquet(f"{tmp_path}/lots")
+    sales.toDF(*(name.upper().replace("_", " ") for name in sales.columns)).write.parquet(f"{tmp_path}/sales")
+
+    run("features", labelled=tmp_path / "lots", sales=tmp_path / "sales", output=tmp_path / "out")
+    rows = read_features(spark, f"{tmp_path}/out").rows.collect()
+    expected = run_sql(small_dir, FEATURE_TABLE)[1]
+    assert_same_rows([(row[1], *row[3]) for row in rows], [(row[1], *row[3]) for row in expected])
+    assert len({row.row_id for row in rows}) == len(rows) and "has no row_id" in caplog.text
+
+
 def test_a_query_is_run_by_name(spark, run, small_dir, tmp_path):
     run("query", name="top_building_classes", data=small_dir, output=tmp_path)
     assert_matches_sql(spark.read.parquet(str(tmp_path)), small_dir, TOP_BUILDING_CLASSES)
