@@ -34,7 +34,8 @@ from lotlens.streaming.lots import LookupStream, PeerScreenStream, ScoringStream
 from lotlens.streaming.rolls import PanelStream, RollStream
 from lotlens.streaming.sales import LotSalesStream, MonthlySalesStream
 from lotlens.tuning.default_space import default_search_space
-from lotlens.tuning.search import Retune
+from lotlens.tuning.saves import progress
+from lotlens.tuning.search import Retune, read_saves
 
 Command = Callable[[SparkSession, Namespace], object]
 
@@ -191,6 +192,12 @@ def _train_boosted(spark: SparkSession, args: Namespace) -> None:
     boosted_job.train_boosted_model(_training(spark, args), args.models, args.family)
 
 
+@_command("models")
+def _search_status(spark: SparkSession, args: Namespace) -> None:
+    """Show how far the parameter searches of a model folder have come."""
+    progress(read_saves(spark, f"{args.models}/*/searches")).orderBy("model_key").show(truncate=False)
+
+
 @_command("lots sales? models output")
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Write each lot's class probabilities under the latest boosted model."""

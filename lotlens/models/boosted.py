@@ -22,6 +22,7 @@ from lotlens.models.metrics import Confusion
 from lotlens.operators.steps import with_costly_columns
 from lotlens.sampling.draws import SEED
 from lotlens.schema import CLASSES, FAIR, OVER, TARGET, UNDER, probability_column
+from lotlens.session import shuffle_partitions
 from lotlens.storage import files
 from lotlens.storage.workspace import checkpointed
 from lotlens.tuning.grid import Params
@@ -122,9 +123,12 @@ class TreeExamples:
         self._names = features.names
         self._n_folds = n_folds
         self._seed = seed
-        vectors = _with_vector(features.rows.selectExpr("features", TARGET, "fold" if n_folds else "0 AS fold"))
+        rows = features.rows.selectExpr("row_id", "features", TARGET, "fold" if n_folds else "0 AS fold")
         # Folds are fitted side by side, so each needs fewer tasks of its own.
-        self._rows = checkpointed(vectors.coalesce(at_most // (_ROWS_PER_TASK * max(n_folds, 1)) + 1))
+        n_tasks = min(at_most // (_ROWS_PER_TASK * max(n_folds, 1)) + 1, shuffle_partitions(self._spark))
+        # Spark samples split points by position, so only a fixed arrangement makes a seed give the same trees.
+        arranged = rows.repartition(n_tasks, "row_id").sortWithinPartitions("row_id")
+        self._rows = checkpointed(_with_vector(arranged))
         self._counts = self._rows.groupBy("fold", TARGET).count().collect()
 
     def fit(self, params: Params, held_out: int | None = None) -> BoostedModel:

@@ -19,7 +19,7 @@ from lotlens.models.training import IS_TEST_ROW, IS_TRAINING_ROW, SEARCH_FOLDS,
 from lotlens.reporting import log_report
 from lotlens.schema import TARGET
 from lotlens.sources.tables import LAYOUTS, read_table, table_path
-from lotlens.storage.workspace import materialize, write_table
+from lotlens.storage.workspace import scratch_path, scratch_scope, write_table
 from lotlens.tuning.grid import draw_candidates
 
 logger = logging.getLogger(__name__)
@@ -37,7 +37,8 @@ def train_boosted_model(training: Training, model_dir: str, family: str = FAMILY
     """
     spark = training.spark
     shelf = ModelShelf(spark, model_dir, KIND)
-    with shelf.new_version() as folder:
+    scores_path = scratch_path(spark, "scores")
+    with scratch_scope(spark), shelf.new_version() as folder:
         features = training.split_features(folder)
         training_rows = features.where(IS_TRAINING_ROW)
         n_rows = training_rows.rows.count()
@@ -57,7 +58,7 @@ def train_boosted_model(training: Training, model_dir: str, family: str = FAMILY
         model = TreeExamples(training_rows, n_rows, seed=training.seed).fit(params)
         scores, *_ = concurrently(
             spark,
-            lambda: materialize(model.score(features, "row_id", TARGET, "split"), "scores"),
+            lambda: write_table(model.score(features, "row_id", TARGET, "split"), scores_path),
             lambda: model.save(spark, folder),
             lambda: write_importance(spark, model.split_counts(), folder),
         )

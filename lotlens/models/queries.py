@@ -22,7 +22,7 @@ from lotlens.reporting import log_report
 from lotlens.schema import TARGET
 from lotlens.sources.tables import read_known_lots, read_table
 from lotlens.storage.reports import small_table, write_csv
-from lotlens.storage.workspace import scratch_path
+from lotlens.storage.workspace import scratch_path, scratch_scope
 from lotlens.tuning.grid import MAX_CANDIDATES
 
 logger = logging.getLogger(__name__)
@@ -61,20 +61,22 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modified_huber_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the L2 linear classifier on the standardised features, fitted to convergence."""
-    features = _features(spark, data_dir).materialized()
-    moments = measure(features)
-    with Examples(features, moments.scaler.inputs, moments.n_rows) as examples:
-        fit = examples.fit(EXPLAINING_PENALTY)
+    with scratch_scope(spark):
+        features = _features(spark, data_dir).materialized()
+        moments = measure(features)
+        with Examples(features, moments.scaler.inputs, moments.n_rows) as examples:
+            fit = examples.fit(EXPLAINING_PENALTY)
     return coefficient_table(spark, fit, features.names, fit.weights)
 
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a classifier on the principal components, mapped back to the features and ranked."""
-    features = _features(spark, data_dir).materialized()
-    moments = measure(features)
-    projection = moments.principal_components()
-    with Examples(features, projection.inputs, moments.n_rows) as examples:
-        model = LinearModel(projection, examples.fit(EXPLAINING_PENALTY))
+    with scratch_scope(spark):
+        features = _features(spark, data_dir).materialized()
+        moments = measure(features)
+        projection = moments.principal_components()
+        with Examples(features, projection.inputs, moments.n_rows) as examples:
+            model = LinearModel(projection, examples.fit(EXPLAINING_PENALTY))
     write_csv(model.coefficient_matrix(spark), scratch_path(spark, "coefficients"))
     return model.ranked_coefficients(spark)
 
@@ -83,7 +85,7 @@ def checkpointed_search(spark: SparkSession, data_dir: str, first_run_trials: in
     """The trials of an elastic-net search that is run in two sittings, the second resuming from the saves."""
     training = Training.of_folder(spark, data_dir)
     shelf = ModelShelf(spark, scratch_path(spark, "search"), "linear")
-    with standardized_examples(training, n_folds=3) as examples:
+    with scratch_scope(spark), standardized_examples(training, n_folds=3) as examples:
         search = family_search(training, shelf, ELASTIC_NET, examples, MAX_CANDIDATES)
         search.advance(first_run_trials)
         search.finish()

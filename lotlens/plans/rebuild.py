@@ -18,6 +18,7 @@ from lotlens.panel.jobs import merge_panel
 from lotlens.schema import TARGET
 from lotlens.sources.raw import RollSource, SalesSource
 from lotlens.storage import files
+from lotlens.storage.workspace import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -55,7 +56,8 @@ class Rebuild:
     def update_rolls(self) -> object:
         """Load the years that are not loaded yet. Like the other stages, returns what the output stands on."""
         store = RollStore(self.spark, f"{self.output}/rolls")
-        load_rolls(self.rolls.lines(self.spark, skip_years=store.finished_years()), store.folder)
+        with scratch_scope(self.spark):
+            load_rolls(self.rolls.lines(self.spark, skip_years=store.finished_years()), store.folder)
         return {year: files.fingerprint(self.spark, store.year_folder(year)) for year in store.finished_years()}
 
     def update_panel(self) -> object:
@@ -84,6 +86,7 @@ class Rebuild:
             logger.info("stage %s is up to date", stage)
         else:
             logger.info("building stage %s", stage)
-            build(folder)
+            with scratch_scope(self.spark):
+                build(folder)
             files.write_text(self.spark, note, repr(inputs))
         return inputs

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from lotlens.functions.expressions import double, over, quoted
 from lotlens.operators.ranking import place_in_slices, slice_offsets
 from lotlens.schema import TARGET
+from lotlens.session import shuffle_partitions
 
 SEED = 42
 
@@ -33,7 +34,7 @@ class Draw:
         ``quota`` is an expression over the slice offsets; slices beyond it are never shuffled. Different
         purposes get independent orders.
         """
-        n_slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         key = ", ".join(self.key)
         sliced = rows.selectExpr("*", f"xxhash64({quoted(purpose)}, {self.seed}L, {key}) AS draw").selectExpr(
             "*", f"shiftright(draw, {64 - (n_slices - 1).bit_length()}) AS slice_no"

@@ -21,3 +21,8 @@ SESSION_SETTINGS = {
 def session_builder(app_name: str = "lotlens") -> SparkSession.Builder:
     """A builder with the settings the jobs expect; master, memory and partitions are left to the cluster."""
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session spreads a large table over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

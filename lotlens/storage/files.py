@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -96,10 +97,15 @@ def replacing(rows: DataFrame, path: str, completes: bool = True) -> DataFrameWr
     return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", completes)
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed when the application ends. An existing one is refused."""
-    file_system, location = _locate(spark, folder)
-    if file_system.exists(location):
-        raise FileExistsError(folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+class TemporaryFolder:
+    """A folder with a random name that this object creates. It is removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/run-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with its content."""
+        self._file_system.delete(self._location, True)

@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,7 @@ from lotlens.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_PROPERTY = "lotlens.scratchScope"
 _lock = threading.RLock()
 _run_folders: dict[tuple[str, str], str] = {}
 
@@ -36,15 +39,28 @@ def _run_folder(spark: SparkSession) -> str:
     owner = (spark.sparkContext.applicationId, shared)
     with _lock:
         if owner not in _run_folders:
-            folder = f"{shared}/run-{uuid.uuid4().hex}"
-            files.make_temporary_folder(spark, folder)
-            _run_folders[owner] = folder
+            _run_folders[owner] = files.TemporaryFolder(spark, shared).path
         return _run_folders[owner]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that stays valid until the application ends."""
-    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path that stays valid until the enclosing :func:`scratch_scope`, or else the application, ends."""
+    folder = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or _run_folder(spark)
+    return f"{folder}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables of a block, and of the threads it starts, as soon as the block ends."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    folder = files.TemporaryFolder(spark, _run_folder(spark))
+    context.setLocalProperty(_SCOPE_PROPERTY, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        folder.remove()
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

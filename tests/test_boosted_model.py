@@ -1,5 +1,6 @@
 """Training, saving and using the boosted model."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -93,12 +94,24 @@ def test_balanced_weights_let_a_rare_class_win_where_it_is_concentrated(spark):
     counts = {(1.0, "overvalued"): 10, (1.0, "fairly_valued"): 20, (0.0, "fairly_valued"): 170}
     rows = [(x, [x, 5.0], label) for (x, label), count in counts.items() for _ in range(count)]
     table = small_table(spark, rows, {"x": "double", "features": "array<double>", TARGET: "string"})
-    features = FeatureTable(table, ["x", "constant"])
+    features = FeatureTable(table.selectExpr("*", "monotonically_increasing_id() AS row_id"), ["x", "constant"])
     model = TreeExamples(features, len(rows)).fit({"n_estimators": 2, "num_leaves": 3})
     predicted = {row.x: row.predicted for row in model.score(features, "x").collect()}
     assert predicted == {0.0: "fairly_valued", 1.0: "overvalued"} and model.split_counts()["constant"] == 0
 
 
+def test_a_seed_gives_the_same_trees_in_any_row_order(spark):
+    x = "pmod(hash(id), 1000003) / 1000003"
+    label = f"CASE WHEN {x} < 0.3 THEN 'undervalued' WHEN {x} < 0.8 THEN 'fairly_valued' ELSE 'overvalued' END"
+    table = spark.range(12_000).selectExpr("id AS row_id", f"array({x}) AS features", f"{label} AS {TARGET}")
+
+    def split_points(rows):
+        model = TreeExamples(FeatureTable(rows, ["x"]), 12_000).fit({"n_estimators": 1, "num_leaves": 2})
+        return [re.findall(r"<= (\S+)\)", ensemble.toDebugString) for ensemble in model.ensembles.values()]
+
+    assert split_points(table) == split_points(table.repartition(5)) != [[], []]
+
+
 def test_an_unfinished_version_is_never_the_latest(spark, tmp_path):
     shelf = ModelShelf(spark, str(tmp_path), "boosted")
     assert shelf.latest() is None

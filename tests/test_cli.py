@@ -8,6 +8,7 @@ import pytest
 from lotlens.cli import build_parser, main
 from lotlens.features.jobs import read_features
 from lotlens.features.sql import FEATURE_TABLE
+from lotlens.models.shelf import ModelShelf
 from lotlens.plans.sql import FULL_REBUILD
 from lotlens.serving.sql import TOP_BUILDING_CLASSES
 from lotlens.sources.tables import read_table, table_path
@@ -68,6 +69,13 @@ def test_a_stream_stops_when_it_has_caught_up(spark, run, small_dir, tmp_path):
     assert_matches_sql(MonthlySalesStream(spark, f"{tmp_path}/job").read(), small_dir, SALES_BY_MONTH_STREAM)
 
 
+def test_the_status_of_a_stopped_search_is_shown(spark, run, tmp_path, capsys):
+    search = ModelShelf(spark, str(tmp_path), "linear").search("trial", lambda: [{"a": 1}, {"a": 2}], lambda _: 0.625)
+    search.advance(max_trials=1)
+    run("search-status", models=tmp_path)
+    assert "|trial|2|2|1|0|1|0.625|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_scoring_needs_a_saved_model(run, small_dir, tmp_path):
     with pytest.raises(SystemExit, match="train-boosted"):
         run("score", lots=table_path(small_dir, "labeled_lots"), models=tmp_path, output=tmp_path / "scores")

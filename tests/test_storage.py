@@ -4,10 +4,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from lotlens.concurrency import concurrently
 from lotlens.storage import files
 from lotlens.storage.batches import AppendTable, KeyedTable, numbered_folder
 from lotlens.storage.reports import read_csv, small_table, write_csv
-from lotlens.storage.workspace import materialize, shared_folder, write_table
+from lotlens.storage.workspace import materialize, scratch_scope, shared_folder, write_table
 from tests.support import assert_same_rows
 
 LAYOUT = {"key": "string", "n": "int"}
@@ -43,9 +44,15 @@ def test_only_an_earlier_output_is_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_an_existing_folder_never_becomes_temporary(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        files.make_temporary_folder(spark, str(tmp_path))
+def test_a_scope_frees_its_own_tables_and_no_others(spark):
+    def new_file():
+        return materialize(spark.range(3), "test").inputFiles()[0]
+
+    before = new_file()
+    with scratch_scope(spark):
+        inside = [new_file(), *concurrently(spark, new_file)]
+        assert all(files.exists(spark, path) for path in inside)
+    assert [files.exists(spark, path) for path in (before, *inside, new_file())] == [True, False, False, True]
 
 
 def test_reports_and_documents_read_back_unchanged(spark, tmp_path):
