@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.features.table import fit_feature_builder
 from lotlens.models.scaling import Moments, measure
+from lotlens.operators.spreading import spread_over_cores
 from lotlens.storage.reports import small_table
 from lotlens.storage.workspace import scratch_path
 
@@ -15,7 +16,8 @@ MAX_CORRELATION = 0.97
 
 def lot_feature_moments(lots: DataFrame, among: Sequence[str] | None = None) -> Moments:
     """The moments of the features that need no sales, or of those that are ``among`` a model's features."""
-    features = fit_feature_builder(lots, None, scratch_path(lots.sparkSession, "encoders")).build(lots, keep=())
+    builder = fit_feature_builder(lots, None, scratch_path(lots.sparkSession, "encoders"))
+    features = builder.build(spread_over_cores(lots), keep=())
     return measure(features, [name for name in features.names if among is None or name in among])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotlens.features.sales import SaleRules
 from lotlens.features.table import LOT_COLUMNS, FeatureTable, fit_feature_builder
 from lotlens.functions.labels import HAS_LABEL
+from lotlens.operators.spreading import spread_over_cores
 from lotlens.reporting import log_report
 from lotlens.schema import TARGET
 from lotlens.storage import files
@@ -31,7 +32,7 @@ def write_features(
         logger.warning("there are no sales, so the sale features are left out")
     lots = labelled.where(HAS_LABEL)
     builder = fit_feature_builder(lots, sales, f"{output}/encoders", rules)
-    written = write_table(builder.build_columns(lots, keep), f"{output}/table")
+    written = write_table(builder.build_columns(spread_over_cores(lots), keep), f"{output}/table")
     names = written.columns[len(keep) :]
     files.write_json(labelled.sparkSession, f"{output}/features.json", names)
 

@@ -6,6 +6,7 @@ from lotlens.functions.expressions import case, columns, quoted, stack
 from lotlens.functions.text import as_number, as_type, as_whole_number, is_missing, lot_key, trimmed
 from lotlens.operators.joins import attach
 from lotlens.operators.ranking import highest, with_position
+from lotlens.operators.spreading import spread_over_cores
 from lotlens.operators.steps import with_costly_columns
 from lotlens.schema import RECORD_COLUMNS
 from lotlens.storage.workspace import materialize
@@ -94,7 +95,7 @@ def judge_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         ],
         "'kept'",
     )
-    sized = attach(lines, file_widths(files), ["source_file"])
+    sized = attach(spread_over_cores(lines), file_widths(files), ["source_file"])
     split = with_costly_columns(sized, {"fields": "split(line_text, '\t')"})
     keyed = with_costly_columns(split, {name: as_whole_number(_field(at)) for name, at in KEY_FIELDS.items()})
     return keyed.selectExpr("*", f"{verdict} AS verdict")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from lotlens.functions.expressions import aliased, columns, quoted, stack
 from lotlens.functions.text import as_number, as_type, column_name, day_count_as_timestamp, lot_key, trimmed
 from lotlens.operators.joins import attach
+from lotlens.operators.spreading import spread_over_cores
 from lotlens.operators.steps import with_costly_columns
 from lotlens.schema import SALE_COLUMNS
 
@@ -81,7 +82,8 @@ def clean_sales(sheets: DataFrame, headers: DataFrame, token_price: float = TOKE
     """The distinct market sales in the rows below each sales file's header."""
     positions = f"transform({_WANTED}, name -> int(array_position(column_names, name)) - 1) AS positions"
     layouts = headers.selectExpr("source_file", "header_row", positions)
-    rows = attach(sheets.where(IS_SALES_FILE), layouts, ["source_file"], "inner").where("row_no > header_row")
+    sales_sheets = spread_over_cores(sheets.where(IS_SALES_FILE))
+    rows = attach(sales_sheets, layouts, ["source_file"], "inner").where("row_no > header_row")
 
     place = {name.lower().replace(" ", "_"): f"positions[{index}]" for index, name in enumerate(WANTED_NAMES)}
     values = {name: as_type(f"get(cells, {at})", SALE_COLUMNS[name]) for name, at in place.items()}

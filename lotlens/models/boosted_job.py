@@ -16,6 +16,7 @@ from lotlens.models.importance import importance_shares, screen_importance, writ
 from lotlens.models.metrics import Confusion, fold_scores
 from lotlens.models.shelf import ModelShelf
 from lotlens.models.training import IS_TEST_ROW, IS_TRAINING_ROW, SEARCH_FOLDS, Training, folded_subsample
+from lotlens.operators.spreading import spread_over_cores
 from lotlens.reporting import log_report
 from lotlens.schema import TARGET
 from lotlens.sources.tables import LAYOUTS, read_table, table_path
@@ -98,4 +99,4 @@ class Scorer:
     def score(self, lots: DataFrame) -> DataFrame:
         """Class probabilities of the lots that have a class or, if there is no target column, a floor area."""
         keep, wanted = (("row_id", TARGET), HAS_LABEL) if TARGET in lots.columns else (("row_id",), HAS_AREA)
-        return self.model.score(self.builder.build(lots.where(wanted), keep), *keep)
+        return self.model.score(self.builder.build(spread_over_cores(lots.where(wanted)), keep), *keep)

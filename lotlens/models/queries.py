@@ -18,6 +18,7 @@ from lotlens.models.scaling import measure
 from lotlens.models.shelf import ModelShelf, model_dir_of
 from lotlens.models.training import Training
 from lotlens.operators.joins import attach
+from lotlens.operators.spreading import spread_over_cores
 from lotlens.reporting import log_report
 from lotlens.schema import TARGET
 from lotlens.sources.tables import read_known_lots, read_table
@@ -33,7 +34,8 @@ EXPLAINING_PENALTY = Penalty(alpha=0.01)
 def _features(spark: SparkSession, data_dir: str) -> FeatureTable:
     lots = read_known_lots(spark, data_dir)
     sales = read_table(spark, data_dir, "property_sales")
-    return fit_feature_builder(lots, sales, scratch_path(spark, "encoders")).build(lots, keep=("row_id", TARGET))
+    builder = fit_feature_builder(lots, sales, scratch_path(spark, "encoders"))
+    return builder.build(spread_over_cores(lots), keep=("row_id", TARGET))
 
 
 def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lotlens.operators.spreading import spread_over_cores
 from lotlens.sources.xls import SIGNATURE as XLS_SIGNATURE
 from lotlens.sources.xls import xls_cells
 from lotlens.sources.xlsx import xlsx_cells
@@ -38,11 +39,8 @@ def open_workbooks(workbooks: DataFrame) -> DataFrame:
     A further column, ``is_number``, tells which cells were stored as numbers. A file that cannot be read to
     its end is logged and gives one row with null cells.
     """
-    files = workbooks.select("source_file", "file_bytes")
-    # Opening a workbook costs far more than moving it, so no core is left without files.
-    n_cores = files.sparkSession.sparkContext.defaultParallelism
-    spread = files.repartition(n_cores) if files.rdd.getNumPartitions() < n_cores else files
-    decoded = spread.mapInArrow(_open_all, from_arrow_schema(_SHEET_ROWS))
+    files = spread_over_cores(workbooks.select("source_file", "file_bytes"))
+    decoded = files.mapInArrow(_open_all, from_arrow_schema(_SHEET_ROWS))
     rows = materialize(decoded, "workbook-rows")
     for broken in rows.where("error IS NOT NULL").select("source_file", "error").toLocalIterator(True):
         logger.warning("cannot open %s: %s", broken.source_file, broken.error)

@@ -14,8 +14,10 @@ from lotlens.operators.joins import attach
 from lotlens.operators.peers import Comparison, PeerGroups
 from lotlens.operators.quantiles import MEDIAN, exact_quantiles
 from lotlens.operators.ranking import with_position
+from lotlens.operators.spreading import spread_over_cores
 from lotlens.operators.steps import as_separate_step, with_costly_columns
 from lotlens.storage.reports import small_table
+from lotlens.storage.workspace import write_table
 from tests.support import assert_same_rows, by_key, final_plan, settings
 
 FRACTIONS = {"lowest": Fraction(0), "third": Fraction(1, 3), "median": MEDIAN, "highest": Fraction(1)}
@@ -129,3 +131,11 @@ def test_a_filter_does_not_repeat_a_costly_column(spark):
 
 def test_a_separate_step_keeps_the_partitions(spark):
     assert as_separate_step(spark.range(0, 100, 1, 7)).rdd.getNumPartitions() == 7
+
+
+def test_only_an_input_of_few_files_is_spread(spark, tmp_path):
+    n_cores = spark.sparkContext.defaultParallelism
+    one_file = write_table(spark.range(0, 1000, 1, 1), f"{tmp_path}/one")
+    many_files = write_table(spark.range(0, 1000, 1, n_cores), f"{tmp_path}/many")
+    assert spread_over_cores(one_file).rdd.getNumPartitions() == n_cores
+    assert spread_over_cores(many_files) is many_files
