@@ -65,10 +65,11 @@ def drop_repeated_lines(
     first_batch: int | None = None,
     n_batches: int = N_BATCHES,
     min_length: int = MIN_KEY_LENGTH,
+    with_counts: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep each line only in the first document that holds it, and add ``n_lines``, as it was, and ``n_dropped``.
+    """Keep each line only in the first document that holds it. ``with_counts`` adds ``n_lines`` and ``n_dropped``.
 
     Lines end at line feeds and compare by their key: without ASCII white space at the ends, and with A-Z in lower
     case. Keys below ``min_length`` code points always stay, and so do repeats within the first document.
@@ -79,7 +80,7 @@ def drop_repeated_lines(
 
     A null or empty text is one empty line and stays as it is; a text that loses all lines becomes empty. Texts may be
     of any length. Rows of the same id count as one document, and all stay. A row without id neither claims nor loses
-    lines. Other columns pass unchanged unless they have one of the two added names, and no rows give no rows.
+    lines. Other columns pass unchanged unless they have the name of an added one, and no rows give no rows.
     """
     spark = docs.sparkSession
     runs = runs or SortedRuns(spark, scratch_path(spark, "line-runs"))
@@ -98,4 +99,4 @@ def drop_repeated_lines(
         F.size("lines").cast("bigint").alias("n_lines"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
     )
-    return unpacked(counted, "n_lines", "n_dropped")
+    return unpacked(counted, "n_lines", "n_dropped") if with_counts else unpacked(counted)

@@ -4,14 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.llm.byte_bpe import BytePairEncoding
+from lotlens.llm.jaccard_join import JoinRules, near_duplicate_classes
 from lotlens.llm.line_dedup import drop_repeated_lines
 from lotlens.llm.markov import RandomnessModel
 from lotlens.llm.packing import cut_pieces, pack_pieces
+from lotlens.llm.posting_index import PostingIndex
+from lotlens.llm.samples import is_held_out
 from lotlens.llm.secret_scan import RULES, labelled_samples, scan_secrets
 from lotlens.llm.sharding import assign_shards, jump_hash
 from lotlens.llm.tables import read_corpus_table, vocabulary_path
 from lotlens.llm.tasks import text_or_empty
 from lotlens.llm.token_files import read_token_files, write_token_files
+from lotlens.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from lotlens.storage.workspace import scratch_path
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -19,6 +23,8 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 PACKED_END_ID = 1
 STREAM_END_ID = 2
 N_SHARDS = 8
+QUERY_ID_STEP = 20
+N_NEIGHBOURS = 20
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +55,14 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity score and verdict, and whether its label was withheld from training."""
+    docs, labels = _texts(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    scored = score_toxicity(docs, train_toxicity(docs, labels.where(~is_held_out("doc_id"))))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", is_held_out("doc_id").alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def jump_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its size and checksum, its shard of eight with its slot there, and its shard of nine."""
     text = text_or_empty("text").cast("binary")
@@ -61,6 +75,11 @@ def jump_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(docs, N_SHARDS).withColumn("grown_shard", jump_hash(F.col("doc_id"), N_SHARDS + 1))
 
 
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of 3-word shingles, and the smallest id that links of 90% similarity reach."""
+    return near_duplicate_classes(_texts(spark, data_dir), JoinRules(width=3, percent=90))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its lines, how many of them a document with a smaller id holds too, and a digest of the rest."""
     cleaned = drop_repeated_lines(_texts(spark, data_dir))
@@ -83,3 +102,10 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     write_token_files(_texts(spark, data_dir), path, vocabulary_path(WORD_VOCABULARY), STREAM_END_ID)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20: the 20 others of the largest inner product that the index finds."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    index = PostingIndex.build(vectors, scratch_path(spark, "index"))
+    return index.search(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), N_NEIGHBOURS)

@@ -11,6 +11,11 @@ def uniform_draw(key: Column | str, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(_DRAWS)) / _DRAWS
 
 
+def is_held_out(id_col: str, n_folds: int = 5) -> Column:
+    """Whether a row is in the fold kept for evaluation. Any tool can tell, from the CRC-32 of the id as text."""
+    return F.crc32(F.col(id_col).cast("string")) % n_folds == 0
+
+
 def bounded_sample(rows: DataFrame, key: str, max_rows: int, n_rows: int | None = None, seed: int = 0) -> DataFrame:
     """At most ``max_rows`` rows, drawn by a hash of ``key``; all of them if there are no more.
 
