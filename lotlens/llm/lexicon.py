@@ -62,7 +62,10 @@ class Lexicon:
 
     @classmethod
     def fit(cls, texts: Words, labels: np.ndarray, size: int) -> "Lexicon":
-        """Keep the ``size`` most frequent words, and the ``size`` words and n-grams that point most to label 1."""
+        """Keep the ``size`` most frequent words, and the ``size`` words and n-grams that point most to label 1.
+
+        Texts with a label other than 0 or 1 are not counted.
+        """
         n_words = len(texts.distinct)
         pairs = np.sort(row_numbers(np.diff(texts.offsets)) * n_words + texts.places)
         rows, words = np.divmod(pairs[starts_run(pairs)], max(n_words, 1))

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.random import Generator
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ _SCORING_BATCH = 256
 _LEARNING_RATE = 0.02
 _EMBEDDING_RATE = 0.0003
 _RANDOM_SHARE = 0.25
+_UNCOUNTED_SHARE = 0.3
+_WORD_DROPOUT = 0.5
+# The chance that a harmless window carries a toxic label. Allowing for it keeps wrong labels from being memorized.
+_UNEXPLAINED = 0.1
 
 
 @dataclass(frozen=True)
@@ -82,12 +88,13 @@ class _Windows:
 
 
 class _Embedded:
-    """The input vectors of some distinct words."""
+    """The input vectors of some distinct words. The ``hidden`` ones are known only by their characters."""
 
-    def __init__(self, weights: gru.Weights, spellings: Spellings, words: np.ndarray):
+    def __init__(self, weights: gru.Weights, spellings: Spellings, words: np.ndarray, hidden: ArrayLike = False):
         starts = spellings.gram_offsets[words]
         n_grams = spellings.gram_offsets[words + 1] - starts
-        self._word_rows, self._gram_rows = spellings.word_rows[words], spellings.gram_rows[ranges(starts, n_grams)]
+        self._word_rows = spellings.word_rows[np.where(hidden, -1, words)]
+        self._gram_rows = spellings.gram_rows[ranges(starts, n_grams)]
         self._weights, self._owners = weights, row_numbers(n_grams)
         self._by_characters = np.zeros((len(words), weights["grams"].shape[1]), np.float32)
         firsts = offsets_of(n_grams)[:-1][n_grams > 0]
@@ -116,7 +123,9 @@ class ToxicityModel:
     def fit(cls, texts: pa.Array, labels: np.ndarray, settings: ToxicitySettings) -> "ToxicityModel":
         """Fit on texts with labels of 0 or 1. Without texts of both kinds, the model finds nothing toxic."""
         random, words = np.random.default_rng(settings.seed), plain_words(texts)
-        lexicon = Lexicon.fit(words, labels, settings.lexicon_size)
+        # Some clean texts are not counted, so that the network meets words which only look abusive by chance.
+        is_counted = (labels == 1) | (random.random(len(labels)) >= _UNCOUNTED_SHARE)
+        lexicon = Lexicon.fit(words, np.where(is_counted, labels, -1), settings.lexicon_size)
         weights = gru.initial_weights(2 * settings.n_embedded, settings.n_hidden, random)
         for name, evidence in (("words", np.append(lexicon.word_evidence, 0)), ("grams", lexicon.gram_evidence)):
             weights[name] = random.normal(0, 0.01, (len(evidence), settings.n_embedded)).astype(np.float32)
@@ -124,6 +133,8 @@ class ToxicityModel:
         model = cls(settings, lexicon, weights)
         if 0 < labels.sum() < len(labels):
             model._train(_Windows(words, settings), lexicon.spell(words.distinct), labels, random)
+            # Training draws as many toxic documents as clean ones; this restores the sample's own odds.
+            weights["output_bias"] += np.log(labels.mean() / (1 - labels.mean()))
         else:
             weights["output"][:], weights["output_bias"][:] = 0, -10
         return model
@@ -136,7 +147,7 @@ class ToxicityModel:
         batches = map(windows.take, windows.batches())
         return np.concatenate([gru.forward(self.weights, vectors.take(words, 0), real)[0] for words, real in batches])
 
-    def _train(self, windows: _Windows, spellings: Spellings, labels: np.ndarray, random: np.random.Generator) -> None:
+    def _train(self, windows: _Windows, spellings: Spellings, labels: np.ndarray, random: Generator) -> None:
         settings, optimizer = self.settings, gru.Adam(self.weights)
         rates = dict.fromkeys(self.weights, _LEARNING_RATE) | dict.fromkeys(("words", "grams"), _EMBEDDING_RATE)
         n_random = int(_RANDOM_SHARE * settings.batch_windows)
@@ -150,17 +161,20 @@ class ToxicityModel:
             pools = ((highest[labels == 1], n_highest), (highest[labels == 0], n_highest), (clean_windows, n_random))
             for _ in range(settings.steps_per_round):
                 chosen = np.concatenate([random.choice(pool, count) for pool, count in pools])
-                optimizer.step(self._gradients(*windows.take(chosen), labels[windows.texts[chosen]], spellings), rates)
+                gradients = self._gradients(*windows.take(chosen), labels[windows.texts[chosen]], spellings, random)
+                optimizer.step(gradients, rates)
             rates = {name: rate / 2 for name, rate in rates.items()}
 
     def _gradients(
-        self, words: np.ndarray, is_real: np.ndarray, labels: np.ndarray, spellings: Spellings
+        self, words: np.ndarray, is_real: np.ndarray, labels: np.ndarray, spellings: Spellings, random: Generator
     ) -> gru.Weights:
         """The gradients of the mean cross-entropy of some windows."""
         distinct, places = np.unique(words, return_inverse=True)
-        embedded = _Embedded(self.weights, spellings, distinct)
+        embedded = _Embedded(self.weights, spellings, distinct, hidden=random.random(len(distinct)) < _WORD_DROPOUT)
         logits, trace = gru.forward(self.weights, embedded.vectors[places], is_real, traced=True)
-        d_logits = ((gru.sigmoid(logits) - labels) / len(labels)).astype(np.float32)
+        scores = gru.sigmoid(logits)
+        targets = labels * scores / (_UNEXPLAINED + (1 - _UNEXPLAINED) * scores)
+        d_logits = ((scores - targets) / len(labels)).astype(np.float32)
         gradients, d_inputs = gru.backward(self.weights, trace, d_logits)
         d_vectors = [np.bincount(places.ravel(), feature) for feature in d_inputs.reshape(places.size, -1).T]
         return gradients | embedded.gradients(np.array(d_vectors, np.float32).T)
