@@ -42,7 +42,8 @@ def _hashed_lines(texts: DataFrame, min_length: int) -> DataFrame:
 
 def _batch_of(owners: DataFrame, n_batches: int) -> Column:
     """The number of an owner's batch, where batches are ranges of ids of about equal size."""
-    bounds = owners.approxQuantile("owner", [at / n_batches for at in range(1, n_batches)], 0.01)
+    fractions = [at / n_batches for at in range(1, n_batches)]
+    bounds = owners.approxQuantile("owner", fractions, 0.01) if fractions else []
     return sum(((F.col("owner") > bound).cast("int") for bound in bounds), F.lit(0))
 
 

@@ -2,14 +2,13 @@
 
 A run is a Parquet table of (``line_hash``, ``owner``) that is bucketed and sorted by hash and never changed. Each
 batch adds one run on level 0, and whenever a level holds ``fanout`` runs they are merged into one on the next, so a
-batch meets only logarithmically many. All runs have the same buckets; neither a lookup nor a merge shuffles them.
+batch meets only logarithmically many. All runs have the same buckets, so a lookup shuffles only the batch.
 """
 
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,7 @@ from lotlens.storage import files
 
 FANOUT = 3
 
+_RUN_COLUMNS = "line_hash binary, owner bigint"
 _RUN_NAME = re.compile(r"batches-(\d+)-(\d+)-level-(\d+)")
 
 
@@ -85,7 +85,7 @@ class SortedRuns:
         """The rows of a run, with its buckets known to Spark."""
         with self._table_name() as name:
             self._spark.sql(
-                f"CREATE TABLE {name} (line_hash binary, owner bigint) USING parquet CLUSTERED BY (line_hash) "
+                f"CREATE TABLE {name} ({_RUN_COLUMNS}) USING parquet CLUSTERED BY (line_hash) "
                 f"SORTED BY (line_hash) INTO {self._n_buckets} BUCKETS LOCATION {{path}}",
                 path=self._path(run),
             )
@@ -100,8 +100,8 @@ class SortedRuns:
         """Merge the runs of every full level into one run on the next."""
         level = 0
         while len(full := [run for run in self.live() if run.level == level]) >= self._fanout:
-            merged = reduce(DataFrame.union, map(self.read, full)).groupBy("line_hash")
-            self._write(Run(full[0].first, full[-1].last, level + 1), merged.agg(F.min("owner").alias("owner")))
+            merged = self._spark.read.schema(_RUN_COLUMNS).parquet(*map(self._path, full))
+            self._write(Run(full[0].first, full[-1].last, level + 1), merged.repartition(self._n_buckets, "line_hash"))
             level += 1
 
     def admit(self, batch_no: int, lines: DataFrame) -> DataFrame:
