@@ -18,7 +18,7 @@ from lotlens.llm.arrays import offsets_of
 _MAGIC = b"TKR1"
 _HEADER = "<4sIIII"
 _MAX_LANES = 4096
-_MIN_LANE_IDS = 512
+_MIN_LANE_IDS = 1024
 
 # Order-0 frequencies add up to at most 2**20 and the three mixing weights to 2**10.
 _FREQUENCY_BITS = 20
