@@ -3,14 +3,14 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from lotlens.features.sales import SaleRules
 from lotlens.features.table import LOT_COLUMNS, FeatureTable, fit_feature_builder
+from lotlens.functions.expressions import columns, quoted
 from lotlens.functions.labels import HAS_LABEL
 from lotlens.operators.spreading import spread_over_cores
-from lotlens.reporting import log_report
-from lotlens.schema import TARGET
+from lotlens.schema import CLASSES, TARGET, UNKNOWN
 from lotlens.storage import files
 from lotlens.storage.workspace import write_table
 
@@ -32,13 +32,14 @@ def write_features(
         logger.warning("there are no sales, so the sale features are left out")
     lots = labelled.where(HAS_LABEL)
     builder = fit_feature_builder(lots, sales, f"{output}/encoders", rules)
-    written = write_table(builder.build_columns(spread_over_cores(lots), keep), f"{output}/table")
+    counts = {label: f"count_if({TARGET} = {quoted(label)})" for label in (*CLASSES, UNKNOWN)}
+    figures = counts if sales is None else {**counts, "match_pct": "100 * avg(has_recent_sale)"}
+    report = Observation()
+    table = builder.build_columns(spread_over_cores(lots), keep).observe(report, *columns(**figures))
+    written = write_table(table, f"{output}/table")
     names = written.columns[len(keep) :]
     files.write_json(labelled.sparkSession, f"{output}/features.json", names)
-
-    log_report(logger, "labels", lambda: written.groupBy(TARGET).count().orderBy(TARGET))
-    if sales is not None:
-        log_report(logger, "sales", lambda: written.selectExpr("100 * avg(has_recent_sale) AS match_pct"))
+    logger.info("lots: %s", ", ".join(f"{name}={value}" for name, value in report.get.items()))
     return FeatureTable.from_columns(written, names)
 
 

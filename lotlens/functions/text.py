@@ -78,3 +78,8 @@ def column_name(text: str) -> str:
 def lot_key(borough: str, block: str, lot: str) -> str:
     """The bbl: borough, block padded to five digits and lot padded to four. Longer parts stay whole."""
     return f"format_string('%d%05d%04d', {borough}, {block}, {lot})"
+
+
+def file_name(address: str) -> str:
+    """The plain name in a file's percent-encoded address."""
+    return f"url_decode(replace(substring_index({address}, '/', -1), '+', '%2B'))"

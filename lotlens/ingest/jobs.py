@@ -17,6 +17,9 @@ from lotlens.storage.workspace import materialize, write_table
 
 logger = logging.getLogger(__name__)
 
+# Where the sales job lists broken files within its output. Readers of the sales skip a folder named like this.
+UNREADABLE_FILES = "_reports/unreadable"
+
 
 class NoReadableSales(ValueError):
     """Not a single sales file could be read."""
@@ -44,9 +47,8 @@ def load_rolls(lines: DataFrame, output: str, only_years: Collection[str] | None
     if pending:
         judged = rolls.judge_lines(lines.where(one_of("fiscal_year", pending)), files)
         store.write_years(rolls.distinct_records(judged), pending)
-        loaded = store.read(pending)
-        log_report(logger, "rows kept", lambda: loaded.groupBy("source_file").count().orderBy("source_file"))
-        log_report(logger, "rows kept", lambda: loaded.groupBy("fiscal_year").count().orderBy("fiscal_year"))
+        per_file = store.read(pending).groupingSets([["source_file"], ["fiscal_year"]], "source_file", "fiscal_year")
+        log_report(logger, "rows kept", per_file.count())
     logger.info("roll years: %s", outcomes)
     return outcomes
 
@@ -68,11 +70,16 @@ def audit_rolls(lines: DataFrame, quarantine: str) -> DataFrame:
 
 
 def load_sales(sheets: DataFrame, output: str, token_price: float = sales.TOKEN_PRICE) -> DataFrame:
-    """Clean the rows of the sales sheets, write the sales and return them."""
+    """Clean the rows of the sales sheets, write the sales and return them.
+
+    Files that cannot be read are logged, and all of them are listed with their errors in ``UNREADABLE_FILES``.
+    """
     headers = materialize(sales.find_headers(sheets.where(sales.IS_SALES_FILE)), "sheet-headers")
-    _check_headers(headers)
+    all_readable = _check_headers(headers)
     clean = write_table(sales.clean_sales(sheets, headers, token_price), output)
-    log_report(logger, "sales", lambda: sales.sales_quality(clean).orderBy("measure", "item"))
+    if not all_readable:
+        write_table(sales.unreadable_files(headers), f"{output}/{UNREADABLE_FILES}")
+    log_report(logger, "sales", sales.sales_quality(clean))
     return clean
 
 
@@ -81,16 +88,16 @@ def load_sales_workbooks(workbooks: DataFrame, output: str, token_price: float =
     return load_sales(open_workbooks(workbooks.where(sales.IS_SALES_FILE)), output, token_price)
 
 
-def _check_headers(headers: DataFrame) -> None:
-    """Warn about unreadable files and about columns that no file has; fail if nothing is readable."""
+def _check_headers(headers: DataFrame) -> bool:
+    """Whether all files are readable. Warns of the others and of columns that no file has; fails if none is."""
     found = ", ".join(f"bool_or(array_contains(column_names, {quoted(name)}))" for name in sales.WANTED_NAMES)
     summary = headers.agg(
         *columns(n_files="count(*)", n_readable="count_if(readable)", found=f"array({found})")
     ).first()
     if summary.n_readable < summary.n_files:
-        for file in headers.where("NOT readable").select("source_file").toLocalIterator():
-            logger.warning("skipping unreadable sales file %s", file.source_file)
+        log_report(logger, "skipping unreadable sales file", sales.unreadable_files(headers), logging.WARNING)
     if not summary.n_readable:
         raise NoReadableSales(f"none of the {summary.n_files} sales files can be read")
     if absent := [name for name, is_found in zip(sales.WANTED_NAMES, summary.found) if not is_found]:
         logger.warning("no sales file has the columns %s", ", ".join(absent))
+    return summary.n_readable == summary.n_files

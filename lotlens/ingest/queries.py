@@ -37,6 +37,11 @@ def sales_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_sales_workbooks(read_table(spark, data_dir, "sale_workbooks"), scratch_path(spark, "sales"))
 
 
+def legacy_xls_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean market sales of the older years' binary workbooks. Only first sheets of complete files count."""
+    return jobs.load_sales_workbooks(read_table(spark, data_dir, "legacy_workbooks"), scratch_path(spark, "sales"))
+
+
 def sales_header_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's header row, its normalised names and the wanted names that it lacks."""
     return sales.describe_headers(read_table(spark, data_dir, "sale_sheets"))

@@ -46,14 +46,20 @@ _WANTED = f"array({', '.join(map(quoted, WANTED_NAMES))})"
 _MISSING_NAMES = f"array_sort(array_except({_WANTED}, column_names))"
 
 
+def _file_key(sheets: DataFrame) -> list[str]:
+    """What identifies a file. Sheets that were read from folders, where a name can repeat, also have a path."""
+    return [name for name in ("source_file", "file_path") if name in sheets.columns]
+
+
 def find_headers(sheets: DataFrame) -> DataFrame:
-    """Per file with any top row: ``readable``, ``header_found``, ``header_row`` and its ``column_names``."""
+    """Per file with any top row: ``readable``, any ``error``, ``header_found``, ``header_row`` and ``column_names``."""
     has_words = " AND ".join(f"contains(upper(concat_ws(' ', cells)), {quoted(word)})" for word in HEADER_WORDS)
     candidates = sheets.where(f"row_no < {TOP_ROWS}").selectExpr("*", f"{has_words} AS has_words")
     best = f"min_by(cells, struct(NOT has_words, row_no)) FILTER (WHERE has_words OR row_no = {USUAL_HEADER_ROW})"
-    return candidates.groupBy("source_file").agg(
+    return candidates.groupBy(*_file_key(sheets)).agg(
         *columns(
             readable="count(cells) > 0",
+            error="max(error)" if "error" in sheets.columns else "string(NULL)",
             header_found="bool_or(has_words)",
             header_row=f"coalesce(min(row_no) FILTER (WHERE has_words), {USUAL_HEADER_ROW})",
             column_names=f"transform(coalesce({best}, array()), cell -> {column_name('cell')})",
@@ -61,19 +67,24 @@ def find_headers(sheets: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_files(headers: DataFrame) -> DataFrame:
+    """The files among ``headers`` that could not be read, with the error where it is known."""
+    return headers.where("NOT readable").select(*_file_key(headers), "error")
+
+
 def describe_headers(sheets: DataFrame) -> DataFrame:
     """Per file: where its header is, which names it has and lacks, and how many rows follow it."""
     # All rows below the top ones follow any header, so they are counted together before the join.
-    counts = sheets.groupBy("source_file", *columns(place=f"least(row_no, {TOP_ROWS})")).count()
+    counts = sheets.groupBy(*_file_key(sheets), *columns(place=f"least(row_no, {TOP_ROWS})")).count()
     headers = {
         "header_row": f"coalesce(header_row, {USUAL_HEADER_ROW})",
         "header_found": "coalesce(header_found, false)",
         "column_names": "coalesce(column_names, array())",
     }
     return (
-        attach(counts, find_headers(sheets), ["source_file"])
-        .selectExpr("source_file", "place", "count", *aliased(headers))
-        .groupBy("source_file", *headers)
+        attach(counts, find_headers(sheets), _file_key(sheets))
+        .selectExpr(*_file_key(sheets), "place", "count", *aliased(headers))
+        .groupBy(*_file_key(sheets), *headers)
         .agg(*columns(missing_names=_MISSING_NAMES, n_data_rows="sum(IF(place > header_row, count, 0))"))
     )
 
@@ -81,9 +92,9 @@ def describe_headers(sheets: DataFrame) -> DataFrame:
 def clean_sales(sheets: DataFrame, headers: DataFrame, token_price: float = TOKEN_PRICE) -> DataFrame:
     """The distinct market sales in the rows below each sales file's header."""
     positions = f"transform({_WANTED}, name -> int(array_position(column_names, name)) - 1) AS positions"
-    layouts = headers.selectExpr("source_file", "header_row", positions)
+    layouts = headers.selectExpr(*_file_key(sheets), "header_row", positions)
     sales_sheets = spread_over_cores(sheets.where(IS_SALES_FILE))
-    rows = attach(sales_sheets, layouts, ["source_file"], "inner").where("row_no > header_row")
+    rows = attach(sales_sheets, layouts, _file_key(sheets), "inner").where("row_no > header_row")
 
     place = {name.lower().replace(" ", "_"): f"positions[{index}]" for index, name in enumerate(WANTED_NAMES)}
     values = {name: as_type(f"get(cells, {at})", SALE_COLUMNS[name]) for name, at in place.items()}

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from lotlens.concurrency import concurrently
 from lotlens.labeling.labels import PeerRules, bin_lots, label_all_years, yearly_peer_groups
 from lotlens.labeling.reports import label_shares, level_progress
 from lotlens.reporting import log_report
@@ -19,8 +20,10 @@ def label_panel(panel: DataFrame, output: str, rules: PeerRules = PeerRules()) -
     """
     lots = bin_lots(panel if "row_id" in panel.columns else panel.withColumnRenamed("record_id", "row_id"), rules)
     groups = yearly_peer_groups(lots)
-    log_report(logger, "peer levels", lambda: level_progress(groups).orderBy("label_year", "peer_level"))
-    labelled = write_table(label_all_years(lots, groups), output)
-    years = list(groups.comparisons)
-    log_report(logger, "labels", lambda: label_shares(labelled, years).orderBy("label_year", "label"))
+    labelled, _ = concurrently(
+        panel.sparkSession,
+        lambda: write_table(label_all_years(lots, groups), output),
+        lambda: log_report(logger, "peer levels", level_progress(groups)),
+    )
+    log_report(logger, "labels", label_shares(labelled, list(groups.comparisons)))
     return labelled

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from lotlens.storage.files import count_inputs
+
 # Shuffling pays only if it multiplies the number of busy cores by at least this.
 _MIN_GAIN = 2
 
@@ -13,5 +15,5 @@ def spread_over_cores(scan: DataFrame) -> DataFrame:
     files, large enough to be split anyway or not read from files, and streams, are returned as they are.
     """
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    has_few_files = not scan.isStreaming and 0 < len(scan.inputFiles()) * _MIN_GAIN <= n_cores
+    has_few_files = not scan.isStreaming and 0 < count_inputs(scan) * _MIN_GAIN <= n_cores
     return scan.repartition(n_cores) if has_few_files and scan.rdd.getNumPartitions() <= n_cores else scan

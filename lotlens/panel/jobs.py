@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from lotlens.concurrency import concurrently
 from lotlens.ingest.rolls import with_record_id
 from lotlens.panel.history import IS_PANEL_RECORD, wide_panel, year_coverage
 from lotlens.reporting import log_report
@@ -18,10 +19,16 @@ def merge_panel(records: DataFrame, output: str) -> DataFrame:
 
     Records without a ``record_id``, as the roll job stores them, get one from the line they came from.
     """
-    present = {row.fiscal_year for row in records.where(IS_PANEL_RECORD).select("fiscal_year").distinct().collect()}
-    for year in map(fiscal_year, LABEL_YEARS):
-        if year not in present:
+
+    def write() -> DataFrame:
+        return write_table(wide_panel(records if "record_id" in records.columns else with_record_id(records)), output)
+
+    def warn_of_absent_years() -> None:
+        present = {row[0] for row in records.where(IS_PANEL_RECORD).select("fiscal_year").distinct().collect()}
+        for year in sorted(set(map(fiscal_year, LABEL_YEARS)) - present):
             logger.warning("there are no %s records; the panel is built without them", year)
-    panel = write_table(wide_panel(records if "record_id" in records.columns else with_record_id(records)), output)
-    log_report(logger, "merged", lambda: year_coverage(records))
+
+    panel, *_ = concurrently(
+        records.sparkSession, write, warn_of_absent_years, lambda: log_report(logger, "merged", year_coverage(records))
+    )
     return panel

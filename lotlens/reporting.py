@@ -1,14 +1,16 @@
 """Progress reports of the jobs, written to the ``lotlens`` loggers."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+MAX_LOG_LINES = 1_000
 
-def log_report(logger: logging.Logger, title: str, report: Callable[[], DataFrame]) -> None:
-    """Log an aggregated table row by row. It is built only if INFO messages are enabled."""
-    if not logger.isEnabledFor(logging.INFO):
-        return
-    for row in report().toLocalIterator():
-        logger.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+
+def log_report(logger: logging.Logger, title: str, report: DataFrame, level: int = logging.INFO) -> None:
+    """Log an aggregated table row by row, from one parallel job. A report too long for a log says that it goes on."""
+    rows = report.orderBy(*report.columns).take(MAX_LOG_LINES + 1)
+    for row in rows[:MAX_LOG_LINES]:
+        logger.log(level, "%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+    if len(rows) > MAX_LOG_LINES:
+        logger.log(level, "%s: only the first %d rows are logged", title, MAX_LOG_LINES)

@@ -6,7 +6,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.functions.expressions import columns, one_of, over, quoted
+from lotlens.functions.text import file_name
 from lotlens.operators.joins import attach
+from lotlens.reporting import log_report
 from lotlens.storage.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -16,7 +18,7 @@ _KIND = r"(?i)(tc234|tc1)(?![0-9])"
 _YEAR_AFTER_FY = r"(?i)fy(?:20)?([0-9]{2})(?![0-9])"
 _BARE_YEAR = r"(?<![0-9])20([0-9]{2})(?![0-9])"
 
-_NAME = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
+_NAME = file_name("file_path")
 
 
 def _from_name(pattern: str) -> str:
@@ -68,8 +70,7 @@ def read_roll_files(spark: SparkSession, folder: str, skip_years: Collection[str
 
 def _check_names(splits: DataFrame) -> None:
     """Refuse files that share a name, and warn about those whose name does not describe them."""
-    doubtful = splits.where("name_is_taken OR year IS NULL OR file_kind IS NULL")
-    for file in doubtful.select("file_path", "name_is_taken").distinct().toLocalIterator():
-        if file.name_is_taken:
-            raise ValueError(f"another roll file has the same name as {file.file_path}")
-        logger.warning("skipping %s: its name does not tell the fiscal year and kind", file.file_path)
+    if clashing := splits.where("name_is_taken").selectExpr("min(file_path)").first()[0]:
+        raise ValueError(f"another roll file has the same name as {clashing}")
+    nameless = splits.where("year IS NULL OR file_kind IS NULL").select("file_path").distinct()
+    log_report(logger, "skipping a file whose name does not tell the fiscal year and kind", nameless, logging.WARNING)

@@ -1,54 +1,57 @@
-"""Sales sheets that were exported as delimited text."""
+"""Sales sheets that were exported as delimited text.
 
-import re
-from pathlib import PurePosixPath
-from urllib.parse import unquote
+Spark's CSV reader needs a fixed width and skips blank lines, whereas a sheet may be of any width and its header is
+found by row number. So, like workbooks, exports are opened file by file inside tasks.
+"""
 
+import csv
+import io
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from lotlens.functions.expressions import columns, quoted
-from lotlens.operators.joins import attach
-from lotlens.storage.reports import small_table
+from lotlens.functions.expressions import quoted
+from lotlens.functions.text import file_name
+from lotlens.storage.files import list_inputs
 from lotlens.storage.workspace import materialize
 
-# As many columns as the older spreadsheet format can hold.
-SHEET_COLUMNS = 256
-
 # Spark spells the start of one file's address in several ways.
-_SCHEME = r"\A\w+:/+"
+_SCHEME = quoted(r"\A\w+:/+")
+_ROWS = pa.schema({"file_path": pa.string(), "row_no": pa.int64(), "cells": pa.list_(pa.string())})
+_ROWS_PER_BATCH = 10_000
 
 
-def read_sheet_exports(
-    spark: SparkSession, folder: str, delimiter: str = ",", n_columns: int = SHEET_COLUMNS
-) -> DataFrame:
+def read_sheet_exports(spark: SparkSession, folder: str, delimiter: str = ",") -> DataFrame:
     """The ``.csv``, ``.tsv`` and ``.txt`` files under ``folder`` in the layout of ``sale_sheets``.
 
-    Quoted cells may hold line breaks. A line without even a delimiter is not a row. A file from which nothing can
-    be read gives one row with null cells.
+    ``file_path`` tells files of the same name apart. Quoted cells may hold line breaks, and a blank line is a row
+    without cells. A file from which nothing can be read gives one row with null cells and an ``error``.
     """
-    names = [f"c{position}" for position in range(n_columns)]
+
+    def split_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for batch in batches:
+            for path, content in zip(*batch.columns):
+                text = io.TextIOWrapper(io.BytesIO(content.as_py()), "utf-8-sig", "replace", newline="")
+                for rows in batched(enumerate(csv.reader(text, delimiter=delimiter)), _ROWS_PER_BATCH):
+                    cells = [[cell or None for cell in row] for _, row in rows]
+                    yield pa.record_batch([pa.repeat(path, len(rows)), [number for number, _ in rows], cells], _ROWS)
+
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,tsv,txt}", ignoreCorruptFiles=True)
-    parsed = reader.csv(folder, ", ".join(f"{name} string" for name in names), delimiter, multiLine=True, escape='"')
-    padded = parsed.selectExpr(
-        f"regexp_replace(_metadata.file_path, {quoted(_SCHEME)}, '') AS file_path",
-        "monotonically_increasing_id() AS read_order",
-        f"array({', '.join(names)}) AS padded",
-    )
-    n_cells = "array_max(transform(padded, (cell, at) -> IF(cell IS NULL, 0, at + 1)))"
-    rows = materialize(padded.selectExpr("file_path", "read_order", f"slice(padded, 1, {n_cells}) AS cells"), "sheets")
-
-    # Each file is read by one task from start to end, so its rows are numbered without gaps.
-    starts = rows.groupBy("file_path").agg(*columns(first_read="min(read_order)"))
-    listed = [(re.sub(_SCHEME, "", path), _workbook_name(path)) for path in parsed.inputFiles()]
-    listing = small_table(spark, listed, {"file_path": "string", "source_file": "string"})
-    files = materialize(attach(listing, starts, ["file_path"]), "sheet-files")
-
-    unreadable = files.where("first_read IS NULL").selectExpr("source_file", "0", "NULL")
-    named = attach(rows, files, ["file_path"])
-    return named.selectExpr("source_file", "read_order - first_read AS row_no", "cells").union(unreadable)
-
-
-def _workbook_name(path: str) -> str:
-    """An export goes by its workbook: 2019_east.xls.csv by 2019_east.xls, and 2019_east.csv by 2019_east.xlsx."""
-    stem = PurePosixPath(unquote(path)).stem
-    return stem if "." in stem else f"{stem}.xlsx"
+    exports = reader.format("binaryFile").load(folder)
+    contents = exports.selectExpr(f"regexp_replace(_metadata.file_path, {_SCHEME}, '') AS file_path", "content")
+    rows = materialize(contents.mapInArrow(split_all, from_arrow_schema(_ROWS)), "sheets")
+
+    listed = list_inputs(exports).selectExpr(f"regexp_replace(file_path, {_SCHEME}, '') AS file_path")
+    unreadable = listed.join(rows.where("row_no = 0"), "file_path", "left_anti")
+    unreadable = unreadable.selectExpr("*", "0L AS row_no", "'the file is empty or cannot be fetched' AS error")
+    return rows.unionByName(unreadable, allowMissingColumns=True).selectExpr(f"{_workbook_name()} AS source_file", "*")
+
+
+def _workbook_name() -> str:
+    """An export goes by its workbook: 2019_east.xls.csv by 2019_east.xls, and 2019_st.ann.csv by 2019_st.ann.xlsx."""
+    stem = f"regexp_replace({file_name('file_path')}, '[.][a-z]+$', '')"
+    return f"IF({stem} RLIKE '[.]xlsx?$', {stem}, concat({stem}, '.xlsx'))"

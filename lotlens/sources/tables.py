@@ -25,6 +25,7 @@ LAYOUTS = {
     },
     "sale_sheets": {"source_file": "string", "row_no": "bigint", "cells": "array<string>"},
     "sale_workbooks": {"source_file": "string", "file_bytes": "binary"},
+    "legacy_workbooks": {"source_file": "string", "file_bytes": "binary"},
     "assessments": {"record_id": "bigint", **RECORD_COLUMNS},
     "lot_panel": {"row_id": "bigint", **RECORD_COLUMNS, **HISTORY_COLUMNS},
     "labeled_lots": {"row_id": "bigint", **RECORD_COLUMNS, **HISTORY_COLUMNS, **FLAG_COLUMNS, TARGET: "string"},

@@ -1,6 +1,5 @@
 """Sales workbooks, opened file by file inside Spark tasks."""
 
-import logging
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -14,11 +13,10 @@ from lotlens.sources.xls import xls_cells
 from lotlens.sources.xlsx import xlsx_cells
 from lotlens.storage.workspace import materialize
 
-logger = logging.getLogger(__name__)
-
 _SHEET_ROWS = pa.schema(
     {
         "source_file": pa.string(),
+        "file_path": pa.string(),
         "row_no": pa.int64(),
         "cells": pa.list_(pa.string()),
         "is_number": pa.list_(pa.bool_()),
@@ -28,39 +26,38 @@ _SHEET_ROWS = pa.schema(
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.xls`` and ``.xlsx`` files under ``folder`` in the layout of ``sale_workbooks``."""
+    """The ``.xls`` and ``.xlsx`` files under ``folder`` in the layout of ``sale_workbooks``, with ``file_path``."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.{xls,xlsx}")
-    return reader.load(folder).selectExpr("substring_index(path, '/', -1) AS source_file", "content AS file_bytes")
+    name = "substring_index(path, '/', -1) AS source_file"
+    return reader.load(folder).selectExpr(name, "path AS file_path", "content AS file_bytes")
 
 
 def open_workbooks(workbooks: DataFrame) -> DataFrame:
     """The first sheet of every workbook in the layout of ``sale_sheets``.
 
     A further column, ``is_number``, tells which cells were stored as numbers. A file that cannot be read to
-    its end is logged and gives one row with null cells.
+    its end gives one row with null cells and its ``error``.
     """
-    files = spread_over_cores(workbooks.select("source_file", "file_bytes"))
-    decoded = files.mapInArrow(_open_all, from_arrow_schema(_SHEET_ROWS))
-    rows = materialize(decoded, "workbook-rows")
-    for broken in rows.where("error IS NOT NULL").select("source_file", "error").toLocalIterator(True):
-        logger.warning("cannot open %s: %s", broken.source_file, broken.error)
-    return rows.drop("error")
+    path = "file_path" if "file_path" in workbooks.columns else "source_file AS file_path"
+    files = spread_over_cores(workbooks.selectExpr("source_file", path, "file_bytes"))
+    return materialize(files.mapInArrow(_open_all, from_arrow_schema(_SHEET_ROWS)), "workbook-rows")
 
 
 def _open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for name, content in zip(*batch.columns):
+        for name, path, content in zip(*batch.columns):
+            file = {"source_file": name.as_py(), "file_path": path.as_py()}
             try:
-                yield pa.RecordBatch.from_pylist(_sheet_rows(name.as_py(), content.as_py()), _SHEET_ROWS)
+                yield pa.RecordBatch.from_pylist(_sheet_rows(file, content.as_py()), _SHEET_ROWS)
             except MemoryError:
                 raise
             except Exception as error:
                 # Damaged bytes surface as zip, zlib, XML, struct or index errors alike.
-                broken = {"source_file": name.as_py(), "row_no": 0, "error": repr(error)}
+                broken = {**file, "row_no": 0, "error": repr(error)}
                 yield pa.RecordBatch.from_pylist([broken], _SHEET_ROWS)
 
 
-def _sheet_rows(name: str, content: bytes) -> list[dict]:
+def _sheet_rows(file: dict[str, str], content: bytes) -> list[dict]:
     """The rows of one workbook. Its content decides the format, since file names often get it wrong."""
     filled = defaultdict(dict, {0: {}})
     cells = xls_cells(content) if content.startswith(XLS_SIGNATURE) else xlsx_cells(content)
@@ -72,5 +69,5 @@ def _sheet_rows(name: str, content: bytes) -> list[dict]:
         padded = [row.get(column, (None, False)) for column in range(max(row, default=-1) + 1)]
         texts = [text for text, _ in padded]
         numbers = [is_number for _, is_number in padded]
-        rows.append({"source_file": name, "row_no": row_no, "cells": texts, "is_number": numbers})
+        rows.append({**file, "row_no": row_no, "cells": texts, "is_number": numbers})
     return rows

@@ -4,6 +4,7 @@ The layouts and record numbers are those of the published [MS-CFB] and [MS-XLS]
 """
 
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 from itertools import takewhile
 from struct import iter_unpack, pack, unpack, unpack_from
 
@@ -78,9 +79,13 @@ def _workbook_stream(content: bytes) -> bytes:
     streams = {name[: max(length - 2, 0)].decode("utf-16-le"): place for name, length, *place in entries}
     start, length = streams["Workbook"]
     if length >= small_limit:
-        return _chain(sectors, size, table, start)[:length]
-    small_table = _numbers(_chain(sectors, size, table, small_table_start))
-    return _chain(_chain(sectors, size, table, entries[0][2]), 64, small_table, start)[:length]
+        stream = _chain(sectors, size, table, start)
+    else:
+        small_table = _numbers(_chain(sectors, size, table, small_table_start))
+        stream = _chain(_chain(sectors, size, table, entries[0][2]), 64, small_table, start)
+    if len(stream) < length:
+        raise ValueError("the workbook is cut off")
+    return stream[:length]
 
 
 def _numbers(data: bytes) -> list[int]:
@@ -153,4 +158,4 @@ def _unpacked(packed: int) -> float:
 
 
 def _numeral(number: float) -> str:
-    return repr(number).removesuffix(".0")
+    return format(Decimal(repr(number + 0.0)), "f").removesuffix(".0")

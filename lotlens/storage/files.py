@@ -32,6 +32,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def count_inputs(scan: DataFrame) -> int:
+    """The number of files that a scan reads. Their list stays in the JVM, which has it anyway."""
+    return len(scan._jdf.inputFiles())
+
+
+def list_inputs(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of every file of a scan, empty files too, without copying the list into Python."""
+    spark = scan.sparkSession
+    paths = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("file_path")
+
+
 def fingerprint(spark: SparkSession, path: str) -> tuple[int, ...]:
     """Figures that change when the data under ``path`` is rewritten or added to; none if there is no such path.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.schema import ddl
 from lotlens.sources.tables import LAYOUTS, read_table, table_path
+from lotlens.storage.files import count_inputs
 from lotlens.storage.workspace import scratch_path
 
 REPLAY_BATCHES = 3
@@ -22,10 +23,10 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, n_batches: int
     """
     rows = read_table(spark, data_dir, table)
     folder = table_path(data_dir, table)
-    n_files = len(rows.inputFiles())
+    n_files = count_inputs(rows)
     if n_files < n_batches:
         folder = scratch_path(spark, "arrivals")
         dealt = rows.selectExpr("*", f"pmod(xxhash64(*), {n_batches}) AS delivery")
         dealt.write.partitionBy("delivery").parquet(folder)
-        n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+        n_files = count_inputs(spark.read.schema(rows.schema).parquet(folder))
     return read_arrivals(spark, folder, table, max(n_files // n_batches, 1))

@@ -4,6 +4,7 @@ import csv
 import math
 import os
 import statistics
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -42,6 +43,27 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def counted_jobs(spark):
+    """A list that, once the block ends, holds the ids of the Spark jobs that it started."""
+    group, jobs = uuid.uuid4().hex, []
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
+def rows_moved(spark, jobs):
+    """How many rows some jobs read from files, and how many they shuffled."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    stage_ids = {stage_id for job in jobs for stage_id in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(stage_id) for stage_id in stage_ids]
+    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def table_of(spark, name, rows):
     """A table with the layout of ``name`` from dicts; columns that a dict leaves out are null."""
     layout = LAYOUTS[name]

@@ -11,12 +11,13 @@ from datetime import datetime, timedelta
 import pytest
 
 from lotlens.ingest import queries, sql
-from lotlens.ingest.jobs import NoReadableSales, load_sales, load_sales_workbooks
+from lotlens.ingest.jobs import UNREADABLE_FILES, NoReadableSales, load_sales, load_sales_workbooks
+from lotlens.ingest.sales import describe_headers
 from lotlens.sources.raw import SalesFormat, SalesSource
 from lotlens.sources.tables import read_table
 from lotlens.sources.xlsx import xlsx_cells
 from tests.rows import SHEET_HEADER, sheet, xlsx, xlsx_of_xml
-from tests.support import assert_matches_sql, assert_same_rows, table_of, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, counted_jobs, table_of, write_tables
 
 WORKBOOK_ROWS = [
     ["Sales"],
@@ -45,7 +46,7 @@ def test_workbook_cells_become_sales(spark, tmp_path, caplog, shared):
             ("1000120009", "", None, None, None, "2020 east.xlsx"),
         ],
     )
-    assert "cannot open 2021_cut_off.xlsx: BadZipFile" in caplog.text
+    assert re.search("unreadable sales file: source_file=2021_cut_off.xlsx, .*error=BadZipFile", caplog.text)
     assert "no sales file has the columns NEIGHBORHOOD" in caplog.text
 
 
@@ -102,3 +103,56 @@ def test_delimited_exports_give_the_same_sales(spark, data_dir, tmp_path, caplog
     sheets = SalesSource(str(tmp_path), SalesFormat.EXPORTS, delimiter=";").sheets(spark)
     assert_matches_sql(load_sales(sheets, f"{tmp_path}/out"), data_dir, sql.SALES_INGEST)
     assert "skipping unreadable sales file" in caplog.text
+
+
+def sales_in(spark, folder, kind):
+    sales = load_sales(SalesSource(f"{folder}/in", kind).sheets(spark), f"{folder}/out")
+    return sales.select("source_file", "bbl", "sale_price").collect()
+
+
+def put(folder, name, content):
+    path = folder / "in" / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+
+
+def as_csv(rows):
+    return "".join(",".join(map(str, row)) + "\n" for row in rows).encode()
+
+
+def test_exports_may_be_wide_dotted_or_start_with_blank_lines(spark, tmp_path):
+    key, padding = ["BOROUGH", "BLOCK", "LOT"], [""] * 296
+    put(tmp_path, "2019_st.george + co.csv", as_csv([[*key, "SALE PRICE"], [5, 1, 2, 200_000]]))
+    put(tmp_path, "2020_wide.xls.csv", as_csv([[*key, *padding, "SALE PRICE"], [1, 2, 3, *padding, 1e5]]))
+    put(tmp_path, "2021_blank.csv", as_csv([["Sales"], [], [], [], [*key, "SALE PRICE"], [2, 1, 1, 3e5]]))
+    assert sorted(sales_in(spark, tmp_path, SalesFormat.EXPORTS)) == [
+        ("2019_st.george + co.xlsx", "5000010002", 200_000),
+        ("2020_wide.xls", "1000020003", 100_000),
+        ("2021_blank.xlsx", "2000010001", 300_000),
+    ]
+    headers = describe_headers(SalesSource(f"{tmp_path}/in", SalesFormat.EXPORTS).sheets(spark))
+    assert headers.where("source_file = '2021_blank.xlsx'").first().header_row == 4
+
+
+@pytest.mark.parametrize(
+    ("kind", "ending", "encode"), [(SalesFormat.EXPORTS, "csv", as_csv), (SalesFormat.WORKBOOKS, "xlsx", xlsx)]
+)
+def test_files_of_one_name_in_two_folders_keep_their_own_headers(spark, tmp_path, kind, ending, encode):
+    put(tmp_path, f"a/2021_sales.{ending}", encode([["BOROUGH", "BLOCK", "LOT", "SALE PRICE"], [1, 7, 70, 100_000]]))
+    put(tmp_path, f"b/2021_sales.{ending}", encode([["BOROUGH", "LOT", "BLOCK", "SALE PRICE"], [2, 50, 5, 200_000]]))
+    assert sorted(row.bbl for row in sales_in(spark, tmp_path, kind)) == ["1000070070", "2000050050"]
+
+
+def test_broken_files_are_all_listed_by_as_many_jobs_for_any_number_of_partitions(spark, tmp_path):
+    # Deliberately broken workbooks, made up for the test.
+    workbooks = [{"source_file": f"2020_{at}.xlsx", "file_bytes": b"broken"} for at in range(24)]
+    workbooks.append({"source_file": "2020_good.xlsx", "file_bytes": xlsx(WORKBOOK_ROWS)})
+
+    def n_jobs(n_partitions):
+        with counted_jobs(spark) as jobs:
+            load_sales_workbooks(table_of(spark, "sale_workbooks", workbooks).repartition(n_partitions), str(tmp_path))
+        return len(jobs)
+
+    assert n_jobs(24) == n_jobs(2)
+    errors = [row.error for row in spark.read.parquet(f"{tmp_path}/{UNREADABLE_FILES}").collect()]
+    assert len(errors) == 24 and all("BadZipFile" in error for error in errors)

@@ -6,6 +6,8 @@ from struct import pack
 import pytest
 
 from lotlens.ingest.jobs import load_sales_workbooks
+from lotlens.ingest.queries import legacy_xls_ingest
+from lotlens.sources.tables import read_table
 from lotlens.sources.xls import SIGNATURE, xls_cells
 from tests.support import assert_same_rows, table_of
 
@@ -61,7 +63,7 @@ def test_formula_text_counts_and_embedded_charts_do_not():
 
 
 def test_cut_off_and_encrypted_files_are_refused():
-    for content in (xls()[:700], xls()[:2000], xls(workbook_records=record(0x002F, bytes(6)))):
+    for content in (xls()[:700], xls()[:2000], xls()[:-1], xls(workbook_records=record(0x002F, bytes(6)))):
         with pytest.raises(ValueError):
             list(xls_cells(content))
 
@@ -74,3 +76,17 @@ def test_a_binary_workbook_becomes_sales(spark, tmp_path):
     sales = load_sales_workbooks(table_of(spark, "sale_workbooks", [workbook]), str(tmp_path))
     expected = [("4000120007", 250000.0, datetime(2015, 1, 1))]
     assert_same_rows(sales.select("bbl", "sale_price", "sale_date").collect(), expected)
+
+
+def test_numerals_have_no_exponent():
+    content = xls(*(cell(0x0203, 0, at, pack("<d", number)) for at, number in enumerate((1e16, 2.5e-7, -0.0))))
+    assert [text for _, _, text, _ in xls_cells(content)] == ["10000000000000000", "0.00000025", "0"]
+
+
+def test_sample_workbooks_give_sales_of_whole_files_only(spark, data_dir):
+    sales = legacy_xls_ingest(spark, data_dir).collect()
+    workbooks = read_table(spark, data_dir, "legacy_workbooks").collect()
+    cut_off = {name for name, content in workbooks if len(content) % 512}
+    assert sales and not cut_off & {sale.source_file for sale in sales}
+    assert all(sale.sale_price > 10_000 and 2015 <= sale.sale_year <= 2017 for sale in sales)
+    assert sum(sale.sale_date.year == sale.sale_year for sale in sales if sale.sale_date) > 0.8 * len(sales)
