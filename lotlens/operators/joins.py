@@ -5,6 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_LIMIT_SETTING = "spark.lotlens.maxBroadcastKeys"
+DEFAULT_BROADCAST_LIMIT = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a stored table of short keys for broadcast if its row count allows; otherwise a join shuffles."""
+    limit = int(keys.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return F.broadcast(keys) if keys.count() <= limit else keys
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "left"
