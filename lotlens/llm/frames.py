@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from lotlens.operators.ranking import place_in_slices, slice_offsets
 from lotlens.session import shuffle_partitions
 
-BROADCAST_LIMIT_SETTING = "spark.lotlens.maxBroadcastKeys"
-DEFAULT_BROADCAST_LIMIT = 1_000_000
-
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
@@ -31,12 +28,6 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark a written table of fixed-width keys for broadcast if its row count allows; otherwise a join shuffles."""
-    limit = int(keys.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(keys) if keys.count() <= limit else keys
-
-
 def with_hashed_position(rows: DataFrame, group: str, key: str) -> DataFrame:
     """Add ``position``, gapless from 0 within each ``group``, in an order that only the values of ``key`` decide.
 

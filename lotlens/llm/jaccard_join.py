@@ -24,11 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.llm.components import connected_components
-from lotlens.llm.frames import broadcast_if_few, unpacked, with_fields
+from lotlens.llm.frames import unpacked, with_fields
 from lotlens.llm.prefix_groups import link_sets
 from lotlens.llm.shingles import shingle_sets
 from lotlens.llm.tasks import map_texts, text_chunks, text_or_empty
-from lotlens.operators.joins import attach
+from lotlens.operators.joins import attach, broadcast_if_few
 from lotlens.session import shuffle_partitions
 from lotlens.storage.workspace import materialize, scratch_path, scratch_scope, write_table
 

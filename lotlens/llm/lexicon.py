@@ -31,8 +31,9 @@ def plain_words(texts: pa.Array) -> Words:
 def _grams(words: pa.Array) -> tuple[np.ndarray, Iterator[np.ndarray]]:
     """For the marked words end to end: each byte's word, and per size the n-gram that starts at each byte."""
     data, offsets = string_bytes(pc.binary_join_element_wise("<", words.cast(pa.string()), ">", ""))
+    owners = row_numbers(np.diff(offsets)).astype(np.int32)
     eight_bytes = np.ndarray(len(data), "<u8", data.tobytes() + bytes(8), strides=(1,)).copy()
-    return row_numbers(np.diff(offsets)), (eight_bytes & np.uint64(256**size - 1) for size in GRAM_SIZES)
+    return owners, (eight_bytes & np.uint64(256**size - 1) for size in GRAM_SIZES)
 
 
 def _filter_slots(grams: np.ndarray) -> np.ndarray:
@@ -43,6 +44,15 @@ def _highest(scores: np.ndarray, count: int) -> np.ndarray:
     return np.argsort(-scores, kind="stable")[:count]
 
 
+def _texts_holding(texts: Words, labels: np.ndarray) -> np.ndarray:
+    """Per label 0 and 1, the number of texts that hold each distinct word."""
+    counts = np.zeros((2, len(texts.distinct)), np.int32)
+    for label, places in zip(labels, np.split(texts.places, texts.offsets[1:-1])):
+        if label in (0, 1):
+            counts[label, np.unique(places)] += 1
+    return counts
+
+
 class Spellings(NamedTuple):
     """For distinct words and a last, blank one: the row in the word table, and the rows in the n-gram table."""
 
@@ -66,25 +76,22 @@ class Lexicon:
 
         Texts with a label other than 0 or 1 are not counted.
         """
-        n_words = len(texts.distinct)
-        pairs = np.sort(row_numbers(np.diff(texts.offsets)) * n_words + texts.places)
-        rows, words = np.divmod(pairs[starts_run(pairs)], max(n_words, 1))
-        counts = [np.bincount(words[labels[rows] == label], minlength=n_words) for label in (0, 1)]
+        counts = _texts_holding(texts, labels)
         odds = (counts[1].sum() + 1) / (counts[0].sum() + 1)
 
         def evidence(negative: np.ndarray, positive: np.ndarray) -> np.ndarray:
             return np.log((positive + _PRIOR_COUNT) / (odds * negative + _PRIOR_COUNT))
 
-        owners, by_size = _grams(texts.distinct)
-        best_grams, best_evidence = [], []
-        for gram_size, grams in zip(GRAM_SIZES, by_size):
+        def best_of(gram_size: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             inside = np.flatnonzero(owners[: 1 - gram_size] == owners[gram_size - 1 :])
-            distinct = pa.array(grams[inside]).dictionary_encode()
-            found = evidence(*(np.bincount(distinct.indices.to_numpy(), count[owners[inside]]) for count in counts))
+            inside = inside[np.argsort(grams[inside])]
+            firsts = np.flatnonzero(starts_run(grams[inside]))
+            found = evidence(*(np.add.reduceat(count[owners[inside]], firsts) for count in counts))
             best = _highest(found, size)
-            best_grams.append(distinct.dictionary.to_numpy()[best])
-            best_evidence.append(found[best])
-        grams, gram_evidence = np.concatenate(best_grams), np.concatenate(best_evidence)
+            return grams[inside[firsts[best]]], found[best]
+
+        owners, by_size = _grams(texts.distinct)
+        grams, gram_evidence = map(np.concatenate, zip(*map(best_of, GRAM_SIZES, by_size)))
         best = _highest(gram_evidence, size)
         best = best[np.argsort(grams[best])]
 

@@ -6,8 +6,8 @@ import pytest
 
 from lotlens.llm import queries, sql
 from lotlens.llm.components import connected_components
-from lotlens.llm.frames import BROADCAST_LIMIT_SETTING
 from lotlens.llm.jaccard_join import JoinRules, drop_near_duplicates, near_duplicate_classes
+from lotlens.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.corpus import CLASHING, ODD_TEXTS, assert_matches_document_sql, documents, prose
 from tests.support import assert_same_rows, settings
 

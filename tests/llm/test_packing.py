@@ -26,8 +26,8 @@ def sequence_lengths(pieces, window):
 
 
 def test_all_exact_fills_are_listed_once():
-    expected = [fill for n in (1, 2, 3) for fill in combinations_with_replacement(range(12, 0, -1), n) if sum(fill) == 12]
-    assert sorted(exact_fills(12, 3)) == sorted(expected)
+    fills = [fill for depth in (1, 2, 3) for fill in combinations_with_replacement(range(12, 0, -1), depth)]
+    assert sorted(exact_fills(12, 3)) == sorted(fill for fill in fills if sum(fill) == 12)
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -73,8 +73,8 @@ def test_odd_documents_can_be_read_back_from_the_sequences(spark, word_vocabular
 
 
 def test_pieces_of_one_length_keep_their_other_columns(spark):
-    pieces = spark.range(3000).selectExpr("id AS doc_id", "0L AS start", "680L AS length", "'kept' AS cells", "1 AS offset")
-    rows = pack_pieces(pieces).collect()
+    pieces = spark.range(3000).selectExpr("id AS doc_id", "0L AS start", "680L AS length")
+    rows = pack_pieces(pieces.selectExpr("*", "'kept' AS cells", "1 AS offset")).collect()
     assert sequence_lengths(rows, 2048) == [2040] * 1000 and {row.cells for row in rows} == {"kept"}
 
 

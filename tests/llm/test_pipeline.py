@@ -33,7 +33,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_i
         None: (prose(1009, 20),) * 2,
     }
     texts = labelled | {doc_id: text for doc_id, (text, _) in planted.items()}
-    folder = data_folder(spark, tmp_path, list(texts.values()), list(texts), [(at, int(at % 3 == 0)) for at in labelled])
+    labels = [(at, int(at % 3 == 0)) for at in labelled]
+    folder = data_folder(spark, tmp_path, list(texts.values()), list(texts), labels)
     docs = spark.read.parquet(table_path(folder, "documents"))
     layout = docs.dtypes
     for _, stage in corpus_pipeline.STAGES:

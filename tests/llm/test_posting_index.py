@@ -12,7 +12,8 @@ from lotlens.storage.reports import small_table
 
 def embeddings(spark, vectors, ids=None):
     rows = [(vec_id, vector, "clash", "clash") for vec_id, vector in zip(ids or range(len(vectors)), vectors)]
-    return small_table(spark, rows, {"vec_id": "bigint", "embedding": "array<double>", "id": "string", "page": "string"})
+    layout = {"vec_id": "bigint", "embedding": "array<double>", "id": "string", "page": "string"}
+    return small_table(spark, rows, layout)
 
 
 def answers_of(result):

@@ -40,7 +40,7 @@ def model(spark):
     return RandomnessModel.fit(labelled_samples(documents(spark, [prose(seed, 400) for seed in range(60)])))
 
 
-FRAGMENTS = ["token", "PassWord", "api_key", "ſecret", "toKen", "=", " : ", '"', "AKIA", "0a1b2c3d" * 2, "ABCD12", "é "]
+FRAGMENTS = ["token", "PassWord", "api_key", "ſecret", "toKen", "=", " : ", '"', "AKIA", "0a1b2c3d" * 2, "ABC12", "é "]
 
 
 @settings(deadline=None, max_examples=300)
@@ -55,7 +55,8 @@ def test_unseen_keys_and_identifiers_are_told_apart(model):
     keys = [encode(draw.randbytes(15)).decode() for encode in (base64.b64encode, base64.b32encode) * 200]
     keys += [draw.randbytes(12).hex() for _ in range(200)]
     words = re.findall("[a-z]+", prose(999, 3000))
-    names = [joint.join(map(spell, words[at : at + 4])) for at in range(600) for joint, spell in (("_", str), ("", str.title))]
+    styles = (("_", str), ("", str.title))
+    names = [joint.join(map(spell, words[at : at + 4])) for at in range(600) for joint, spell in styles]
     assert (model.score(keys) >= MIN_BITS).mean() > 0.95
     assert (model.score(names) >= MIN_BITS).mean() < 0.005
 

@@ -74,7 +74,8 @@ def test_without_both_classes_nothing_is_toxic(spark, labels):
 
 
 def test_query_ranks_held_out_documents(spark, data_dir):
-    rows = queries.toxicity_scores(spark, data_dir).join(read_corpus_table(spark, data_dir, "labels"), "doc_id").collect()
+    labels = read_corpus_table(spark, data_dir, "labels")
+    rows = queries.toxicity_scores(spark, data_dir).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.5) for row in rows)
     toxic, clean = (np.array([row.score for row in rows if row.held_out and row.toxic == label]) for label in (1, 0))
