@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from lotlens.functions.expressions import aliased, columns, over, quoted, stack
-from lotlens.functions.labels import HAS_AREA
 from lotlens.functions.numeric import or_zero, rounded_pct
 from lotlens.operators.joins import attach
+from lotlens.operators.ratio_bins import with_ratio_bin
 from lotlens.schema import ASSESSED, CLASSES, FAIR, OVER, TARGET, UNDER, UNKNOWN
 from lotlens.storage.workspace import materialize
 
@@ -25,17 +25,13 @@ def _label_counts(labels: Iterable[str]) -> dict[str, str]:
     return {f"n_{label}": or_zero(f"sum(n_lots) FILTER (WHERE {TARGET} = {quoted(label)})") for label in labels}
 
 
-def _histogram_bin() -> str:
-    """A lot's bin of assessed value per square foot, where no value counts as 0."""
-    # Dividing once, by the reduced fraction, puts a value that lies exactly on a bound into the upper bin.
-    width = Fraction(HISTOGRAM_END, HISTOGRAM_BINS)
-    scaled = f"{ASSESSED} * {width.denominator} / (gross_sqft * {width.numerator})"
-    return f"IF({ASSESSED} > 0 AND {HAS_AREA}, int(least({scaled}, {HISTOGRAM_BINS - 1})), 0)"
-
-
 def tally(lots: DataFrame) -> DataFrame:
-    """The input of all summaries: ``n_lots`` by borough, class, label and bin, in rows that may repeat a key."""
-    return lots.selectExpr("boro", "bldg_class", TARGET, f"{_histogram_bin()} AS bin_no", "1 AS n_lots")
+    """The input of all summaries: ``n_lots`` by borough, class, label and bin, in rows that may repeat a key.
+
+    The bin is that of the assessed value per square foot, where no value counts as 0.
+    """
+    binned = with_ratio_bin(lots, ASSESSED, "gross_sqft", Fraction(HISTOGRAM_END, HISTOGRAM_BINS), HISTOGRAM_BINS)
+    return binned.selectExpr("boro", "bldg_class", TARGET, "bin_no", "1 AS n_lots")
 
 
 def with_borough_name(rows: DataFrame, boroughs: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
 """The dashboard's exported documents and estimates."""
 
 import json
+import math
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import product
 
 import pytest
 
@@ -22,6 +25,16 @@ def test_values_on_a_bin_bound_go_up(spark):
     assert {row.bin_no: row.n_lots for row in bins.collect() if row.n_lots} == {0: 3, 1: 1, 3: 1, 59: 2}
 
 
+def test_bins_are_those_of_exact_fractions(spark):
+    values = [(1e308, 1e308), (1.7e308, 1e306), (5e-324, 5e-324), (1e308, 5e-324), (41.666666666666664, 1.0)]
+    for area, bin_no in product((1.0, 3.0, 0.1, 1234.56, 1e305, 3e-310), range(1, 62)):
+        bound = float(Fraction(area) * bin_no * Fraction(500, 60))
+        values += [(value, area) for value in (math.nextafter(bound, 0), bound, math.nextafter(bound, math.inf))]
+    lots = [labelled_lot(n, boro=n, finacttot=value, gross_sqft=area) for n, (value, area) in enumerate(values)]
+    bins = [row.bin_no for row in sorted(tally(table_of(spark, "labeled_lots", lots)).collect())]
+    assert bins == [min(Fraction(value) / Fraction(area) // Fraction(500, 60), 59) for value, area in values]
+
+
 def test_the_summary_document_adds_up(spark, odd_dir, tmp_path):
     lots, boroughs = (read_table(spark, odd_dir, name) for name in ("labeled_lots", "boroughs"))
     (tmp_path / "summary.json").write_text("an earlier document")
