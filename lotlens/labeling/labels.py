@@ -66,7 +66,8 @@ class BinnedLots:
 
     def peer_groups(self, comparisons: Mapping[int, Comparison], estimate: bool = False) -> PeerGroups:
         """The groups under the part of the hierarchy that these lots have columns for."""
-        return PeerGroups(self.rows, self.rules.levels_within(self.rows.columns), comparisons, self.scope, estimate)
+        levels = self.rules.levels_within(self.rows.columns)
+        return PeerGroups(self.rows, levels, comparisons, self.scope, estimate, self.n_rows)
 
     def comparison(self, year: int) -> Comparison:
         """The comparison of one year's assessed value per square foot."""

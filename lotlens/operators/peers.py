@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lotlens.functions.expressions import aliased, case, columns, over, stack
-from lotlens.operators.joins import attach
+from lotlens.operators.joins import attach, broadcast_if_few
 from lotlens.operators.quantiles import MEDIAN, large_group_quantiles, small_group_quantiles
-from lotlens.operators.ranking import group_limit, highest
+from lotlens.operators.ranking import fits_one_task, group_limit, highest
 from lotlens.storage.workspace import materialize
 
 Levels = Sequence[Sequence[str]]
@@ -36,11 +36,20 @@ def cell_keys(levels: Levels) -> list[str]:
     return [key for key, _ in Counter(key for level in levels for key in level).most_common()]
 
 
+def _with_sums(cells: DataFrame, group: Sequence[str], amounts: Mapping[str, str], by_windows: bool) -> DataFrame:
+    """Add each group's sums of ``amounts``. Without windows, no task needs a whole group."""
+    sums = {name: f"sum({amount})" for name, amount in amounts.items()}
+    if by_windows:
+        return cells.selectExpr("*", *(f"{total} {over(group)} AS {name}" for name, total in sums.items()))
+    return attach(cells, broadcast_if_few(materialize(cells.groupBy(*group).agg(*columns(**sums)), "sums")), group)
+
+
 class PeerGroups:
     """The peer groups of ``rows`` for each numbered run of ``comparisons``, within each value of ``scope``.
 
     Each level groups the rows that no earlier level took and whose keys at this level are all non-null, and takes
     the groups that are large enough. With ``estimate``, large groups get sketched instead of exact medians.
+    ``at_most`` is an upper bound on the number of rows, if the caller has one.
     """
 
     def __init__(
@@ -50,12 +59,14 @@ class PeerGroups:
         comparisons: Mapping[int, Comparison],
         scope: Sequence[str] = (),
         estimate: bool = False,
+        at_most: int | None = None,
     ):
         self.rows = rows
         self.levels = levels
         self.comparisons = comparisons
         self._scope = scope
         self._estimate = estimate
+        self._at_most = at_most
         self._keys = [*scope, *cell_keys(levels)]
         self._shared = [key for key in self._keys if key in scope or all(key in level for level in levels)]
         self._masked = {f"group_{key}": self._key_of_group(key) for key in self._keys if key not in self._shared}
@@ -85,20 +96,23 @@ class PeerGroups:
         """Per cell and run: its rows, and the level and size of the group that takes them."""
         counts = {f"n_rows_{run}": f"count({comparison.ratio})" for run, comparison in self.comparisons.items()}
         cells = self.rows.groupBy(*self._keys).agg(*columns(**counts))
-        # However many rows share these keys, their cells are limited by the few values of the other keys.
-        cells = cells.repartition(*self._shared) if self._shared else cells
+        by_windows = fits_one_task(cells.sparkSession, self._at_most)
+        if not by_windows:
+            cells = materialize(cells, "counted-cells")
+            by_windows = fits_one_task(cells.sparkSession, highest(cells.groupBy(*self._shared).count(), "count"))
+        # If the cells that share the coarsest keys fit one task, one shuffle serves all levels.
+        cells = cells.repartition(*self._shared) if by_windows and self._shared else cells
 
         # A cell's rows stop waiting at the first level whose group is large enough.
         waiting = {run: f"n_rows_{run}" for run in self.comparisons}
         for number, level in enumerate(self.levels):
             has_keys = " AND ".join(f"{key} IS NOT NULL" for key in level)
             group = [key for key in self._keys if key in self._scope or key in level]
-            own = {run: f"IF({has_keys}, {rows}, 0)" for run, rows in waiting.items()}
-            sizes = {
-                f"size_{number}_{run}": rows if group == self._keys else f"sum({rows}) {over(group)}"
-                for run, rows in own.items()
-            }
-            cells = cells.selectExpr("*", *aliased(sizes))
+            own = {f"size_{number}_{run}": f"IF({has_keys}, {rows}, 0)" for run, rows in waiting.items()}
+            if group == self._keys:
+                cells = cells.selectExpr("*", *aliased(own))
+            else:
+                cells = _with_sums(cells, group, own, by_windows)
             waiting = {run: f"IF({self._is_taken(number, run)}, 0, {rows})" for run, rows in waiting.items()}
 
         outcome = {}
@@ -137,7 +151,8 @@ class PeerGroups:
 
         limit = group_limit(members.sparkSession)
         wanted = (self._group_keys, "ratio", {"peer_median": MEDIAN})
+        if fits_one_task(members.sparkSession, self._at_most) or highest(self._cells_by_run(), "peer_count") <= limit:
+            return small_group_quantiles(members, *wanted)
+        members = materialize(members.select(*self._group_keys, "peer_count", "ratio"), "peer-members")
         small = small_group_quantiles(members.where(f"peer_count <= {limit}"), *wanted)
-        if highest(self._cells_by_run(), "peer_count") <= limit:
-            return small
         return small.unionByName(large_group_quantiles(members.where(f"peer_count > {limit}"), *wanted))

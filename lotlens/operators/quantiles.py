@@ -2,7 +2,8 @@
 
 Spark's own ``percentile`` holds a whole group in one task. Here only groups with a checked size are sorted
 that way. A larger group is counted in narrow value bands; the counts show which bands hold the wanted
-positions, and only the distinct values of those bands are ordered, spread over many tasks.
+positions, and only the distinct values of those bands are ordered, spread over many tasks. The lists of large
+groups and of their bands are counted and then broadcast, so no join gathers the rows of a large group either.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +13,7 @@ from math import lcm
 from pyspark.sql import DataFrame
 
 from lotlens.functions.expressions import aliased, columns
-from lotlens.operators.joins import attach
+from lotlens.operators.joins import attach, broadcast_if_few
 from lotlens.operators.ranking import fits_one_task, group_limit, highest, slice_offsets, with_position
 from lotlens.storage.workspace import materialize
 
@@ -81,7 +82,7 @@ def large_group_quantiles(
     bands = materialize(slice_offsets(banded, keys).where(holds_wanted), "bands")
 
     values = (
-        attach(banded, bands, [*keys, "slice_no"], "inner")
+        attach(banded, broadcast_if_few(bands), [*keys, "slice_no"], "inner")
         .groupBy(*keys, "group_size", *columns(_band_offset="slice_offset"), "_value")
         .agg(*columns(_copies="count(*)"))
     )
@@ -100,7 +101,7 @@ def _large_groups(rows: DataFrame, keys: Sequence[str], value: str, at_most: int
         return None
     sizes = rows.groupBy(*keys).agg(*columns(group_size=f"count({value})"))
     large = materialize(sizes.where(f"group_size > {group_limit(rows.sparkSession)}").select(*keys), "large-groups")
-    return None if large.isEmpty() else large
+    return None if large.isEmpty() else broadcast_if_few(large)
 
 
 def _places(fractions: Mapping[str, Fraction]) -> str:
