@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from lotlens.functions.expressions import columns, double
-from lotlens.functions.labels import HAS_AREA, against_median
+from lotlens.functions.labels import HAS_AREA, against_median, value_per_sqft
 from lotlens.operators.joins import attach
 from lotlens.operators.quantiles import MEDIAN, exact_quantiles
 from lotlens.schema import ASSESSED
@@ -40,12 +40,24 @@ def estimate_peer_quartiles(lots: DataFrame, accuracy: int = 1000) -> DataFrame:
     return _members(lots).groupBy(*PEER_KEYS).agg(*columns(peer_size="count(*)", **quartiles))
 
 
+def _against_peers(undecided: str) -> list[str]:
+    standing = against_median("value_per_sqft", "peer_median", names=("below", "within", "above"))
+    return [
+        "(try_divide(value_per_sqft, peer_median) - 1) * 100 AS pct_vs_median",
+        f"IF(peer_median IS NULL, {undecided}, {standing}) AS standing",
+    ]
+
+
 def compare_with_peers(lots: DataFrame, stats: DataFrame) -> DataFrame:
     """The valued lots, with how far each lies from its group's median in ``stats``. Works on streams too."""
-    standing = against_median("value_per_sqft", "peer_median", names=("below", "within", "above"), undecided="no_peers")
-    return attach(valued(lots), stats, PEER_KEYS).selectExpr(
-        "*", "(try_divide(value_per_sqft, peer_median) - 1) * 100 AS pct_vs_median", f"{standing} AS standing"
-    )
+    return attach(valued(lots), stats, PEER_KEYS).selectExpr("*", *_against_peers("'no_peers'"))
+
+
+def with_peer_comparison(lots: DataFrame, stats: DataFrame) -> DataFrame:
+    """Like :func:`compare_with_peers`, but lots without a value or a class stay, with nulls in all added columns."""
+    rated = lots.selectExpr("*", f"IF(bldg_class IS NULL, NULL, {value_per_sqft()}) AS value_per_sqft")
+    keys = {"boro": "boro", "bldg_class": "IF(value_per_sqft IS NULL, NULL, bldg_class)"}
+    return attach(rated, stats, keys).selectExpr("*", *_against_peers("NULL"))
 
 
 def peer_histograms(lots: DataFrame, stats: DataFrame, n_bins: int = 40, medians_shown: int = 4) -> DataFrame:

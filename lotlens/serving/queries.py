@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.schema import ASSESSED, TARGET
-from lotlens.serving import jobs, lots, peers, summaries
+from lotlens.serving import jobs, lots, peers, profiles, summaries
 from lotlens.sources.tables import read_table
 from lotlens.storage.workspace import materialize, scratch_path
 
@@ -81,3 +81,8 @@ def lot_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer to each lookup request."""
     directory = lots.lot_directory(_lots(spark, data_dir), _boroughs(spark, data_dir))
     return lots.answer_requests(lots.distinct_requests(read_table(spark, data_dir, "lot_lookups")), directory)
+
+
+def lot_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole answer of the lookup page for every lot."""
+    return profiles.write_profiles(_lots(spark, data_dir), _boroughs(spark, data_dir), scratch_path(spark, "profiles"))

@@ -98,3 +98,19 @@ SELECT request_id, row_id IS NOT NULL AS found, row_id, boro_name, bldg_class, {
        gross_sqft, yrbuilt, finacttot, target_2026
 FROM lot_lookups LEFT JOIN {_NAMED_LOTS} ON {strip('bbl')} = {strip('bbl_text')}
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY row_id DESC) = 1"""
+
+LOT_PROFILES = f"""
+WITH newest AS (
+    SELECT * FROM {_NAMED_LOTS} QUALIFY row_number() OVER (PARTITION BY {strip('bbl')} ORDER BY row_id DESC) = 1),
+points AS (
+    SELECT row_id, list(roll_year ORDER BY roll_year) AS years, list(assessed_value ORDER BY roll_year) AS amounts
+    FROM ({ASSESSMENT_HISTORY}) GROUP BY row_id),
+shown AS (SELECT row_id, list(shown_status ORDER BY label_year) AS statuses FROM ({STATUS_HISTORY}) GROUP BY row_id),
+compared AS (
+    SELECT row_id, peer_p25, peer_p75, {PEER_COMPARISON}
+    FROM {_VALUED_LOTS} JOIN ({PEER_GROUP_STATS}) USING (boro, bldg_class))
+SELECT {strip('newest.bbl')} AS bbl, row_id, boro_name, bldg_class, {strip('zip_code')} AS zip_code, gross_sqft,
+       yrbuilt, units, num_bldgs, bld_story, target_2026, coalesce(years, []) AS history_years,
+       coalesce(amounts, []) AS history_values, statuses, peer_size, peer_p25, peer_median, peer_p75, value_per_sqft,
+       pct_vs_median, standing
+FROM newest LEFT JOIN points USING (row_id) JOIN shown USING (row_id) LEFT JOIN compared USING (row_id)"""

@@ -21,6 +21,7 @@ _SPARK_TYPES = {
     "DOUBLE": "double",
     "DOUBLE[]": "array<double>",
     "INTEGER": "int",
+    "INTEGER[]": "array<int>",
     "TIMESTAMP": "timestamp_ntz",
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -82,7 +83,7 @@ def write_tables(spark, folder, **tables):
 def run_sql(data_dir, statement):
     """The column names and types, and the rows, that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as database:
-        for name in LAYOUTS:
+        for name in (*LAYOUTS, "documents"):
             path = table_path(data_dir, name)
             if os.path.exists(path):
                 source = f"{path}/*.parquet" if os.path.isdir(path) else path
