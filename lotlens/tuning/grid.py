@@ -4,16 +4,19 @@ Combinations are numbered like the readings of an odometer whose wheels are a fa
 can therefore list the numbers of its own combinations, and no value is ever paired with another.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotlens.functions.expressions import one_of, over, quoted
+from lotlens.functions.expressions import over, quoted
 from lotlens.operators.joins import attach
 from lotlens.sampling.draws import SEED
 
+logger = logging.getLogger(__name__)
+
 Params = dict[str, float]
 
 MAX_CANDIDATES = 20
@@ -52,12 +55,19 @@ def with_candidate_no(combos: DataFrame, count: int | None = MAX_CANDIDATES, see
 def draw_candidates(
     space: DataFrame, family: str, tunable: Collection[str], count: int | None = MAX_CANDIDATES, seed: int = SEED
 ) -> list[Params]:
-    """The candidates of one family in the order of trial. Parameters that are not ``tunable`` are ignored."""
-    own = space.where(f"model_family = {quoted(family)} AND {one_of('param', tunable)}")
+    """The candidates of one family in the order of trial.
+
+    Parameters that are not ``tunable`` are left out after the draw, with a warning, and equal candidates then merge.
+    """
+    own = space.where(f"model_family = {quoted(family)}")
     drawn = with_candidate_no(combinations(own), count, seed).where("candidate_no IS NOT NULL")
+    rows = sorted(drawn.select("candidate_no", "param", "param_value").collect())
+    if ignored := sorted({param for _, param, _ in rows}.difference(tunable)):
+        logger.warning("%s has no use for the parameters %s; it knows %s", family, ignored, list(tunable))
     candidates = defaultdict(dict)
-    for number, param, value in sorted(drawn.select("candidate_no", "param", "param_value").collect()):
-        candidates[number][param] = value
+    for number, param, value in rows:
+        if param in tunable:
+            candidates[number][param] = value
     if not candidates:
         raise ValueError(f"the search space has no values of {', '.join(tunable)} for {family}")
-    return list(candidates.values())
+    return list({tuple(params.items()): params for params in candidates.values()}.values())

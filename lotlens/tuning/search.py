@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from enum import StrEnum
 
+from py4j.protocol import Py4JNetworkError
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.concurrency import as_they_finish
@@ -20,6 +21,12 @@ from lotlens.tuning.store import ParamStore
 
 logger = logging.getLogger(__name__)
 
+# How Spark words the failures that say nothing about a candidate. They stop the search and leave the candidate open.
+_INTERRUPTED = re.compile(
+    r"SPARK_JOB_CANCELLED|Job \d+ cancelled|SparkContext (was|has been) shut ?down|stopped SparkContext"
+    r"|ExecutorLostFailure|FetchFailed|TaskResultLost|InterruptedException"
+)
+
 
 class Retune(StrEnum):
     """What to do about parameters that are already in the store."""
@@ -185,6 +192,8 @@ class Search:
     def _score_or_failed(self, params: Params) -> float:
         try:
             return float(self.score(params))
-        except Exception:
+        except Exception as error:
+            if isinstance(error, Py4JNetworkError) or _INTERRUPTED.search(str(error)):
+                raise
             logger.warning("%s: candidate %s failed", self.log.model_key, params, exc_info=True)
             return FAILED_SCORE

@@ -106,6 +106,25 @@ def test_retune_modes(shelf, mode, old, kept, n_searched):
     assert_same_rows(entries.collect(), [("model", kept), ("other", 2.0)])
 
 
+def test_a_candidate_whose_job_was_cancelled_is_tried_on_resume(spark, shelf):
+    def cancelled(_):
+        spark.sparkContext._jsc.sc().cancelJobGroupAndFutureJobs("doomed")
+        spark.sparkContext.setJobGroup("doomed", "made up for the test")
+        return spark.range(10).count()
+
+    with pytest.raises(Exception, match="cancelled"):
+        shelf.search("model", lambda: CANDIDATES[1:2], cancelled).finish()
+    assert search_on(shelf, []).finish().best == Trial({"alpha": 1.0}, 0.8)
+
+
+def test_unknown_parameters_are_named_and_do_not_change_the_draw(spark, data_dir, caplog):
+    space = read_table(spark, data_dir, "search_space")
+    whole = draw_candidates(space, "linear_wide", ["alpha", "l1_ratio"], count=3)
+    alphas = [params["alpha"] for params in draw_candidates(space, "linear_wide", ["alpha"], count=3)]
+    assert alphas == list(dict.fromkeys(params["alpha"] for params in whole))
+    assert "no use for the parameters ['l1_ratio']" in caplog.text
+
+
 def test_a_search_whose_candidates_all_fail_keeps_nothing(shelf):
     with pytest.raises(RuntimeError, match="all 4 candidates"):
         shelf.search("model", lambda: CANDIDATES, lambda params: 1 / 0).tune()
@@ -133,7 +152,7 @@ def test_json_of_another_form_is_not_readable(spark):
     assert saves.usable_saves(table).isEmpty()
 
 
-def test_the_default_space_has_a_grid_for_every_model(spark):
+def test_the_default_space_has_a_grid_for_every_model(spark, caplog):
     space = default_search_space(spark)
-    assert [len(draw_candidates(space, kind.name, kind.tunable, None)) for kind in LINEAR_FAMILIES] == [15, 15, 75]
-    assert set(draw_candidates(space, "boosted", DEFAULT_PARAMS)[19]) == set(DEFAULT_PARAMS)
+    assert [len(draw_candidates(space, kind.name, kind.tunable, None)) for kind in LINEAR_FAMILIES] == [4, 4, 8]
+    assert len(draw_candidates(space, "boosted", DEFAULT_PARAMS)) == 6 and "no use for" not in caplog.text
