@@ -11,9 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lotlens.functions.expressions import double, over, quoted
+from lotlens.operators.joins import attach
 from lotlens.operators.ranking import place_in_slices, slice_offsets
 from lotlens.schema import TARGET
 from lotlens.session import shuffle_partitions
+from lotlens.storage.workspace import materialize
 
 SEED = 42
 
@@ -34,19 +36,32 @@ class Draw:
         ``quota`` is an expression over the slice offsets; slices beyond it are never shuffled. Different
         purposes get independent orders.
         """
-        n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        key = ", ".join(self.key)
-        sliced = rows.selectExpr("*", f"xxhash64({quoted(purpose)}, {self.seed}L, {key}) AS draw").selectExpr(
-            "*", f"shiftright(draw, {64 - (n_slices - 1).bit_length()}) AS slice_no"
-        )
+        sliced = self._sliced(rows, purpose)
         offsets = slice_offsets(sliced, strata).selectExpr("*", f"{quota} AS quota").where("slice_offset < quota")
-        return place_in_slices(sliced, offsets, strata, f"draw, {key}").where("position < quota")
+        return place_in_slices(sliced, offsets, strata, self._order).where("position < quota")
+
+    def _sliced(self, rows: DataFrame, purpose: str) -> DataFrame:
+        n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        drawn = rows.selectExpr("*", f"xxhash64({quoted(purpose)}, {self.seed}L, {', '.join(self.key)}) AS draw")
+        return drawn.selectExpr("*", f"shiftright(draw, {64 - (n_slices - 1).bit_length()}) AS slice_no")
+
+    @property
+    def _order(self) -> str:
+        return ", ".join(["draw", *self.key])
 
     def split(self, rows: DataFrame, test_share: float = 0.2, label: str = TARGET) -> DataFrame:
-        """Add ``split``: 'test' for the nearest whole number to ``test_share`` of each class, else 'train'."""
-        is_test = f"position < round(group_size * {double(test_share)})"
-        placed = self.shuffled(rows, [label], "split")
-        return placed.selectExpr("*", f"IF({is_test}, 'test', 'train') AS split").drop(*_HELPERS)
+        """Add ``split``: 'test' for the nearest whole number to ``test_share`` of each class, else 'train'.
+
+        Only the keys of the slice that holds a class's last test row are sorted. All rows are then compared with it.
+        """
+        keys = self._sliced(rows.select(label, *self.key), "split")
+        last = f"round(group_size * {double(test_share)}) - 1"
+        boundary = slice_offsets(keys, [label]).where(f"{last} >= slice_offset AND {last} < slice_offset + slice_size")
+        cuts = place_in_slices(keys, boundary, [label], self._order).where(f"position = {last}")
+        cuts = materialize(cuts.selectExpr(label, f"struct({self._order}) AS last_test_row"), "cuts")
+        marked = attach(self._sliced(rows, "split"), cuts, [label])
+        split = f"IF(struct({self._order}) <= last_test_row, 'test', 'train') AS split"
+        return marked.selectExpr("*", split).drop("draw", "slice_no", "last_test_row")
 
     def folds(self, rows: DataFrame, counts: Sequence[int], label: str = TARGET) -> DataFrame:
         """Add ``fold_<k>``, from 1 to k, for each k in ``counts``. Every class is dealt out evenly."""
