@@ -9,6 +9,7 @@ from lotlens.ingest.rolls import ORIGIN_COLUMNS
 from lotlens.operators.joins import attach
 from lotlens.schema import RECORD_COLUMNS, ddl
 from lotlens.storage import files
+from lotlens.storage.clustered import rows_with_keys
 from lotlens.storage.reports import small_table
 
 _LAYOUT = RECORD_COLUMNS | ORIGIN_COLUMNS
@@ -53,7 +54,10 @@ class RollStore:
             files.mark_complete(self.spark, self.year_folder(year))
 
     def add_records(self, records: DataFrame, years: Collection[str]) -> None:
-        """Append those ``records`` that the finished ``years`` lack. Doing it twice adds nothing."""
-        known = self.read(years).select(*RECORD_COLUMNS)
+        """Append those ``records`` that the finished ``years`` lack. Doing it twice adds nothing.
+
+        They are compared with the stored records of their own lots only.
+        """
+        known = rows_with_keys(self.read(years).select(*RECORD_COLUMNS), records.select("bbl"))
         unseen = attach(records, known, list(RECORD_COLUMNS), "left_anti")
         unseen.write.mode("append").partitionBy("fiscal_year").parquet(self.folder)

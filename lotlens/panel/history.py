@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from lotlens.functions.expressions import aliased, columns, one_of, quoted
 from lotlens.functions.numeric import clip_nullable, growth
+from lotlens.operators.dedupe import last_per_key
 from lotlens.operators.joins import attach
 from lotlens.schema import ASSESSED, BASE_YEAR, HISTORY_YEARS, LABEL_YEARS, VALUE_SERIES, fiscal_year, history_column
 
@@ -34,6 +35,11 @@ def wide_panel(records: DataFrame) -> DataFrame:
     return attach(records.where(IS_BASE_RECORD), history.groupBy("bbl").agg(*columns(**firsts)), ["bbl"])
 
 
+def deciding_records(records: DataFrame) -> DataFrame:
+    """The records that :func:`wide_panel` can use: all of the base year, and each lot's first of every other year."""
+    return last_per_key(records, ["bbl", "fiscal_year", f"IF({IS_BASE_RECORD}, record_id, NULL)"], "~record_id")
+
+
 def year_coverage(records: DataFrame) -> DataFrame:
     """Per history year: its records and lots, and how these lots overlap with those of the base year."""
     per_lot = records.where(IS_PANEL_RECORD).groupBy("bbl").agg(

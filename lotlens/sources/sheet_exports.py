@@ -54,4 +54,4 @@ def read_sheet_exports(spark: SparkSession, folder: str, delimiter: str = ",") -
 def _workbook_name() -> str:
     """An export goes by its workbook: 2019_east.xls.csv by 2019_east.xls, and 2019_st.ann.csv by 2019_st.ann.xlsx."""
     stem = f"regexp_replace({file_name('file_path')}, '[.][a-z]+$', '')"
-    return f"IF({stem} RLIKE '[.]xlsx?$', {stem}, concat({stem}, '.xlsx'))"
+    return f"IF({stem} RLIKE '[.]xlsx?([.]|$)', {stem}, concat({stem}, '.xlsx'))"

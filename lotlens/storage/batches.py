@@ -2,65 +2,129 @@
 
 One writer adds the batches in order. Each has its own folder and counts only once it is complete, so writing the
 last batch again after a stop neither loses nor doubles rows.
+
+Every few batches a snapshot takes the place of the latest folders. It takes in an older snapshot only while that is
+small or at most four times what is being merged, so both the rewrites of a row and the folders that a reader opens
+grow with the logarithm of the table.
 """
 
-import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.operators.dedupe import last_per_key
 from lotlens.schema import ddl
 from lotlens.storage import files
+from lotlens.storage.clustered import PART, rows_with_keys, write_clustered
 from lotlens.storage.reports import small_table
 
+SNAPSHOT_EVERY = 16
+SMALL_SNAPSHOT_BYTES = 16 << 20
+
+_FIRST_BATCH = "_FIRST_BATCH"
+
 
 def numbered_folder(parent: str, prefix: str, number: int) -> str:
     """The path of one folder in a numbered series."""
     return f"{parent}/{prefix}-{number:08d}"
 
 
-def finished_numbers(spark: SparkSession, parent: str, prefix: str, before: float = math.inf) -> list[int]:
-    """The rising numbers of a series' folders below ``before``, up to the last complete one."""
+def finished_numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]:
+    """The rising numbers of a series' folders, up to the last complete one."""
     matches = (re.fullmatch(rf"{prefix}-(\d+)", name) for name in files.list_names(spark, parent))
-    numbers = sorted(int(match[1]) for match in matches if match and int(match[1]) < before)
+    numbers = sorted(int(match[1]) for match in matches if match)
     while numbers and not files.is_complete(spark, numbered_folder(parent, prefix, numbers[-1])):
         numbers.pop()
     return numbers
 
 
-def _read_folders(spark: SparkSession, folders: Sequence[str], layout: Mapping[str, str]) -> DataFrame:
-    return spark.read.schema(ddl(layout)).parquet(*folders) if folders else small_table(spark, [], layout)
+class _BatchTable:
+    """The folders of batches and snapshots. ``condense`` drops the rows that a snapshot need not keep."""
 
-
-class AppendTable:
-    """A table to which every batch adds its rows exactly once."""
-
-    def __init__(self, spark: SparkSession, folder: str, layout: Mapping[str, str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        layout: Mapping[str, str],
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        cluster_by: str | None = None,
+        snapshot_every: int = SNAPSHOT_EVERY,
+    ):
         self.spark = spark
         self.folder = folder
         self.layout = layout
+        self._condense = condense
+        self._cluster_by = cluster_by
+        self._snapshot_every = snapshot_every
+
+    def _path(self, kind: str, batch_no: int) -> str:
+        return numbered_folder(self.folder, kind, batch_no)
+
+    def _last_batch(self) -> int:
+        series = (finished_numbers(self.spark, self.folder, kind) for kind in ("batch", "snapshot"))
+        return max((numbers[-1] for numbers in series if numbers), default=-1)
+
+    def _live_folders(self, last: int) -> Iterator[tuple[int, str]]:
+        """The folders that hold the batches up to ``last``, newest first, each with the first batch it holds."""
+        while last >= 0:
+            if files.is_complete(self.spark, folder := self._path("snapshot", last)):
+                last = int(files.read_text(self.spark, f"{folder}/{_FIRST_BATCH}"))
+                yield last, folder
+            elif files.is_complete(self.spark, folder := self._path("batch", last)):
+                yield last, folder
+            last -= 1
+
+    def _read(self, folders: Sequence[str], with_parts: bool = False) -> DataFrame:
+        layout = {**self.layout, PART: "int"} if with_parts else self.layout
+        reader = self.spark.read.schema(ddl(layout))
+        return reader.parquet(*folders) if folders else small_table(self.spark, [], layout)
+
+    def _write(self, rows: DataFrame, path: str, completes: bool = True) -> None:
+        if self._cluster_by:
+            write_clustered(rows.select(*self.layout), self._cluster_by, path, completes)
+        else:
+            files.replacing(rows.select(*self.layout), path, completes).parquet(path)
+
+    def _is_due(self, batch_no: int) -> bool:
+        return (batch_no + 1) % self._snapshot_every == 0
+
+    def _write_snapshot(self, rows: DataFrame, batch_no: int) -> None:
+        first, merged, n_bytes = batch_no, [], 0
+        for start, folder in self._live_folders(batch_no - 1):
+            size = files.fingerprint(self.spark, folder)[0]
+            if start <= batch_no - self._snapshot_every and size > max(4 * n_bytes, SMALL_SNAPSHOT_BYTES):
+                break
+            first, merged, n_bytes = start, [*merged, folder], n_bytes + size
+        target = self._path("snapshot", batch_no)
+        self._write(self._condense(rows.unionByName(self._read(merged))), target, completes=False)
+        files.write_text(self.spark, f"{target}/{_FIRST_BATCH}", str(first))
+        files.mark_complete(self.spark, target)
+
+
+class AppendTable(_BatchTable):
+    """A table to which every batch adds its rows exactly once."""
 
     def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store one batch and return it as stored."""
-        target = numbered_folder(self.folder, "batch", batch_no)
-        files.replacing(rows.select(*self.layout), target).parquet(target)
-        return _read_folders(self.spark, [target], self.layout)
+        self._write(rows, self._path("batch", batch_no))
+        stored = self._read([self._path("batch", batch_no)])
+        if self._is_due(batch_no):
+            self._write_snapshot(stored, batch_no)
+        return stored
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        numbers = finished_numbers(self.spark, self.folder, "batch")
-        folders = [numbered_folder(self.folder, "batch", number) for number in numbers]
-        return _read_folders(self.spark, folders, self.layout)
+    def read(self, last_batch: int | None = None) -> DataFrame:
+        """The rows of all batches. A writer that names the last one spares the listing of the folders."""
+        live = self._live_folders(self._last_batch() if last_batch is None else last_batch)
+        return self._read([folder for _, folder in live])
 
+    def lookup(self, keys: DataFrame, last_batch: int) -> DataFrame:
+        """The rows whose ``cluster_by`` column has one of the values in ``keys``."""
+        return rows_with_keys(self._read([folder for _, folder in self._live_folders(last_batch)], True), keys)
 
-class KeyedTable:
-    """A table with one row per key, in which a batch inserts or replaces rows.
 
-    A batch normally stores only its changes, so its cost does not grow with the table. Every
-    ``snapshot_every`` batches the merged table is stored instead, and readers ignore all older folders.
-    """
+class KeyedTable(_BatchTable):
+    """A table with one row per key, in which a batch inserts or replaces rows by storing only its changes."""
 
     def __init__(
         self,
@@ -68,39 +132,24 @@ class KeyedTable:
         folder: str,
         layout: Mapping[str, str],
         keys: Sequence[str],
-        snapshot_every: int = 16,
+        snapshot_every: int = SNAPSHOT_EVERY,
     ):
-        self.spark = spark
-        self.folder = folder
-        self.layout = layout
-        self.keys = keys
-        self.snapshot_every = snapshot_every
+        def latest(rows: DataFrame) -> DataFrame:
+            return last_per_key(rows, keys, "_batch_no")
+
+        super().__init__(spark, folder, {**layout, "_batch_no": "bigint"}, latest, snapshot_every=snapshot_every)
 
     def upsert(self, changes: DataFrame, batch_no: int | None = None) -> None:
         """Apply one batch with at most one row per key. Without a number it follows the last batch."""
         if batch_no is None:
-            batch_no = max(self._live_folders(), default=-1) + 1
-        rows = changes.selectExpr(*self.layout, f"{batch_no}L AS _batch_no")
-        kind = "changes"
-        if (batch_no + 1) % self.snapshot_every == 0:
-            earlier = self._read(self._live_folders(before=batch_no))
-            rows = last_per_key(rows.unionByName(earlier), self.keys, "_batch_no")
-            kind = "snapshot"
-        target = numbered_folder(self.folder, kind, batch_no)
-        files.replacing(rows, target).parquet(target)
+            batch_no = self._last_batch() + 1
+        rows = changes.selectExpr("*", f"{batch_no}L AS _batch_no").select(*self.layout)
+        if self._is_due(batch_no):
+            self._write_snapshot(rows, batch_no)
+        else:
+            self._write(rows, self._path("batch", batch_no))
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written yet."""
-        live = self._live_folders()
-        rows = self._read(live)
-        return (last_per_key(rows, self.keys, "_batch_no") if len(live) > 1 else rows).drop("_batch_no")
-
-    def _read(self, folders: Mapping[int, str]) -> DataFrame:
-        return _read_folders(self.spark, list(folders.values()), {**self.layout, "_batch_no": "bigint"})
-
-    def _live_folders(self, before: float = math.inf) -> dict[int, str]:
-        """The latest snapshot and the changes since, by batch number."""
-        snapshot = max(finished_numbers(self.spark, self.folder, "snapshot", before), default=-1)
-        changes = finished_numbers(self.spark, self.folder, "changes", before)
-        live = {number: numbered_folder(self.folder, "changes", number) for number in changes if number > snapshot}
-        return live if snapshot < 0 else {snapshot: numbered_folder(self.folder, "snapshot", snapshot), **live}
+        live = [folder for _, folder in self._live_folders(self._last_batch())]
+        return (self._condense(self._read(live)) if len(live) > 1 else self._read(live)).drop("_batch_no")

@@ -5,7 +5,8 @@ import re
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -40,9 +41,8 @@ def count_inputs(scan: DataFrame) -> int:
 def list_inputs(scan: DataFrame) -> DataFrame:
     """The ``file_path`` of every file of a scan, empty files too, without copying the list into Python."""
     spark = scan.sparkSession
-    paths = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).toDF("file_path")
+    paths = Column(spark._jvm.org.apache.spark.sql.functions.lit(scan._jdf.inputFiles()))
+    return spark.range(0, 1, 1, 1).select(F.explode(paths).alias("file_path"))
 
 
 def fingerprint(spark: SparkSession, path: str) -> tuple[int, ...]:

@@ -1,15 +1,20 @@
 """Answering for single lots as records and requests arrive, against tables that are fixed at the start."""
 
+from dataclasses import replace
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lotlens.functions.expressions import columns
+from lotlens.functions.text import trimmed
 from lotlens.models.boosted_job import Scorer
 from lotlens.panel.history import IS_BASE_RECORD
 from lotlens.schema import CLASSES, TARGET, probability_column
 from lotlens.serving.lots import answer_requests, lot_directory
 from lotlens.serving.peers import compare_with_peers, peer_quartiles
 from lotlens.storage.batches import AppendTable
+from lotlens.storage.clustered import materialize_clustered, rows_with_keys
 from lotlens.storage.workspace import materialize
 from lotlens.streaming.base import RowByRowJob, StreamJob
 
@@ -37,7 +42,7 @@ class PeerScreenStream(RowByRowJob):
         return compare_with_peers(arrivals.where(IS_BASE_RECORD), stats)
 
 
-class ScoringStream(RowByRowJob):
+class ScoringStream(StreamJob):
     """Derives the features of arriving lots and scores them with a saved model. Nothing is refitted."""
 
     source_table = "labeled_lots"
@@ -53,9 +58,26 @@ class ScoringStream(RowByRowJob):
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
         super().__init__(spark, folder)
         self._scorer = scorer
+        self._scores = AppendTable(spark, self.output, self.layout)
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return self._scorer.score(arrivals)
+    @cached_property
+    def _sale_summary(self) -> DataFrame | None:
+        summary = self._scorer.builder.sale_summary
+        return None if summary is None else materialize_clustered(summary, "bbl", "sale-summary")
+
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        return arrivals.writeStream.foreachBatch(self.apply_batch)
+
+    def read(self) -> DataFrame:
+        return self._scores.read()
+
+    def apply_batch(self, lots: DataFrame, batch_no: int) -> None:
+        """Score one batch against the sales of its own lots. Applying the same batch again changes nothing."""
+        builder = self._scorer.builder
+        if self._sale_summary is not None:
+            own = rows_with_keys(self._sale_summary, lots.selectExpr(f"{trimmed('bbl')} AS bbl"))
+            builder = replace(builder, sale_summary=own)
+        self._scores.append(replace(self._scorer, builder=builder).score(lots), batch_no)
 
 
 class LookupStream(StreamJob):
@@ -70,19 +92,24 @@ class LookupStream(StreamJob):
         self._requests = AppendTable(spark, f"{folder}/requests", {"request_id": "bigint", "bbl_text": "string"})
         self._answers = AppendTable(spark, self.output, {"request_id": "bigint", "found": "boolean", **details})
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        directory = materialize(self._directory, "lot-directory")
-
-        def answer(batch: DataFrame, batch_no: int) -> None:
-            # The requests are stored first and joined as a plain table, because a stateful query runs without
-            # adaptive execution and would send all requests for a popular lot to one task.
-            self._answers.append(answer_requests(self._requests.append(batch, batch_no), directory), batch_no)
+    @cached_property
+    def _stored_directory(self) -> DataFrame:
+        return materialize_clustered(self._directory, "bbl", "lot-directory")
 
-        return _first_sightings(arrivals).writeStream.outputMode("update").foreachBatch(answer)
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        return _first_sightings(arrivals).writeStream.outputMode("update").foreachBatch(self.apply_batch)
 
     def read(self) -> DataFrame:
         return self._answers.read()
 
+    def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
+        """Answer new requests from the entries of their own lots. Applying the same batch again changes nothing."""
+        # The requests are stored first and joined as a plain table, because a stateful query runs without
+        # adaptive execution and would send all requests for a popular lot to one task.
+        requests = self._requests.append(batch, batch_no)
+        entries = rows_with_keys(self._stored_directory, requests.selectExpr(f"{trimmed('bbl_text')} AS bbl"))
+        self._answers.append(answer_requests(requests, entries), batch_no)
+
 
 def _first_sightings(requests: DataFrame) -> DataFrame:
     """Each request in the batch that brings it first.

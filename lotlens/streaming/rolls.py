@@ -6,11 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from lotlens.functions.expressions import columns, one_of, over
 from lotlens.ingest import rolls
 from lotlens.ingest.roll_store import RollStore
-from lotlens.operators.joins import attach
-from lotlens.panel.history import IS_PANEL_RECORD, wide_panel
+from lotlens.panel.history import IS_PANEL_RECORD, deciding_records, wide_panel
 from lotlens.schema import HISTORY_COLUMNS, RECORD_COLUMNS
 from lotlens.sources.tables import LAYOUTS
 from lotlens.storage.batches import AppendTable, KeyedTable
+from lotlens.storage.workspace import materialize, scratch_scope
 from lotlens.streaming.base import StreamJob
 
 
@@ -40,16 +40,17 @@ class RollStream(StreamJob):
         """Take in one batch. Applying the same batch again changes nothing."""
         new_lines = self._lines.append(batch, batch_no)
         self._files.append(rolls.describe_files(new_lines).selectExpr("*", f"{batch_no}L AS batch_no"), batch_no)
-        files = self._files.read()
+        files = self._files.read(batch_no)
 
         def records(lines: DataFrame, years: list[str]) -> DataFrame:
             return rolls.distinct_records(rolls.judge_lines(lines.where(one_of("fiscal_year", years)), files))
 
         must_reload = _affected_years(files, batch_no)
         if reloaded := [year for year, reload in must_reload.items() if reload]:
-            self._store.write_years(records(self._lines.read(), reloaded), reloaded)
+            self._store.write_years(records(self._lines.read(batch_no), reloaded), reloaded)
         if extended := [year for year, reload in must_reload.items() if not reload]:
-            self._store.add_records(records(new_lines, extended), extended)
+            with scratch_scope(self.spark):
+                self._store.add_records(materialize(records(new_lines, extended), "records"), extended)
 
 
 def _affected_years(files: DataFrame, batch_no: int) -> dict[str, bool]:
@@ -79,14 +80,18 @@ def _affected_years(files: DataFrame, batch_no: int) -> dict[str, bool]:
 
 
 class PanelStream(StreamJob):
-    """Keeps the wide panel current. A batch rebuilds the rows of just those lots that it has records of."""
+    """Keeps the wide panel current. A batch rebuilds the rows of just those lots that it has records of.
+
+    The records that can decide a row are kept clustered by bbl, so a batch reads and shuffles those of its own lots.
+    """
 
     source_table = "assessments"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._records = AppendTable(spark, f"{folder}/records", LAYOUTS[self.source_table])
-        self._panel = KeyedTable(spark, self.output, LAYOUTS[self.source_table] | HISTORY_COLUMNS, ["record_id"])
+        layout = LAYOUTS[self.source_table]
+        self._records = AppendTable(spark, f"{folder}/records", layout, deciding_records, cluster_by="bbl")
+        self._panel = KeyedTable(spark, self.output, layout | HISTORY_COLUMNS, ["record_id"])
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.where(IS_PANEL_RECORD).writeStream.foreachBatch(self.apply_batch)
@@ -96,5 +101,5 @@ class PanelStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
         """Take in one batch. Applying the same batch again changes nothing."""
-        touched = self._records.append(batch, batch_no).select("bbl").distinct()
-        self._panel.upsert(wide_panel(attach(self._records.read(), touched, ["bbl"], "left_semi")), batch_no)
+        touched = self._records.append(batch, batch_no).select("bbl")
+        self._panel.upsert(wide_panel(self._records.lookup(touched, batch_no)), batch_no)

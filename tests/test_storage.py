@@ -80,3 +80,13 @@ def test_upserts_survive_snapshots_and_replays(spark, tmp_path):
         expected |= changes
         assert_same_rows(table.read().collect(), expected.items())
     assert all("snapshot-00000005" in path for path in table.read().inputFiles())
+
+
+def test_a_snapshot_leaves_a_much_larger_one_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lotlens.storage.batches.SMALL_SNAPSHOT_BYTES", 0)
+    table = AppendTable(spark, str(tmp_path), LAYOUT, cluster_by="key", snapshot_every=2)
+    for batch_no, n_rows in enumerate([20_000, 1, 1, 1, 1, 1, 1]):
+        table.append(spark.range(0, n_rows, 1, 1).selectExpr("string(id) AS key", f"{batch_no} AS n"), batch_no)
+    live = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert live == {"snapshot-00000001", "snapshot-00000005", "batch-00000006"} and table.read().count() == 20_006
+    assert sorted(row.n for row in table.lookup(spark.sql("SELECT '0' AS key"), 6).collect()) == list(range(7))

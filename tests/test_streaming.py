@@ -3,7 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from lotlens.operators.joins import BROADCAST_LIMIT_SETTING
 from lotlens.sources.tables import read_table, table_path
 from lotlens.storage.batches import KeyedTable
 from lotlens.streaming import sql
@@ -11,8 +13,8 @@ from lotlens.streaming.arrivals import read_arrivals, replay_table
 from lotlens.streaming.lots import LookupStream, PeerScreenStream
 from lotlens.streaming.rolls import PanelStream, RollStream
 from lotlens.streaming.sales import LotSalesStream, MonthlySalesStream
-from tests.rows import record, roll_file, roll_text, sale
-from tests.support import assert_matches_sql, assert_same_rows, settings, table_of
+from tests.rows import labelled_lot, record, roll_file, roll_text, sale
+from tests.support import assert_matches_sql, assert_same_rows, counted_jobs, rows_moved, settings, table_of
 
 JOBS = {
     RollStream: ((), sql.ROLL_INGEST_STREAM),
@@ -114,3 +116,45 @@ def test_a_running_job_merges_its_changes_into_a_snapshot(spark, odd_dir, tmp_pa
         query.stop()
     assert (tmp_path / "job" / "table" / "snapshot-00000015").exists()
     assert_matches_sql(job.read(), odd_dir, sql.SALE_AGGREGATES_STREAM, tolerance=1e-6)
+
+
+N_STORED = 30_000
+
+
+def many(spark, table, row, **varying):
+    """``N_STORED`` copies of a row, in which some columns are expressions over the copy's number ``id``."""
+    copies = table_of(spark, table, [row]).selectExpr("*", f"explode(sequence(1L, {N_STORED})) AS id")
+    return copies.withColumns({name: F.expr(value) for name, value in varying.items()}).drop("id").coalesce(1)
+
+
+def cost_of(spark, job, batch, batch_no):
+    """The rows that one batch reads and shuffles when nothing larger than the batch may be broadcast."""
+    limits = {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_LIMIT_SETTING: len(batch)}
+    with settings(spark, limits), counted_jobs(spark) as jobs:
+        job.apply_batch(table_of(spark, job.source_table, batch), batch_no)
+    return rows_moved(spark, jobs)
+
+
+def test_a_panel_batch_reads_and_shuffles_little_of_the_store(spark, tmp_path):
+    job = PanelStream(spark, str(tmp_path))
+    job.apply_batch(many(spark, "assessments", record(0, 2025, ""), record_id="id", bbl="string(id)"), 0)
+    n_read, n_shuffled = cost_of(spark, job, [record(-1, 2026, "17"), record(-2, 2026, "2900")], 1)
+    assert n_read < N_STORED / 10 and n_shuffled < 50
+    assert [row.finacttot_fy2025 for row in job.read().collect()] == [100_000] * 2
+
+
+def test_a_roll_batch_does_not_shuffle_the_store(spark, tmp_path):
+    job, (line,) = RollStream(spark, str(tmp_path)), roll_file(2026, "tc1", [roll_text(block="#")])
+    lines = many(spark, "roll_lines", line, line_no="id", line_text="replace(line_text, '#', id)")
+    job.apply_batch(lines.union(table_of(spark, "roll_lines", roll_file(2026, "tc234", [roll_text()]))), 0)
+    late = roll_file(2026, "tc1", [roll_text(block=5), roll_text(lot=2)], name="late.txt")
+    assert cost_of(spark, job, late, 1)[1] < 50 and job.read().count() == N_STORED + 1
+
+
+def test_a_lookup_batch_reads_and_shuffles_little_of_the_directory(spark, tmp_path):
+    lots = many(spark, "labeled_lots", labelled_lot(0), row_id="id", bbl="string(id)")
+    job = LookupStream(spark, str(tmp_path), lots, table_of(spark, "boroughs", []))
+    job.apply_batch(table_of(spark, "lot_lookups", []), 0)
+    n_read, n_shuffled = cost_of(spark, job, [{"request_id": 1, "bbl_text": " 17 "}, {"request_id": 2}], 1)
+    assert n_read < N_STORED / 5 and n_shuffled < 50
+    assert sorted(job.read().select("request_id", "row_id").collect()) == [(1, 17), (2, None)]
