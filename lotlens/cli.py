@@ -1,21 +1,29 @@
 """The command line: one subcommand per job, each taking its input and output paths."""
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.catalog import all_queries
-from lotlens.diagnostics.jobs import HealthChecks, run_diagnostics
+from lotlens.diagnostics.ablation import ablate_features
+from lotlens.diagnostics.jobs import HealthChecks, Thresholds, run_diagnostics
 from lotlens.evaluation.jobs import write_model_comparison
 from lotlens.features.jobs import write_features
 from lotlens.features.sales import SaleRules
+from lotlens.features.table import FeatureRules
 from lotlens.ingest import jobs as ingest_jobs
 from lotlens.ingest.roll_store import RollStore
 from lotlens.labeling.jobs import label_panel
 from lotlens.labeling.labels import PeerRules
 from lotlens.models import boosted_job, linear_job
+from lotlens.models.forecast import forecast_labels
+from lotlens.models.linear_scoring import score_with_linear_models
+from lotlens.models.metrics import Scoring
+from lotlens.models.out_of_fold import predict_out_of_fold
 from lotlens.models.shelf import ModelShelf
 from lotlens.models.training import Training
 from lotlens.panel.jobs import merge_panel
@@ -23,6 +31,7 @@ from lotlens.plans.rebuild import Rebuild
 from lotlens.sampling.draws import SEED
 from lotlens.serving import jobs as serving_jobs
 from lotlens.serving.lots import DEMO_SIZE
+from lotlens.serving.profiles import find_profile, write_profiles
 from lotlens.session import session_builder
 from lotlens.sources.external import read_external
 from lotlens.sources.raw import RollFormat, RollSource, SalesFormat, SalesSource
@@ -39,6 +48,11 @@ from lotlens.tuning.search import Retune, read_saves
 
 Command = Callable[[SparkSession, Namespace], object]
 
+
+def _years(text: str) -> tuple[int, ...]:
+    return tuple(sorted(set(map(int, text.split(",")))))
+
+
 _OPTIONS = {
     "rolls": {"help": "raw roll lines"},
     "roll-format": {"choices": list(RollFormat), "type": RollFormat, "default": RollFormat.TABLE},
@@ -59,7 +73,21 @@ _OPTIONS = {
     "min-group-size": {"type": int, "default": PeerRules.min_group_size},
     "level": {"action": "append", "help": "comma-separated peer columns; repeat from finest to coarsest"},
     "min-price": {"type": float, "default": SaleRules.min_price, "help": "lowest price of a sale that counts"},
-    "cutoff-year": {"type": int, "default": SaleRules.cutoff_year, "help": "last year whose sales count"},
+    "cutoff-year": {"type": int, "help": "last year whose sales count; by default the last history year"},
+    "history-years": {"type": _years, "help": "comma-separated years that the features look back on"},
+    "keep-unknown": {"action": "store_true", "help": "also cover the lots that have no class"},
+    "features": {"help": "the output of the features job, to train on instead of --labelled and --sales"},
+    "candidates": {"type": int, "help": "how many combinations a search tries"},
+    "folds": {"type": int, "default": Training.n_folds},
+    "scoring": {"choices": list(Scoring), "type": Scoring, "default": Training.scoring},
+    "subsample": {"type": int, "help": "how many training rows a search uses"},
+    "low-importance": {"type": int, "default": Thresholds.low_importance, "help": "fewer splits count as near zero"},
+    "max-f1-gap": {"type": float, "default": Thresholds.max_f1_gap},
+    "max-correlation": {"type": float, "default": Thresholds.max_correlation},
+    "borderline": {"type": float, "default": Thresholds.borderline, "help": "lower confidence counts as borderline"},
+    "low-coverage-pct": {"type": float, "default": Thresholds.low_coverage_pct},
+    "profiles": {"help": "the output of profile-lots"},
+    "bbl": {"help": "the key of one lot"},
     "retune": {"choices": list(Retune), "type": Retune, "default": Retune.CACHED},
     "family": {"default": boosted_job.FAMILY, "help": "the grid of the search space to use"},
     "size": {"type": int, "default": DEMO_SIZE},
@@ -85,7 +113,9 @@ _ROLL_SOURCE = "rolls roll-format?"
 _SALES_SOURCE = "sheets sheet-format? delimiter?"
 _PEER_RULES = "threshold-pct? min-group-size? level?"
 _SALE_RULES = "min-price? cutoff-year?"
-_TRAINING = "labelled sales? search-space? models retune? seed?"
+_FEATURE_RULES = f"{_SALE_RULES} history-years?"
+_SEARCH = "search-space? retune? seed? candidates? folds? scoring?"
+_TRAINING = f"labelled? sales? features? models {_SEARCH} {_FEATURE_RULES}"
 _STREAM = "arrivals output files-per-batch? interval?"
 
 _COMMANDS: list[tuple[Command, list[str]]] = []
@@ -112,18 +142,42 @@ def _peer_rules(args: Namespace) -> PeerRules:
     return PeerRules(args.threshold_pct, args.min_group_size, levels)
 
 
+def _feature_rules(args: Namespace) -> FeatureRules:
+    years = getattr(args, "history_years", None) or FeatureRules.history_years
+    return FeatureRules(SaleRules(args.min_price, args.cutoff_year or years[-1]), years)
+
+
+def _thresholds(args: Namespace) -> Thresholds:
+    return Thresholds(**{field.name: getattr(args, field.name) for field in fields(Thresholds) if field.name in args})
+
+
 def _training(spark: SparkSession, args: Namespace) -> Training:
-    space = _table(spark, args, "search_space") if args.search_space else default_search_space(spark)
-    labelled = _table(spark, args, "labelled")
-    sales = _table(spark, args, "sales")
-    return Training(labelled, sales, space, retune=args.retune, seed=args.seed)
+    if bool(args.labelled) == bool(args.features):
+        raise SystemExit("give either --labelled or --features")
+    return Training(
+        _table(spark, args, "labelled"),
+        _table(spark, args, "sales"),
+        _table(spark, args, "search_space") if args.search_space else default_search_space(spark),
+        retune=args.retune,
+        seed=args.seed,
+        rules=_feature_rules(args),
+        features_dir=args.features,
+        n_candidates=args.candidates,
+        n_folds=args.folds,
+        scoring=args.scoring,
+        subsample_size=getattr(args, "subsample", None),
+    )
 
 
-def _scorer(spark: SparkSession, args: Namespace) -> boosted_job.Scorer:
-    version = ModelShelf(spark, args.models, boosted_job.KIND).latest()
+def _latest(spark: SparkSession, args: Namespace, kind: str) -> str:
+    version = ModelShelf(spark, args.models, kind).latest()
     if version is None:
-        raise SystemExit(f"{args.models} has no boosted model; run train-boosted first")
-    return boosted_job.Scorer.load(spark, version, _table(spark, args, "sales"))
+        raise SystemExit(f"{args.models} has no {kind} model; run train-{kind} first")
+    return version
+
+
+def _scorer(spark: SparkSession, args: Namespace) -> boosted_job.Scorer:
+    return boosted_job.Scorer.load(spark, _latest(spark, args, boosted_job.KIND), _table(spark, args, "sales"))
 
 
 def _stream(job: StreamJob, args: Namespace) -> None:
@@ -164,34 +218,40 @@ def _label(spark: SparkSession, args: Namespace) -> None:
     label_panel(_table(spark, args, "panel"), args.output, _peer_rules(args))
 
 
-@_command("labelled sales? output", _SALE_RULES)
+@_command("labelled sales? output keep-unknown?", _FEATURE_RULES)
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Write the model features, their list and the fitted encoders."""
     labelled = _table(spark, args, "labelled")
     sales = _table(spark, args, "sales")
-    write_features(labelled, sales, args.output, rules=SaleRules(args.min_price, args.cutoff_year))
+    write_features(labelled, sales, args.output, rules=_feature_rules(args), keep_unknown=args.keep_unknown)
 
 
-@_command(_ROLL_SOURCE, _SALES_SOURCE, "output", _PEER_RULES, _SALE_RULES)
+@_command(_ROLL_SOURCE, _SALES_SOURCE, "output", _PEER_RULES, _FEATURE_RULES)
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Run everything from raw rolls and sales to the features, resuming an earlier run."""
     rolls = RollSource(args.rolls, args.roll_format)
     sales = SalesSource(args.sheets, args.sheet_format, args.delimiter)
-    Rebuild(spark, rolls, sales, args.output, _peer_rules(args), SaleRules(args.min_price, args.cutoff_year)).run()
+    Rebuild(spark, rolls, sales, args.output, _peer_rules(args), _feature_rules(args)).run()
 
 
-@_command(_TRAINING)
+@_command(_TRAINING, "subsample?")
 def _train_linear(spark: SparkSession, args: Namespace) -> None:
     """Tune, train, compare and save the three linear models."""
     linear_job.train_linear_models(_training(spark, args), args.models).show()
 
 
-@_command(_TRAINING, "family?")
+@_command(_TRAINING, "subsample? family?")
 def _train_boosted(spark: SparkSession, args: Namespace) -> None:
     """Tune, train, evaluate and save the boosted model."""
     boosted_job.train_boosted_model(_training(spark, args), args.models, args.family)
 
 
+@_command(_TRAINING, "output")
+def _predict_out_of_fold(spark: SparkSession, args: Namespace) -> None:
+    """Predict every lot from the other folds alone, with the components refitted in each fold."""
+    predict_out_of_fold(_training(spark, args), args.models, args.output)
+
+
 @_command("models")
 def _search_status(spark: SparkSession, args: Namespace) -> None:
     """Show how far the parameter searches of a model folder have come."""
@@ -204,20 +264,44 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     write_table(_scorer(spark, args).score(_table(spark, args, "lots")), args.output)
 
 
+@_command("labelled sales? models output")
+def _score_linear(spark: SparkSession, args: Namespace) -> None:
+    """Write each lot's scores under the latest linear models, and their test results per class."""
+    labelled, sales = _table(spark, args, "labelled"), _table(spark, args, "sales")
+    score_with_linear_models(labelled, sales, _latest(spark, args, linear_job.KIND), args.output)
+
+
+@_command("labelled sales? models output history-years? cutoff-year? borderline?")
+def _forecast(spark: SparkSession, args: Namespace) -> None:
+    """Foretell next year's labels with the latest boosted model."""
+    labelled, sales = _table(spark, args, "labelled"), _table(spark, args, "sales")
+    options = (args.history_years, args.cutoff_year, args.borderline)
+    write_table(forecast_labels(labelled, sales, _latest(spark, args, boosted_job.KIND), *options), args.output)
+
+
+@_command("labelled sales? models output low-importance? max-correlation?")
+def _ablate(spark: SparkSession, args: Namespace) -> None:
+    """Measure what the latest boosted model loses without its unused, collinear or sale features."""
+    labelled, sales = _table(spark, args, "labelled"), _table(spark, args, "sales")
+    version = _latest(spark, args, boosted_job.KIND)
+    write_table(ablate_features(labelled, sales, version, _thresholds(args)), args.output).show()
+
+
 @_command("scores output")
 def _compare_models(spark: SparkSession, args: Namespace) -> None:
     """Rank the models in a table of held-out scores, as CSV."""
     write_model_comparison(_table(spark, args, "scores"), args.output)
 
 
-@_command("labelled? sales? models output")
+@_command("labelled? sales? models output low-importance? max-f1-gap? max-correlation? borderline? low-coverage-pct?")
 def _diagnose(spark: SparkSession, args: Namespace) -> None:
     """Run the six health checks, skipping those whose input is missing."""
     labelled, sales = (
         _table(spark, args, option) if path and files.exists(spark, path) else None
         for option, path in (("labelled", args.labelled), ("sales", args.sales))
     )
-    run_diagnostics(HealthChecks(spark, labelled, sales, args.models), args.output).drop("details").show()
+    checks = HealthChecks(spark, labelled, sales, args.models, _thresholds(args))
+    run_diagnostics(checks, args.output).drop("details").show()
 
 
 @_command("labelled boroughs output")
@@ -232,6 +316,21 @@ def _export_examples(spark: SparkSession, args: Namespace) -> None:
     serving_jobs.export_demo_lots(_table(spark, args, "labelled"), args.output, args.size, args.seed)
 
 
+@_command("labelled boroughs output")
+def _profile_lots(spark: SparkSession, args: Namespace) -> None:
+    """Write the lookup page's whole answer for every lot."""
+    write_profiles(_table(spark, args, "labelled"), _table(spark, args, "boroughs"), args.output)
+
+
+@_command("profiles bbl")
+def _lookup(spark: SparkSession, args: Namespace) -> None:
+    """Print the stored profile of one lot as JSON."""
+    profile = find_profile(spark, args.profiles, args.bbl)
+    if profile is None:
+        raise SystemExit(f"lot {args.bbl!r} was not found")
+    print(json.dumps(profile.asDict(), indent=2))
+
+
 @_command(_STREAM)
 def _stream_rolls(spark: SparkSession, args: Namespace) -> None:
     """Load arriving roll lines into one output per fiscal year."""
@@ -247,7 +346,7 @@ def _stream_panel(spark: SparkSession, args: Namespace) -> None:
 @_command(_STREAM, _SALE_RULES)
 def _stream_lot_sales(spark: SparkSession, args: Namespace) -> None:
     """Keep each lot's sale figures current as sales arrive."""
-    _stream(LotSalesStream(spark, args.output, SaleRules(args.min_price, args.cutoff_year)), args)
+    _stream(LotSalesStream(spark, args.output, _feature_rules(args).sales), args)
 
 
 @_command(_STREAM)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.features.table import fit_feature_builder
+from lotlens.features.formulas import SALE_FEATURES
+from lotlens.features.table import FeatureTable, fit_feature_builder
 from lotlens.models.scaling import Moments, measure
 from lotlens.operators.spreading import spread_over_cores
 from lotlens.storage.reports import small_table
@@ -14,11 +15,15 @@ from lotlens.storage.workspace import scratch_path
 MAX_CORRELATION = 0.97
 
 
-def lot_feature_moments(lots: DataFrame, among: Sequence[str] | None = None) -> Moments:
-    """The moments of the features that need no sales, or of those that are ``among`` a model's features."""
+def lot_feature_moments(lots: DataFrame) -> Moments:
+    """The moments of the features that need no sales."""
     builder = fit_feature_builder(lots, None, scratch_path(lots.sparkSession, "encoders"))
-    features = builder.build(spread_over_cores(lots), keep=())
-    return measure(features, [name for name in features.names if among is None or name in among])
+    return measure(builder.build(spread_over_cores(lots), keep=()))
+
+
+def moments_without_sales(features: FeatureTable, among: Sequence[str]) -> Moments:
+    """The moments of those built features that are ``among`` a model's and need no sales."""
+    return measure(features, [name for name in features.names if name in among and name not in SALE_FEATURES])
 
 
 def clashes(moments: Moments, limit: float = MAX_CORRELATION) -> dict[tuple[str, str], float]:

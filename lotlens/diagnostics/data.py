@@ -38,6 +38,12 @@ def label_profiles(lots: DataFrame) -> DataFrame:
     return profiles.selectExpr("*", f"{high} > {low} AS direction_ok")
 
 
+def mean_intensities(lots: DataFrame) -> DataFrame:
+    """Only ``psf_mean`` of :func:`label_profiles`, which takes a single pass."""
+    valued = lots.dropna(subset=[ASSESSED, MARKET])
+    return valued.groupBy(TARGET).agg(*columns(psf_mean=f"avg({per(ASSESSED, 'gross_sqft')})"))
+
+
 def _match_counts(lots: DataFrame, sales: DataFrame, rules: SaleRules, *keys: str) -> DataFrame:
     """Per ``keys``, the lots and those with a qualifying sale. Counting first leaves the join no hot bbl."""
     per_bbl = lots.groupBy(*keys, *columns(bbl=trimmed("bbl"))).count()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.concurrency import concurrently
 from lotlens.diagnostics import collinearity, data
+from lotlens.diagnostics.ablation import ablate_features
 from lotlens.diagnostics.jobs import HealthChecks, run_diagnostics
 from lotlens.models import saved
 from lotlens.models.shelf import model_dir_of
@@ -19,6 +20,12 @@ def diagnostics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_diagnostics(checks, scratch_path(spark, "diagnostics")).drop("details")
 
 
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the saved boosted model's test scores become without its unused, its collinear or its sale features."""
+    labelled, sales = (read_table(spark, data_dir, name) for name in ("labeled_lots", "property_sales"))
+    return ablate_features(labelled, sales, saved.boosted_version(spark, data_dir))
+
+
 def collinear_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of features that are so correlated that one of the two is redundant."""
     return collinearity.pair_table(spark, collinearity.lot_feature_moments(read_known_lots(spark, data_dir)))

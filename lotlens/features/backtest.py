@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from lotlens.features.formulas import LAST_ASSESSED, projected
+from lotlens.features.formulas import projected
+from lotlens.features.history import History
 from lotlens.functions.expressions import columns, quoted, stack
 from lotlens.functions.numeric import or_zero
 from lotlens.operators.quantiles import MEDIAN, exact_quantiles
@@ -11,7 +12,7 @@ from lotlens.schema import ASSESSED
 
 def backtest_projection(lots: DataFrame) -> DataFrame:
     """Per building class, the relative errors of the projection and of simply repeating last year's value."""
-    guesses = {"projected": projected(ASSESSED), "naive": or_zero(LAST_ASSESSED)}
+    guesses = {"projected": projected(ASSESSED), "naive": or_zero(History().last(ASSESSED))}
     errors = [(quoted(name), f"abs({guess} - {ASSESSED}) / {ASSESSED}") for name, guess in guesses.items()]
     tested = lots.where(f"{ASSESSED} > 0 AND bldg_class IS NOT NULL")
     per_guess = exact_quantiles(

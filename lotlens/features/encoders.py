@@ -3,17 +3,19 @@
 They are tables rather than dictionaries because the number of ZIP codes and classes grows with the data.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.concurrency import concurrently
-from lotlens.features.formulas import LAST_ASSESSED
+from lotlens.features.history import History
 from lotlens.functions.expressions import quoted, stack
 from lotlens.functions.numeric import deviation, or_zero
 from lotlens.operators.joins import attach
 from lotlens.operators.quantiles import MEDIAN, exact_quantiles
 from lotlens.operators.ranking import with_position
+from lotlens.schema import ASSESSED
 from lotlens.storage import files
 
 CODED_COLUMNS = ("boro", "bldg_class", "zip_code", "zoning")
@@ -21,6 +23,9 @@ CODE_FEATURES = tuple(f"{name}_code" for name in CODED_COLUMNS)
 # The groups that lots are set against, and the column that forms each.
 VALUE_GROUPS = {"zip": "zip_code", "bldg_class": "bldg_class"}
 
+# The input column behind each column that the encoders add.
+ENCODED_FROM = dict(zip(CODE_FEATURES, CODED_COLUMNS)) | {f"{group}_stats": key for group, key in VALUE_GROUPS.items()}
+
 _CODES = "source string, category string, code int"
 _GROUP_STATS = "source string, category string, mean double, median double, std double"
 
@@ -29,57 +34,86 @@ def _category(column: str) -> str:
     return f"coalesce(string({column}), 'Unknown')"
 
 
+def _categories(lots: DataFrame, values: Mapping[str, str], *others: str) -> DataFrame:
+    """One row per lot and non-null ``category``, for each ``source`` column in ``values`` that the lots have."""
+    present = [(quoted(name), value) for name, value in values.items() if name in lots.columns]
+    stacked = stack(["source", "category"], present or [("''", "string(NULL)")])
+    return lots.selectExpr(stacked, *others).where("category IS NOT NULL")
+
+
 @dataclass(frozen=True)
 class Encoders:
-    """The fitted tables in ``folder``. Applying them never refits, so new lots get the training codes."""
+    """The fitted tables in ``folder``. Applying them never refits, so new lots get the training codes.
+
+    Columns that the lots lack are skipped. With ``stats_folder``, the codes are paired with other group statistics.
+    """
 
     spark: SparkSession
     folder: str
+    stats_folder: str | None = None
 
-    def fit(self, lots: DataFrame) -> "Encoders":
+    def fit(self, lots: DataFrame, history: History = History()) -> "Encoders":
         """Fit and save both tables."""
-        n_lots = lots.count()
-        concurrently(self.spark, lambda: self.fit_codes(lots, n_lots), lambda: self.fit_group_stats(lots, n_lots))
+        size = lots.count()
+        concurrently(self.spark, lambda: self.fit_codes(lots, size), lambda: self.fit_group_stats(lots, size, history))
         return self
 
     def fit_codes(self, lots: DataFrame, at_most: int | None = None) -> "Encoders":
         """Number each coded column's distinct values from 0 in code point order, and save one table each."""
-        categories = stack(["source", "category"], [(quoted(name), _category(name)) for name in CODED_COLUMNS])
-        ranked = with_position(lots.selectExpr(categories).distinct(), ["source"], "category", at_most=at_most)
-        codes = ranked.selectExpr("source", "category", "int(position) AS code")
-        files.replacing(codes, self._codes_path).partitionBy("source").parquet(self._codes_path)
+        categories = _categories(lots, {name: _category(name) for name in CODED_COLUMNS})
+        ranked = with_position(categories.distinct(), ["source"], "category", at_most=at_most)
+        self._save_codes(ranked.selectExpr("source", "category", "int(position) AS code"))
         return self
 
-    def fit_group_stats(self, lots: DataFrame, at_most: int | None = None) -> "Encoders":
+    def fit_group_stats(self, lots: DataFrame, at_most: int | None = None, history: History = History()) -> "Encoders":
         """Save the mean, median and deviation of last year's assessments per ZIP code and building class."""
-        groups = stack(["source", "category"], [(quoted(name), name) for name in VALUE_GROUPS.values()])
-        members = lots.selectExpr(groups, f"{LAST_ASSESSED} AS amount").where("category IS NOT NULL")
+        amount = history.last(ASSESSED) if history.last(ASSESSED) in lots.columns else "double(NULL)"
+        members = _categories(lots, {name: name for name in VALUE_GROUPS.values()}, f"{amount} AS amount")
         moments = {"mean": "avg(amount)", "std": or_zero(deviation("amount"))}
         stats = exact_quantiles(members, ["source", "category"], "amount", {"median": MEDIAN}, moments, at_most)
-        files.replacing(stats, self._stats_path).parquet(self._stats_path)
+        self._save_stats(stats)
         return self
 
+    def copy_to(self, folder: str) -> None:
+        """Save both tables in another folder too."""
+        copy = Encoders(self.spark, folder)
+        concurrently(self.spark, lambda: copy._save_codes(self._codes()), lambda: copy._save_stats(self._stats()))
+
     def with_codes(self, lots: DataFrame) -> DataFrame:
         """Add ``CODE_FEATURES``; a value that was not seen in fitting gets null."""
-        codes = self.spark.read.schema(_CODES).parquet(self._codes_path)
+        codes = self._codes()
         for name, feature in zip(CODED_COLUMNS, CODE_FEATURES):
-            table = codes.where(f"source = {quoted(name)}").selectExpr("category", f"code AS {feature}")
-            lots = attach(lots, table, {"category": _category(name)})
+            if name in lots.columns:
+                table = codes.where(f"source = {quoted(name)}").selectExpr("category", f"code AS {feature}")
+                lots = attach(lots, table, {"category": _category(name)})
         return lots
 
     def with_group_stats(self, lots: DataFrame) -> DataFrame:
         """Add the struct ``<group>_stats`` for each of ``VALUE_GROUPS``; null for a null or unseen group."""
-        stats = self.spark.read.schema(_GROUP_STATS).parquet(self._stats_path)
+        stats = self._stats()
         for group, name in VALUE_GROUPS.items():
-            table = stats.where(f"source = {quoted(name)}")
-            table = table.selectExpr("category", f"struct(mean, median, std) AS {group}_stats")
-            lots = attach(lots, table, {"category": name})
+            if name in lots.columns:
+                table = stats.where(f"source = {quoted(name)}")
+                table = table.selectExpr("category", f"struct(mean, median, std) AS {group}_stats")
+                lots = attach(lots, table, {"category": name})
         return lots
 
+    def _codes(self) -> DataFrame:
+        return self.spark.read.schema(_CODES).parquet(self._codes_path)
+
+    def _stats(self) -> DataFrame:
+        return self.spark.read.schema(_GROUP_STATS).parquet(self._stats_path)
+
+    def _save_codes(self, codes: DataFrame) -> None:
+        files.replacing(codes, self._codes_path).partitionBy("source").parquet(self._codes_path)
+
+    def _save_stats(self, stats: DataFrame) -> None:
+        files.replacing(stats, self._stats_path).parquet(self._stats_path)
+
     @property
     def _codes_path(self) -> str:
         return f"{self.folder}/codes"
 
     @property
     def _stats_path(self) -> str:
-        return f"{self.folder}/group_stats"
+        return f"{self.stats_folder or self.folder}/group_stats"

@@ -1,22 +1,22 @@
 """The formula of every model feature, in groups.
 
-Each group maps feature names to SQL expressions. No formula reads a value of the base year, since the label is
+Each group maps feature names to SQL expressions. No formula reads a value of the target year, since the label is
 computed from those.
 """
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import pairwise
 from math import lcm
 
+from lotlens.features.history import History
 from lotlens.functions.expressions import case, double
 from lotlens.functions.numeric import clip, clip_nullable, difference, filled_per, growth, or_zero, per
 from lotlens.panel.history import MAX_GROWTH_CHANGE, MAX_YEARLY_GROWTH
 from lotlens.schema import (
     ASSESSED,
-    BASE_YEAR,
     FAIR,
     FLAG_ORDER,
-    HISTORY_YEARS,
     LAND,
     MARKET,
     OVER,
@@ -28,9 +28,6 @@ from lotlens.schema import (
 
 Formulas = dict[str, str]
 
-LAST_ASSESSED = history_column(ASSESSED, HISTORY_YEARS[-1])
-LAST_MARKET = history_column(MARKET, HISTORY_YEARS[-1])
-
 # The last construction year of each building era.
 ERA_ENDS = (1900, 1940, 1960, 1980, 2000, 2010, 2030)
 # The range of yearly growth that suggests an assessment held down by the legal cap.
@@ -51,10 +48,12 @@ MAX_PROJECTION_GAP = 10_000_000
 MAX_PRICE_PER_SQFT = 50_000
 MAX_SALE_RATIO = 50
 
-_AGE = clip_nullable(f"({BASE_YEAR} - yrbuilt)", 0, MAX_AGE)
+
+def _age(history: History) -> str:
+    return clip_nullable(f"({history.target_year} - yrbuilt)", 0, MAX_AGE)
 
 
-def structure() -> Formulas:
+def structure(history: History = History()) -> Formulas:
     """Size, density and age."""
     eras = [("yrbuilt <= 0", 0), *((f"yrbuilt <= {end}", era) for era, end in enumerate(ERA_ENDS, 1))]
     return {
@@ -64,67 +63,65 @@ def structure() -> Formulas:
         "lot_area": "lot_frt * lot_dep",
         "sqft_per_unit": clip_nullable(per("gross_sqft", "units"), high=MAX_SQFT_PER_UNIT),
         "coverage_ratio": clip_nullable(per("gross_sqft", "land_area"), high=MAX_COVERAGE),
-        "building_age": _AGE,
+        "building_age": _age(history),
         "building_era": case(eras, 0),
     }
 
 
-def snapshot() -> Formulas:
+def snapshot(history: History = History()) -> Formulas:
     """Last year's assessment against floor area, market value and age."""
-    intensity = filled_per(LAST_ASSESSED, "gross_sqft")
-    market_ratio = clip_nullable(per(or_zero(LAST_MARKET), LAST_ASSESSED), 0, MAX_MARKET_RATIO)
+    intensity = filled_per(history.last(ASSESSED), "gross_sqft")
+    market_ratio = clip_nullable(per(or_zero(history.last(MARKET)), history.last(ASSESSED)), 0, MAX_MARKET_RATIO)
     return {
         "log_assess_per_sqft": f"log1p({intensity})",
         "mkt_to_assess": market_ratio,
         "log_mkt_to_assess": f"log1p({market_ratio})",
-        "age_x_assess_per_sqft": clip_nullable(f"{intensity} * {_AGE}", high=MAX_AGE_INTERACTION),
+        "age_x_assess_per_sqft": clip_nullable(f"{intensity} * {_age(history)}", high=MAX_AGE_INTERACTION),
     }
 
 
-def group_values(groups: Sequence[str] = ("zip", "bldg_class"), with_spread: Sequence[str] = ("zip",)) -> Formulas:
+def group_values(history: History = History()) -> Formulas:
     """Last year's assessment against those of the lot's groups, whose statistics must be attached."""
     formulas = {}
-    for group in groups:
+    for group in ("zip", "bldg_class"):
         formulas[f"{group}_mean_assess"] = f"{group}_stats.mean"
         formulas[f"{group}_median_assess"] = f"{group}_stats.median"
-        if group in with_spread:
+        if group == "zip":
             formulas[f"{group}_assess_std"] = f"{group}_stats.std"
-        ratio = per(or_zero(LAST_ASSESSED), f"{group}_stats.median")
+        ratio = per(or_zero(history.last(ASSESSED)), f"{group}_stats.median")
         formulas[f"assess_vs_{group}_median"] = clip_nullable(ratio, 0, MAX_GROUP_RATIO)
     return formulas
 
 
-def yearly_levels(years: Sequence[int] = HISTORY_YEARS) -> Formulas:
+def yearly_levels(history: History = History()) -> Formulas:
     """Each year's values on a log scale, per square foot, and as the land's share."""
-    totals = {year: history_column(ASSESSED, year) for year in years}
-    values = [history_column(series, year) for series in VALUE_SERIES for year in years]
+    totals = {year: history_column(ASSESSED, year) for year in history.years}
+    values = [history_column(series, year) for series in VALUE_SERIES for year in history.years]
     return {
         **{f"log_{value}": f"log1p({or_zero(value)})" for value in values},
         **_per_year(
-            assess_per_sqft={year: filled_per(totals[year], "gross_sqft") for year in years},
-            land_ratio={year: clip(filled_per(history_column(LAND, year), totals[year]), 0, 1) for year in years},
+            assess_per_sqft={year: filled_per(totals[year], "gross_sqft") for year in totals},
+            land_ratio={year: clip(filled_per(history_column(LAND, year), totals[year]), 0, 1) for year in totals},
         ),
     }
 
 
-def yearly_changes(years: Sequence[int] = HISTORY_YEARS) -> Formulas:
-    """Changes between adjacent years, how they speed up and vary, and whether the last one hit the cap."""
-    steps = [year for year in years if year - 1 in years]
+def yearly_changes(history: History = History()) -> Formulas:
+    """Changes from each year that a series has to its next, how they speed up and vary, and if the last hit the cap."""
     changes, land, market = (
-        {year: _growth(series, year, year - 1, MAX_YEARLY_GROWTH) for year in steps} for series in VALUE_SERIES
+        {year: _growth(series, year, since, MAX_YEARLY_GROWTH) for since, year in pairwise(history.years_of(series))}
+        for series in VALUE_SERIES
     )
-    gaps = {year: difference(market[year], changes[year], MAX_GROWTH_CHANGE) for year in steps}
-    speedups = {
-        year: difference(changes[year], changes[year - 1], MAX_GROWTH_CHANGE) for year in steps if year - 1 in steps
-    }
+    gaps = {year: difference(market[year], changes[year], MAX_GROWTH_CHANGE) for year in changes if year in market}
+    speedups = {year: difference(changes[year], changes[since], MAX_GROWTH_CHANGE) for since, year in pairwise(changes)}
     formulas = _per_year(
         assess_yoy=changes, land_yoy=land, mkt_yoy=market, mkt_assess_gap_yoy=gaps, assess_accel=speedups
     )
-    if len(steps) > 1:
+    if len(changes) > 1:
         formulas["assess_volatility"] = _sample_deviation(list(changes.values()))
-    if steps:
+    if changes:
         low, high = map(double, CAPPED_GROWTH)
-        formulas["assess_at_cap"] = f"int({changes[steps[-1]]} >= {low} AND {changes[steps[-1]]} <= {high})"
+        formulas["assess_at_cap"] = f"int({changes[max(changes)]} >= {low} AND {changes[max(changes)]} <= {high})"
     return formulas
 
 
@@ -142,50 +139,51 @@ def _sample_deviation(values: Sequence[str]) -> str:
     return f"sqrt(({squares}) / {len(values) - 1})"
 
 
-def trends(years: Sequence[int] = HISTORY_YEARS) -> Formulas:
-    """Growth of assessed and market value since the first history year."""
-    if len(years) < 2:
-        return {}
+def trends(history: History = History()) -> Formulas:
+    """Growth of assessed and market value since the first year that each series has."""
     assessed, market = (
-        {year: _growth(series, year, years[0], MAX_TOTAL_GROWTH) for year in years[1:]} for series in (ASSESSED, MARKET)
+        {year: _growth(series, year, years[0], MAX_TOTAL_GROWTH) for year in years[1:]}
+        for series, years in ((series, history.years_of(series)) for series in (ASSESSED, MARKET))
     )
-    return {
-        **_per_year(cumul_growth=assessed, cumul_mkt_growth=market),
-        "assess_trend": assessed[years[-1]],
-        "mkt_trend": market[years[-1]],
-        "mkt_vs_assess_trend_spread": difference(market[years[-1]], assessed[years[-1]], MAX_TOTAL_GROWTH),
-    }
+    overall = {name: grown[max(grown)] for name, grown in (("assess_trend", assessed), ("mkt_trend", market)) if grown}
+    if assessed and market:
+        spread = difference(overall["mkt_trend"], overall["assess_trend"], MAX_TOTAL_GROWTH)
+        overall["mkt_vs_assess_trend_spread"] = spread
+    return _per_year(cumul_growth=assessed, cumul_mkt_growth=market) | overall
 
 
-def projected(series: str, years: Sequence[int] = HISTORY_YEARS) -> str:
-    """Where the least-squares line through a series' history stands in the base year, but at least 0.
+def projected(series: str, history: History = History()) -> str:
+    """Where the least-squares line through a series' years, as even steps, stands one step on; but at least 0.
 
     That value is a fixed weighted sum of the history. Whole-number weights over a common divisor keep it
     exact for whole dollars, so a flat history projects to precisely itself.
     """
-    centre = Fraction(sum(years), len(years))
-    spread = sum((year - centre) ** 2 for year in years)
-    weights = [Fraction(1, len(years)) + (year - centre) * (BASE_YEAR - centre) / spread for year in years]
+    years = history.years_of(series)
+    offsets = [step - Fraction(len(years) - 1, 2) for step in range(len(years))]
+    spread = sum(offset**2 for offset in offsets)
+    weights = [Fraction(1, len(years)) + offset * (offsets[-1] + 1) / spread for offset in offsets]
     divisor = lcm(*(weight.denominator for weight in weights))
     terms = (f"{weight * divisor} * {or_zero(history_column(series, year))}" for weight, year in zip(weights, years))
     return f"greatest(({' + '.join(terms)}) / {divisor}, 0)"
 
 
-def projections(years: Sequence[int] = HISTORY_YEARS) -> Formulas:
-    """Each series extrapolated to the base year, and set against its latest value."""
+def projections(history: History = History()) -> Formulas:
+    """Each series of two or more years extrapolated to the target year, and set against its latest value."""
     formulas = {}
-    for series in VALUE_SERIES if len(years) > 1 else ():
-        name = f"{series}_fy{BASE_YEAR}"
-        line = projected(series, years)
-        latest = or_zero(history_column(series, years[-1]))
+    for series in (series for series in VALUE_SERIES if len(history.years_of(series)) > 1):
+        name = f"{series}_fy{history.target_year}"
+        line = projected(series, history)
+        latest = or_zero(history_column(series, history.years_of(series)[-1]))
         formulas[f"proj_{name}"] = line
         formulas[f"proj_ratio_{name}"] = f"IF({latest} > 0, {clip(f'{line} / {latest}', 0, MAX_PROJECTION_RATIO)}, 1)"
         formulas[f"proj_resid_{name}"] = difference(line, latest, MAX_PROJECTION_GAP)
     return formulas
 
 
-def statuses(years: Sequence[int] = HISTORY_YEARS) -> Formulas:
+def statuses(history: History = History()) -> Formulas:
     """The yearly status flags, how often each status occurred, and the most frequent one (first on ties)."""
+    if not (years := history.flagged_years):
+        return {}
     names = {OVER: "consistent_overvalued", UNDER: "consistent_undervalued", FAIR: "consistent_fair"}
     tallies = {names[label]: " + ".join(flag_column(label, year) for year in years) for label in FLAG_ORDER}
     most = f"greatest({', '.join(tallies.values())})"
@@ -196,18 +194,18 @@ def statuses(years: Sequence[int] = HISTORY_YEARS) -> Formulas:
     }
 
 
-def sales() -> Formulas:
+def sales(history: History = History()) -> Formulas:
     """The lot's sales, whose summary must be attached as ``sold``, with defaults if it never sold."""
     price = or_zero("sold.last_sale_price")
     year = or_zero("sold.last_sale_year")
-    sale_ratio = clip(filled_per(price, LAST_ASSESSED), 0, MAX_SALE_RATIO)
+    sale_ratio = clip(filled_per(price, history.last(ASSESSED)), 0, MAX_SALE_RATIO)
     return {
         "has_recent_sale": "int(sold IS NOT NULL)",
         "n_sales": or_zero("sold.n_sales"),
         "last_sale_price": price,
         "log_last_sale_price": f"log1p({price})",
         "last_sale_year": year,
-        "years_since_sale": f"IF({year} > 0, {BASE_YEAR} - {year}, {YEARS_IF_NEVER_SOLD})",
+        "years_since_sale": f"IF({year} > 0, {history.target_year} - {year}, {YEARS_IF_NEVER_SOLD})",
         "max_sale_price": or_zero("sold.max_sale_price"),
         "median_sale_price": or_zero("sold.median_sale_price"),
         "sale_price_trend": or_zero("sold.sale_price_trend"),

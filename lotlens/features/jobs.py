@@ -5,8 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from lotlens.features.sales import SaleRules
-from lotlens.features.table import LOT_COLUMNS, FeatureTable, fit_feature_builder
+from lotlens.features.table import LOT_COLUMNS, FeatureRules, FeatureTable, fit_feature_builder
 from lotlens.functions.expressions import columns, quoted
 from lotlens.functions.labels import HAS_LABEL
 from lotlens.operators.spreading import spread_over_cores
@@ -22,15 +21,16 @@ def write_features(
     sales: DataFrame | None,
     output: str,
     keep: Sequence[str] = LOT_COLUMNS,
-    rules: SaleRules = SaleRules(),
+    rules: FeatureRules = FeatureRules(),
+    keep_unknown: bool = False,
 ) -> FeatureTable:
-    """Write the features of the lots that have a class, and return them.
+    """Write the features of the lots that have a class or, with ``keep_unknown``, of all; and return them.
 
     ``output`` gets the Parquet table ``table``, the ordered list ``features.json`` and the ``encoders``.
     """
     if sales is None:
         logger.warning("there are no sales, so the sale features are left out")
-    lots = labelled.where(HAS_LABEL)
+    lots = labelled if keep_unknown else labelled.where(HAS_LABEL)
     builder = fit_feature_builder(lots, sales, f"{output}/encoders", rules)
     counts = {label: f"count_if({TARGET} = {quoted(label)})" for label in (*CLASSES, UNKNOWN)}
     figures = counts if sales is None else {**counts, "match_pct": "100 * avg(has_recent_sale)"}

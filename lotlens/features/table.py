@@ -1,18 +1,20 @@
 """Putting all feature groups together into the model input."""
 
 import logging
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.concurrency import concurrently
 from lotlens.features import formulas
-from lotlens.features.encoders import CODE_FEATURES, Encoders
+from lotlens.features.encoders import CODE_FEATURES, ENCODED_FROM, Encoders
+from lotlens.features.history import History
 from lotlens.features.sales import SaleRules, summarize_sales, with_sale_summary
-from lotlens.functions.expressions import aliased
 from lotlens.operators.steps import as_separate_step
-from lotlens.schema import HISTORY_YEARS, TARGET, VALUE_SERIES, years_present
+from lotlens.schema import HISTORY_YEARS, TARGET
+from lotlens.storage import files
 from lotlens.storage.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -56,12 +58,50 @@ class FeatureTable:
         return as_separate_step(self.rows).selectExpr(*keep, picked)
 
 
+@dataclass(frozen=True)
+class FeatureRules:
+    """The choices behind a feature table. They are saved with its encoders, so a model is always fed as in training."""
+
+    sales: SaleRules = SaleRules()
+    history_years: tuple[int, ...] = HISTORY_YEARS
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the rules into the encoders' ``folder``."""
+        files.write_json(spark, f"{folder}/rules.json", asdict(self))
+
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> "FeatureRules":
+        """Read the rules in the encoders' ``folder``."""
+        document = files.read_json(spark, f"{folder}/rules.json")
+        return FeatureRules(SaleRules(**document["sales"]), tuple(document["history_years"]))
+
+
+def _computable(history: History, with_sales: bool) -> formulas.Formulas:
+    """The formulas that need none of the absent columns."""
+    groups = (
+        *(formulas.structure, formulas.snapshot, formulas.group_values, formulas.yearly_levels),
+        *(formulas.yearly_changes, formulas.trends, formulas.projections, formulas.statuses),
+    )
+    features = {name: name for name in CODE_FEATURES} | (formulas.sales(history) if with_sales else {})
+    for group in groups:
+        features |= group(history)
+    unusable = history.absent | {added for added, source in ENCODED_FROM.items() if source in history.absent}
+    return {name: formula for name, formula in features.items() if unusable.isdisjoint(re.findall(r"\w+", formula))}
+
+
+def _warn_of_losses(history: History, with_sales: bool) -> None:
+    for column in sorted(history.absent):
+        complete, kept = (_computable(History(history.years, frozenset(gone)), with_sales) for gone in ([], [column]))
+        logger.warning("there is no column %s, which costs the features %s", column, sorted(complete.keys() - kept))
+
+
 @dataclass(frozen=True)
 class FeatureBuilder:
     """Everything beyond a lot's own row that its features need. It serves batches and streams alike."""
 
     encoders: Encoders
     sale_summary: DataFrame | None
+    rules: FeatureRules = FeatureRules()
 
     def build(self, lots: DataFrame, keep: Sequence[str] = LOT_COLUMNS) -> FeatureTable:
         """The ``keep`` columns and all features, packed for a model."""
@@ -71,37 +111,38 @@ class FeatureBuilder:
     def build_columns(self, lots: DataFrame, keep: Sequence[str] = LOT_COLUMNS) -> DataFrame:
         """The ``keep`` columns, then one column per feature in code point order of the names, with nulls as 0.
 
-        Features of history years that the lots lack are left out, as are sale features without sales.
+        A column that the lots lack costs only the features that need it, with a warning. Each value series uses the
+        years that it has. Without sales there are no sale features.
         """
-        years = sorted(set(HISTORY_YEARS).intersection(*(years_present(lots.columns, s) for s in VALUE_SERIES)))
+        history, with_sales = History(self.rules.history_years).within(lots.columns), self.sale_summary is not None
+        _warn_of_losses(history, with_sales)
         enriched = self.encoders.with_group_stats(self.encoders.with_codes(lots))
-        features = {
-            **{name: name for name in CODE_FEATURES},
-            **formulas.structure(),
-            **formulas.snapshot(),
-            **formulas.group_values(),
-            **formulas.yearly_levels(years),
-            **formulas.yearly_changes(years),
-            **formulas.trends(years),
-            **formulas.projections(years),
-            **formulas.statuses(years),
-        }
-        if self.sale_summary is not None:
+        if with_sales:
             enriched = with_sale_summary(enriched, self.sale_summary)
-            features |= formulas.sales()
-        filled = {name: f"coalesce(double({formula}), 0D)" for name, formula in sorted(features.items())}
-        return enriched.selectExpr(*keep, *aliased(filled))
+        features = sorted(_computable(history, with_sales).items())
+        return enriched.selectExpr(*keep, *(f"coalesce(double({formula}), 0D) AS {name}" for name, formula in features))
 
 
-def fixed_sale_summary(sales: DataFrame | None, rules: SaleRules = SaleRules()) -> DataFrame | None:
+def fixed_sale_summary(sales: DataFrame | None, rules: SaleRules) -> DataFrame | None:
     """The summary of the sales, if there are any, computed once."""
     return None if sales is None else materialize(summarize_sales(sales, rules), "sale-summary")
 
 
 def fit_feature_builder(
-    lots: DataFrame, sales: DataFrame | None, folder: str, rules: SaleRules = SaleRules()
+    lots: DataFrame, sales: DataFrame | None, folder: str, rules: FeatureRules = FeatureRules()
 ) -> FeatureBuilder:
-    """Fit the encoders on ``lots``, saving them in ``folder``, and summarise the sales."""
+    """Fit the encoders on ``lots``, saving them and the rules in ``folder``, and summarise the sales."""
     spark = lots.sparkSession
-    fitted = concurrently(spark, lambda: Encoders(spark, folder).fit(lots), lambda: fixed_sale_summary(sales, rules))
-    return FeatureBuilder(*fitted)
+    rules.save(spark, folder)
+    encoders, summary = concurrently(
+        spark,
+        lambda: Encoders(spark, folder).fit(lots, History(rules.history_years)),
+        lambda: fixed_sale_summary(sales, rules.sales),
+    )
+    return FeatureBuilder(encoders, summary, rules)
+
+
+def load_feature_builder(spark: SparkSession, folder: str, sales: DataFrame | None) -> FeatureBuilder:
+    """The encoders and rules that were saved in ``folder``, with the ``sales`` summarised by those rules."""
+    rules = FeatureRules.load(spark, folder)
+    return FeatureBuilder(Encoders(spark, folder), fixed_sale_summary(sales, rules.sales), rules)

@@ -5,10 +5,12 @@ Approach to Ordinal Classification", 2001): one for lying below the fair band an
 fair class gets the probability that is left.
 """
 
+import logging
 import math
 import re
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -27,6 +29,8 @@ from lotlens.storage import files
 from lotlens.storage.workspace import checkpointed
 from lotlens.tuning.grid import Params
 
+logger = logging.getLogger(__name__)
+
 FAMILY = "boosted"
 OUTER_CLASSES = (UNDER, OVER)
 DEFAULT_PARAMS = {
@@ -36,19 +40,27 @@ DEFAULT_PARAMS = {
     "min_child_samples": 20,
     "subsample": 1.0,
     "colsample_bytree": 1.0,
+    # A feature is split at one of this many quantiles.
+    "max_bins": 32,
 }
 
-_ROWS_PER_TASK = 5_000
+_MIN_ROWS_PER_TASK = 5_000
+_MAX_ROWS_PER_TASK = 250_000
+
+
+def leaf_limit(params: Params) -> int:
+    """Spark grows trees level by level, so the limit on leaves that holds is the power of two that respects it."""
+    return 2 ** int(math.log2((DEFAULT_PARAMS | params)["num_leaves"]))
 
 
 def _classifier(params: Params, seed: int) -> GBTClassifier:
-    """Spark grows trees level by level, so the limit on leaves becomes the deepest level that respects it."""
     params = DEFAULT_PARAMS | params
     return GBTClassifier(
         weightCol="weight",
         maxIter=int(params["n_estimators"]),
         stepSize=params["learning_rate"],
-        maxDepth=int(math.log2(params["num_leaves"])),
+        maxDepth=leaf_limit(params).bit_length() - 1,
+        maxBins=int(params["max_bins"]),
         minInstancesPerNode=int(params["min_child_samples"]),
         subsamplingRate=params["subsample"],
         featureSubsetStrategy=str(float(params["colsample_bytree"])),
@@ -68,11 +80,11 @@ class BoostedModel:
     params: Params
     ensembles: dict[str, GBTClassificationModel]
 
-    def score(self, features: FeatureTable, *keep: str) -> DataFrame:
+    def score(self, features: FeatureTable, *keep: str, borderline: float = BORDERLINE_CONFIDENCE) -> DataFrame:
         """The ``keep`` columns, the class probabilities, ``predicted``, ``confidence`` and ``borderline``."""
-        return self.score_vectors(_with_vector(features.aligned(self.names, *keep)), *keep)
+        return self.score_vectors(_with_vector(features.aligned(self.names, *keep)), *keep, borderline=borderline)
 
-    def score_vectors(self, rows: DataFrame, *keep: str) -> DataFrame:
+    def score_vectors(self, rows: DataFrame, *keep: str, borderline: float = BORDERLINE_CONFIDENCE) -> DataFrame:
         """:meth:`score` for rows that already have their features in the vector column ``features``."""
         for label, ensemble in self.ensembles.items():
             outputs = {ensemble.probabilityCol: "odds", ensemble.rawPredictionCol: "", ensemble.predictionCol: ""}
@@ -87,9 +99,25 @@ class BoostedModel:
             *shares,
             f"{PREDICTED} AS predicted",
             f"{CONFIDENCE} AS confidence",
-            f"{CONFIDENCE} < {BORDERLINE_CONFIDENCE} AS borderline",
+            f"{CONFIDENCE} < {double(borderline)} AS borderline",
         )
 
+    def first_rounds(self, spark: SparkSession, n_rounds: int) -> "BoostedModel":
+        """The model that a fit of fewer rounds would have given, since no round depends on later ones."""
+
+        def shortened(ensemble: GBTClassificationModel) -> GBTClassificationModel:
+            whole, java = ensemble._java_obj, spark._jvm
+            package = java.org.apache.spark.ml
+            trees = spark.sparkContext._gateway.new_array(package.regression.DecisionTreeRegressionModel, n_rounds)
+            java.System.arraycopy(whole.trees(), 0, trees, 0, n_rounds)
+            weights = java.java.util.Arrays.copyOf(whole.treeWeights(), n_rounds)
+            return GBTClassificationModel(package.classification.GBTClassificationModel(whole.uid(), trees, weights))
+
+        if n_rounds >= self.params["n_estimators"]:
+            return self
+        ensembles = {label: shortened(ensemble) for label, ensemble in self.ensembles.items()}
+        return replace(self, params=self.params | {"n_estimators": n_rounds}, ensembles=ensembles)
+
     def split_counts(self) -> dict[str, int]:
         """How many splits in all trees use each feature."""
         counts = Counter()
@@ -100,7 +128,8 @@ class BoostedModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the ensembles, the ordered feature list and the parameters into ``folder``."""
         map_concurrently(spark, lambda label: self.ensembles[label].save(f"{folder}/trees/{label}"), self.ensembles)
-        files.write_json(spark, f"{folder}/model.json", {"features": self.names, "params": self.params})
+        description = {"features": self.names, "params": self.params, "leaf_limit": leaf_limit(self.params)}
+        files.write_json(spark, f"{folder}/model.json", description)
 
     @staticmethod
     def load(spark: SparkSession, folder: str) -> "BoostedModel":
@@ -125,7 +154,8 @@ class TreeExamples:
         self._seed = seed
         rows = features.rows.selectExpr("row_id", "features", TARGET, "fold" if n_folds else "0 AS fold")
         # Folds are fitted side by side, so each needs fewer tasks of its own.
-        n_tasks = min(at_most // (_ROWS_PER_TASK * max(n_folds, 1)) + 1, shuffle_partitions(self._spark))
+        n_tasks = min(at_most // (_MIN_ROWS_PER_TASK * max(n_folds, 1)) + 1, shuffle_partitions(self._spark))
+        n_tasks = max(n_tasks, math.ceil(at_most / _MAX_ROWS_PER_TASK))
         # Spark samples split points by position, so only a fixed arrangement makes a seed give the same trees.
         arranged = rows.repartition(n_tasks, "row_id").sortWithinPartitions("row_id")
         self._rows = checkpointed(_with_vector(arranged))
@@ -133,6 +163,8 @@ class TreeExamples:
 
     def fit(self, params: Params, held_out: int | None = None) -> BoostedModel:
         """Fit with balanced class weights on all rows, or on those outside the fold ``held_out``."""
+        if held_out is None and leaf_limit(params) < params.get("num_leaves", 0):
+            logger.warning("whole levels give %d leaves instead of %d", leaf_limit(params), params["num_leaves"])
         counts = Counter()
         for fold, label, count in self._counts:
             if fold != held_out:
@@ -151,10 +183,12 @@ class TreeExamples:
         ensembles = dict(zip(OUTER_CLASSES, map_concurrently(self._spark, fit_class, OUTER_CLASSES)))
         return BoostedModel(self._names, DEFAULT_PARAMS | params, ensembles)
 
-    def cross_validate(self, params: Params) -> list[Confusion]:
-        """For each fold, how a fit on the other folds does on it."""
+    def cross_validate(self, params: Params, rounds: Collection[int]) -> dict[int, list[Confusion]]:
+        """Per number of ``rounds`` and fold, how a fit on the other folds does. Only the longest is fitted."""
 
-        def validate(fold: int) -> Confusion:
-            return Confusion.of(self.fit(params, fold).score_vectors(self._rows.where(f"fold = {fold}"), TARGET))
+        def validate(fold: int) -> dict[int, Confusion]:
+            model, own = self.fit(params | {"n_estimators": max(rounds)}, fold), self._rows.where(f"fold = {fold}")
+            return {n: Confusion.of(model.first_rounds(self._spark, n).score_vectors(own, TARGET)) for n in rounds}
 
-        return map_concurrently(self._spark, validate, range(1, self._n_folds + 1))
+        folds = map_concurrently(self._spark, validate, range(1, self._n_folds + 1))
+        return {n_rounds: [fold[n_rounds] for fold in folds] for n_rounds in rounds}

@@ -7,21 +7,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.concurrency import concurrently, once
-from lotlens.features.encoders import Encoders
-from lotlens.features.table import FeatureBuilder, fixed_sale_summary
+from lotlens.features.table import FeatureBuilder, FeatureTable, load_feature_builder
 from lotlens.functions.expressions import aliased, quoted
 from lotlens.functions.labels import HAS_AREA, HAS_LABEL
 from lotlens.models.boosted import DEFAULT_PARAMS, FAMILY, BoostedModel, TreeExamples
 from lotlens.models.importance import importance_shares, screen_importance, write_importance
-from lotlens.models.metrics import Confusion, fold_scores
+from lotlens.models.metrics import Confusion
 from lotlens.models.shelf import ModelShelf
-from lotlens.models.training import IS_TEST_ROW, IS_TRAINING_ROW, SEARCH_FOLDS, Training, folded_subsample
+from lotlens.models.training import IS_TEST_ROW, IS_TRAINING_ROW, Training, folded_subsample
 from lotlens.operators.spreading import spread_over_cores
 from lotlens.reporting import log_report
 from lotlens.schema import TARGET
 from lotlens.sources.tables import LAYOUTS, read_table, table_path
 from lotlens.storage.workspace import scratch_path, scratch_scope, write_table
-from lotlens.tuning.grid import draw_candidates
+from lotlens.tuning.grid import MAX_CANDIDATES, Params, draw_candidates
+from lotlens.tuning.search import Search
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +31,27 @@ SUBSAMPLE_SIZE = 300_000
 _HOLDOUT = "holdout_scores"
 
 
+def _search(training: Training, shelf: ModelShelf, family: str, rows: FeatureTable, n_rows: int) -> Search:
+    """The search on a subsample. Candidates that differ only in their number of rounds share their fits."""
+    size = min(training.subsample_size or SUBSAMPLE_SIZE, n_rows)
+    n_folds, seed, count = training.n_folds, training.seed, training.n_candidates or MAX_CANDIDATES
+    candidates = once(lambda: draw_candidates(training.search_space, family, DEFAULT_PARAMS, count, seed))
+    examples = once(lambda: TreeExamples(folded_subsample(rows, size, n_folds, seed), size, n_folds, seed))
+    validations = {}
+
+    def rounds_and_rest(params: Params) -> tuple[int, Params]:
+        rest = DEFAULT_PARAMS | params
+        return int(rest.pop("n_estimators")), rest
+
+    def score(params: Params) -> float:
+        n_rounds, rest = rounds_and_rest(params)
+        rounds = frozenset({n_rounds, *(n for n, other in map(rounds_and_rest, candidates()) if other == rest)})
+        validate = once(lambda: examples().cross_validate(rest, rounds))
+        return training.score(validations.setdefault((rounds, *rest.values()), validate)()[n_rounds])
+
+    return shelf.search(family, candidates, score, parallelism=2)
+
+
 def train_boosted_model(training: Training, model_dir: str, family: str = FAMILY) -> tuple[BoostedModel, DataFrame]:
     """Search the grid ``family`` on a subsample, fit on all training rows and save a new version.
 
@@ -43,19 +64,7 @@ def train_boosted_model(training: Training, model_dir: str, family: str = FAMILY
         features = training.split_features(folder)
         training_rows = features.where(IS_TRAINING_ROW)
         n_rows = training_rows.rows.count()
-
-        @once
-        def searching() -> TreeExamples:
-            rows = folded_subsample(training_rows, SUBSAMPLE_SIZE, SEARCH_FOLDS, training.seed)
-            return TreeExamples(rows, min(SUBSAMPLE_SIZE, n_rows), SEARCH_FOLDS, training.seed)
-
-        search = shelf.search(
-            family,
-            lambda: draw_candidates(training.search_space, family, DEFAULT_PARAMS, seed=training.seed),
-            lambda params: fold_scores(searching().cross_validate(params)).mean(),
-            parallelism=2,
-        )
-        params = training.choose_params(search)
+        params = training.choose_params(_search(training, shelf, family, training_rows, n_rows))
         model = TreeExamples(training_rows, n_rows, seed=training.seed).fit(params)
         scores, *_ = concurrently(
             spark,
@@ -63,9 +72,13 @@ def train_boosted_model(training: Training, model_dir: str, family: str = FAMILY
             lambda: model.save(spark, folder),
             lambda: write_importance(spark, model.split_counts(), folder),
         )
-        _write_holdout_scores(scores.where(IS_TEST_ROW), folder)
-        logger.info("%s with %s on the test rows: %s", family, params, Confusion.of(scores.where(IS_TEST_ROW)))
-        log_report(logger, "importance", importance_shares(screen_importance(spark, folder)))
+        tested = scores.where(IS_TEST_ROW)
+        concurrently(
+            spark,
+            lambda: _write_holdout_scores(tested, folder),
+            lambda: logger.info("%s with %s on the test rows: %s", family, params, Confusion.of(tested)),
+            lambda: log_report(logger, "importance", importance_shares(screen_importance(spark, folder))),
+        )
     return model, scores
 
 
@@ -90,13 +103,17 @@ class Scorer:
 
     @staticmethod
     def load(spark: SparkSession, folder: str, sales: DataFrame | None) -> "Scorer":
-        """Load the version in ``folder``, and summarise the ``sales`` that lots will be matched with."""
-        model, summary = concurrently(
-            spark, lambda: BoostedModel.load(spark, folder), lambda: fixed_sale_summary(sales)
+        """Load the version in ``folder``, and summarise the ``sales`` by the rules that it was trained with."""
+        model, builder = concurrently(
+            spark,
+            lambda: BoostedModel.load(spark, folder),
+            lambda: load_feature_builder(spark, f"{folder}/encoders", sales),
         )
-        return Scorer(model, FeatureBuilder(Encoders(spark, f"{folder}/encoders"), summary))
+        return Scorer(model, builder)
 
     def score(self, lots: DataFrame) -> DataFrame:
-        """Class probabilities of the lots that have a class or, if there is no target column, a floor area."""
-        keep, wanted = (("row_id", TARGET), HAS_LABEL) if TARGET in lots.columns else (("row_id",), HAS_AREA)
+        """Class probabilities of the lots that have a class, and of those with a floor area but no label yet."""
+        keep, wanted = ("row_id",), HAS_AREA
+        if TARGET in lots.columns:
+            keep, wanted = ("row_id", TARGET), f"coalesce({HAS_LABEL}, {HAS_AREA})"
         return self.model.score(self.builder.build(spread_over_cores(lots.where(wanted)), keep), *keep)

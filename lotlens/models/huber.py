@@ -35,10 +35,14 @@ class LinearFit:
     objectives: np.ndarray
     n_iterations: np.ndarray
 
+    def scores(self, inputs: np.ndarray) -> np.ndarray:
+        """Each row's score for each of ``labels``."""
+        return inputs @ self.weights[:, :-1].T + self.weights[:, -1]
+
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        """The position in ``CLASSES`` of each row's highest-scoring class."""
-        scores = inputs @ self.weights[:, :-1].T + self.weights[:, -1]
-        return np.array([CLASSES.index(label) for label in self.labels])[scores.argmax(axis=1)]
+        """The position in ``CLASSES`` of each row's highest-scoring class; the alphabetically first on ties."""
+        highest = self.scores(inputs)[:, np.argsort(self.labels)].argmax(axis=1)
+        return np.array([CLASSES.index(label) for label in sorted(self.labels)])[highest]
 
 
 class Examples:

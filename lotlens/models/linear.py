@@ -51,17 +51,21 @@ class LinearModel:
         return self.fit.weights[:, :-1] @ self.projection.components
 
     def predict(self, features: FeatureTable, *keep: str) -> DataFrame:
-        """The ``keep`` columns and the ``predicted`` class."""
+        """The ``keep`` columns, each class's score, which is null if training had no such rows, and ``predicted``."""
         fit = self.fit
         to_inputs = self.projection.inputs
 
         def predict_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                labels = pa.array(CLASSES).take(fit.predict(to_inputs(batch)))
-                yield batch.select(keep).append_column("predicted", labels)
-
-        inputs = features.aligned(self.projection.scaler.names, *keep)
-        return inputs.mapInArrow(predict_all, inputs.selectExpr(*keep, "string(NULL) AS predicted").schema)
+                inputs, scored = to_inputs(batch), batch.select(keep)
+                scores = dict(zip(fit.labels, map(pa.array, fit.scores(inputs).T)))
+                for label in CLASSES:
+                    scored = scored.append_column(f"score_{label}", scores.get(label, pa.nulls(len(batch), "double")))
+                yield scored.append_column("predicted", pa.array(CLASSES).take(fit.predict(inputs)))
+
+        rows = features.aligned(self.projection.scaler.names, *keep)
+        added = [*(f"double(NULL) AS score_{label}" for label in CLASSES), "string(NULL) AS predicted"]
+        return rows.mapInArrow(predict_all, rows.selectExpr(*keep, *added).schema)
 
     def coefficient_matrix(self, spark: SparkSession) -> DataFrame:
         """The coefficients with one row per feature and one column per class."""

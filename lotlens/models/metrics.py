@@ -4,11 +4,27 @@
 """
 
 from dataclasses import dataclass
+from enum import StrEnum
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.schema import CLASSES, TARGET
+from lotlens.storage.reports import small_table
+
+CLASS_REPORT = {
+    "label": "string",
+    **dict.fromkeys(("class_precision", "class_recall", "f1"), "double"),
+    **dict.fromkeys(("support", *(f"as_{label}" for label in CLASSES)), "bigint"),
+}
+
+
+class Scoring(StrEnum):
+    """The measures that a search can rank its candidates by."""
+
+    F1_MACRO = "f1_macro"
+    F1_WEIGHTED = "f1_weighted"
+    ACCURACY = "accuracy"
 
 
 def count_outcomes(actual: np.ndarray, predicted: np.ndarray) -> np.ndarray:
@@ -55,12 +71,19 @@ class Confusion:
         """The mean of F1 weighted by each class's actual cases."""
         return float(_share(self._f1 @ self._support, self.counts.sum()))
 
-    def __str__(self) -> str:
+    def class_report(self, spark: SparkSession) -> DataFrame:
+        """Per class, in order: its scores, its cases, and its row of the confusion matrix."""
+        return small_table(spark, self._per_class(), CLASS_REPORT)
+
+    def _per_class(self) -> list[tuple]:
         hits = self.counts.diagonal()
-        per_class = zip(CLASSES, _share(hits, self._n_predicted), _share(hits, self._support), self._f1, self.counts)
+        figures = (_share(hits, self._n_predicted), _share(hits, self._support), self._f1, self._support)
+        return list(zip(CLASSES, *(column.tolist() for column in (*figures, *self.counts.T))))
+
+    def __str__(self) -> str:
         lines = [
-            f"  {label:14} precision {precision:.4f}  recall {recall:.4f}  F1 {f1:.4f}  predicted as {row.tolist()}"
-            for label, precision, recall, f1, row in per_class
+            f"  {label:14} precision {precision:.4f}  recall {recall:.4f}  F1 {f1:.4f}  predicted as {row}"
+            for label, precision, recall, f1, _, *row in self._per_class()
         ]
         overall = f"accuracy {self.accuracy:.4f}, macro F1 {self.f1_macro:.4f}, weighted F1 {self.f1_weighted:.4f}"
         return "\n".join([overall, *lines])
@@ -78,6 +101,6 @@ class Confusion:
         return _share(2 * self.counts.diagonal(), self._support + self._n_predicted)
 
 
-def fold_scores(folds: list[Confusion]) -> np.ndarray:
-    """The macro F1 of every fold that has cases."""
-    return np.array([fold.f1_macro for fold in folds if fold.n_cases])
+def fold_scores(folds: list[Confusion], scoring: Scoring = Scoring.F1_MACRO) -> np.ndarray:
+    """The score of every fold that has cases."""
+    return np.array([getattr(fold, scoring) for fold in folds if fold.n_cases])

@@ -16,7 +16,10 @@ MAX_ITERATIONS = 1000
 # A problem is solved once a further step promises less than this share of its objective.
 TOLERANCE = 1e-4
 
-_SHRINKAGE_STEPS = 300
+# Shrinkage ends once a round of steps adds less than this share to the decrease that its model promises.
+_SHRINKAGE_TOLERANCE = 1e-4
+_STEPS_PER_ROUND = 25
+_MAX_SHRINKAGE_STEPS = 20_000
 _RIDGE = 1e-6
 
 
@@ -101,8 +104,15 @@ def _solve_quadratic(start: np.ndarray, gradients: np.ndarray, hessians: np.ndar
     rates = 1 / (scales * _times(np.abs(hessians), 1 / scales))
     thresholds = rates * l1
     point = ahead = start
-    for step in range(_SHRINKAGE_STEPS):
+    promised = np.zeros(len(start))
+    for step in range(_MAX_SHRINKAGE_STEPS):
         moved = ahead - rates * (gradients + _times(hessians, ahead - start))
         shrunk = moved - np.minimum(np.maximum(moved, -thresholds), thresholds)
         point, ahead = shrunk, shrunk + (shrunk - point) * (step / (step + 3))
+        if (step + 1) % _STEPS_PER_ROUND == 0:
+            smooth = ((gradients + _times(hessians, point - start) / 2) * (start - point)).sum(axis=1)
+            before, promised = promised, smooth + (np.abs(start) - np.abs(point)) @ l1
+            if (np.abs(promised - before) <= _SHRINKAGE_TOLERANCE * promised + 1e-10).all():
+                return point
+    logger.warning("an L1 step was cut short after %d shrinkage steps", _MAX_SHRINKAGE_STEPS)
     return point

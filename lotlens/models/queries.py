@@ -9,11 +9,14 @@ from lotlens.features.table import FeatureTable, fit_feature_builder
 from lotlens.functions.expressions import double
 from lotlens.models import saved
 from lotlens.models.boosted_job import read_holdout_scores, train_boosted_model
+from lotlens.models.forecast import forecast_labels
 from lotlens.models.huber import Examples
 from lotlens.models.importance import importance_shares, screen_importance
 from lotlens.models.linear import ELASTIC_NET, LinearModel, coefficient_table
 from lotlens.models.linear_job import family_search, standardized_examples, train_linear_models
+from lotlens.models.linear_scoring import score_with_linear_models
 from lotlens.models.newton import Penalty
+from lotlens.models.out_of_fold import predict_out_of_fold
 from lotlens.models.scaling import measure
 from lotlens.models.shelf import ModelShelf, model_dir_of
 from lotlens.models.training import Training
@@ -136,3 +139,22 @@ def boosted_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lot's class probabilities under the saved boosted model."""
     return saved.boosted_scorer(spark, data_dir).score(read_table(spark, data_dir, "labeled_lots"))
+
+
+def linear_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lot's scores and class under each saved linear model, also where its peers could not label it."""
+    labelled, sales = (read_table(spark, data_dir, name) for name in ("labeled_lots", "property_sales"))
+    version = saved.linear_version(spark, data_dir)
+    return score_with_linear_models(labelled, sales, version, scratch_path(spark, "linear-scores"))
+
+
+def next_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lot's features one year on, and the label that the saved boosted model foretells from them."""
+    labelled, sales = (read_table(spark, data_dir, name) for name in ("labeled_lots", "property_sales"))
+    return forecast_labels(labelled, sales, saved.boosted_version(spark, data_dir))
+
+
+def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per L2 penalty, every lot's class from components and a classifier that were fitted on the other folds."""
+    training = Training.of_folder(spark, data_dir)
+    return predict_out_of_fold(training, model_dir_of(spark, data_dir), scratch_path(spark, "out-of-fold"))

@@ -1,16 +1,18 @@
 """What the training jobs have in common: their input, their options and the split feature table."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.concurrency import concurrently
-from lotlens.features.table import FeatureTable, fit_feature_builder
+from lotlens.features.jobs import read_features
+from lotlens.features.table import FeatureRules, FeatureTable, fit_feature_builder, load_feature_builder
 from lotlens.functions.labels import HAS_LABEL
+from lotlens.models.metrics import Confusion, Scoring, fold_scores
+from lotlens.operators.spreading import spread_over_cores
 from lotlens.sampling.draws import SEED, Draw
 from lotlens.schema import TARGET
 from lotlens.sources.tables import read_table
+from lotlens.storage import files
 from lotlens.storage.workspace import materialize, scratch_path
 from lotlens.tuning.grid import Params
 from lotlens.tuning.search import Retune, Search
@@ -22,14 +24,25 @@ SEARCH_FOLDS = 5
 
 @dataclass(frozen=True)
 class Training:
-    """The input and options of a training job."""
+    """The input and options of a training job.
 
-    labelled: DataFrame
+    With ``features_dir``, the output of the feature job is used instead of ``labelled``, ``sales`` and ``rules``.
+    Without ``n_candidates`` or ``subsample_size``, each job uses its own. Saved scores are not comparable across
+    changes of the search options, so change those together with a forced retune.
+    """
+
+    labelled: DataFrame | None
     sales: DataFrame | None
     search_space: DataFrame
     retune: Retune = Retune.CACHED
     search: bool = True
     seed: int = SEED
+    rules: FeatureRules = FeatureRules()
+    features_dir: str | None = None
+    n_candidates: int | None = None
+    n_folds: int = SEARCH_FOLDS
+    scoring: Scoring = Scoring.F1_MACRO
+    subsample_size: int | None = None
 
     @staticmethod
     def of_folder(spark: SparkSession, data_dir: str, **options) -> "Training":
@@ -40,26 +53,33 @@ class Training:
     @property
     def spark(self) -> SparkSession:
         """The session of the input tables."""
-        return self.labelled.sparkSession
+        return self.search_space.sparkSession
 
     def folded_features(self, n_folds: int) -> FeatureTable:
         """The written features of the lots that have a class, with each lot's stratified ``fold``."""
-
-        def deal(lots: DataFrame) -> DataFrame:
-            return Draw(self.seed).folds(lots, [n_folds]).withColumnRenamed(f"fold_{n_folds}", "fold")
-
-        return self._features(scratch_path(self.spark, "encoders"), deal, "fold").materialized()
+        features = self._features(scratch_path(self.spark, "encoders"))
+        dealt = Draw(self.seed).folds(features.rows, [n_folds]).withColumnRenamed(f"fold_{n_folds}", "fold")
+        return replace(features, rows=dealt).materialized()
 
     def split_features(self, model_folder: str) -> FeatureTable:
-        """The written features, with each lot's ``split``. The encoders are saved with the model."""
-        return self._features(f"{model_folder}/encoders", Draw(self.seed).split, "split").materialized()
-
-    def _features(self, encoder_folder: str, assign: Callable[[DataFrame], DataFrame], *assigned: str) -> FeatureTable:
+        """The written features, with each lot's ``split``. The encoders and the seed are saved with the model."""
+        files.write_json(self.spark, f"{model_folder}/split.json", {"seed": self.seed})
+        features = self._features(f"{model_folder}/encoders")
+        return replace(features, rows=Draw(self.seed).split(features.rows))
+
+    def _features(self, encoder_folder: str) -> FeatureTable:
+        if self.features_dir:
+            stored = load_feature_builder(self.spark, f"{self.features_dir}/encoders", None)
+            stored.encoders.copy_to(encoder_folder)
+            stored.rules.save(self.spark, encoder_folder)
+            return read_features(self.spark, self.features_dir).where(HAS_LABEL)
         lots = self.labelled.where(HAS_LABEL)
-        builder, rows = concurrently(
-            self.spark, lambda: fit_feature_builder(lots, self.sales, encoder_folder), lambda: assign(lots)
-        )
-        return builder.build(rows, keep=("row_id", TARGET, *assigned))
+        builder = fit_feature_builder(lots, self.sales, encoder_folder, self.rules)
+        return builder.build(spread_over_cores(lots), keep=("row_id", TARGET)).materialized()
+
+    def score(self, folds: list[Confusion]) -> float:
+        """A candidate's score: the mean of the chosen measure over its folds."""
+        return float(fold_scores(folds, self.scoring).mean())
 
     def choose_params(self, search: Search) -> Params:
         """The parameters to fit. Without ``search`` they are the lowest candidate's, which gives the smallest trees."""
@@ -71,3 +91,8 @@ class Training:
 def folded_subsample(features: FeatureTable, size: int, n_folds: int, seed: int) -> FeatureTable:
     """A written stratified subsample of at most ``size`` rows, dealt into folds."""
     return replace(features, rows=materialize(Draw(seed).subsample(features.rows, size, n_folds), "subsample"))
+
+
+def saved_draw(spark: SparkSession, model_folder: str) -> Draw:
+    """The draw that split the lots when the model in ``model_folder`` was trained."""
+    return Draw(files.read_json(spark, f"{model_folder}/split.json")["seed"])

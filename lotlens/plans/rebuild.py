@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.concurrency import concurrently
 from lotlens.features.jobs import read_features, write_features
-from lotlens.features.sales import SaleRules
-from lotlens.features.table import FeatureTable
+from lotlens.features.table import FeatureRules, FeatureTable
 from lotlens.ingest.jobs import load_rolls, load_sales
 from lotlens.ingest.roll_store import RollStore
 from lotlens.labeling.jobs import label_panel
@@ -40,7 +39,7 @@ class Rebuild:
     sales: SalesSource
     output: str
     peer_rules: PeerRules = PeerRules()
-    sale_rules: SaleRules = SaleRules()
+    feature_rules: FeatureRules = FeatureRules()
 
     def run(self) -> FeatureTable:
         """Bring all stages up to date and return the features."""
@@ -48,9 +47,9 @@ class Rebuild:
         folder = f"{self.output}/features"
 
         def build(_: str) -> None:
-            write_features(self._stored("labelled"), self._stored("sales"), folder, ROW_COLUMNS, self.sale_rules)
+            write_features(self._stored("labelled"), self._stored("sales"), folder, ROW_COLUMNS, self.feature_rules)
 
-        self._update("features/table", (labelled, sales, self.sale_rules), build)
+        self._update("features/table", (labelled, sales, self.feature_rules), build)
         return read_features(self.spark, folder)
 
     def update_rolls(self) -> object:

@@ -4,21 +4,27 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from lotlens.diagnostics.queries import feature_ablation
 from lotlens.features.formulas import SALE_FEATURES
+from lotlens.features.jobs import write_features
 from lotlens.features.table import FeatureTable
 from lotlens.models import queries, saved
 from lotlens.models.boosted import BoostedModel, TreeExamples
 from lotlens.models.boosted_job import Scorer
 from lotlens.models.shelf import ModelShelf, model_dir_of
 from lotlens.sampling.queries import stratified_split
-from lotlens.schema import CLASSES, TARGET
+from lotlens.schema import CLASSES, FLAG_COLUMNS, HISTORY_COLUMNS, TARGET, VALUE_SERIES
 from lotlens.sources.tables import read_known_lots, read_table
 from lotlens.storage.reports import small_table
+from lotlens.streaming.arrivals import read_arrivals
+from lotlens.streaming.lots import ScoringStream
 from lotlens.streaming.queries import scoring_stream
 from tests.rows import labelled_lot
-from tests.support import assert_same_rows, by_key, macro_f1, read_csv_folder, write_tables
+from tests.support import assert_same_rows, by_key, file_stamps, macro_f1, read_csv_folder, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +76,58 @@ def test_streamed_lots_get_the_batch_scores(spark, data_dir, scores):
     assert_same_rows(scoring_stream(spark, data_dir).collect(), scores)
 
 
+def test_a_restarted_stream_scores_unlabelled_lots_once(spark, data_dir, scores, tmp_path):
+    lots = read_known_lots(spark, data_dir).drop(TARGET).toArrow()
+    (tmp_path / "inbox").mkdir()
+    for at, delivery in enumerate((lots[:100], lots[100:])):
+        pq.write_table(delivery, tmp_path / "inbox" / f"{at}.parquet")
+        job = ScoringStream(spark, f"{tmp_path}/job", saved.boosted_scorer(spark, data_dir))
+        result = job.catch_up(read_arrivals(spark, f"{tmp_path}/inbox", job.source_table))
+    assert_same_rows(result.collect(), [(row.row_id, None, *row[2:]) for row in scores])
+
+
+def test_the_forecast_uses_the_features_of_a_table_moved_on_by_a_year(spark, data_dir, trained, tmp_path):
+    version = saved.boosted_version(spark, data_dir)
+    before = file_stamps(version)
+    forecast = by_key(queries.next_year_forecast(spark, data_dir), "row_id")
+    assert file_stamps(version) == before
+    assert macro_f1(*zip(*((row[TARGET], row.predicted) for row in forecast.values()))) >= 0.7
+
+    moved = {name: f"{name[:-4]}{int(name[-4:]) + 1}" for name in (*HISTORY_COLUMNS, *FLAG_COLUMNS)}
+    moved |= {f"{series}_fy2025": series for series in VALUE_SERIES} | {"yrbuilt": "yrbuilt - 1"}
+    moved |= {f"{label}_2025": f"int({TARGET} = '{label}')" for label in CLASSES}
+    lots = read_known_lots(spark, data_dir).withColumns({name: F.expr(value) for name, value in moved.items()})
+    sales = read_table(spark, data_dir, "property_sales").withColumn("sale_year", F.expr("sale_year - 1"))
+    expected = write_features(lots, sales, str(tmp_path))
+    compared = [at for at, name in enumerate(expected.names) if name not in ("building_era", "last_sale_year")]
+    for row in expected.rows.collect():
+        found = forecast[row.row_id].features
+        assert [found[at] for at in compared] == pytest.approx([row.features[at] for at in compared], abs=1e-4)
+
+
+def test_ablation_compares_refits_with_the_saved_model(spark, data_dir, trained):
+    rows = by_key(feature_ablation(spark, data_dir), "feature_set")
+    held_out = [(row[TARGET], row.predicted) for row in trained.values() if row.split == "test"]
+    unused = queries.boosted_importance_screen(spark, data_dir).where("importance = 0").collect()
+    assert rows["all"].f1_macro == pytest.approx(macro_f1(*zip(*held_out))) and rows["all"].dropped == []
+    assert rows["no_unused"].dropped == sorted(row.feature for row in unused)
+    assert rows["no_sales"].dropped == sorted(SALE_FEATURES) and "cumul_growth_fy2025" in rows["no_collinear"].dropped
+    for row in rows.values():
+        assert (row.n_features + len(row.dropped), row.n_train + row.n_test) == (138, len(trained))
+        assert row.f1_macro >= 0.7 and row.f1_loss == rows["all"].f1_macro - row.f1_macro
+
+
+def test_the_first_rounds_of_a_fit_score_like_a_shorter_fit(spark):
+    label = "element_at(array('undervalued', 'fairly_valued', 'overvalued'), int(id % 50 div 17) + 1)"
+    table = spark.range(200).selectExpr("id AS row_id", "array(double(id)) AS features", f"{label} AS {TARGET}")
+    features = FeatureTable(table, ["x"])
+    examples = TreeExamples(features, 200)
+    short, long = (examples.fit({"n_estimators": rounds, "num_leaves": 4, "max_bins": 64}) for rounds in (2, 4))
+    expected = short.score(features, "row_id").collect()
+    assert long.first_rounds(spark, 2).score(features, "row_id").collect() == expected
+    assert long.score(features, "row_id").collect() != expected
+
+
 def test_unlabelled_lots_are_scored_without_sales(spark, data_dir, trained, caplog):
     lots = read_table(spark, data_dir, "labeled_lots").drop(TARGET)
     assert len(Scorer.load(spark, saved.boosted_version(spark, data_dir), None).score(lots).collect()) == lots.count()
@@ -90,7 +148,7 @@ def test_importances_count_all_splits(spark, data_dir, trained):
     assert [line["feature"] for line in read_csv_folder(f"{folder}/importance.csv")] == [row.feature for row in rows]
 
 
-def test_balanced_weights_let_a_rare_class_win_where_it_is_concentrated(spark):
+def test_balanced_weights_let_a_rare_class_win_where_it_is_concentrated(spark, caplog):
     counts = {(1.0, "overvalued"): 10, (1.0, "fairly_valued"): 20, (0.0, "fairly_valued"): 170}
     rows = [(x, [x, 5.0], label) for (x, label), count in counts.items() for _ in range(count)]
     table = small_table(spark, rows, {"x": "double", "features": "array<double>", TARGET: "string"})
@@ -98,6 +156,7 @@ def test_balanced_weights_let_a_rare_class_win_where_it_is_concentrated(spark):
     model = TreeExamples(features, len(rows)).fit({"n_estimators": 2, "num_leaves": 3})
     predicted = {row.x: row.predicted for row in model.score(features, "x").collect()}
     assert predicted == {0.0: "fairly_valued", 1.0: "overvalued"} and model.split_counts()["constant"] == 0
+    assert "2 leaves instead of 3" in caplog.text
 
 
 def test_a_seed_gives_the_same_trees_in_any_row_order(spark):

@@ -2,18 +2,24 @@
 
 import json
 import logging
+from pathlib import Path
 
 import pytest
 
 from lotlens.cli import build_parser, main
 from lotlens.features.jobs import read_features
+from lotlens.features.sales import SaleRules
 from lotlens.features.sql import FEATURE_TABLE
+from lotlens.features.table import FeatureRules
+from lotlens.models.boosted_job import Scorer
 from lotlens.models.shelf import ModelShelf
 from lotlens.plans.sql import FULL_REBUILD
 from lotlens.serving.sql import TOP_BUILDING_CLASSES
-from lotlens.sources.tables import read_table, table_path
+from lotlens.sources.tables import LAYOUTS, read_table, table_path
+from lotlens.storage.reports import small_table
 from lotlens.streaming.sales import MonthlySalesStream
 from lotlens.streaming.sql import SALES_BY_MONTH_STREAM
+from lotlens.tuning.search import SearchLog
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 
@@ -76,6 +82,34 @@ def test_the_status_of_a_stopped_search_is_shown(spark, run, tmp_path, capsys):
     assert "|trial|2|2|1|0|1|0.625|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_training_on_stored_features_keeps_their_rules_and_obeys_the_search_options(spark, run, small_dir, tmp_path):
+    tables = {"labelled": table_path(small_dir, "labeled_lots"), "sales": table_path(small_dir, "property_sales")}
+    grid = [("boosted", "n_estimators", float(rounds)) for rounds in (1, 2, 3)] + [("boosted", "num_leaves", 5.0)]
+    small_table(spark, grid, LAYOUTS["search_space"]).write.parquet(f"{tmp_path}/grid")
+    run("features", **tables, output=tmp_path / "features", min_price=300_000, history_years="2023,2024")
+    options = {"candidates": 2, "folds": 2, "scoring": "accuracy", "subsample": 100, "models": tmp_path / "models"}
+    run("train-boosted", features=tmp_path / "features", search_space=tmp_path / "grid", **options)
+
+    shelf = ModelShelf(spark, f"{tmp_path}/models", "boosted")
+    scorer = Scorer.load(spark, shelf.latest(), read_table(spark, small_dir, "property_sales"))
+    assert scorer.builder.rules == FeatureRules(SaleRules(300_000, 2024), (2023, 2024))
+    assert scorer.builder.sale_summary.where("last_sale_price < 300000 OR last_sale_year > 2024").isEmpty()
+    assert scorer.builder.build(read_table(spark, small_dir, "labeled_lots")).names == scorer.model.names
+    assert json.loads(Path(shelf.latest(), "model.json").read_text())["leaf_limit"] == 4
+    trials = SearchLog(spark, f"{shelf.folder}/searches", "boosted").load().evaluated
+    assert len(trials) == 2 and all(trial.score > 0 for trial in trials)
+
+
+def test_one_lot_is_looked_up_in_the_stored_profiles(run, small_dir, spark, tmp_path, capsys):
+    tables = {"labelled": table_path(small_dir, "labeled_lots"), "boroughs": table_path(small_dir, "boroughs")}
+    run("profile-lots", **tables, output=tmp_path)
+    stored = spark.read.parquet(str(tmp_path)).first()
+    run("lookup", profiles=tmp_path, bbl=f" {stored.bbl}\t")
+    assert json.loads(capsys.readouterr().out) == stored.asDict()
+    with pytest.raises(SystemExit, match="not found"):
+        run("lookup", profiles=tmp_path, bbl="it's not a key")
+
+
 def test_scoring_needs_a_saved_model(run, small_dir, tmp_path):
     with pytest.raises(SystemExit, match="train-boosted"):
         run("score", lots=table_path(small_dir, "labeled_lots"), models=tmp_path, output=tmp_path / "scores")

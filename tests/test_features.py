@@ -9,6 +9,7 @@ from lotlens.features import formulas, queries
 from lotlens.features.encoders import Encoders
 from lotlens.features.jobs import read_features, write_features
 from lotlens.features.sales import SaleRules, summarize_sales
+from lotlens.features.table import FeatureRules
 from lotlens.functions.expressions import aliased
 from lotlens.schema import HISTORY_YEARS, VALUE_SERIES
 from lotlens.sources.tables import read_table
@@ -76,7 +77,7 @@ def test_features_of_absent_inputs_are_left_out(spark, odd_dir, tmp_path, caplog
     features = write_features(without_a_year, None, str(tmp_path))
     assert "sale features are left out" in caplog.text
     assert not set(formulas.SALE_FEATURES) & set(features.names)
-    assert [name[-4:] for name in features.names if name.startswith("assess_yoy")] == ["2021", "2024", "2025"]
+    assert [name[-4:] for name in features.names if name.startswith("assess_yoy")] == ["2021", "2023", "2024", "2025"]
 
     own = {row.row_id: row.features[features.names.index("units")] for row in features.rows.collect()}
     aligned = features.aligned(["n_sales", "units"], "row_id")
@@ -84,6 +85,28 @@ def test_features_of_absent_inputs_are_left_out(spark, odd_dir, tmp_path, caplog
     assert "lacks 1 features" in caplog.text
 
 
+def test_an_absent_column_costs_only_its_own_features(spark, tmp_path, caplog):
+    land = {f"finactland_fy{year}": 10.0 * step for step, year in enumerate((2020, 2021, 2023, 2024, 2025), 1)}
+    lot = labelled_lot(1, target_2026="unknown", finmkttot_fy2021=50.0, finmkttot_fy2025=150.0, **land)
+    lots = table_of(spark, "labeled_lots", [lot]).drop("zip_code", "zoning", "finactland_fy2022", "finmkttot_fy2020")
+    features = write_features(lots, table_of(spark, "property_sales", []), str(tmp_path), keep_unknown=True)
+    values = dict(zip(features.names, features.rows.first().features))
+    assert len(values) == 125 and {"assess_yoy_fy2022", "overvalued_2022", "log_finacttot_fy2020"} < set(values)
+    assert (values["land_yoy_fy2023"], values["proj_finactland_fy2026"], values["mkt_trend"]) == (0.5, 60, 2)
+    assert "no column zoning, which costs the features ['zoning_code']" in caplog.text
+    assert "['land_ratio_fy2022', 'land_yoy_fy2022', 'log_finactland_fy2022']" in caplog.text
+
+
+def test_the_history_years_are_a_saved_rule_and_no_input_is_indispensable(spark, tmp_path):
+    lots = table_of(spark, "labeled_lots", [labelled_lot(1, **history(9.0, 9.0, 100.0, 200.0, 9.0, 9.0))])
+    bare = lots.select("row_id", "bbl", "target_2026", "yrbuilt", *history(*range(6)))
+    rules = FeatureRules(SaleRules(cutoff_year=2023), history_years=(2022, 2023))
+    features = write_features(bare, None, str(tmp_path), rules=rules)
+    values = dict(zip(features.names, features.rows.first().features))
+    assert (values["assess_trend"], values["proj_finacttot_fy2024"], values["building_age"]) == (1, 300, 74)
+    assert FeatureRules.load(spark, f"{tmp_path}/encoders") == rules
+
+
 @pytest.mark.parametrize(("zip_code", "code"), [("B", 1), (None, 2), ("Unknown", 2), ("b", None)])
 def test_saved_codes_apply_to_new_lots(spark, tmp_path, zip_code, code):
     training = [labelled_lot(number, zip_code=value) for number, value in enumerate(["B", "A", "B", None])]

@@ -156,7 +156,8 @@ def test_training_saves_models_that_score_as_reported(spark, data_dir, tmp_path,
         assert (family, "alpha", result.alpha) in space and store.get(family)["alpha"] == result.alpha
         assert (result.l1_ratio is None) == (family != "linear_elasticnet")
         assert min(result.f1_macro, result.cv_f1_macro) >= 0.65 > result.baseline and result.cv_f1_std < 0.1
-        predictions = LinearModel.load(spark, f"{folder}/{family}").predict(test_rows, TARGET).collect()
+        scored = LinearModel.load(spark, f"{folder}/{family}").predict(test_rows, TARGET)
+        predictions = scored.select(TARGET, "predicted").collect()
         assert len(predictions) == result.n_test and macro_f1(*zip(*predictions)) == pytest.approx(result.f1_macro)
         assert list(read_csv_folder(f"{folder}/{family}/coefficients.csv")[137]) == ["feature", *CLASSES]
         assert len(read_csv_folder(f"{folder}/{family}/explained_variance.csv")) == 60
@@ -164,6 +165,36 @@ def test_training_saves_models_that_score_as_reported(spark, data_dir, tmp_path,
     assert written == sorted((result.f1_macro for result in results.values()), reverse=True)
 
 
+def test_saved_models_score_all_lots_and_repeat_their_test_results(spark, data_dir):
+    rows = queries.linear_scoring(spark, data_dir).collect()
+    folder = saved.linear_version(spark, data_dir)
+    assert len(rows) == 3 * read_table(spark, data_dir, "labeled_lots").count()
+    assert all((row.split == "unlabelled") == (row[TARGET] == "unknown") for row in rows)
+    assert all(row.predicted == max(sorted(CLASSES), key=lambda label: row[f"score_{label}"]) for row in rows)
+    for model in read_csv_folder(f"{folder}/comparison.csv"):
+        family = model["model_family"]
+        tested = [(row[TARGET], row.predicted) for row in rows if (row.model_family, row.split) == (family, "test")]
+        assert macro_f1(*zip(*tested)) == pytest.approx(float(model["f1_macro"]))
+        report = read_csv_folder(f"{folder}/{family}/class_report.csv")
+        stored = [[int(line[f"as_{label}"]) for label in CLASSES] for line in report]
+        assert stored == [[tested.count((actual, label)) for label in CLASSES] for actual in CLASSES]
+
+
+def test_out_of_fold_predictions_use_components_of_the_other_folds(spark, data_dir, standardized):
+    inputs, labels = standardized
+    rows = sorted(queries.out_of_fold_predictions(spark, data_dir).collect())
+    best = [row for row in rows if row.is_best]
+    folds, norms, predicted = (np.array([row[name] for row in best]) for name in ("fold", "kept_norm", "predicted"))
+    assert len(rows) == 2 * len(best) == 2 * len(inputs)
+    scores = [macro_f1(np.array(labels)[folds == fold], predicted[folds == fold]) for fold in range(1, 6)]
+    assert best[0].score == max(row.score for row in rows) == pytest.approx(np.mean(scores)) and np.mean(scores) > 0.65
+
+    means = inputs[folds != 2].mean(axis=0)
+    components = np.linalg.svd(inputs[folds != 2] - means, full_matrices=False)[2][:60]
+    expected = np.linalg.norm((inputs[folds == 2] - means) @ components.T, axis=1)
+    np.testing.assert_allclose(norms[folds == 2], expected, rtol=1e-6)
+
+
 def test_training_metrics_agree_with_the_evaluation_of_stored_scores(spark):
     pairs = [("undervalued", "undervalued")] * 3 + [("undervalued", "overvalued"), ("overvalued", "undervalued")] * 2
     confusion = Confusion.of(small_table(spark, pairs, {TARGET: "string", "predicted": "string"}))

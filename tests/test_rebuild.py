@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from lotlens.features.sales import SaleRules
+from lotlens.features.table import FeatureRules
 from lotlens.plans import rebuild, sql
 from lotlens.sources.raw import RollSource, SalesSource
 from lotlens.sources.tables import read_table, table_path
@@ -38,7 +39,7 @@ def test_a_stopped_run_resumes_at_the_stage_that_broke(plan, data_dir, monkeypat
     assert stages == ["labelled", "features"]
     assert_matches_sql(features, data_dir, sql.FULL_REBUILD)
     assert rewritten_by(plan)[1] == []
-    assert rewritten_by(replace(plan, sale_rules=SaleRules(min_price=1)))[1] == ["features"]
+    assert rewritten_by(replace(plan, feature_rules=FeatureRules(SaleRules(min_price=1))))[1] == ["features"]
 
 
 def test_a_late_year_reaches_the_features_without_reloading_the_others(spark, plan, data_dir, tmp_path):
