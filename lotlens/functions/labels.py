@@ -41,8 +41,8 @@ def against_median(
     )
 
 
-def stored_label(year: int) -> str:
+def stored_label(year: int, unflagged: str = UNKNOWN) -> str:
     """The label that a row of the labelled table has in ``year``."""
     if year == BASE_YEAR:
         return TARGET
-    return case(((f"{flag_column(label, year)} = 1", quoted(label)) for label in FLAG_ORDER), quoted(UNKNOWN))
+    return case(((f"{flag_column(label, year)} = 1", quoted(label)) for label in FLAG_ORDER), quoted(unflagged))
