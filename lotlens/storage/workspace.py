@@ -20,7 +20,7 @@ _run_folders: dict[tuple[str, str], str] = {}
 def shared_folder(spark: SparkSession) -> str:
     """This library's part of the folder named by ``spark.checkpoint.dir``.
 
-    Only a session on one machine may leave the setting out; it then gets a temporary folder.
+    Only a session on one machine may leave the setting out; it then gets a temporary folder that ends with it.
     """
     context = spark.sparkContext
     with _lock:
@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not root and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(root or tempfile.mkdtemp(prefix="lotlens-"))
+            context.setCheckpointDir(root or files.TemporaryFolder(spark, tempfile.gettempdir()).path)
             root = root or context.getCheckpointDir()
     return f"{root.rstrip('/')}/lotlens"
 
