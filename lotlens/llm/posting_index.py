@@ -85,13 +85,24 @@ def _on_sphere(vectors: np.ndarray, max_norm: float) -> np.ndarray:
     return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled * scaled).sum(1), 0))])
 
 
-def _near_lists(graph: CentroidGraph, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """The lists that the walk finds for each query, nearest first, and their distances as ratios of the nearest's."""
-    directions = np.pad(queries / np.linalg.norm(queries, axis=1, keepdims=True), ((0, 0), (0, 1)))
-    lists, distances = graph.search(directions, beam)
-    # A query that lies on a centroid would make every ratio infinite, so the nearest counts as at least half the next.
-    nearest_distance = np.maximum(distances[:, :1], distances[:, :2].max(1, keepdims=True) / 2)
-    return lists, distances / np.maximum(nearest_distance, np.finfo(float).tiny)
+@dataclass(frozen=True)
+class _Router:
+    """Finds the lists near a query. ``n_own`` counts the vectors that each list is the nearest of."""
+
+    graph: CentroidGraph
+    n_own: np.ndarray
+    k: int
+
+    def near_lists(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """The lists that the walk finds for each query, nearest first, and their distances as ratios.
+
+        The ratio is 1 at the first list by which k other vectors are certain, which is normally the nearest. A nearly
+        empty list around the query itself says nothing about how far its neighbours are.
+        """
+        directions = np.pad(queries / np.linalg.norm(queries, axis=1, keepdims=True), ((0, 0), (0, 1)))
+        lists, distances = self.graph.search(directions, max(beam, self.k + 1))
+        is_needed = self.n_own[lists].cumsum(1) - self.n_own[lists] <= self.k
+        return lists, distances / distances.max(1, keepdims=True, where=is_needed, initial=1e-30)
 
 
 def _with_lists(vectors: DataFrame, graph: PerWorker, max_norm: float, settings: IndexSettings) -> DataFrame:
@@ -124,15 +135,15 @@ def _true_neighbours(assigned: DataFrame, queries: pa.Table, k: int) -> pa.Table
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_row", "lists").toArrow()
 
 
-def _tuned(graph: CentroidGraph, queries: np.ndarray, truth: pa.Table, target: float) -> tuple[int, float, float]:
+def _tuned(router: _Router, queries: np.ndarray, truth: pa.Table, target: float) -> tuple[int, float, float]:
     """The narrowest beam and then the smallest ratio that reach the target recall, and the recall they give."""
     lists, offsets = list_values(truth["lists"])
     askers = truth["query_row"].to_numpy()[row_numbers(np.diff(offsets))]
     beam, ratio, needed = _MIN_BEAM // 2, math.inf, np.ones(1)
     while ratio == math.inf:
         beam *= 2
-        ratios = np.full((len(queries), len(graph.centroids)), np.inf)
-        np.put_along_axis(ratios, *_near_lists(graph, queries, beam), axis=1)
+        ratios = np.full((len(queries), len(router.n_own)), np.inf)
+        np.put_along_axis(ratios, *router.near_lists(queries, beam), axis=1)
         needed = np.minimum.reduceat(ratios[askers, lists], offsets[:-1]) if len(lists) else needed
         ratio = max(float(np.quantile(needed, target, method="higher")), 1.0)
     return beam, ratio, float(np.mean(needed <= ratio))
@@ -180,7 +191,8 @@ def _write_index(vectors: DataFrame, path: str, settings: IndexSettings) -> Tuni
 
     queries = bounded_sample(vectors, "id", settings.tuning_queries, n_rows, seed=1).toArrow()
     truth = _true_neighbours(assigned, queries, settings.k)
-    return Tuning(dimension, max_norm, *_tuned(graph, matrix_of(queries), truth, settings.target_recall))
+    router = _Router(graph, directory["n_own"].to_numpy(), settings.k)
+    return Tuning(dimension, max_norm, *_tuned(router, matrix_of(queries), truth, settings.target_recall))
 
 
 class PostingIndex:
@@ -215,15 +227,12 @@ class PostingIndex:
     def probes(self, queries: DataFrame, k: int) -> DataFrame:
         """For queries of (``id``, ``vector``): one row for each ``page`` to read, with the ``lists`` wanted there."""
         directory = self._spark.read.parquet(f"{self._path}/lists").toArrow().sort_by("list_no")
-        graph, n_own = CentroidGraph.of(matrix_of(directory)), directory["n_own"].to_numpy()
-        shared = PerWorker(self._spark, lambda: (graph, n_own))
-        beam, ratio = max(self.tuning.beam, k + 1), self.tuning.ratio
+        router = _Router(CentroidGraph.of(matrix_of(directory)), directory["n_own"].to_numpy(), k)
+        shared, tuning = PerWorker(self._spark, lambda: router), self.tuning
 
         def lists_of(column: pa.Array) -> pa.Array:
-            walked, sizes = shared.get()
-            lists, ratios = _near_lists(walked, matrix_of(pa.table({"vector": column})), beam)
-            # Beyond the ratio, lists are read only until they are sure to hold k other vectors.
-            is_read = (ratios <= ratio) | (sizes[lists].cumsum(1) - sizes[lists] <= k)
+            lists, ratios = shared.get().near_lists(matrix_of(pa.table({"vector": column})), tuning.beam)
+            is_read = ratios <= tuning.ratio
             return as_lists(lists[is_read], offsets_of(is_read.sum(1)))
 
         chosen = queries.select("id", F.explode(F.arrow_udf(lists_of, "array<bigint>")("vector")).alias("list_no"))
