@@ -17,7 +17,7 @@ from lotlens.sources.raw import SalesFormat, SalesSource
 from lotlens.sources.tables import read_table
 from lotlens.sources.xlsx import xlsx_cells
 from tests.rows import SHEET_HEADER, sheet, xlsx, xlsx_of_xml
-from tests.support import assert_matches_sql, assert_same_rows, counted_jobs, table_of, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, counted_jobs, settings, table_of, write_tables
 
 WORKBOOK_ROWS = [
     ["Sales"],
@@ -149,7 +149,8 @@ def test_broken_files_are_all_listed_by_as_many_jobs_for_any_number_of_partition
     workbooks.append({"source_file": "2020_good.xlsx", "file_bytes": xlsx(WORKBOOK_ROWS)})
 
     def n_jobs(n_partitions):
-        with counted_jobs(spark) as jobs:
+        # Adaptive execution adds or saves a job depending on which stage ends first.
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}), counted_jobs(spark) as jobs:
             load_sales_workbooks(table_of(spark, "sale_workbooks", workbooks).repartition(n_partitions), str(tmp_path))
         return len(jobs)
 
