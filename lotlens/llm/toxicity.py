@@ -8,12 +8,14 @@ Labels belong to documents, not windows. Training therefore alternates between f
 and fitting on those, together with random windows of the clean documents.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from numpy.random import Generator
 from numpy.typing import ArrayLike
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from lotlens.llm.frames import with_fields
 from lotlens.llm.lexicon import Lexicon, Spellings, plain_words
 from lotlens.llm.samples import bounded_sample
 from lotlens.llm.shingles import Words, shingle_sets
-from lotlens.llm.tasks import PerWorker, map_texts, text_or_empty, text_slices
+from lotlens.llm.tasks import PerWorker, map_texts, text_chunks, text_or_empty
 
 THRESHOLD = 0.5
 
@@ -123,6 +125,7 @@ class ToxicityModel:
     def fit(cls, texts: pa.Array, labels: np.ndarray, settings: ToxicitySettings) -> "ToxicityModel":
         """Fit on texts with labels of 0 or 1. Without texts of both kinds, the model finds nothing toxic."""
         random, words = np.random.default_rng(settings.seed), plain_words(texts)
+        pa.default_memory_pool().release_unused()
         # Some clean texts are not counted, so that the network meets words which only look abusive by chance.
         is_counted = (labels == 1) | (random.random(len(labels)) >= _UNCOUNTED_SHARE)
         lexicon = Lexicon.fit(words, np.where(is_counted, labels, -1), settings.lexicon_size)
@@ -188,8 +191,8 @@ class ToxicityModel:
         return list(zip(gru.sigmoid(logits[highest].astype(float)).tolist(), windows.starts[highest].tolist()))
 
 
-def _training_sample(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> pa.Table:
-    """Whole labelled texts within the settings' bounds, in an order that does not depend on the files' layout."""
+def _training_sample(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """Whole labelled texts within the settings' bounds, in one partition and in an order that no layout changes."""
     by_document = labels.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
     counts = dict(by_document.groupBy("label").count().collect())
     toxic, clean = (
@@ -199,7 +202,19 @@ def _training_sample(texts: DataFrame, labels: DataFrame, settings: ToxicitySett
     chosen = texts.join(F.broadcast(toxic.union(clean)), "doc_id").groupBy("text").agg(F.max("label").alias("label"))
     chosen = chosen.where(F.octet_length("text") <= settings.max_sample_bytes // 8)
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.orderBy(F.xxhash64("text")))
-    return chosen.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= settings.max_sample_bytes).toArrow()
+    return chosen.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= settings.max_sample_bytes)
+
+
+def _fit_on_sample(batches: Iterable[pa.RecordBatch], settings: ToxicitySettings) -> ToxicityModel:
+    """Fit on one of each group of near copies, whose harmless words would otherwise look like evidence."""
+    kept = {}
+    for chunk in text_chunks(batches):
+        # Near copies mostly share their smallest shingle.
+        for text, label, shingles in zip(chunk["text"], chunk["label"].to_pylist(), shingle_sets(chunk["text"], 5)):
+            kept.setdefault((label, shingles[:1].tobytes()), text)
+    texts, labels = pa.array(kept.values(), pa.string()), np.array([label for label, _ in kept], int)
+    kept.clear()
+    return ToxicityModel.fit(texts, labels, settings)
 
 
 def train_toxicity(
@@ -213,16 +228,16 @@ def train_toxicity(
     """Fit on a sample of the labelled documents, which ``settings`` bounds in documents and in bytes.
 
     Rows with a null id or label are not learnt from, nor is a text above an eighth of the bytes. A document with
-    several labels is toxic if one says so. Only the text is an input.
+    several labels is toxic if one says so. Only the text is an input. One task fits, and returns only the model.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     labels = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("boolean").cast("int").alias("label"))
-    sample = _training_sample(texts, labels, settings)
-    sampled, is_toxic = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    # Near copies mostly share their smallest shingle. Keeping one stops their other words from looking like evidence.
-    least = [shingles[:1].sum() for rows in text_slices(sampled) for shingles in shingle_sets(sampled[rows], 5)]
-    kept = np.unique(np.array(least, np.int64) ^ is_toxic, return_index=True)[1]
-    return ToxicityModel.fit(sampled.take(kept), is_toxic[kept], settings)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"model": [cloudpickle.dumps(_fit_on_sample(batches, settings))]})
+
+    fitted = _training_sample(texts, labels, settings).mapInArrow(fit, "model binary").collect()
+    return cloudpickle.loads(fitted[0].model) if fitted else _fit_on_sample([], settings)
 
 
 def _toxicity(spark: SparkSession, model: ToxicityModel, text_col: str) -> Column:
