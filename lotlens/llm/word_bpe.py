@@ -4,6 +4,7 @@ Such a tokenizer encodes every white-space-separated word by itself. Words repea
 those that this worker has not met yet, and whole texts are put together from the remembered ids.
 """
 
+import codecs
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -12,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from lotlens.llm.arrays import as_lists, list_values, offsets_of
 from lotlens.llm.tasks import PerWorker
@@ -24,6 +25,41 @@ ENCODE_BYTES = 8 << 20
 _WORDS_PER_CALL = 256
 _PROBE = "It's  a\ttest,\r\nof 12 Words .\x0b\x0cÉnd "
 
+_LETTERS = [chr(code) for code in (*range(0x80), *range(0xC0, 0x100)) if chr(code).isalpha()]
+_PLAIN_WORD = f"^[{''.join(_LETTERS)}]+[.,]?$"
+# In byte-level vocabularies a printable byte stands for itself, and the others for the characters from U+0100 on.
+_HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_STAND_INS = {byte: 0x100 + at for at, byte in enumerate(_HIDDEN_BYTES) if byte != ord(" ")}
+_BYTE_SYMBOLS = "".join(chr(_STAND_INS.get(byte, byte)) for byte in range(256))
+
+
+def _in_calls(words: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_CALL), len(words)], words)
+
+
+class _PlainWords:
+    """A shortcut for words of Latin letters, with perhaps a point or comma: straight to the tokenizer's BPE model.
+
+    The library spends two thirds of its time on normalizing and splitting, which for these is just lower-casing.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+        self._ends_part = np.zeros(tokenizer.get_vocab_size(), bool)
+        self._ends_part[[number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        parts = pc.utf8_lower(words.cast(pa.string()))
+        parts = pc.replace_substring(pc.replace_substring(parts, ".", " ."), ",", " ,")
+        lines = pc.binary_join(_in_calls(parts), " ").cast(pa.binary()).to_pylist()
+        symbols = [codecs.charmap_decode(line, "strict", _BYTE_SYMBOLS)[0] for line in lines]
+        encodings = (self._model.encode_batch_fast([line], add_special_tokens=False)[0].ids for line in symbols)
+        ids = np.fromiter(chain.from_iterable(encodings), np.uint32)
+        part_offsets = np.append(0, np.flatnonzero(self._ends_part[ids]) + 1)
+        return as_lists(ids, part_offsets.take(offsets_of(pc.count_substring(parts, " ").to_numpy() + 1), mode="clip"))
+
 
 class WordEncoder:
     """Encodes texts as the library does without special tokens, whose strings count as ordinary text."""
@@ -38,14 +74,18 @@ class WordEncoder:
         self._ids = pa.array([], pa.list_(pa.uint32()))
         self.n_ids = self._tokenizer.get_vocab_size()
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        if whole != self._ask_library(pa.array(_PROBE.split())).flatten().to_pylist():
+        if whole != self._encode_any(pa.array(_PROBE.split())).flatten().to_pylist():
             raise ValueError("this tokenizer encodes white space, so its words cannot be encoded one by one")
 
-    def _ask_library(self, words: pa.Array) -> pa.ListArray:
+        # The shortcut is taken only if it agrees with this tokenizer on every letter, in every place of a word.
+        shortcut = _PlainWords(self._tokenizer)
+        trial = pa.array([form.format(letter) for letter in _LETTERS for form in ("{}", "{}Es.", "a{}a,", "Th{}")])
+        self._encode_plain = shortcut.encode if shortcut.encode(trial) == self._encode_any(trial) else self._encode_any
+
+    def _encode_any(self, words: pa.Array) -> pa.ListArray:
         ids, lengths = [], [np.zeros(0, np.int64)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        for some in _in_calls(words):
+            encoding = self._tokenizer.encode(some.as_py(), is_pretokenized=True, add_special_tokens=False)
             ids.append(encoding.ids)
             lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
         return as_lists(np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(np.concatenate(lengths)))
@@ -60,10 +100,11 @@ class WordEncoder:
         places = np.full(len(words), -1)
         places[found_at[known]] = known
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        new_words = words.take(new)
-        self._ids = pa.concat_arrays([self._ids, self._ask_library(new_words)])
-        self._words = pa.concat_arrays([self._words, new_words])
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        places[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        self._ids = pa.concat_arrays([self._ids, self._encode_plain(plain), self._encode_any(others)])
+        self._words = pa.concat_arrays([self._words, plain, others])
         return places
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
