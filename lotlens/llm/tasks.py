@@ -40,8 +40,10 @@ def text_or_empty(text: Column | str) -> Column:
 
 
 def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Slices of whole texts of about ``limit`` bytes."""
-    return bounded_slices(pc.binary_length(texts).to_numpy(), limit)
+    """Slices of whole texts of about ``limit`` bytes. After each, Arrow returns the memory that was freed."""
+    for rows in bounded_slices(pc.binary_length(texts).to_numpy(), limit):
+        yield rows
+        pa.default_memory_pool().release_unused()
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

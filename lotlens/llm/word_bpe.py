@@ -18,7 +18,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from lotlens.llm.arrays import as_lists, list_values, offsets_of
 from lotlens.llm.tasks import PerWorker
 
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_BYTES = 48 << 20
 # Every chunk of texts scans the remembered words once, so chunks should not be small.
 ENCODE_BYTES = 8 << 20
 
@@ -51,7 +51,7 @@ class _PlainWords:
         self._ends_part[[number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def encode(self, words: pa.Array) -> pa.ListArray:
-        parts = pc.utf8_lower(words.cast(pa.string()))
+        parts = pc.utf8_lower(words)
         parts = pc.replace_substring(pc.replace_substring(parts, ".", " ."), ",", " ,")
         lines = pc.binary_join(_in_calls(parts), " ").cast(pa.binary()).to_pylist()
         symbols = [codecs.charmap_decode(line, "strict", _BYTE_SYMBOLS)[0] for line in lines]
@@ -64,15 +64,15 @@ class _PlainWords:
 class WordEncoder:
     """Encodes texts as the library does without special tokens, whose strings count as ordinary text."""
 
-    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
+    def __init__(self, definition: str, remembered_bytes: int = REMEMBERED_BYTES):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._limit = remembered_words
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
         self.n_ids = self._tokenizer.get_vocab_size()
+        self._limit = remembered_bytes
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.uint16() if self.n_ids <= 1 << 16 else pa.uint32()))
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         if whole != self._encode_any(pa.array(_PROBE.split())).flatten().to_pylist():
             raise ValueError("this tokenizer encodes white space, so its words cannot be encoded one by one")
@@ -92,9 +92,9 @@ class WordEncoder:
 
     def _places(self, words: pa.Array) -> np.ndarray:
         """Where the ids of distinct words are remembered, after learning the new ones."""
-        if len(self._words) > self._limit:
+        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._limit:
             # The words that were met first are, on the whole, the frequent ones.
-            self._words, self._ids = self._words[: self._limit // 2], self._ids[: self._limit // 2]
+            self._words, self._ids = self._words[: len(self._words) * 3 // 4], self._ids[: len(self._ids) * 3 // 4]
         found_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         known = np.flatnonzero(found_at >= 0)
         places = np.full(len(words), -1)
@@ -103,18 +103,19 @@ class WordEncoder:
         is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
         places[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
         plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
-        self._ids = pa.concat_arrays([self._ids, self._encode_plain(plain), self._encode_any(others)])
+        learnt = pa.concat_arrays([self._encode_plain(plain), self._encode_any(others)])
+        self._ids = pa.concat_arrays([self._ids, learnt.cast(self._ids.type)])
         self._words = pa.concat_arrays([self._words, plain, others])
         return places
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by ``end_id``, and the texts' offsets in them."""
         split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        places = self._places(words.dictionary.cast(pa.large_string()))
+        words, firsts = split.flatten().dictionary_encode(), offsets_of(split.value_lengths().to_numpy())
+        places = self._places(words.dictionary.cast(pa.string()))
         ids, word_offsets = list_values(self._ids.take(places).take(words.indices))
-        offsets = word_offsets[offsets_of(split.value_lengths().to_numpy())]
-        return np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), offsets + np.arange(len(offsets))
+        offsets = word_offsets[firsts]
+        return np.insert(ids.astype("<u4"), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> PerWorker:

@@ -16,7 +16,7 @@ TEXTS = st.one_of(st.text("aAbsÉéßí'.,1 \n\x1c ́", max_size=30), st.text(m
 
 @pytest.fixture(scope="module")
 def forgetful(word_vocabulary):
-    return WordEncoder(Path(word_vocabulary).read_text(), remembered_words=50)
+    return WordEncoder(Path(word_vocabulary).read_text(), remembered_bytes=1000)
 
 
 @settings(deadline=None, max_examples=400)
