@@ -48,7 +48,7 @@ def link_sets(sets: pa.Table, percent: int) -> pa.Table:
         others, first = np.unique(entry_groups[met], return_index=True)
         # Two sets share nothing before their first common prefix shingle, which bounds their overlap.
         best_overlap = np.minimum(entry_rests[met[first]], lengths[head] - row_numbers(n_entries[prefix])[first])
-        is_open = others > (group if n_in_first_block == len(groups) else n_in_first_block - 1)
+        is_open = others >= (group if n_in_first_block == len(groups) else n_in_first_block)
         others = others[is_open & (best_overlap >= _needed_overlap(sizes[head], sizes[heads[others]], percent))]
         candidates = members[ranges(member_starts[others], n_members[others])]
         for row in groups[group]:

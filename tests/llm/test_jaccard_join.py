@@ -76,6 +76,11 @@ def test_the_threshold_itself_links_and_odd_ids_have_defined_classes(spark):
     assert_same_rows(result.collect(), [(doc_id, *outcome) for doc_id, _, *outcome in cases])
 
 
+def test_members_of_one_group_are_verified_against_each_other(spark):
+    texts = [f"{prose(1, 100)} {ending}" for ending in ("x", "y", "z")]
+    assert sorted(near_duplicate_classes(documents(spark, texts)).collect()) == [(at, 97, 0) for at in range(3)]
+
+
 def test_dropping_keeps_the_first_of_each_class_with_all_columns(spark):
     texts = [prose(1, 200), prose(1, 199), prose(2, 200), None, None, prose(2, 200)]
     kept = drop_near_duplicates(documents(spark, texts, [5, 4, 3, 2, 1, None], CLASHING))
