@@ -58,7 +58,7 @@ def balanced_centroids(points: np.ndarray, n_clusters: int, seed: int = 0) -> np
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Centroids, each linked to its nearest ones, to the next in order, and to a few at random as shortcuts."""
+    """Centroids, each linked to and from its nearest ones, to the next in order, and to a few at random."""
 
     centroids: np.ndarray
     links: np.ndarray
@@ -69,7 +69,13 @@ class CentroidGraph:
         count = len(centroids)
         shortcuts = np.random.default_rng(0).integers(count, size=(count, degree // 4))
         near, following = nearest(centroids, centroids, degree + 1)[0][:, 1:], np.roll(np.arange(count), -1)
-        return cls(centroids, np.column_stack([near, following, shortcuts]))
+        # An outlying centroid, such as that of a tight cluster, is among no other's nearest and needs links back.
+        back, n_back = shortcuts.repeat(2, axis=1), np.zeros(count, np.int64)
+        for source in np.argsort(np.bincount(near.ravel(), minlength=count), kind="stable"):
+            with_room = near[source][n_back[near[source]] < back.shape[1]]
+            back[with_room, n_back[with_room]] = source
+            n_back[with_room] += 1
+        return cls(centroids, np.column_stack([near, back, following, shortcuts]))
 
     def search(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``beam`` nearest centroids that a best-first walk finds for each point, and their squared distances."""

@@ -47,6 +47,12 @@ def test_centroids_are_balanced_and_the_walk_finds_the_nearest():
     assert (found[:, 0] == nearest(points[::20], centroids, 1)[0][:, 0]).mean() > 0.98
 
 
+def test_the_walk_reaches_outlying_centroids():
+    centroids = np.random.default_rng(3).normal(size=(1000, 64))
+    centroids[5::100] *= 3
+    assert CentroidGraph.of(centroids).search(centroids[5::100], beam=32)[0][:, 0].tolist() == list(range(5, 1000, 100))
+
+
 def test_clustered_vectors_need_few_lists_and_the_index_can_be_reopened(spark, tmp_path):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(60, 16)).repeat(100, axis=0) + random.normal(0, 0.2, (6000, 16))
