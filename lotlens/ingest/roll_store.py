@@ -3,13 +3,13 @@
 from collections.abc import Collection
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from lotlens.ingest.rolls import ORIGIN_COLUMNS
 from lotlens.operators.joins import attach
 from lotlens.schema import RECORD_COLUMNS, ddl
 from lotlens.storage import files
-from lotlens.storage.clustered import rows_with_keys
+from lotlens.storage.clustered import PART, in_part_order, in_small_pages, rows_with_keys
 from lotlens.storage.reports import small_table
 
 _LAYOUT = RECORD_COLUMNS | ORIGIN_COLUMNS
@@ -19,6 +19,8 @@ _YEAR_PREFIX = "fiscal_year="
 class RollStore:
     """A folder partitioned by fiscal year, in which a year counts only once it is marked complete."""
 
+    _layout = _LAYOUT
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -35,11 +37,7 @@ class RollStore:
 
     def read(self, years: Collection[str] | None = None) -> DataFrame:
         """The records of all finished years, or of those among ``years``, with their origin."""
-        folders = [self.year_folder(year) for year in self.finished_years() if years is None or year in years]
-        if not folders:
-            return small_table(self.spark, [], _LAYOUT)
-        reader = self.spark.read.schema(ddl(_LAYOUT)).option("basePath", self.folder)
-        return reader.parquet(*folders).select(*_LAYOUT)
+        return self._stored(years).select(*_LAYOUT)
 
     def write_years(self, records: DataFrame, years: Collection[str]) -> None:
         """Make ``records``, in one pass, the whole content of ``years``. Other years are not touched."""
@@ -48,16 +46,33 @@ class RollStore:
                 # The write below replaces only years that have records, so leftovers are emptied first.
                 nothing = small_table(self.spark, [], _LAYOUT).drop("fiscal_year")
                 files.replacing(nothing, folder, completes=False).parquet(folder)
-        writer = records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("fiscal_year").parquet(self.folder)
+        self._writer(records).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
         for year in years:
             files.mark_complete(self.spark, self.year_folder(year))
 
+    def _stored(self, years: Collection[str] | None) -> DataFrame:
+        folders = [self.year_folder(year) for year in self.finished_years() if years is None or year in years]
+        if not folders:
+            return small_table(self.spark, [], self._layout)
+        return self.spark.read.schema(ddl(self._layout)).option("basePath", self.folder).parquet(*folders)
+
+    def _writer(self, records: DataFrame) -> DataFrameWriter:
+        return records.write.partitionBy("fiscal_year")
+
+
+class GrowingRollStore(RollStore):
+    """A store that takes further records. Its files are clustered by bbl, so finding a few lots costs a few pages."""
+
+    _layout = {**_LAYOUT, PART: "int"}
+
     def add_records(self, records: DataFrame, years: Collection[str]) -> None:
         """Append those ``records`` that the finished ``years`` lack. Doing it twice adds nothing.
 
         They are compared with the stored records of their own lots only.
         """
-        known = rows_with_keys(self.read(years).select(*RECORD_COLUMNS), records.select("bbl"))
+        known = rows_with_keys(self._stored(years).select(*RECORD_COLUMNS, PART), records.select("bbl"))
         unseen = attach(records, known, list(RECORD_COLUMNS), "left_anti")
-        unseen.write.mode("append").partitionBy("fiscal_year").parquet(self.folder)
+        self._writer(unseen).mode("append").parquet(self.folder)
+
+    def _writer(self, records: DataFrame) -> DataFrameWriter:
+        return in_small_pages(super()._writer(in_part_order(records, "bbl", "fiscal_year")))

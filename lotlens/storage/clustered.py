@@ -1,6 +1,6 @@
 """Tables that are stored in the order of a hash of their key, so that a few keys cost a few Parquet pages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from lotlens.operators.joins import attach, broadcast_if_few
 from lotlens.storage import files
@@ -18,10 +18,19 @@ def _part(key: str) -> str:
     return f"int(pmod(xxhash64({key}), {_N_PARTS})) AS {PART}"
 
 
+def in_part_order(rows: DataFrame, key: str, *folder_columns: str) -> DataFrame:
+    """Add the column ``PART`` and sort by it within each task and output folder. Nothing is shuffled."""
+    return rows.drop(PART).selectExpr("*", _part(key)).sortWithinPartitions(*folder_columns, PART)
+
+
+def in_small_pages(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make a writer cut Parquet pages small enough for a lookup to skip most of them."""
+    return writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
+
+
 def write_clustered(rows: DataFrame, key: str, path: str, completes: bool = True) -> None:
-    """Write ``rows`` with the column ``PART``, each file sorted by it. Nothing is shuffled."""
-    ordered = rows.drop(PART).selectExpr("*", _part(key)).sortWithinPartitions(PART)
-    files.replacing(ordered, path, completes).option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
+    """Write ``rows`` as a table for :func:`rows_with_keys`."""
+    in_small_pages(files.replacing(in_part_order(rows, key), path, completes)).parquet(path)
 
 
 def materialize_clustered(rows: DataFrame, key: str, purpose: str) -> DataFrame:
@@ -35,11 +44,12 @@ def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a table whose key is in the one column of ``keys``, which should be cheap to read again.
 
     While the keys are few enough to broadcast, only matching rows leave the scan. In a clustered table the scan also
-    skips the pages that hold none of them.
+    skips the pages that hold none of them. Files that were written without ``PART`` are read whole.
     """
     (key,) = keys.columns
     if PART in stored.columns:
         parts = keys.selectExpr(_part(key)).distinct().take(_MAX_LISTED_PARTS + 1)
         if len(parts) <= _MAX_LISTED_PARTS:
-            stored = stored.where(f"{PART} IN ({', '.join(str(row[0]) for row in parts) or 'NULL'})")
+            listed = ", ".join(str(row[0]) for row in parts) or "NULL"
+            stored = stored.where(f"{PART} IN ({listed}) OR {PART} IS NULL")
     return attach(stored.drop(PART), broadcast_if_few(keys), [key], "left_semi")

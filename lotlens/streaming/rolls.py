@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lotlens.functions.expressions import columns, one_of, over
 from lotlens.ingest import rolls
-from lotlens.ingest.roll_store import RollStore
+from lotlens.ingest.roll_store import GrowingRollStore
 from lotlens.panel.history import IS_PANEL_RECORD, deciding_records, wide_panel
 from lotlens.schema import HISTORY_COLUMNS, RECORD_COLUMNS
 from lotlens.sources.tables import LAYOUTS
@@ -28,7 +28,7 @@ class RollStream(StreamJob):
         super().__init__(spark, folder)
         self._lines = AppendTable(spark, f"{folder}/lines", LAYOUTS[self.source_table])
         self._files = AppendTable(spark, f"{folder}/files", {**rolls.FILE_LAYOUT, "batch_no": "bigint"})
-        self._store = RollStore(spark, self.output)
+        self._store = GrowingRollStore(spark, self.output)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.writeStream.foreachBatch(self.apply_batch)

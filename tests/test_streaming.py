@@ -5,6 +5,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lotlens.ingest.jobs import load_rolls
+from lotlens.ingest.roll_store import GrowingRollStore
 from lotlens.operators.joins import BROADCAST_LIMIT_SETTING
 from lotlens.sources.tables import read_table, table_path
 from lotlens.storage.batches import KeyedTable
@@ -143,12 +145,22 @@ def test_a_panel_batch_reads_and_shuffles_little_of_the_store(spark, tmp_path):
     assert [row.finacttot_fy2025 for row in job.read().collect()] == [100_000] * 2
 
 
-def test_a_roll_batch_does_not_shuffle_the_store(spark, tmp_path):
+def test_a_roll_batch_reads_and_shuffles_little_of_the_store(spark, tmp_path):
     job, (line,) = RollStream(spark, str(tmp_path)), roll_file(2026, "tc1", [roll_text(block="#")])
     lines = many(spark, "roll_lines", line, line_no="id", line_text="replace(line_text, '#', id)")
     job.apply_batch(lines.union(table_of(spark, "roll_lines", roll_file(2026, "tc234", [roll_text()]))), 0)
     late = roll_file(2026, "tc1", [roll_text(block=5), roll_text(lot=2)], name="late.txt")
-    assert cost_of(spark, job, late, 1)[1] < 50 and job.read().count() == N_STORED + 1
+    n_read, n_shuffled = cost_of(spark, job, late, 1)
+    assert n_read < N_STORED / 5 and n_shuffled < 50
+    assert job.read().count() == N_STORED + 1
+
+
+def test_records_that_were_stored_unclustered_are_not_added_again(spark, tmp_path):
+    lines = [*roll_file(2026, "tc1", [roll_text(lot=1)]), *roll_file(2026, "tc234", [roll_text(lot=2)])]
+    load_rolls(table_of(spark, "roll_lines", lines), str(tmp_path))
+    store = GrowingRollStore(spark, str(tmp_path))
+    store.add_records(store.read(), ["FY2026"])
+    assert store.read().count() == 2
 
 
 def test_a_lookup_batch_reads_and_shuffles_little_of_the_directory(spark, tmp_path):
