@@ -5,12 +5,13 @@ With shingles ordered from rare to frequent, two sets can only be similar if the
 1. Equal sets collapse into one node, named by their smallest document id.
 2. A set whose whole prefix consists of shingles that no other set holds is settled at once. Most are.
 3. The others get their prefixes, and sets of equal prefix and size form a group that is indexed once.
-4. Sets are laid into blocks of bounded size, like ones together, and a group meets only the blocks that its prefix
-   meets. There, pairs of groups are filtered and the members of those that pass are verified.
-5. The links that were found are closed into components.
+4. Where many sets are alike, one linear pass of the join finds the families among them that are surely connected.
+5. Sets are laid into blocks of bounded size, like ones together, and a group meets only the blocks outside its family
+   that its prefix meets. There, pairs of groups are filtered and the members of those that pass are verified.
+6. The links that were found are closed into components.
 
-No candidate is dropped and no bucket is capped. Pairs of documents never become rows, but the work on a family of m
-different near copies does grow with m * m, spread over all tasks.
+No candidate is dropped unless it is connected already, no bucket is capped, and pairs of documents never become rows.
+Only sets whose prefixes meet although they stay in different families cost work per pair, spread over all tasks.
 """
 
 import math
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.llm.components import connected_components
@@ -33,6 +34,9 @@ from lotlens.session import shuffle_partitions
 from lotlens.storage.workspace import materialize, scratch_path, scratch_scope, write_table
 
 _MIN_BLOCK_SETS = 128
+_CROWD_BLOCK_SETS = 256
+_N_ANCHORS = 8
+_COMPARED = ("node", "size", "n_prefix", "shared")
 
 
 @dataclass(frozen=True)
@@ -129,6 +133,41 @@ def _with_prefixes(sets: DataFrame, rules: JoinRules) -> DataFrame:
     return materialize(prefixed, "prefixes")
 
 
+def _first_few(sets: DataFrame, rules: JoinRules) -> DataFrame:
+    """A few of each ``home``'s sets, and fewer if they are long: those from the largest crowd, then drawn by hash."""
+    rank = F.row_number().over(Window.partitionBy("home").orderBy(F.desc("n_sets"), F.xxhash64("set_no")))
+    ranked = sets.withColumn("rank", rank).where(F.col("rank") <= _N_ANCHORS)
+    return ranked.where(f"(rank - 1) * size <= {rules.block_shingles // 4}").drop("rank")
+
+
+def _families(sets: DataFrame, rules: JoinRules) -> DataFrame | None:
+    """``node`` and ``family`` of the sets in large groups that are proven to be connected; None without crowded homes.
+
+    A crowded home is cut into blocks, and each is joined only with itself and a few anchors, which tie the blocks
+    together. Some anchors are the home's own; others just hold its shingle, and tie it to their home. Whatever this
+    pass misses is left to the full join, so the choice of anchors changes the work and never the result.
+    """
+    percent, block_sets = rules.percent, min(rules.block_sets, _CROWD_BLOCK_SETS)
+    n_parts = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("size") / rules.block_shingles))
+    homes = sets.groupBy("home").agg(F.count("*").alias("n_sets"), n_parts.alias("n_parts"))
+    homes = materialize(homes.where(F.col("n_sets") > block_sets), "crowded-homes")
+    if homes.isEmpty():
+        return None
+    crowds = attach(sets, homes, ["home"], "inner")
+    own = materialize(_first_few(crowds, rules), "anchors")
+    held = own.selectExpr("set_no", "n_sets", "size", "explode(array_remove(shared, home)) AS home")
+    guests = _first_few(attach(held, homes.drop("n_sets"), ["home"], "inner"), rules)
+    anchors = own.unionByName(guests.join(own.select("set_no", "node", "n_prefix", "shared"), "set_no"))
+    dealt = crowds.withColumn("block", F.expr("pmod(xxhash64(set_no), n_parts)")).unionByName(
+        anchors.withColumn("block", F.expr("explode(sequence(0L, n_parts - 1))"))
+    )
+    blocks = dealt.select("home", "block", *_COMPARED).groupBy("home", "block")
+    roots = connected_components(blocks.applyInArrow(lambda met: link_sets(met, percent), "a bigint, b bigint"))
+    large = roots.groupBy("root").count().where(F.col("count") >= block_sets // 2).select("root")
+    members = attach(roots, large, ["root"], "left_semi").union(large.select("root", "root"))
+    return materialize(members.toDF("node", "family"), "families")
+
+
 def _with_blocks(sets: DataFrame, rules: JoinRules) -> DataFrame:
     """Add ``block``. A large home is cut into bounded parts, and into enough for their pairs to keep all tasks busy."""
     busy = math.isqrt(2 * shuffle_partitions(sets.sparkSession))
@@ -142,18 +181,22 @@ def _with_blocks(sets: DataFrame, rules: JoinRules) -> DataFrame:
     return attach(sets, large, ["home"]).withColumn("block", block)
 
 
-def _links(sets: DataFrame, rules: JoinRules) -> DataFrame:
-    """Pairs of nodes that connect all similar sets."""
+def _links_across_families(sets: DataFrame, rules: JoinRules) -> DataFrame:
+    """Pairs of nodes that connect all similar sets, except those of one ``family``. A null family is none."""
     percent = rules.percent
     members = _with_blocks(sets, rules).withColumn("prefix", F.expr("slice(shared, 1, n_prefix)"))
     members = members.withColumn("group", F.xxhash64("block", "size", "prefix"))
-    groups = members.groupBy("group", "block", "size", "prefix").agg(F.count("*").alias("n_members"))
+    groups = members.groupBy("group", "block", "family", "size", "prefix").agg(F.count("*").alias("n_members"))
     postings = groups.withColumn("shingle", F.explode("prefix")).drop("prefix")
-    holders = postings.groupBy("shingle", F.col("block").alias("other_block")).agg(
+    others = postings.withColumnsRenamed({"block": "other_block", "family": "other_family"})
+    holders = others.groupBy("shingle", "other_block", "other_family").agg(
         F.sum("n_members").alias("n_holders"), F.min("size").alias("min_size"), F.max("size").alias("max_size")
     )
+    # A family's own blocks are struck out once per shingle, before its many groups come to ask.
+    asking = postings.where("family IS NOT NULL").select("shingle", "family").distinct()
+    foreign = attach(holders, asking, ["shingle"], "inner").where("NOT family <=> other_family")
     routes = (
-        attach(postings, holders, ["shingle"], "inner")
+        attach(postings, foreign.unionByName(holders, allowMissingColumns=True), ["shingle", "family"], "inner")
         .where("block <> other_block OR n_holders > 1")
         .where(f"100 * max_size >= {percent} * size AND 100 * size >= {percent} * min_size")
         .select("group", "other_block")
@@ -162,11 +205,21 @@ def _links(sets: DataFrame, rules: JoinRules) -> DataFrame:
     sent = attach(members, materialize(routes, "routes"), ["group"], "inner").selectExpr(
         "least(block, other_block) AS low",
         "greatest(block, other_block) AS high",
-        *("block", "node", "size", "n_prefix", "shared"),
+        "block",
+        *_COMPARED,
     )
     return sent.groupBy("low", "high").applyInArrow(lambda met: link_sets(met, percent), "a bigint, b bigint")
 
 
+def _links(sets: DataFrame, rules: JoinRules) -> DataFrame:
+    """Pairs of nodes that connect all similar sets."""
+    families = _families(sets, rules)
+    if families is None:
+        return _links_across_families(sets.withColumn("family", F.lit(None).cast("bigint")), rules)
+    own_home = F.expr("if(family IS NULL, home, xxhash64(family))")
+    return _links_across_families(attach(sets, families, ["node"]).withColumn("home", own_home), rules).union(families)
+
+
 def near_duplicate_classes(
     docs: DataFrame, rules: JoinRules = JoinRules(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from lotlens.llm.components import connected_components
 from lotlens.llm.jaccard_join import JoinRules, drop_near_duplicates, near_duplicate_classes
 from lotlens.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.corpus import CLASHING, ODD_TEXTS, assert_matches_document_sql, documents, prose
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, counted_jobs, rows_moved, settings
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -81,6 +81,21 @@ def test_members_of_one_group_are_verified_against_each_other(spark):
     assert sorted(near_duplicate_classes(documents(spark, texts)).collect()) == [(at, 97, 0) for at in range(3)]
 
 
+def test_the_work_on_a_family_of_near_copies_does_not_grow_with_its_number_of_blocks(spark):
+    draw, base, texts = random.Random(0), prose(1, 100).split(), []
+    for copy in range(3_000):
+        at = draw.randrange(len(base))
+        texts.append(" ".join([*base[:at], f"edit{copy}", *base[at + 1 :]]))
+
+    def rows_shuffled(block_sets):
+        with counted_jobs(spark) as jobs:
+            classes = near_duplicate_classes(documents(spark, texts), JoinRules(block_sets=block_sets)).collect()
+        assert [row.component_id for row in classes] == [0] * len(texts)
+        return rows_moved(spark, jobs)[1]
+
+    assert rows_shuffled(block_sets=16) - rows_shuffled(block_sets=2_000) < 30 * len(texts)
+
+
 def test_dropping_keeps_the_first_of_each_class_with_all_columns(spark):
     texts = [prose(1, 200), prose(1, 199), prose(2, 200), None, None, prose(2, 200)]
     kept = drop_near_duplicates(documents(spark, texts, [5, 4, 3, 2, 1, None], CLASHING))
