@@ -15,6 +15,7 @@ from lotlens.functions.expressions import aliased, case, columns, over, stack
 from lotlens.operators.joins import attach, broadcast_if_few
 from lotlens.operators.quantiles import MEDIAN, large_group_quantiles, small_group_quantiles
 from lotlens.operators.ranking import fits_one_task, group_limit, highest
+from lotlens.session import shuffle_partitions
 from lotlens.storage.workspace import materialize
 
 Levels = Sequence[Sequence[str]]
@@ -37,11 +38,14 @@ def cell_keys(levels: Levels) -> list[str]:
 
 
 def _with_sums(cells: DataFrame, group: Sequence[str], amounts: Mapping[str, str], by_windows: bool) -> DataFrame:
-    """Add each group's sums of ``amounts``. Without windows, no task needs a whole group."""
+    """Add each group's sums of ``amounts``. Without windows, a group's cells stay apart by their ``_salt``."""
     sums = {name: f"sum({amount})" for name, amount in amounts.items()}
     if by_windows:
         return cells.selectExpr("*", *(f"{total} {over(group)} AS {name}" for name, total in sums.items()))
-    return attach(cells, broadcast_if_few(materialize(cells.groupBy(*group).agg(*columns(**sums)), "sums")), group)
+    salted = [*group, "_salt"]
+    parts = cells.groupBy(*salted).agg(*columns(**sums))
+    totals = parts.selectExpr(*salted, *(f"sum({name}) {over(group)} AS {name}" for name in sums))
+    return attach(cells, broadcast_if_few(materialize(totals, "sums")), salted)
 
 
 class PeerGroups:
@@ -70,7 +74,8 @@ class PeerGroups:
         self._keys = [*scope, *cell_keys(levels)]
         self._shared = [key for key in self._keys if key in scope or all(key in level for level in levels)]
         self._masked = {f"group_{key}": self._key_of_group(key) for key in self._keys if key not in self._shared}
-        self._group_keys = ["run", *self._shared, "peer_level", *self._masked]
+        self._group_keys = ["run", *self._shared, "peer_level", *self._masked, "peer_count"]
+        self._cell_hash = f"xxhash64({', '.join(self._keys)})"
         self._cells = materialize(self._walk_levels(), "peer-cells")
 
     def sizes(self) -> DataFrame:
@@ -84,7 +89,12 @@ class PeerGroups:
 
     def cell_outcomes(self) -> DataFrame:
         """Per cell that has a group: its keys, and the group's level, count and median in each run."""
-        grouped = attach(self._cells_by_run(), self._medians(), self._group_keys, "inner")
+        # A large group's median is copied, so that its cells can meet it in many tasks.
+        n_copies = f"ceil(peer_count / {group_limit(self.rows.sparkSession)})"
+        medians = self._medians().selectExpr("*", f"explode(sequence(0L, {n_copies} - 1)) AS _salt")
+        cells = self._cells_by_run().where("peer_level IS NOT NULL")
+        cells = cells.selectExpr("*", f"pmod({self._cell_hash}, {n_copies}) AS _salt")
+        grouped = attach(cells, medians, [*self._group_keys, "_salt"], "inner")
         side_by_side = {
             f"{figure}_{run}": f"max(IF(run = {run}, {figure}, NULL))"
             for run in self.comparisons
@@ -100,8 +110,11 @@ class PeerGroups:
         if not by_windows:
             cells = materialize(cells, "counted-cells")
             by_windows = fits_one_task(cells.sparkSession, highest(cells.groupBy(*self._shared).count(), "count"))
-        # If the cells that share the coarsest keys fit one task, one shuffle serves all levels.
-        cells = cells.repartition(*self._shared) if by_windows and self._shared else cells
+        if not by_windows:
+            cells = cells.selectExpr("*", f"pmod({self._cell_hash}, {shuffle_partitions(cells.sparkSession)}) AS _salt")
+        elif self._shared:
+            # The cells that share the coarsest keys fit one task, so one shuffle serves all levels.
+            cells = cells.repartition(*self._shared)
 
         # A cell's rows stop waiting at the first level whose group is large enough.
         waiting = {run: f"n_rows_{run}" for run in self.comparisons}
@@ -153,6 +166,6 @@ class PeerGroups:
         wanted = (self._group_keys, "ratio", {"peer_median": MEDIAN})
         if fits_one_task(members.sparkSession, self._at_most) or highest(self._cells_by_run(), "peer_count") <= limit:
             return small_group_quantiles(members, *wanted)
-        members = materialize(members.select(*self._group_keys, "peer_count", "ratio"), "peer-members")
+        members = materialize(members.select(*self._group_keys, "ratio"), "peer-members")
         small = small_group_quantiles(members.where(f"peer_count <= {limit}"), *wanted)
         return small.unionByName(large_group_quantiles(members.where(f"peer_count > {limit}"), *wanted))

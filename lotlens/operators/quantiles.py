@@ -39,14 +39,14 @@ def exact_quantiles(
     form groups like any others. ``at_most`` is an upper bound on the size of a group, if the caller has one;
     it can spare the pass that looks for large groups.
     """
-    large_keys = _large_groups(rows, keys, value, at_most)
-    if large_keys is None:
+    large_groups = None if fits_one_task(rows.sparkSession, at_most) else _large_groups(rows, keys, value, extras or {})
+    if large_groups is None:
         return small_group_quantiles(rows, keys, value, fractions, extras)
 
-    large_rows = attach(rows, large_keys, keys, "left_semi")
-    large = large_group_quantiles(large_rows, keys, value, fractions)
+    large_keys = broadcast_if_few(large_groups.select(*keys))
+    large = large_group_quantiles(attach(rows, large_keys, keys, "left_semi"), keys, value, fractions)
     if extras:
-        large = attach(large, large_rows.groupBy(*keys).agg(*columns(**extras)), keys)
+        large = attach(large, large_groups, keys)
     small = small_group_quantiles(attach(rows, large_keys, keys, "left_anti"), keys, value, fractions, extras)
     return small.unionByName(large)
 
@@ -95,13 +95,12 @@ def large_group_quantiles(
     return _interpolate(groups, fractions, "_found[{}]", keys)
 
 
-def _large_groups(rows: DataFrame, keys: Sequence[str], value: str, at_most: int | None) -> DataFrame | None:
-    """The keys of the groups that have too many values for one task, or None if there are none."""
-    if fits_one_task(rows.sparkSession, at_most):
-        return None
-    sizes = rows.groupBy(*keys).agg(*columns(group_size=f"count({value})"))
-    large = materialize(sizes.where(f"group_size > {group_limit(rows.sparkSession)}").select(*keys), "large-groups")
-    return None if large.isEmpty() else broadcast_if_few(large)
+def _large_groups(rows: DataFrame, keys: Sequence[str], value: str, extras: Mapping[str, str]) -> DataFrame | None:
+    """The keys and ``extras`` of the groups that have too many values for one task, or None if there are none."""
+    groups = rows.groupBy(*keys).agg(*columns(group_size=f"count({value})", **extras))
+    large = groups.where(f"group_size > {group_limit(rows.sparkSession)}").drop("group_size")
+    large = materialize(large, "large-groups")
+    return None if large.isEmpty() else large
 
 
 def _places(fractions: Mapping[str, Fraction]) -> str:

@@ -1,10 +1,12 @@
 """Building small tables and comparing results."""
 
 import csv
+import json
 import math
 import os
 import statistics
 import uuid
+from collections import defaultdict
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -65,6 +67,28 @@ def rows_moved(spark, jobs):
     return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
 
 
+@contextmanager
+def shuffled_rows(spark, folder):
+    """Once the block ends: per stage, the rows that each task read from a shuffle, by an event log in ``folder``."""
+    context, java, name = spark.sparkContext._jsc.sc(), spark._jvm, uuid.uuid4().hex
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = java.org.apache.spark.scheduler.EventLoggingListener(
+        name, java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    log.start()
+    context.addSparkListener(log)
+    stages = defaultdict(list)
+    try:
+        yield stages
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / name).read_text().splitlines()):
+        if event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
+            stages[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+
+
 def table_of(spark, name, rows):
     """A table with the layout of ``name`` from dicts; columns that a dict leaves out are null."""
     layout = LAYOUTS[name]
