@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from lotlens.ingest.rolls import ORIGIN_COLUMNS
 from lotlens.operators.joins import attach
 from lotlens.schema import RECORD_COLUMNS, ddl
+from lotlens.session import shuffle_partitions
 from lotlens.storage import files
 from lotlens.storage.clustered import PART, in_part_order, in_small_pages, rows_with_keys
 from lotlens.storage.reports import small_table
 
+SPARE_FILES = 16
+
+# Opening a file costs about as much as reading this many bytes.
+_OPEN_COST_BYTES = 4 << 20
 _LAYOUT = RECORD_COLUMNS | ORIGIN_COLUMNS
 _YEAR_PREFIX = "fiscal_year="
 
@@ -65,6 +70,14 @@ class GrowingRollStore(RollStore):
 
     _layout = {**_LAYOUT, PART: "int"}
 
+    def takes_more(self, year: str) -> bool:
+        """Whether to append to a year. One that is unfinished, or costs more to open than to read, is written anew."""
+        folder = self.year_folder(year)
+        if not files.is_complete(self.spark, folder):
+            return False
+        n_bytes, n_files, _ = files.fingerprint(self.spark, folder)
+        return n_files <= shuffle_partitions(self.spark) + SPARE_FILES + n_bytes // _OPEN_COST_BYTES
+
     def add_records(self, records: DataFrame, years: Collection[str]) -> None:
         """Append those ``records`` that the finished ``years`` lack. Doing it twice adds nothing.
 

@@ -18,8 +18,8 @@ class RollStream(StreamJob):
     """Loads roll lines, in whatever order they come, into one output per fiscal year.
 
     A batch normally appends just its new records. The received lines are kept, because a year must be loaded
-    from all of them when its second file kind arrives, or when a late first line changes a file's width. An
-    appended record keeps the origin with which it first arrived.
+    from all of them when its second file kind arrives, when a late first line changes a file's width, or when its
+    small files pile up. Until then, an appended record keeps the origin with which it first arrived.
     """
 
     source_table = "roll_lines"
@@ -45,7 +45,8 @@ class RollStream(StreamJob):
         def records(lines: DataFrame, years: list[str]) -> DataFrame:
             return rolls.distinct_records(rolls.judge_lines(lines.where(one_of("fiscal_year", years)), files))
 
-        must_reload = _affected_years(files, batch_no)
+        affected = _affected_years(files, batch_no)
+        must_reload = {year: is_stale or not self._store.takes_more(year) for year, is_stale in affected.items()}
         if reloaded := [year for year, reload in must_reload.items() if reload]:
             self._store.write_years(records(self._lines.read(batch_no), reloaded), reloaded)
         if extended := [year for year, reload in must_reload.items() if not reload]:

@@ -3,11 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from lotlens.ingest.jobs import load_rolls
 from lotlens.ingest.roll_store import GrowingRollStore
-from lotlens.operators.joins import BROADCAST_LIMIT_SETTING
 from lotlens.sources.tables import read_table, table_path
 from lotlens.storage.batches import KeyedTable
 from lotlens.streaming import sql
@@ -16,7 +14,8 @@ from lotlens.streaming.lots import LookupStream, PeerScreenStream
 from lotlens.streaming.rolls import PanelStream, RollStream
 from lotlens.streaming.sales import LotSalesStream, MonthlySalesStream
 from tests.rows import labelled_lot, record, roll_file, roll_text, sale
-from tests.support import assert_matches_sql, assert_same_rows, counted_jobs, rows_moved, settings, table_of
+from tests.stream_costs import N_STORED, cost_of, many
+from tests.support import assert_matches_sql, assert_same_rows, settings, table_of
 
 JOBS = {
     RollStream: ((), sql.ROLL_INGEST_STREAM),
@@ -120,23 +119,6 @@ def test_a_running_job_merges_its_changes_into_a_snapshot(spark, odd_dir, tmp_pa
     assert_matches_sql(job.read(), odd_dir, sql.SALE_AGGREGATES_STREAM, tolerance=1e-6)
 
 
-N_STORED = 30_000
-
-
-def many(spark, table, row, **varying):
-    """``N_STORED`` copies of a row, in which some columns are expressions over the copy's number ``id``."""
-    copies = table_of(spark, table, [row]).selectExpr("*", f"explode(sequence(1L, {N_STORED})) AS id")
-    return copies.withColumns({name: F.expr(value) for name, value in varying.items()}).drop("id").coalesce(1)
-
-
-def cost_of(spark, job, batch, batch_no):
-    """The rows that one batch reads and shuffles when nothing larger than the batch may be broadcast."""
-    limits = {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_LIMIT_SETTING: len(batch)}
-    with settings(spark, limits), counted_jobs(spark) as jobs:
-        job.apply_batch(table_of(spark, job.source_table, batch), batch_no)
-    return rows_moved(spark, jobs)
-
-
 def test_a_panel_batch_reads_and_shuffles_little_of_the_store(spark, tmp_path):
     job = PanelStream(spark, str(tmp_path))
     job.apply_batch(many(spark, "assessments", record(0, 2025, ""), record_id="id", bbl="string(id)"), 0)
@@ -155,6 +137,27 @@ def test_a_roll_batch_reads_and_shuffles_little_of_the_store(spark, tmp_path):
     assert job.read().count() == N_STORED + 1
 
 
+def test_a_years_small_files_are_merged_even_across_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lotlens.ingest.roll_store.SPARE_FILES", 2)
+    job = RollStream(spark, str(tmp_path))
+
+    def deliver(batch_no, kind="tc1"):
+        lines = roll_file(2026, kind, [roll_text(lot=batch_no + 1)], name=f"{batch_no}.txt")
+        job.apply_batch(table_of(spark, "roll_lines", lines), batch_no)
+        return len(list(tmp_path.glob("table/fiscal_year=FY2026/part-*")))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        assert [deliver(0, "tc234"), deliver(1), deliver(2), deliver(3)] == [0, 1, 2, 3]
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(GrowingRollStore, "_writer", stop)
+            deliver(4)
+        assert deliver(4) == 1
+    assert sorted(row.lot for row in job.read().collect()) == [1, 2, 3, 4, 5]
+
+
 def test_records_that_were_stored_unclustered_are_not_added_again(spark, tmp_path):
     lines = [*roll_file(2026, "tc1", [roll_text(lot=1)]), *roll_file(2026, "tc234", [roll_text(lot=2)])]
     load_rolls(table_of(spark, "roll_lines", lines), str(tmp_path))
