@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from lotlens.operators.joins import BROADCAST_LIMIT_SETTING
-from tests.support import counted_jobs, rows_moved, settings, table_of
+from tests.support import measured_work, settings, table_of
 
 N_STORED = 30_000
 
@@ -17,6 +17,6 @@ def many(spark, table, row, **varying):
 def cost_of(spark, job, batch, batch_no):
     """The rows that one batch reads and shuffles when nothing larger than the batch may be broadcast."""
     limits = {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_LIMIT_SETTING: len(batch)}
-    with settings(spark, limits), counted_jobs(spark) as jobs:
+    with settings(spark, limits), measured_work(spark) as work:
         job.apply_batch(table_of(spark, job.source_table, batch), batch_no)
-    return rows_moved(spark, jobs)
+    return work.n_read, work.n_shuffled

@@ -5,9 +5,11 @@ import json
 import math
 import os
 import statistics
+import tempfile
 import uuid
 from collections import defaultdict
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import duckdb
@@ -59,34 +61,40 @@ def counted_jobs(spark):
     jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
 
 
-def rows_moved(spark, jobs):
-    """How many rows some jobs read from files, and how many they shuffled."""
-    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
-    stage_ids = {stage_id for job in jobs for stage_id in tracker.getJobInfo(job).stageIds}
-    stages = [store.lastStageAttempt(stage_id) for stage_id in stage_ids]
-    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+@dataclass
+class Work:
+    """The rows that tasks read from files and shuffled, and per stage those that each task got from a shuffle."""
+
+    n_read: int = 0
+    n_shuffled: int = 0
+    received: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
 
 @contextmanager
-def shuffled_rows(spark, folder):
-    """Once the block ends: per stage, the rows that each task read from a shuffle, by an event log in ``folder``."""
-    context, java, name = spark.sparkContext._jsc.sc(), spark._jvm, uuid.uuid4().hex
+def measured_work(spark):
+    """The :class:`Work` of a block, filled in from an event log once the block ends."""
+    context, java, work = spark.sparkContext._jsc.sc(), spark._jvm, Work()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-    log = java.org.apache.spark.scheduler.EventLoggingListener(
-        name, java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
-    )
-    log.start()
-    context.addSparkListener(log)
-    stages = defaultdict(list)
-    try:
-        yield stages
-    finally:
+    with tempfile.TemporaryDirectory() as folder:
+        place = java.java.net.URI(Path(folder).as_uri())
+        log = java.org.apache.spark.scheduler.EventLoggingListener(
+            "events", java.scala.Option.empty(), place, plain, context.hadoopConfiguration()
+        )
+        log.start()
         context.listenerBus().waitUntilEmpty()
-        context.removeSparkListener(log)
-        log.stop()
-    for event in map(json.loads, (folder / name).read_text().splitlines()):
-        if event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
-            stages[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+        context.addSparkListener(log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        lines = Path(folder, "events").read_bytes().splitlines()
+    for event in map(json.loads, lines):
+        if metrics := event.get("Task Metrics"):
+            work.n_read += metrics["Input Metrics"]["Records Read"]
+            work.n_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.received[event["Stage ID"]].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
 
 
 def table_of(spark, name, rows):

@@ -7,7 +7,7 @@ from lotlens.operators.peers import Comparison, PeerGroups
 from lotlens.operators.ranking import GROUP_LIMIT_SETTING
 from lotlens.serving.peers import compare_with_peers, peer_quartiles
 from lotlens.storage.workspace import materialize
-from tests.support import settings, shuffled_rows
+from tests.support import measured_work, settings
 
 N_LOTS = 90_000
 MAX_SHARE = 0.15
@@ -50,9 +50,9 @@ def lots(spark):
 
 @pytest.mark.parametrize("broadcast_keys", [1_000, 0])
 @pytest.mark.parametrize("compare", [against_quartiles, against_class_median, against_block_median])
-def test_no_task_gathers_the_hot_class(spark, lots, tmp_path, compare, broadcast_keys):
+def test_no_task_gathers_the_hot_class(spark, lots, compare, broadcast_keys):
     limits = LIKE_A_CLUSTER | {BROADCAST_LIMIT_SETTING: broadcast_keys}
-    with settings(spark, limits), shuffled_rows(spark, tmp_path) as stages:
+    with settings(spark, limits), measured_work(spark) as work:
         compare(lots).write.format("noop").mode("overwrite").save()
-    shares = [max(tasks) / sum(tasks) for tasks in stages.values() if sum(tasks) > N_LOTS / 10]
+    shares = [max(tasks) / sum(tasks) for tasks in work.received.values() if sum(tasks) > N_LOTS / 10]
     assert max(shares) <= MAX_SHARE
