@@ -9,7 +9,7 @@ from lotlens.llm.components import connected_components
 from lotlens.llm.jaccard_join import JoinRules, drop_near_duplicates, near_duplicate_classes
 from lotlens.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.corpus import CLASHING, ODD_TEXTS, assert_matches_document_sql, documents, prose
-from tests.support import assert_same_rows, counted_jobs, rows_moved, settings
+from tests.support import assert_same_rows, measured_work, settings
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -88,10 +88,10 @@ def test_the_work_on_a_family_of_near_copies_does_not_grow_with_its_number_of_bl
         texts.append(" ".join([*base[:at], f"edit{copy}", *base[at + 1 :]]))
 
     def rows_shuffled(block_sets):
-        with counted_jobs(spark) as jobs:
+        with measured_work(spark) as work:
             classes = near_duplicate_classes(documents(spark, texts), JoinRules(block_sets=block_sets)).collect()
         assert [row.component_id for row in classes] == [0] * len(texts)
-        return rows_moved(spark, jobs)[1]
+        return work.n_shuffled
 
     assert rows_shuffled(block_sets=16) - rows_shuffled(block_sets=2_000) < 30 * len(texts)
 
