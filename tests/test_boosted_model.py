@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -24,6 +25,7 @@ from lotlens.streaming.arrivals import read_arrivals
 from lotlens.streaming.lots import ScoringStream
 from lotlens.streaming.queries import scoring_stream
 from tests.rows import labelled_lot
+from tests.stream_costs import N_STORED, cost_of, many
 from tests.support import assert_same_rows, by_key, file_stamps, macro_f1, read_csv_folder, write_tables
 
 
@@ -86,6 +88,17 @@ def test_a_restarted_stream_scores_unlabelled_lots_once(spark, data_dir, scores,
     assert_same_rows(result.collect(), [(row.row_id, None, *row[2:]) for row in scores])
 
 
+def test_a_scoring_batch_reads_and_shuffles_little_of_the_sales(spark, data_dir, trained, tmp_path):
+    sale = {"sale_price": 300_000.0, "sale_date": datetime(2020, 5, 1), "sale_year": 2020}
+    sales = many(spark, "property_sales", sale, bbl="string(id)")
+    job = ScoringStream(spark, str(tmp_path), Scorer.load(spark, saved.boosted_version(spark, data_dir), sales))
+    first, second = ([labelled_lot(row_id) | {"bbl": str(row_id)}] for row_id in (17, 2900))
+    cost_of(spark, job, first, 0)
+    n_read, n_shuffled = cost_of(spark, job, second, 1)
+    assert n_read < N_STORED / 5 and n_shuffled < N_STORED / 20
+    assert sorted(row.row_id for row in job.read().collect()) == [17, 2900]
+
+
 def test_the_forecast_uses_the_features_of_a_table_moved_on_by_a_year(spark, data_dir, trained, tmp_path):
     version = saved.boosted_version(spark, data_dir)
     before = file_stamps(version)
