@@ -63,10 +63,16 @@ def counted_jobs(spark):
 
 @dataclass
 class Work:
-    """The rows that tasks read from files and shuffled, and per stage those that each task got from a shuffle."""
+    """The rows that tasks read from files and shuffled, and per stage those that each task got from a shuffle.
+
+    The bytes are those that tasks shuffled, wrote as tables and returned as their results.
+    """
 
     n_read: int = 0
     n_shuffled: int = 0
+    bytes_shuffled: int = 0
+    bytes_written: int = 0
+    bytes_returned: int = 0
     received: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
 
@@ -94,6 +100,9 @@ def measured_work(spark):
         if metrics := event.get("Task Metrics"):
             work.n_read += metrics["Input Metrics"]["Records Read"]
             work.n_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            work.bytes_written += metrics["Output Metrics"]["Bytes Written"]
+            work.bytes_returned += metrics["Result Size"]
             work.received[event["Stage ID"]].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
 
 
