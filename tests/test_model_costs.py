@@ -3,12 +3,14 @@
 import pytest
 
 from lotlens.features.table import fit_feature_builder
+from lotlens.models import queries
+from lotlens.models.shelf import MODEL_HOME_SETTING
 from lotlens.models.vectors import VectorTable
 from lotlens.sampling.draws import Draw
 from lotlens.schema import HISTORY_COLUMNS, TARGET
 from lotlens.sources.tables import read_table, table_path
 from tests.rows import labelled_lot
-from tests.support import measured_work, table_of, write_tables
+from tests.support import measured_work, settings, table_of, write_tables
 
 N_LOTS = 6_000
 FEATURE_BYTES = N_LOTS * 138 * 8
@@ -46,3 +48,10 @@ def test_arranging_the_lots_shuffles_less_than_arranging_their_features(spark, f
     placed, wanted = (table.rows.selectExpr("spark_partition_id()", "*").collect() for table in (found, expected))
     assert found.names == expected.names and len(placed) == N_LOTS and placed == wanted
     assert narrow.bytes_shuffled < wide.bytes_shuffled / 2
+
+
+def test_a_model_fitted_for_the_importance_screen_writes_no_feature_table(spark, folder, tmp_path):
+    with settings(spark, {MODEL_HOME_SETTING: tmp_path}), measured_work(spark) as work:
+        screened = queries.boosted_importance_screen(spark, folder).collect()
+    assert len(screened) == 138 and sum(row.importance for row in screened) == 2
+    assert work.bytes_written < FEATURE_BYTES / 8
