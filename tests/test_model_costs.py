@@ -1,9 +1,13 @@
 """What training and applying the models may cost in disk, traffic and memory."""
 
+import numpy as np
 import pytest
 
-from lotlens.features.table import fit_feature_builder
+from lotlens.features.table import FeatureTable, fit_feature_builder
 from lotlens.models import queries
+from lotlens.models.blocks import InputMap, combine
+from lotlens.models.huber import Examples
+from lotlens.models.newton import Penalty
 from lotlens.models.shelf import MODEL_HOME_SETTING
 from lotlens.models.vectors import VectorTable
 from lotlens.sampling.draws import Draw
@@ -14,6 +18,7 @@ from tests.support import measured_work, settings, table_of, write_tables
 
 N_LOTS = 6_000
 FEATURE_BYTES = N_LOTS * 138 * 8
+ANY_CLASS = "element_at(array('undervalued', 'fairly_valued', 'overvalued'), int(id % 3) + 1)"
 
 
 @pytest.fixture(scope="module")
@@ -21,8 +26,7 @@ def folder(spark, tmp_path_factory):
     """Made-up lots with values that hardly compress, a few sales, and a grid of one tiny candidate."""
     folder = tmp_path_factory.mktemp("costs")
     varied = {name: f"double(pmod(hash(id, '{name}'), 500000) + 500000)" for name in (*HISTORY_COLUMNS, "gross_sqft")}
-    varied |= {"row_id": "id", "bbl": "string(id)"}
-    varied[TARGET] = "element_at(array('undervalued', 'fairly_valued', 'overvalued'), int(id % 3) + 1)"
+    varied |= {"row_id": "id", "bbl": "string(id)", TARGET: ANY_CLASS}
     lot = table_of(spark, "labeled_lots", [labelled_lot(1)])
     lots = spark.range(N_LOTS).crossJoin(lot)
     lots = lots.selectExpr(*(f"{varied.get(name, name)} AS {name}" for name in lot.columns))
@@ -55,3 +59,25 @@ def test_a_model_fitted_for_the_importance_screen_writes_no_feature_table(spark,
         screened = queries.boosted_importance_screen(spark, folder).collect()
     assert len(screened) == 138 and sum(row.importance for row in screened) == 2
     assert work.bytes_written < FEATURE_BYTES / 8
+
+
+def noise(spark, n_rows, width):
+    """Labelled rows of made-up features in one partition."""
+    values = f"transform(sequence(1, {width}), at -> hash(id, at) / 2e9) AS features"
+    rows = spark.range(n_rows, numPartitions=1).selectExpr("id AS row_id", values, f"{ANY_CLASS} AS {TARGET}")
+    return FeatureTable(rows, [f"x{at}" for at in range(width)])
+
+
+def test_the_sums_of_many_tasks_are_merged_in_order_on_the_executors(spark):
+    partials = spark.sparkContext.parallelize(range(20), 24).map(lambda at: ([at], np.full(50_000, at)))
+    with measured_work(spark) as work:
+        order, total = combine(partials, ([], 0), lambda left, right: (left[0] + right[0], left[1] + right[1]))
+    assert order == list(range(20)) and (total == sum(order)).all()
+    assert work.bytes_returned < 2 * total.nbytes
+
+
+def test_a_linear_fit_brings_back_half_of_each_hessian(spark):
+    with Examples(noise(spark, 600, 100), InputMap(np.zeros(100), np.ones(100)), 600) as examples:
+        with measured_work(spark) as work:
+            fit = examples.fit(Penalty(0.01))
+    assert work.bytes_returned < 0.6 * fit.n_iterations.sum() * 101**2 * 8
