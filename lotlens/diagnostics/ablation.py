@@ -8,13 +8,11 @@ from lotlens.concurrency import map_concurrently
 from lotlens.diagnostics.collinearity import moments_without_sales, pruning_table
 from lotlens.diagnostics.jobs import Thresholds
 from lotlens.features.formulas import SALE_FEATURES
-from lotlens.features.table import FeatureTable
 from lotlens.functions.labels import HAS_LABEL
-from lotlens.models.boosted import TreeExamples
+from lotlens.models.boosted import OUTER_CLASSES, TreeExamples, ensembles_at_once
 from lotlens.models.boosted_job import Scorer
 from lotlens.models.metrics import Confusion
-from lotlens.models.training import IS_TEST_ROW, IS_TRAINING_ROW, saved_draw
-from lotlens.operators.spreading import spread_over_cores
+from lotlens.models.training import IS_TEST_ROW, IS_TRAINING_ROW, saved_draw, split_lots
 from lotlens.schema import TARGET
 from lotlens.storage.reports import small_table
 from lotlens.storage.workspace import scratch_scope
@@ -42,16 +40,13 @@ def ablate_features(
     with scratch_scope(spark):
         scorer, draw = Scorer.load(spark, version, sales), saved_draw(spark, version)
         names, splits = scorer.model.names, scorer.model.split_counts()
-        built = scorer.builder.build(spread_over_cores(labelled.where(HAS_LABEL)), ("row_id", TARGET)).materialized()
-        features = FeatureTable(draw.split(built.rows), built.names)
-        training_rows = features.where(IS_TRAINING_ROW)
-        n_train = training_rows.rows.count()
+        vectors, n_train = split_lots(labelled.where(HAS_LABEL), scorer.builder, draw)
 
         unused = [name for name in names if not splits[name]]
         logger.info("features of zero importance: %s", unused)
         rarely_used = [name for name in names if 0 < splits[name] < thresholds.low_importance]
         logger.info("features of near-zero importance: %s", rarely_used)
-        pruning = pruning_table(spark, moments_without_sales(built, names), thresholds.max_correlation)
+        pruning = pruning_table(spark, moments_without_sales(vectors.as_arrays(), names), thresholds.max_correlation)
         cuts = {
             "all": [],
             "no_unused": unused if len(unused) < len(names) else [],
@@ -60,13 +55,13 @@ def ablate_features(
         }
 
         def outcome(dropped: list[str]) -> Confusion:
-            model, kept = scorer.model, [name for name in names if name not in dropped]
+            model, kept = scorer.model, vectors.aligned([name for name in names if name not in dropped])
             if dropped:
-                rows = FeatureTable(training_rows.aligned(kept, "row_id", TARGET), kept)
-                model = TreeExamples(rows, n_train, seed=draw.seed).fit(model.params)
-            return Confusion.of(model.score(features.where(IS_TEST_ROW), TARGET))
+                model = TreeExamples(kept.where(IS_TRAINING_ROW), n_train, seed=draw.seed).fit(model.params)
+            return Confusion.of(model.score_vectors(kept.where(IS_TEST_ROW).rows, TARGET))
 
-        outcomes = map_concurrently(spark, outcome, cuts.values())
+        at_once = max(ensembles_at_once(spark, n_train) // len(OUTER_CLASSES), 1)
+        outcomes = map_concurrently(spark, outcome, cuts.values(), at_once)
     full = outcomes[0].f1_macro
     rows = (
         (name, cut, len(names) - len(cut), n_train, test.n_cases, test.accuracy, test.f1_macro, full - test.f1_macro)

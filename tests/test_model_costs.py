@@ -1,11 +1,15 @@
 """What training and applying the models may cost in disk, traffic and memory."""
 
+import re
+
 import numpy as np
 import pytest
 
+from lotlens.diagnostics.queries import feature_ablation
 from lotlens.features.table import FeatureTable, fit_feature_builder
-from lotlens.models import queries
+from lotlens.models import queries, saved
 from lotlens.models.blocks import InputMap, combine
+from lotlens.models.boosted import ensembles_at_once
 from lotlens.models.huber import Examples
 from lotlens.models.newton import Penalty
 from lotlens.models.shelf import MODEL_HOME_SETTING
@@ -81,3 +85,33 @@ def test_a_linear_fit_brings_back_half_of_each_hessian(spark):
         with measured_work(spark) as work:
             fit = examples.fit(Penalty(0.01))
     assert work.bytes_returned < 0.6 * fit.n_iterations.sum() * 101**2 * 8
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_the_code_that_builds_features_is_short_enough_to_be_compiled(spark, folder, builder, broadcast_limit, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        rows = builder.build(read_table(spark, folder, "labeled_lots")).rows
+        assert len(rows.collect()) == N_LOTS
+        rows.explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
+def test_the_refits_of_an_ablation_write_no_feature_table(spark, folder):
+    saved.boosted_version(spark, folder)
+    with measured_work(spark) as work:
+        rows = feature_ablation(spark, folder).collect()
+    assert [row.n_train + row.n_test for row in rows] == [N_LOTS] * 4 and all(row.dropped for row in rows[1:])
+    assert work.bytes_written < FEATURE_BYTES / 8
+
+
+@pytest.mark.parametrize("names", [["x2", "x0"], ["x1", "lacking"]])
+def test_stored_vectors_are_narrowed_without_a_shuffle(spark, names):
+    features = noise(spark, 30, 3)
+    stored = VectorTable.of_features(features, 30)
+    with measured_work(spark) as work:
+        found = stored.aligned(names).as_arrays().rows.select("row_id", "features").collect()
+    assert found == features.aligned(names, "row_id").collect() and work.n_shuffled == 0
+
+
+def test_only_small_ensembles_are_fitted_side_by_side(spark):
+    assert ensembles_at_once(spark, N_LOTS) >= 8 and ensembles_at_once(spark, 10**10) == 1
