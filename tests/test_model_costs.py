@@ -8,7 +8,7 @@ import pytest
 from lotlens.diagnostics.queries import feature_ablation
 from lotlens.features.table import FeatureTable, fit_feature_builder
 from lotlens.models import queries, saved
-from lotlens.models.blocks import InputMap, combine
+from lotlens.models.blocks import InputMap, combine, map_batches
 from lotlens.models.boosted import ensembles_at_once
 from lotlens.models.huber import Examples
 from lotlens.models.newton import Penalty
@@ -115,3 +115,8 @@ def test_stored_vectors_are_narrowed_without_a_shuffle(spark, names):
 
 def test_only_small_ensembles_are_fitted_side_by_side(spark):
     assert ensembles_at_once(spark, N_LOTS) >= 8 and ensembles_at_once(spark, 10**10) == 1
+
+
+def test_a_long_partition_is_digested_in_small_matrices(spark):
+    ids = map_batches(noise(spark, 12_345, 2).rows, lambda batch: batch["row_id"].to_pylist()).collect()
+    assert sum(ids, []) == list(range(12_345)) and max(map(len, ids)) <= 2_000
