@@ -1,17 +1,20 @@
 """What training and applying the models may cost in disk, traffic and memory."""
 
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lotlens.diagnostics.queries import feature_ablation
 from lotlens.features.table import FeatureTable, fit_feature_builder
 from lotlens.models import queries, saved
-from lotlens.models.blocks import InputMap, combine, map_batches
+from lotlens.models.blocks import InputMap, as_arrays, combine, map_batches
 from lotlens.models.boosted import ensembles_at_once
 from lotlens.models.huber import Examples
 from lotlens.models.newton import Penalty
+from lotlens.models.scaling import Projection, Scaler
 from lotlens.models.shelf import MODEL_HOME_SETTING
 from lotlens.models.vectors import VectorTable
 from lotlens.sampling.draws import Draw
@@ -120,3 +123,18 @@ def test_only_small_ensembles_are_fitted_side_by_side(spark):
 def test_a_long_partition_is_digested_in_small_matrices(spark):
     ids = map_batches(noise(spark, 12_345, 2).rows, lambda batch: batch["row_id"].to_pylist()).collect()
     assert sum(ids, []) == list(range(12_345)) and max(map(len, ids)) <= 2_000
+
+
+def test_projecting_a_batch_takes_less_memory_than_the_batch(spark, monkeypatch):
+    features, matrix = noise(spark, 1, 138), np.random.default_rng(0).normal(size=(10_000, 138))
+    projection = Projection(Scaler(features.names, np.zeros(138), np.ones(138)), np.eye(138)[:60], np.ones(60))
+    monkeypatch.setattr(type(features.rows), "mapInArrow", lambda rows, function, schema: function)
+    project_all, batch = projection.project(features), pa.record_batch({"features": as_arrays(matrix)})
+    tracemalloc.start()
+    try:
+        norms = [projected["kept_norm"].to_numpy() for projected in project_all(iter([batch]))]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(np.concatenate(norms), np.linalg.norm(matrix[:, :60], axis=1))
+    assert peak < matrix.nbytes
