@@ -12,10 +12,12 @@ from lotlens.features.table import FeatureTable, fit_feature_builder
 from lotlens.models import queries, saved
 from lotlens.models.blocks import InputMap, as_arrays, combine, map_batches
 from lotlens.models.boosted import ensembles_at_once
+from lotlens.models.boosted_job import train_boosted_model
 from lotlens.models.huber import Examples
 from lotlens.models.newton import Penalty
 from lotlens.models.scaling import Projection, Scaler
 from lotlens.models.shelf import MODEL_HOME_SETTING
+from lotlens.models.training import Training
 from lotlens.models.vectors import VectorTable
 from lotlens.sampling.draws import Draw
 from lotlens.schema import HISTORY_COLUMNS, TARGET
@@ -138,3 +140,9 @@ def test_projecting_a_batch_takes_less_memory_than_the_batch(spark, monkeypatch)
         tracemalloc.stop()
     np.testing.assert_allclose(np.concatenate(norms), np.linalg.norm(matrix[:, :60], axis=1))
     assert peak < matrix.nbytes
+
+
+def test_a_boosted_search_writes_no_table_of_its_subsample(spark, folder, tmp_path):
+    with measured_work(spark) as work:
+        _, scores = train_boosted_model(Training.of_folder(spark, folder, n_folds=2), str(tmp_path))
+    assert scores.count() == N_LOTS and work.bytes_written < FEATURE_BYTES / 8
