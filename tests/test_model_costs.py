@@ -2,6 +2,7 @@
 
 import re
 import tracemalloc
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,28 @@ def test_arranging_the_lots_shuffles_less_than_arranging_their_features(spark, f
     assert narrow.bytes_shuffled < wide.bytes_shuffled / 2
 
 
+def test_a_sale_summary_that_is_not_broadcast_costs_no_second_shuffle_of_the_lots(spark, folder, builder):
+    lots = Draw().split(read_table(spark, folder, "labeled_lots"))
+    with measured_work(spark) as broadcast:
+        expected = VectorTable.of_lots(lots, builder, N_LOTS)
+    with measured_work(spark) as merged:
+        found = VectorTable.of_lots(lots, replace(builder, sale_summary=builder.sale_summary.hint("merge")), N_LOTS)
+    placed, wanted = (table.rows.selectExpr("spark_partition_id()", "*").collect() for table in (found, expected))
+    assert len(placed) == N_LOTS and placed == wanted
+    assert broadcast.bytes_shuffled < merged.bytes_shuffled < 1.25 * broadcast.bytes_shuffled
+
+
+@pytest.mark.parametrize("with_sales", [True, False])
+def test_arranged_lots_keep_their_features_when_keys_repeat_or_are_null(spark, builder, with_sales):
+    keys = [(1, "50"), (1, "50"), (1, "100"), (1, "7"), (2, " 50 "), (3, None), (None, "150"), (None, "7")]
+    lots = table_of(spark, "labeled_lots", [labelled_lot(1) | {"row_id": row_id, "bbl": bbl} for row_id, bbl in keys])
+    builder = builder if with_sales else replace(builder, sale_summary=None)
+    found, expected = builder.build_arranged(lots, ("row_id", "bbl"), 3), builder.build(lots, ("row_id", "bbl"))
+    rows = sorted(found.rows.collect(), key=repr)
+    assert found.names == expected.names and rows == sorted(expected.rows.collect(), key=repr)
+    assert len({tuple(row.features) for row in rows}) == (4 if with_sales else 1)
+
+
 def test_a_model_fitted_for_the_importance_screen_writes_no_feature_table(spark, folder, tmp_path):
     with settings(spark, {MODEL_HOME_SETTING: tmp_path}), measured_work(spark) as work:
         screened = queries.boosted_importance_screen(spark, folder).collect()
